@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from zonepress.functions.sql import literal
+from zonepress.functions.sql import let, literal
 from zonepress.model.capture import WEB_PATH
 from zonepress.model.tables import Table
 
@@ -28,8 +28,11 @@ def published_value(column: str) -> str:
 
 
 def json_object(*members: str) -> str:
-    """Compact JSON that keeps null members."""
-    return f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'false'))"
+    """Compact JSON that keeps null members. Escapes of control characters are in lower case, as databases write them."""
+    escape = r"r'(?<!\\)((?:\\\\)*\\u00[01])' || digit"
+    lowered = f"aggregate(split('ABCDEF', ''), text, (t, digit) -> regexp_replace(t, {escape}, '$1' || lower(digit)))"
+    written = f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'false'))"
+    return let("text", written, rf"IF(contains(text, r'\u00'), {lowered}, text)")
 
 
 def document_as_json(table: Table) -> str:

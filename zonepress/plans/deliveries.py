@@ -42,13 +42,16 @@ def import_check_file_names(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def import_validate_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def import_validate_files(
+    spark: SparkSession, source: Source, target: str | None = None, deliveries: Source | None = None
+) -> DataFrame:
     """Validate every file, whatever its name, and count its faults by kind.
 
     Each fault is also written to the table ``findings`` at ``target``, with file, object, column and value.
+    ``deliveries`` may name a transfer file or a folder of them, to validate instead of those of ``source``.
     """
-    tables = open_tables(spark, source)
-    validated = validate(parse(ready_to_parse(tables["transfer_file"])), tables["enum_code"])
+    files = ready_to_parse(open_deliveries(spark, deliveries or source))
+    validated = validate(parse(files), open_tables(spark, source)["enum_code"])
     verdicts = validated.selectExpr(*_VERDICT, "bigint(array_size(objects)) AS n_objects")
     verdicts = checkpoint(verdicts.dropDuplicates(["file_id"]))
     TableStore(spark, target).commit(replace(finding_rows(verdicts), FINDINGS))

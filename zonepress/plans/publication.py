@@ -78,6 +78,12 @@ def read_across(store: TableStore, tables: Iterable[Table], *columns: str) -> Da
     )
 
 
+def published_row_counts(store: TableStore) -> DataFrame:
+    """``n_rows`` per publication table and municipality, as read back from the store."""
+    stored = read_across(store, PUBLICATION_TABLES.values(), "bfs_nr")
+    return stored.groupBy("table_name", "bfs_nr").agg(F.expr("count(*) AS n_rows"))
+
+
 def _publish(spark: SparkSession, change: Change, target: str | None) -> DataFrame:
     return TableStore(spark, target).commit(change).read(change.tables[0])
 
@@ -155,9 +161,7 @@ def publish_transfer_metadata(
 
 def publish_all_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace all twelve tables in one commit, and count the stored rows per table and municipality."""
-    store = TableStore(spark, target).commit(*all_changes(open_tables(spark, source)))
-    stored = read_across(store, PUBLICATION_TABLES.values(), "bfs_nr")
-    return stored.groupBy("table_name", "bfs_nr").agg(F.expr("count(*) AS n_rows"))
+    return published_row_counts(TableStore(spark, target).commit(*all_changes(open_tables(spark, source))))
 
 
 def publish_conform_target(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -107,7 +107,7 @@ def approx_documents_per_type(spark: SparkSession, source: Source) -> DataFrame:
     features = tables["plan_feature"].select("typ", "layer", "dokument")
     in_use = features.groupBy("typ", "layer").count()
     own = splittable_join(features, catalogue.titled_documents(tables), ["dokument"], "left_semi")
-    linked = splittable_join(catalogue.linked_documents(tables), in_use, ["typ", "layer"], "left_semi")
+    linked = splittable_join(catalogue.documents_of_types(tables), in_use, ["typ", "layer"], "left_semi")
     facts = in_use.unionByName(own.unionByName(linked), allowMissingColumns=True)
     return (
         splittable_join(facts, catalogue.types(tables, "typ_kt"), ["typ", "layer"], "left", null_salt="dokument")
