@@ -67,9 +67,14 @@ def test_paths_of_random_graphs(graph, tangles):
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_paths(pairs)])
 
 
-@pytest.mark.parametrize(("budget", "horizon"), [(1e9, 0), (0, 64), (0, 2)], ids=["unpruned", "pruned", "partly pruned"])
-def test_cascades_of_random_graphs(graph, tangles, budget, horizon, monkeypatch):
-    monkeypatch.setattr(cascade, "PRUNING_HORIZON", horizon)
+@pytest.mark.parametrize(
+    ("budget", "limits"),
+    [(1e9, {}), (1e9, {"HARMLESS_PAIRS": 0}), (0, {}), (0, {"PRUNING_HORIZON": 2})],
+    ids=["as a small graph", "as a large graph", "pruned", "partly pruned"],
+)
+def test_cascades_of_random_graphs(graph, tangles, budget, limits, monkeypatch):
+    for name, value in limits.items():
+        monkeypatch.setattr(cascade, name, value)
     found = cascade.cascades(graph(sum(tangles, [])), paths_per_reference=budget)
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_cascades(pairs)])
 

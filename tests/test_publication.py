@@ -46,12 +46,12 @@ def test_equal_features_with_twin_types_merge_and_pool_their_documents(spark, so
 
 
 def test_links_take_the_configured_prefix_except_for_overlay_points(spark, source, configure):
-    configure({LINK_PREFIX_SETTING: "https://register.example/it's/$/"})
+    configure({LINK_PREFIX_SETTING: "https://register.example/it's/${x}/"})
     folder = source(
         legal_document=[dict(titel="", textimweb="x.pdf")],
         plan_feature=[dict(layer=layer, dokument=1) for layer in ("ueberlagernd_linie", "ueberlagernd_punkt")],
     )
-    assert publication.publish_overlay_lines(spark, folder).first().dok_textimweb == "https://register.example/it's/$/x.pdf"
+    assert publication.publish_overlay_lines(spark, folder).first().dok_textimweb == "https://register.example/it's/${x}/x.pdf"
     assert publication.publish_overlay_points(spark, folder).first().dok_textimweb == "x.pdf"
 
 

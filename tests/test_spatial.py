@@ -104,6 +104,12 @@ def test_overlaps(spark, folder, features):
     assert {row[:3]: row.overlap_m2 for row in found} == pytest.approx(expected, rel=1e-9)
 
 
+def test_many_copies_of_a_zone_are_one_overlapping_shape(spark, source):
+    zones = [dict(geometrie=polygon(square(0, 0, 10)))] * 30_000 + [dict(geometrie=polygon(square(8, 0, 10)))]
+    found = spatial.check_zoning_overlap_shapes(spark, source(plan_feature=zones))
+    assert_rows(found, [(1, 1, "2401", 30_000, 30_000, 100), (1, 30_001, "2401", 30_000, 1, 20)])
+
+
 def test_label_distances(spark, folder, features):
     shapes = {(row["t_id"], row["layer"]): row["shape"] for row in features}
     expected = {}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
-from tests.support.builders import delivery, read_table, write_table
+from tests.support.builders import delivery, read_table, write_table, xml_object, xml_transfer
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.slow_deliveries import accepted_by_dataset, read_deliveries, value_of
 from zonepress.sources.store import TableStore
@@ -117,6 +117,16 @@ def test_exactly_a_day_keeps_a_session_and_a_late_file_joins_two(spark, source,
     assert_rows(deliveries.stream_delivery_sessions(spark, folder, target).select("last_file_id", "n_files"), [(2, 4)])
 
 
+def test_files_dropped_into_an_inbox_are_imported(spark, source, target, tmp_path):
+    inbox, folder = tmp_path / "inbox", source()
+    inbox.mkdir()
+    for n_offices in (1, 2):
+        text = xml_transfer(*(xml_object("plan_office", f"o{n}") for n in range(n_offices)))
+        (inbox / f"2401_version{n_offices}.xtf").write_text(text)
+        state = deliveries.stream_import_deliveries(spark, folder, target, inbox=str(inbox))
+        assert_rows(state.select("t_datasetname", "n_objects", "n_accepted"), [("2401", n_offices, n_offices)])
+
+
 def test_features_are_appended_once_across_runs(spark, source, target):
     tables = awkward_tables(seed=8)
     rows = tables.pop("plan_feature")

@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from zonepress.jobs import JOBS
-from zonepress.model.logs import FINDINGS, IMPORT_LOG
+from zonepress.model.capture import CAPTURE_TABLES
+from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, IMPORT_LOG, REFUSED_FILES
+from zonepress.model.publication import PUBLICATION_TABLES, QUARANTINE
 from zonepress.plans.database_transfer import transfer_publication
 from zonepress.plans.deliveries import import_validate_files
 from zonepress.plans.imports import import_and_publish, import_replace_datasets
@@ -24,6 +26,12 @@ from zonepress.sources.database import Database
 from zonepress.sources.deliveries import open_deliveries
 from zonepress.sources.store import TableStore
 
+STORED_TABLES = {
+    **PUBLICATION_TABLES,
+    **CAPTURE_TABLES,
+    **{table.name: table for table in (IMPORT_LOG, REFUSED_FILES, FINDINGS, IMPORT_AUDIT, QUARANTINE)},
+}
+
 SHOWN_ROWS = 40
 
 # Exit codes: a file was refused, and the command could not be carried out as given.
@@ -65,17 +73,26 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("transfer", _transfer, source=False)
     sub.add_argument("settings", type=Path, help='JSON file with the "source" and the "target" database')
 
+    output = "new folder for all rows as plain Parquet; without it the first rows are shown"
     sub = add("run", _run)
     sub.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'list'")
     sub.add_argument("--target", help="where a job that writes keeps its tables")
-    sub.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
+    sub.add_argument("--output", help=output)
+
+    sub = add("read", _read, source=False)
+    sub.add_argument("store", help="a table store")
+    sub.add_argument("table", choices=STORED_TABLES, metavar="TABLE", help=", ".join(STORED_TABLES))
+    sub.add_argument("--output", help=output)
 
     add("list", _list, source=False)
     return parser
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=60)
 
 
 def _unusable(message: str) -> int:
@@ -136,11 +153,16 @@ def _run(options: argparse.Namespace) -> int | None:
     job = JOBS[options.job]
     if options.target and "target" not in inspect.signature(job).parameters:
         return _unusable(f"{options.job} writes no tables; use --output to keep its result")
-    result = job(build_session(), options.source, **({"target": options.target} if options.target else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(job(build_session(), options.source, **({"target": options.target} if options.target else {})), options.output)
+    return None
+
+
+def _read(options: argparse.Namespace) -> int | None:
+    """Show or export the current content of a stored table."""
+    store = TableStore(build_session(), options.store)
+    if not store.commit_no:
+        return _unusable(f"no table store at {options.store}")
+    _show(store.read(STORED_TABLES[options.table]), options.output)
     return None
 
 

@@ -1,9 +1,15 @@
-"""Delivered texts as typed values and coordinates. All return SQL expressions that give null instead of failing."""
+"""SQL expressions that take a parsed transfer file apart. They give null instead of failing.
+
+Within them an object is called ``o``; besides its children it has ``o._TID`` and ``o._LAYER``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from zonepress.functions.sql import let
 from zonepress.model.capture import LINE, POINT, POLYGON
+from zonepress.model.tables import Field, Table
 
 # How a value of each type is written. Spark's casts alone would accept much more, and would round.
 NOTATION = {
@@ -18,6 +24,26 @@ _POLYLINE = f"struct<COORD: array<{_VERTEX}>>"
 _GEOMETRY = f"COORD {_VERTEX}, POLYLINE {_POLYLINE}, SURFACE struct<BOUNDARY: array<struct<POLYLINE: {_POLYLINE}>>>"
 
 
+def objects(table: Table) -> str:
+    """The array of a table's objects from all of the file's ``baskets``."""
+    return f"flatten(filter(baskets.{table.name}, found -> found IS NOT NULL))"
+
+
+def objects_as(table: Table, *members: str) -> str:
+    """The same objects, each reduced to a struct of the given expressions."""
+    return f"transform({objects(table)}, o -> struct({', '.join(members)}))"
+
+
+def child_text(field: Field) -> str:
+    """What the object has for a column: a text, or for a reference the id of its target."""
+    return f"o.{field.name}._REF" if field.target else f"o.{field.name}"
+
+
+def child_values(fields: Iterable[Field]) -> list[str]:
+    """The object's typed values, each under the name of its column."""
+    return [f"{typed(child_text(field), field.type)} AS {field.name}" for field in fields]
+
+
 def typed(text: str, type_: str) -> str:
     """The text's value, or null if it does not fit the type."""
     if type_ == "string":

@@ -1,4 +1,4 @@
-"""The text forms of documents: web links, JSON objects and folded lists. All return SQL expressions."""
+"""The text forms of documents: web links and JSON objects, as SQL expressions."""
 
 from __future__ import annotations
 
@@ -35,17 +35,8 @@ def json_object(*members: str) -> str:
     return let("text", written, rf"IF(contains(text, r'\u00'), {lowered}, text)")
 
 
-def document_as_json(table: Table) -> str:
-    """All columns of a legal or plan document in table order, followed by its absolute link."""
+def document_as_json(table: Table, prefix: str = "") -> str:
+    """All columns of a legal or plan document in table order, then its absolute link. They may carry a ``prefix``."""
     path = WEB_PATH[table.name]
-    return json_object(*table.columns, f"{absolute_link(path)} AS {path}_absolut")
-
-
-def folded(texts: str, prefix: str | None = None) -> str:
-    """The distinct non-null texts of an array in byte order, joined by ``', '``; null if there are none.
-
-    A common ``prefix`` changes neither order nor equality, so it is added while joining and not before.
-    """
-    ordered = f"sort_array(array_distinct({texts}))"
-    joined = f"{prefix} || array_join({ordered}, ', ' || {prefix})" if prefix else f"array_join({ordered}, ', ')"
-    return f"CASE WHEN array_max({texts}) IS NOT NULL THEN {joined} END"
+    members = (f"{prefix}{column} AS {column}" for column in table.columns)
+    return json_object(*members, f"{absolute_link(prefix + path)} AS {path}_absolut")

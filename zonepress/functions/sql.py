@@ -1,17 +1,17 @@
-"""Python values as Spark SQL literals, for expressions that are generated from the model."""
+"""Pieces of Spark SQL for expressions that are generated from the model."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
 
-def literal(value: str | int) -> str:
+def literal(value: str | int | None) -> str:
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
-    return str(value)
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    return "NULL" if value is None else str(value)
 
 
-def literals(values: Iterable[str | int]) -> str:
+def literals(values: Iterable[str | int | None]) -> str:
     """A list for ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(literal, values))
 
@@ -23,3 +23,8 @@ def literal_map(entries: Mapping[str | int, str | int]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and use it as ``name`` in ``body``, where a lambda would repeat it for each element."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def repeated(array: str) -> str:
+    """The non-null values that occur more than once in an array."""
+    return let("sorted", f"sort_array({array})", "array_distinct(filter(sorted, (v, i) -> i > 0 AND v = sorted[i - 1]))")

@@ -13,6 +13,9 @@ MODEL_NAME = "Landplan_V2"
 # The coordinate frame in metres: west, south, east, north.
 FRAME = (2_000_000.0, 1_000_000.0, 3_000_000.0, 2_000_000.0)
 
+# A coded column draws on the code list named like it. This one draws on the list named like its row's layer.
+CANTONAL_TYPE = "typ_kt"
+
 # WKB geometry types.
 POINT, LINE, POLYGON = 1, 2, 3
 
@@ -173,6 +176,9 @@ CAPTURE_TABLES = {
     )
 }
 
+# The table that each reference column points to.
+REFERENCE_TARGETS = {field.name: field.target for table in CAPTURE_TABLES.values() for field in table.references}
+
 ENUM_CODE = Table.of(
     "enum_code",
     key=("code_list", "itfcode"),

@@ -15,21 +15,16 @@ IMPORT_LOG = Table.of(
     reason="string",
 )
 
-REFUSED_FILES = Table.of(
-    "refused_file",
-    key=("file_id",),
-    file_id="bigint",
-    file_name="string",
-    sent_at="timestamp",
-    sender="string",
-    reason="string",
-    xml_text="string",
-)
+_FILE = dict(file_id="bigint", file_name="string", t_datasetname="string", sent_at="timestamp", sender="string")
+
+# A refused file is kept whole. Of an accepted one it is enough to know how many keys its objects and baskets need.
+REFUSED_FILES = Table.of("refused_file", ("file_id",), **_FILE, outcome="string", reason="string", xml_text="string")
+ACCEPTED_FILES = Table.of("accepted_file", ("file_id",), **_FILE, n_keys="int")
 
-# One row per fault. ``position`` tells apart objects of a file that have no id or the same one.
+# One row per fault. ``position`` counts the objects of one table in a file, since ids may be absent or shared.
 FINDINGS = Table.of(
     "findings",
-    key=("file_id", "position", "column_name", "fault"),
+    key=("file_id", "table_name", "position", "column_name", "fault"),
     file_id="bigint",
     file_name="string",
     position="int",

@@ -11,19 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import splittable_join, union_all
+from zonepress.operators.joins import measured_join, splittable_join, union_all
 from zonepress.operators.reachability import cycle_groups
 from zonepress.session import checkpoint, checkpoint_measuring
 
 # If one pass would make more paths per reference than this, the search for longest paths prunes the graph first.
 PATHS_PER_REFERENCE = 50
 
+# A join that could not give more rows than this even if everything matched is run without further precautions.
+HARMLESS_PAIRS = 100_000_000
+
 # Pruning looks this many references ahead. What lies deeper is not pruned, which costs time but loses nothing.
 PRUNING_HORIZON = 64
 
 # A walk that returns to its source. It is no path, but shows that the source lies on a cycle.
 _CLOSED = "(depth > 0 AND ursprung = hinweis)"
 
+_PATH_BYTES = "64 + 8 * depth"
+
 
 class _TooManyPaths(Exception):
     pass
@@ -38,7 +43,7 @@ def longest_paths(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFER
     """The paths of greatest depth per source; ``on_cycle`` says whether the source lies on a cycle.
 
     Where there are few paths, listing them all is quickest. Shortcuts can make their number exponential while the
-    longest stay few, so every pass is counted in advance, and beyond the budget the graph is pruned.
+    longest stay few, so the passes are counted, and beyond the budget the search starts again on a pruned graph.
     """
     try:
         walks = _walks(edges, paths_per_reference)
@@ -59,18 +64,21 @@ def cascades(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE)
     a cycle need all their endings and a real subset test, and the latter only among themselves.
     """
     longest, measured = checkpoint_measuring(
-        longest_paths(edges, paths_per_reference).select("ids", "on_cycle"), any_cycle="bool_or(on_cycle)"
+        longest_paths(edges, paths_per_reference).select("ids", "on_cycle"), n_on_cycle="count_if(on_cycle)"
     )
     skips = "explode(sequence(0, IF(on_cycle, size(ids) - 1, least(size(ids) - 1, 1)))) AS skipped"
-    survivors = (
-        longest.selectExpr("ids", skips)
-        .groupBy(F.expr("sort_array(slice(ids, skipped + 1, size(ids))) AS ending"))
-        .agg(F.expr("count(*) AS n_paths"), F.expr("max(IF(skipped = 0, ids, NULL)) AS ids"))
-        .where("n_paths = 1 AND ids IS NOT NULL")
+    claims = longest.selectExpr("ids", skips).selectExpr(
+        "slice(ids, skipped + 1, size(ids)) AS documents", "IF(skipped = 0, ids, NULL) AS ids"
+    )
+    if measured["n_on_cycle"]:
+        subsets = _proper_subsets(longest.where("on_cycle"), measured["n_on_cycle"])
+        claims = claims.union(subsets.selectExpr("ids AS documents", "NULL AS ids"))
+    return (
+        claims.groupBy(F.sort_array("documents"))
+        .agg(F.expr("count(*) AS n_claims"), F.expr("max(ids) AS ids"))
+        .where("n_claims = 1 AND ids IS NOT NULL")
+        .selectExpr("ids[0] AS ursprung", "ids")
     )
-    if measured["any_cycle"]:
-        survivors = survivors.join(_proper_subsets(longest.where("on_cycle")), "ids", "left_anti")
-    return survivors.selectExpr("ids[0] AS ursprung", "ids")
 
 
 def cascade_members(edges: DataFrame) -> DataFrame:
@@ -100,31 +108,52 @@ def roots(edges: DataFrame) -> DataFrame:
 def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFrame:
     """All paths, and the walks that close a cycle at their source.
 
-    Each pass appends all known paths to those of depth ``span``. That makes every path up to twice that depth
-    exactly once, so the number of passes grows with the logarithm of the depth.
+    Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
+    to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
     """
-    first_steps = (
+    newest = (
         edges.where("ursprung IS NOT NULL")
         .selectExpr("ursprung", "explode(array(ursprung, coalesce(hinweis, ursprung))) AS hinweis")
         .distinct()
-        .selectExpr("*", "array_distinct(array(ursprung, hinweis)) AS ids", "int(ursprung != hinweis) AS depth")
+        .selectExpr(
+            "*",
+            "IF(ursprung = hinweis, array(ursprung), array(ursprung, hinweis)) AS ids",
+            "int(ursprung != hinweis) AS depth",
+            "ursprung != hinweis AS growing",
+        )
     )
-    deepest = f"max(IF({_CLOSED}, 0, depth))"
-    newest, measured = checkpoint_measuring(first_steps, deepest=deepest, n_references="count_if(depth = 1)")
-    known, span, n_references = newest, 1, measured["n_references"]
-    while measured["deepest"] == span:
-        heads = newest.where(f"depth = {span} AND ursprung != hinweis").selectExpr("hinweis AS via", "ids AS head")
-        tails = known.where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
-        if paths_per_reference is not None and _join_size(heads, tails, "via") > paths_per_reference * n_references:
-            raise _TooManyPaths
-        longer = (
-            splittable_join(heads, tails, ["via"])
+    known, n_paths, known_bytes = [], [], 0
+    while True:
+        newest, measured = checkpoint_measuring(
+            newest,
+            n_paths="count_if(depth > 0)",
+            n_growing="count_if(growing)",
+            all_bytes=f"sum({_PATH_BYTES})",
+            growing_bytes=f"sum(IF(growing, {_PATH_BYTES}, 0))",
+        )
+        known.append(newest)
+        if not measured["n_growing"]:
+            return union_all(known).drop("growing")
+        n_paths.append(measured["n_paths"])
+        known_bytes += measured["all_bytes"]
+
+        heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
+        tails = union_all(known).where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
+        if paths_per_reference is not None:
+            could_be_huge = measured["n_growing"] * sum(n_paths) > HARMLESS_PAIRS
+            if (_join_size(heads, tails, "via") if could_be_huge else n_paths[-1]) > paths_per_reference * n_paths[0]:
+                raise _TooManyPaths
+        newest = (
+            measured_join(heads, measured["growing_bytes"], tails, known_bytes, ["via"])
             .where("NOT arrays_overlap(head, slice(ids, 2, depth - int(hinweis = head[0])))")
-            .selectExpr("head[0] AS ursprung", "hinweis", f"slice(head, 1, {span}) || ids AS ids", f"depth + {span} AS depth")
+            .selectExpr(
+                "head[0] AS ursprung",
+                "hinweis",
+                "slice(head, 1, span) || ids AS ids",
+                "span + depth AS depth",
+                "span = depth AND hinweis != head[0] AS growing",
+            )
         )
-        newest, measured = checkpoint_measuring(longer, deepest=deepest)
-        known, span = known.unionByName(newest), 2 * span
-    return known
 
 
 def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
@@ -174,13 +203,19 @@ def _heights(inside: DataFrame, exits: DataFrame) -> DataFrame:
     return heights
 
 
-def _proper_subsets(paths: DataFrame) -> DataFrame:
-    """The ``ids`` that all occur in a longer path. Each is compared only with the paths through its rarest document."""
+def _proper_subsets(paths: DataFrame, n_paths: int) -> DataFrame:
+    """The ``ids`` that all occur in a longer path.
+
+    A path is compared only with those that pass through one of its documents. Any will do; among many paths it is
+    worth finding the rarest, so that a hub on a cycle is never the one.
+    """
     members = paths.selectExpr("ids", "explode(ids) AS id")
-    frequency = members.groupBy("id").count()
-    rarest = splittable_join(members, frequency, ["id"]).groupBy("ids").agg(F.expr("min(struct(count, id)).id AS id"))
+    probes = paths.selectExpr("ids", "element_at(ids, -1) AS id")
+    if n_paths**2 > HARMLESS_PAIRS:
+        counted = splittable_join(members, members.groupBy("id").count(), ["id"])
+        probes = counted.groupBy("ids").agg(F.expr("min(struct(count, id)).id AS id"))
     return (
-        splittable_join(rarest, members.withColumnRenamed("ids", "longer"), ["id"])
+        splittable_join(probes, members.withColumnRenamed("ids", "longer"), ["id"])
         .where("size(longer) > size(ids) AND size(array_except(ids, longer)) = 0")
         .select("ids")
     )

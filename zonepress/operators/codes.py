@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.functions.sql import literals
+from zonepress.model.capture import CANTONAL_TYPE, LAYERS
+
 # Validation compiles the codes into its expressions. They are part of the model, not data, and number a few dozen.
 MAX_CODES = 100_000
 
 
-def list_of(column_name: str, layer: str) -> str:
-    """SQL for the list that a column draws on: the one named like it, or for the cantonal type like the layer."""
-    return f"IF({column_name} = 'typ_kt', {layer}, {column_name})"
-
-
 def distinct_codes(codes: DataFrame) -> DataFrame:
     """One row per ``code_list`` and ``code_value``: whether it is ``retired``, and its first ``dispname``."""
     return codes.groupBy("code_list", F.expr("ilicode AS code_value")).agg(
@@ -21,9 +21,24 @@ def distinct_codes(codes: DataFrame) -> DataFrame:
     )
 
 
-def known_codes(codes: DataFrame) -> list[str]:
-    """All codes, retired ones included, as ``list:code``."""
-    rows = codes.selectExpr("code_list || ':' || ilicode").take(MAX_CODES + 1)
+def code_lists(codes: DataFrame) -> dict[str, list[str]]:
+    """The sorted codes of each list, retired ones included."""
+    rows = codes.select("code_list", "ilicode").take(MAX_CODES + 1)
     if len(rows) > MAX_CODES:
         raise ValueError(f"the code lists have more than {MAX_CODES} entries")
-    return sorted({row[0] for row in rows})
+    lists = {}
+    for name, code in sorted(set(rows)):
+        lists.setdefault(name, []).append(code)
+    return lists
+
+
+def is_known_code(lists: Mapping[str, list[str]], column: str, value: str, layer: str) -> str:
+    """SQL for whether a non-null value is in its column's list."""
+
+    def listed(name: str) -> str:
+        return f"{value} IN ({literals(lists[name])})" if name in lists else "false"
+
+    if column != CANTONAL_TYPE:
+        return listed(column)
+    per_layer = " ".join(f"WHEN '{name}' THEN {listed(name)}" for name in LAYERS)
+    return f"CASE {layer} {per_layer} ELSE false END"

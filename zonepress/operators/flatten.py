@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import BFS_NR
-from zonepress.functions.documents import folded, link_prefix
+from zonepress.functions.documents import link_prefix
 from zonepress.model.capture import LAYERS, OVERLAY_POINTS, PLAN_FEATURE
 from zonepress.model.publication import DOCUMENT_FIELDS, FEATURE_FIELDS, PLAN_FIELDS, type_fields
 from zonepress.model.tables import Field
@@ -39,15 +39,16 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
     """
     types = _with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
     features = _with_plan(tables, layers)
-    aggregates = ["min(t_id) AS t_id", "collect_set(type_texts) AS type_texts"]
-    texts = "flatten(type_texts.{column})"
+    aggregates, own = ["min(t_id) AS t_id", "collect_set(type_texts) AS of_types"], "array()"
     if PLAN_FEATURE["dokument"].used_by(*layers):
-        features = lookup(features, _own_texts(tables, DOCUMENT_FIELDS), "dokument")
-        aggregates.append("collect_set(own_texts) AS own_texts")
-        texts += " || own_texts.{column}"
+        features, own = _with_own_texts(features, tables, DOCUMENT_FIELDS), "collect_set(own_texts)"
     columns = described_columns(layers)
-    merged = lookup(features, types, "typ", "layer").groupBy(*columns, "t_datasetname").agg(*map(F.expr, aggregates))
-    return _fold(merged, ["t_id", *columns], texts, DOCUMENT_FIELDS)
+    merged = (
+        lookup(features, types, "typ", "layer")
+        .groupBy(*columns, "t_datasetname")
+        .agg(*map(F.expr, aggregates), F.expr(f"CAST({own} AS array<array<string>>) AS own"))
+    )
+    return _fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS)
 
 
 def with_folded_documents(
@@ -57,9 +58,9 @@ def with_folded_documents(
 
     ``keep`` may name columns of the features, which may be a stream, and of ``types``.
     """
-    features = lookup(features, _own_texts(tables, fields), "dokument")
+    features = _with_own_texts(features, tables, fields)
     features = lookup(features, _with_document_texts(types, tables, fields, LAYERS), "typ", "layer")
-    return _fold(features, keep, "coalesce(type_texts.{column}, array()) || array(own_texts.{column})", fields)
+    return _fold(features, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
 
 
 def _with_plan(tables: Tables, layers: Sequence[str]) -> DataFrame:
@@ -73,29 +74,41 @@ def _published_types(tables: Tables, layers: Sequence[str]) -> DataFrame:
     return catalogue.types(tables, *as_published(type_fields(*layers)), layers=layers)
 
 
-def _as_texts(fields: Sequence[Field]) -> list[str]:
-    return [f"CAST({field.origin} AS string) AS {field.name}" for field in fields]
-
-
-def _own_texts(tables: Tables, fields: Sequence[Field]) -> DataFrame:
-    return catalogue.titled_documents(tables, f"struct({', '.join(_as_texts(fields))}) AS own_texts")
+def _with_own_texts(features: DataFrame, tables: Tables, fields: Sequence[Field]) -> DataFrame:
+    """Add ``own_texts``: the text of the feature's own document for each field, or null without such a document."""
+    own = catalogue.titled_documents(tables, "true AS has_own", *(f"{f.origin} AS own_{f.origin}" for f in fields))
+    texts = ", ".join(f"string(own_{field.origin})" for field in fields)
+    return lookup(features, own, "dokument").selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
 
 
 def _with_document_texts(types: DataFrame, tables: Tables, fields: Sequence[Field], layers: Sequence[str]) -> DataFrame:
-    """Add ``type_texts``: per column the set of texts of the type's documents, which is no more than is published."""
-    sets = ", ".join(f"collect_set({field.name}) AS {field.name}" for field in fields)
+    """Add ``type_texts``: for each field the sorted set of texts of the type's documents, no more than is published."""
+    sets = ", ".join(f"collect_set(string({field.origin}))" for field in fields)
     texts = (
-        catalogue.linked_documents(tables, *_as_texts(fields), layers=layers)
+        catalogue.linked_documents(tables, *(field.origin for field in fields), layers=layers)
         .groupBy("typ", "layer")
-        .agg(F.expr(f"struct({sets}) AS type_texts"))
+        .agg(F.expr(f"transform(array({sets}), texts -> sort_array(texts)) AS type_texts"))
     )
     return types.join(texts, ["typ", "layer"], "left")
 
 
-def _fold(rows: DataFrame, keep: Sequence[str], texts: str, fields: Sequence[Field]) -> DataFrame:
-    """Turn each document column's array of texts, given as a template over ``{column}``, into one text."""
+def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields: Sequence[Field]) -> DataFrame:
+    """Pool a row's arrays of ``type_texts`` and of ``own_texts``, and join each field's texts; null if it has none.
+
+    The fields are looped over in one expression. Spelt out one by one, they generate a method that is too long for
+    the JVM to compile, and the stage takes several times as long.
+    """
+    of_field = f"flatten(transform({of_types}, sets -> sets[i])) || array_compact(transform({own}, texts -> texts[i]))"
+    pooled = f"transform(sequence(0, {len(fields) - 1}), i -> sort_array(array_distinct({of_field})))"
+    sets = f"IF(size({of_types}) = 1 AND size({own}) = 0, {of_types}[0], {pooled}) AS sets"
+    # A prefix common to all texts changes neither order nor equality, so it is added while joining.
     # Overlay points are the one layer whose links are published relative.
     prefixes = {"dok_textimweb": f"IF(layer = '{OVERLAY_POINTS}', '', {link_prefix()})"}
-    names = [field.name for field in fields]
-    arrays = rows.selectExpr("*", *(f"{texts.format(column=name)} AS {name}" for name in names))
-    return arrays.selectExpr(BFS_NR, *keep, *(f"{folded(name, prefixes.get(name))} AS {name}" for name in names))
+
+    def joined(position: int, name: str) -> str:
+        texts, prefix = f"sets[{position}]", prefixes.get(name)
+        text = f"{prefix} || array_join({texts}, ', ' || {prefix})" if prefix else f"array_join({texts}, ', ')"
+        return f"IF(size({texts}) > 0, {text}, NULL) AS {name}"
+
+    folds = (joined(position, field.name) for position, field in enumerate(fields))
+    return rows.selectExpr("*", sets).selectExpr(BFS_NR, *keep, *folds)

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join here carries a broadcast hint: Spark broadcasts a side after it has checked its size, and shuffles otherwise.
+A side is broadcast only after its size has been checked against ``spark.sql.autoBroadcastJoinThreshold``, almost
+always by Spark itself. Beyond that size every join shuffles.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def splittable_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. A join next to an aggregation on the same key meets neither condition, and leaves the
-    hot key in one task. Joining on a hash of the key as well gives the join shuffles of its own.
+    hot key in one task. Joining on a hash of the key as well gives the join shuffles of its own. Spark judges
+    skew by shuffled bytes, so a key whose rows weigh little is left whole.
 
     Left rows with a null key match nothing; with ``null_salt`` they are spread by that column.
     """
@@ -37,5 +39,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
     return splittable_join(rows, dimension, on, "left", null_salt="t_id")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_bytes: int, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`splittable_join` of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
+
+    The right side is broadcast if it is small enough, else the left; if neither is, both are shuffled.
+    """
+    spark = left.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if right_bytes <= limit:
+        return splittable_join(left, right.hint("broadcast"), on)
+    if left_bytes <= limit:
+        return splittable_join(left.hint("broadcast"), right.coalesce(2 * spark.sparkContext.defaultParallelism), on)
+    return splittable_join(left, right.hint("merge"), on)
+
+
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allow_missing), frames)

@@ -13,99 +13,107 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions import geometry
-from zonepress.functions.sql import literal_map, literals
+from zonepress.functions.delivered import child_text, objects
+from zonepress.functions.sql import let, literal_map, literals, repeated
 from zonepress.model import capture
-from zonepress.model.tables import Field
-from zonepress.operators.joins import splittable_join, union_all
+from zonepress.model.tables import Table
+from zonepress.operators.joins import union_all
 from zonepress.operators.objects import with_built_geometry
-from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_pairs
+from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_shapes
+from zonepress.operators.validation import Check, failed_checks
 from zonepress.session import checkpoint
 
 _OBJECT = ("file_id", "file_name", "position", "table_name", "tid")
 
 
-def rule_violations(files: DataFrame) -> DataFrame:
-    """One row per object, column and broken rule, for files parsed with their geometries."""
-    objects = files.selectExpr("file_id", "file_name", "posexplode(objects) AS (position, object)")
-    objects = with_built_geometry(objects.select("file_id", "file_name", "position", "object.*"))
-    objects = checkpoint(objects.withColumn("geometry_problem", _geometry_problem()).drop("shape", "geometry"))
-    found = (_of_single_objects(objects), _not_unique(objects), _undocumented_types(objects), _overlaps(objects))
+def _column_checks(table: Table) -> Iterator[Check]:
+    if table.layered:
+        known = {*capture.LAYERS, *(layer for field in table.fields for layer in field.layers or ())}
+        yield Check("layer", "layer", "o._LAYER", f"(o._LAYER IN ({literals(sorted(known))})) IS NOT TRUE")
+    for field in (*table.attributes, *table.references):
+        text, belongs = child_text(field), f"o._LAYER IN ({literals(field.layers)})" if field.layers else "true"
+        if field.layers:
+            yield Check(field.name, "layer", text, f"{text} IS NOT NULL AND NOT {belongs}")
+        if field.name in capture.MANDATORY[table.name]:
+            yield Check(field.name, "mandatory", "NULL", f"{text} IS NULL AND {belongs}")
+        if field.name in capture.VALUE_RANGES:
+            low, high = capture.VALUE_RANGES[field.name]
+            yield Check(field.name, "range", text, f"try_cast({text} AS double) NOT BETWEEN {low} AND {high}")
+
+
+def _attribute_findings(table: Table) -> str:
+    """SQL for the findings about a table's objects that need no geometry."""
+    checks, offenders = list(_column_checks(table)), {}
+    if columns := capture.UNIQUE_IN_DELIVERY.get(table.name):
+        value = " || ',' || ".join(child_text(table[column]) for column in columns)
+        in_layer = f"coalesce(o._LAYER, '') || ' ' || {value}"
+        offenders["clashing"] = repeated(f"transform({objects(table)}, o -> {in_layer})")
+        checks.append(Check(",".join(columns), "unique", value, f"array_contains(clashing, {in_layer})"))
+    if table is capture.PLAN_TYPE:
+        offenders["unlinked"] = f"array_except({objects(table)}._TID, {objects(capture.TYPE_DOCUMENT)}.typ._REF)"
+        checks.append(Check("dokument", "cardinality", "'0'", "array_contains(unlinked, o._TID)"))
+    findings = failed_checks(table, checks)
+    for name, values in offenders.items():
+        findings = let(name, values, findings)
+    return findings
+
+
+def _geometries(table: Table, column: str, kind: int | str) -> str:
+    members = f"i AS position, '{table.name}' AS table_name, o._TID AS tid, '{column}' AS column_name"
+    members += f", o._LAYER AS layer, o.{column} AS geometry, {kind} AS expected_kind"
+    return f"transform({objects(table)}, (o, i) -> struct({members}))"
+
+
+_GEOMETRIES = (
+    _geometries(capture.PLAN_FEATURE, "geometrie", f"{literal_map(capture.GEOMETRY_KIND)}[o._LAYER]"),
+    _geometries(capture.PLAN_PERIMETER, "geometrie", capture.POLYGON),
+    _geometries(capture.LABEL_POS, "pos", capture.POINT),
+)
+
+# What :func:`violations` needs of a file that was parsed with its geometries.
+PER_FILE = (
+    f"{' || '.join(map(_attribute_findings, capture.CAPTURE_TABLES.values()))} AS attribute_findings",
+    f"filter({' || '.join(_GEOMETRIES)}, g -> g.geometry IS NOT NULL) AS geometries",
+)
+
+
+def violations(files: DataFrame) -> DataFrame:
+    """One row per object, column and broken rule, for files with the columns of ``PER_FILE``."""
+    built = with_built_geometry(files.selectExpr("file_id", "file_name", "inline(geometries)"))
+    is_zone = f"table_name = 'plan_feature' AND layer = '{capture.BASE_ZONES}'"
+    shapes = checkpoint(
+        built.select(*_OBJECT, "column_name", _problem().alias("value"), F.expr(f"IF({is_zone}, geometrie, NULL) AS zone"))
+    )
+    found = (
+        files.selectExpr("file_id", "file_name", "inline(attribute_findings)"),
+        shapes.where("value IS NOT NULL").selectExpr("*", "'geometry' AS fault"),
+        _overlaps(shapes.where("zone IS NOT NULL").drop("value")),
+    )
     return union_all(rows.select(*_OBJECT, "column_name", "fault", "value") for rows in found)
 
 
-def _text(field: Field) -> str:
-    """SQL for what was delivered for a column; null if nothing was."""
-    if field.type == "binary":
-        return "IF(geometry_problem <=> 'missing', NULL, '')"
-    return f"{'refs' if field.target else 'attributes'}['{field.name}']"
-
-
-def _geometry_problem():
-    kind = f"""CASE table_name
-        WHEN 'label_pos' THEN {capture.POINT}
-        WHEN 'plan_perimeter' THEN {capture.POLYGON}
-        ELSE coalesce({literal_map(capture.GEOMETRY_KIND)}[layer], shape.kind)
-    END"""
+def _problem() -> Column:
     is_open = "ring -> ring[0].x != element_at(ring, -1).x OR ring[0].y != element_at(ring, -1).y"
     as_delivered = f"""CASE
-        WHEN geometry IS NOT NULL AND shape IS NULL THEN 'unreadable'
+        WHEN shape IS NULL THEN 'unreadable'
         WHEN shape.kind = {capture.POLYGON} AND exists(shape.parts, {is_open}) THEN 'open_ring'
     END"""
-    return F.coalesce(F.expr(as_delivered), geometry.problem("geometrie", F.expr(kind)))
-
-
-def _of_single_objects(objects: DataFrame) -> DataFrame:
-    per_table = []
-    for table in capture.CAPTURE_TABLES.values():
-        checks = []
-        if table.layered:
-            known = {*capture.LAYERS, *(layer for field in table.fields for layer in field.layers or ())}
-            checks.append(("layer", "layer", "layer", f"(layer IN ({literals(sorted(known))})) IS NOT TRUE"))
-        for field in (*table.attributes, *table.references):
-            text, belongs = _text(field), f"layer IN ({literals(field.layers)})" if field.layers else "true"
-            if field.layers:
-                checks.append((field.name, "layer", text, f"{text} IS NOT NULL AND NOT {belongs}"))
-            if field.name in capture.MANDATORY[table.name]:
-                checks.append((field.name, "mandatory", "NULL", f"{text} IS NULL AND {belongs}"))
-            if field.name in capture.VALUE_RANGES:
-                low, high = capture.VALUE_RANGES[field.name]
-                checks.append((field.name, "range", text, f"try_cast({text} AS double) NOT BETWEEN {low} AND {high}"))
-            if field.type == "binary":
-                checks.append((field.name, "geometry", "geometry_problem", "geometry_problem != 'missing'"))
-        found = (f"IF({broken}, array('{column}', '{rule}', {value}), NULL)" for column, rule, value, broken in checks)
-        per_table.append(f"WHEN '{table.name}' THEN array({', '.join(found)})")
-    violations = objects.selectExpr(*_OBJECT, f"explode(array_compact(CASE table_name {' '.join(per_table)} END)) AS f")
-    return violations.selectExpr(*_OBJECT, "f[0] AS column_name", "f[1] AS fault", "f[2] AS value")
-
-
-def _not_unique(objects: DataFrame) -> DataFrame:
-    names, values = {}, []
-    for table, columns in capture.UNIQUE_IN_DELIVERY.items():
-        names[table] = ",".join(columns)
-        together = " || ',' || ".join(_text(capture.CAPTURE_TABLES[table][column]) for column in columns)
-        values.append(f"WHEN '{table}' THEN {together}")
-    keyed = objects.selectExpr(*_OBJECT, "coalesce(layer, '') AS layer", f"CASE table_name {' '.join(values)} END AS value")
-    key = ["file_id", "table_name", "layer", "value"]
-    clashing = splittable_join(keyed, keyed.groupBy(*key).count().where("count > 1"), key)
-    return clashing.selectExpr("*", f"{literal_map(names)}[table_name] AS column_name", "'unique' AS fault")
-
-
-def _undocumented_types(objects: DataFrame) -> DataFrame:
-    linked = objects.where("table_name = 'type_document'").selectExpr("file_id", "refs['typ'] AS tid")
-    lonely = objects.where("table_name = 'plan_type'").join(linked, ["file_id", "tid"], "left_anti")
-    return lonely.selectExpr(*_OBJECT, "'dokument' AS column_name", "'cardinality' AS fault", "'0' AS value")
-
-
-def _overlaps(objects: DataFrame) -> DataFrame:
-    zones = objects.where(f"table_name = 'plan_feature' AND layer = '{capture.BASE_ZONES}'")
-    pairs = overlapping_pairs(zones.selectExpr("file_id", "position AS t_id", "geometrie"), "file_id", AREA_TOLERANCE)
+    return F.coalesce(F.expr(as_delivered), geometry.problem("geometrie", F.coalesce("expected_kind", "shape.kind")))
+
+
+def _overlaps(zones: DataFrame) -> DataFrame:
+    """The zones that share ground, with the area. Of zones with the very same geometry, the first stands for all."""
+    polygons = zones.selectExpr("file_id", "position AS t_id", "zone AS geometrie")
     shared = (
-        pairs.selectExpr("file_id", "explode(array(t_id_a, t_id_b)) AS position", "overlap_m2")
+        overlapping_shapes(polygons, "file_id", AREA_TOLERANCE)
+        .selectExpr("file_id", "explode(array_distinct(array(t_id_a, t_id_b))) AS position", "overlap_m2")
         .groupBy("file_id", "position")
         .agg(F.expr("format_string('%.2f m2', sum(overlap_m2)) AS value"))
     )
-    return zones.join(shared, ["file_id", "position"]).selectExpr("*", "'geometrie' AS column_name", "'overlap' AS fault")
+    return zones.join(shared, ["file_id", "position"]).selectExpr("*", "'overlap' AS fault")

@@ -8,38 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions import geometry
-from zonepress.functions.delivered import coordinates, typed
+from zonepress.functions.delivered import child_text, coordinates, typed
 from zonepress.functions.sql import let, literals
-from zonepress.model.capture import CAPTURE_TABLES
+from zonepress.model.capture import CAPTURE_TABLES, REFERENCE_TARGETS
 from zonepress.model.tables import Field, Table
 from zonepress.operators.columns import with_column_once
 
 
-def objects_of(tables: Iterable[Table], *members: str) -> str:
-    """SQL for a parsed file's objects of some tables, each reduced to a struct of expressions over the object ``o``."""
-    chosen = f"filter(objects, o -> o.table_name IN ({literals(table.name for table in tables)}))"
-    return f"transform({chosen}, o -> struct({', '.join(members)}))"
+def all_objects(with_content: bool) -> str:
+    """SQL for the objects of all tables of a parsed file as one array ``objects``.
 
+    Each has ``table_name``, ``tid`` and the map ``refs``; with content also ``basket`` (its number), ``layer``, the
+    map ``attributes`` and the fragment ``geometry``.
+    """
+
+    def as_map(fields: Iterable[Field]) -> str:
+        entries = ", ".join(f"'{field.name}', {child_text(field)}" for field in fields if field.type != "binary")
+        return f"CAST(map({entries}) AS map<string, string>)"
 
-def typed_attributes(fields: Iterable[Field], attributes: str = "o.attributes") -> list[str]:
-    """Projections that take the given columns, with their types, from an object's attributes."""
-    return [typed(f"{attributes}['{field.name}']", field.type) + f" AS {field.name}" for field in fields]
+    def of_table(table: Table) -> str:
+        members = f"'{table.name}' AS table_name, o._TID AS tid, {as_map(table.references)} AS refs"
+        if with_content:
+            fragment = next((child_text(field) for field in table.fields if field.type == "binary"), "string(NULL)")
+            members += f", n AS basket, o._LAYER AS layer, {as_map(table.attributes)} AS attributes, {fragment} AS geometry"
+        return f"transform(b.{table.name}, o -> struct({members}))"
+
+    per_table = f"flatten(transform(baskets, (b, n) -> array({', '.join(map(of_table, CAPTURE_TABLES.values()))})))"
+    return f"flatten(filter({per_table}, found -> found IS NOT NULL)) AS objects"
 
 
 def linked_objects(files: DataFrame) -> DataFrame:
-    """One row per object of valid files, with its ``position`` in the file and the positions of its ``targets``.
+    """One row for each of a valid file's ``objects``, with its ``position`` and the positions of its ``targets``.
 
     A file's objects get consecutive keys, so a position is as good as a key. Each target is found by bisecting the
     file's sorted ids, which takes no join.
     """
     step_sizes = "transform(sequence(int(log2(size(ids))), 0), bit -> shiftleft(1, bit))"
-    found = f"aggregate({step_sizes}, 0, (at, step) -> IF(get(ids, at + step).tid <= tid, at + step, at))"
+    found = "aggregate(steps, 0, (at, step) -> IF(get(ids, at + step).tid <= tid, at + step, at))"
     targets = f"transform_values(map_filter(o.refs, (name, tid) -> tid IS NOT NULL), (name, tid) -> ids[{found}].i)"
-    linked = let(
-        "ids",
-        "sort_array(transform(objects, (o, i) -> struct(o.tid, i AS i)))",
-        f"transform(objects, (o, i) -> struct(i AS position, o AS object, {targets} AS targets))",
-    )
+    linked = f"transform(objects, (o, i) -> struct(i AS position, o AS object, {targets} AS targets))"
+    linked = let("ids", "sort_array(transform(objects, (o, i) -> struct(o.tid, i AS i)))", let("steps", step_sizes, linked))
     others = [column for column in files.columns if column != "objects"]
     return files.selectExpr(*others, f"inline({linked})").select(*others, "position", "object.*", "targets")
 
@@ -53,20 +61,23 @@ def with_built_geometry(objects: DataFrame) -> DataFrame:
 def capture_rows(files: DataFrame) -> DataFrame:
     """The objects of valid files as rows of the capture table in ``table_name``, with the columns of all tables.
 
-    A file uses the keys from its ``first_key`` on: one for each object, then one for each basket.
+    A file uses the keys from its ``first_key`` on: one for each basket, then one for each object.
     """
-    fields = {field.name: field for table in CAPTURE_TABLES.values() for field in (*table.attributes, *table.references)}
-    objects = linked_objects(files.selectExpr("t_datasetname", "first_key", "size(objects) AS n_objects", "objects"))
+    fields = {field.name: field for table in CAPTURE_TABLES.values() for field in table.attributes}.values()
+    values = {field.name: typed(f"attributes['{field.name}']", field.type) for field in fields if field.type != "binary"}
+    keys = ("first_key AS first_basket", "first_key + size(baskets) AS first_object")
+    objects = linked_objects(files.selectExpr("t_datasetname", *keys, all_objects(with_content=True)))
+    objects = objects.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
     return with_built_geometry(objects).selectExpr(
         "table_name",
-        "first_key + position AS t_id",
-        "first_key + n_objects + basket AS t_basket",
+        "first_object + position AS t_id",
+        "first_basket + basket AS t_basket",
         "t_datasetname",
         "layer",
         "tid AS t_ili_tid",
-        *typed_attributes((f for f in fields.values() if not f.target and f.type != "binary"), "attributes"),
-        *(f"first_key + targets['{f.name}'] AS {f.name}" for f in fields.values() if f.target),
-        *(f"IF({_has(f.name)}, geometrie, NULL) AS {f.name}" for f in fields.values() if f.type == "binary"),
+        *values,
+        *(f"first_object + targets['{name}'] AS {name}" for name in REFERENCE_TARGETS),
+        *(f"IF({_has(field.name)}, geometrie, NULL) AS {field.name}" for field in fields if field.type == "binary"),
     )
 
 

@@ -20,27 +20,45 @@ def distinct_shapes(polygons: DataFrame, within: str) -> DataFrame:
     return copies.agg(F.expr("min(t_id) AS t_id"), F.expr("count(*) AS n_copies"))
 
 
-def overlapping_pairs(polygons: DataFrame, within: str, min_area: float) -> DataFrame:
-    """The pairs ``t_id_a < t_id_b`` with equal ``within`` that share more than ``min_area`` square metres.
+def overlapping_shapes(polygons: DataFrame, within: str, min_area: float) -> DataFrame:
+    """The pairs of different geometries with equal ``within`` that share more than ``min_area`` square metres.
 
-    Self-crossing polygons have no defined inside and are skipped. Copies of a geometry are measured once.
+    A geometry is named by its smallest ``t_id`` and comes with its number of copies; if it has several, it is also
+    paired with itself. So the result stays small however often a polygon is repeated. Self-crossing polygons have
+    no defined inside and are skipped.
     """
-    simple = distinct_shapes(polygons, within).where(geometry.is_simple_polygon("geometrie"))
-    shapes = boxed(simple, geometry.box("geometrie"))
+    return _measured_pairs(_simple_shapes(polygons, within), within, min_area)
+
+
+def overlapping_pairs(polygons: DataFrame, within: str, min_area: float) -> DataFrame:
+    """:func:`overlapping_shapes` written out for all copies, as pairs ``t_id_a < t_id_b``."""
+    shapes = _simple_shapes(polygons, within)
+    pairs = _measured_pairs(shapes, within, min_area)
+    repeated = shapes.rows.where("n_copies > 1").selectExpr(within, "geometrie", "t_id AS first_id")
+    copies = splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id")
+    for side in "ab":
+        pairs = splittable_join(pairs, copies.toDF(f"t_id_{side}", f"copy_{side}"), [f"t_id_{side}"], "left")
+    ids = "coalesce(copy_a, t_id_a), coalesce(copy_b, t_id_b)"
+    return pairs.where("t_id_a != t_id_b OR copy_a < copy_b").selectExpr(
+        f"least({ids}) AS t_id_a", f"greatest({ids}) AS t_id_b", within, "overlap_m2"
+    )
+
+
+def _simple_shapes(polygons: DataFrame, within: str) -> Boxed:
+    shapes = with_column_once(distinct_shapes(polygons, within), "simple", geometry.is_simple_polygon("geometrie"))
+    return boxed(shapes.where("simple").drop("simple"), geometry.box("geometrie"))
+
+
+def _measured_pairs(shapes: Boxed, within: str, min_area: float) -> DataFrame:
     common_box = " * ".join(
         f"(least(a_box.max_{axis}, b_box.max_{axis}) - greatest(a_box.min_{axis}, b_box.min_{axis}))" for axis in "xy"
     )
     candidates = box_pairs(shapes, shapes, [within]).where(
         f"(a_t_id < b_t_id OR a_t_id = b_t_id AND a_n_copies > 1) AND {common_box} > {min_area}"
     )
-    pairs = with_column_once(candidates, "overlap_m2", geometry.shared_area("a_geometrie", "b_geometrie"))
-    pairs = pairs.where(f"overlap_m2 > {min_area}").select(within, "a_t_id", "b_t_id", "overlap_m2")
-
-    repeated = shapes.rows.where("n_copies > 1").selectExpr(within, "geometrie", "t_id AS first_id")
-    copies = splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id")
-    for side in "ab":
-        pairs = splittable_join(pairs, copies.toDF(f"{side}_t_id", f"{side}_copy"), [f"{side}_t_id"], "left")
-    ids = "coalesce(a_copy, a_t_id), coalesce(b_copy, b_t_id)"
-    return pairs.where("a_t_id != b_t_id OR a_copy < b_copy").selectExpr(
-        f"least({ids}) AS t_id_a", f"greatest({ids}) AS t_id_b", within, "overlap_m2"
+    return (
+        with_column_once(candidates, "overlap_m2", geometry.shared_area("a_geometrie", "b_geometrie"))
+        .where(f"overlap_m2 > {min_area}")
+        .select("a_t_id", "b_t_id", within, "a_n_copies", "b_n_copies", "overlap_m2")
+        .toDF("t_id_a", "t_id_b", within, "n_copies_a", "n_copies_b", "overlap_m2")
     )

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import splittable_join
+from zonepress.operators.joins import measured_join, splittable_join
 from zonepress.session import checkpoint_measuring
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every pair ``(ursprung, hinweis)`` that edges connect, with the fewest ``hops`` needed.
 
-    A document on a cycle is paired with itself. Each pass joins the pairs that are exactly ``span`` apart with all
-    known pairs and so doubles the span: a chain of a thousand documents takes ten passes.
+    A document on a cycle is paired with itself. Each pass continues the pairs that are farthest apart by all known
+    pairs, and so doubles the distance covered: a chain of a thousand documents takes ten passes.
     """
-    pairs = edges.select("ursprung", "hinweis").dropna().selectExpr("*", "1 AS hops")
-    span = 1
+    pairs = edges.select("ursprung", "hinweis").dropna().selectExpr("*", "1 AS hops", "true AS farthest")
     while True:
-        nearest = pairs.groupBy("ursprung", "hinweis").agg(F.expr("min(hops) AS hops"))
-        known, measured = checkpoint_measuring(nearest, farthest="max(IF(ursprung = hinweis, 0, hops))")
-        if measured["farthest"] != span:
-            return known
-        heads = known.where(f"hops = {span} AND ursprung != hinweis").selectExpr("ursprung", "hinweis AS via")
-        tails = known.selectExpr("ursprung AS via", "hinweis", f"hops + {span} AS hops")
-        pairs = known.unionByName(splittable_join(heads, tails, ["via"]).drop("via"))
-        span *= 2
+        nearest = pairs.groupBy("ursprung", "hinweis").agg(
+            F.expr("min(hops) AS hops"), F.expr("bool_and(farthest) AND ursprung != hinweis AS farthest")
+        )
+        known, size = checkpoint_measuring(nearest, all_bytes="32 * count(*)", farthest_bytes="32 * count_if(farthest)")
+        if not size["farthest_bytes"]:
+            return known.drop("farthest")
+        heads = known.where("farthest").selectExpr("ursprung", "hinweis AS via", "hops AS span")
+        tails = known.selectExpr("ursprung AS via", "hinweis", "hops")
+        joined = measured_join(heads, size["farthest_bytes"], tails, size["all_bytes"], ["via"])
+        longer = joined.selectExpr("ursprung", "hinweis", "span + hops AS hops", "span = hops AS farthest")
+        pairs = known.selectExpr("ursprung", "hinweis", "hops", "false AS farthest").union(longer)
 
 
 def reachable(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from zonepress.operators.columns import with_column_once
-from zonepress.operators.joins import splittable_join
+from zonepress.operators.joins import measured_join
 from zonepress.session import checkpoint_measuring
 
 # The side of the finest cells in metres, a little more than that of a typical zone.
@@ -24,18 +24,25 @@ LEVEL_FACTOR = 32
 
 
 class Boxed(NamedTuple):
-    """Rows with a bounding ``box`` and their grid ``level``, and the coarsest level among them."""
+    """Rows with a bounding ``box`` and their grid ``level``, the coarsest level, and their size once in cells."""
 
     rows: DataFrame
     top_level: int
+    n_bytes: int
 
 
 def boxed(rows: DataFrame, box: Column | str) -> Boxed:
     """Prepare one side of a spatial join. ``box`` is a struct of min_x, min_y, max_x and max_y, or null."""
     extent = "greatest(box.max_x - box.min_x, box.max_y - box.min_y)"
     level = f"int(greatest(ceil(log({LEVEL_FACTOR}, {extent} / {CELL_SIZE}D)) - 1, 0)) AS level"
-    rows, measured = checkpoint_measuring(with_column_once(rows, "box", box).selectExpr("*", level), top="max(level)")
-    return Boxed(rows, measured["top"] or 0)
+    row_bytes = " + ".join(f"octet_length({name})" if type_ == "binary" else "16" for name, type_ in rows.dtypes)
+    n_cells = f"pow(1 + {extent} / {CELL_SIZE} / pow({LEVEL_FACTOR}, level), 2)"
+    rows, measured = checkpoint_measuring(
+        with_column_once(rows, "box", box).selectExpr("*", level),
+        top_level="max(level)",
+        n_bytes=f"bigint(sum({n_cells} * (80 + {row_bytes})))",
+    )
+    return Boxed(rows, measured["top_level"] or 0, measured["n_bytes"] or 0)
 
 
 def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
@@ -47,7 +54,13 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
     left_visits += [(level, True, "<") for level in range(1, right.top_level + 1)]
     right_visits = [(level, left_is_guest, "=" if left_is_guest else "<=") for level, left_is_guest, _ in left_visits]
     cell = [*on, "cell_size", "left_is_guest", "cell_x", "cell_y"]
-    candidates = splittable_join(_cells(left, left_visits, on, "a_"), _cells(right, right_visits, on, "b_"), cell)
+    candidates = measured_join(
+        _cells(left, left_visits, on, "a_"),
+        left.n_bytes * len(left_visits),
+        _cells(right, right_visits, on, "b_"),
+        right.n_bytes * len(right_visits),
+        cell,
+    )
     # A pair counts in the one cell that holds the south-west corner of its common box.
     meeting_here = (
         f"a_box.min_{axis} <= b_box.max_{axis} AND b_box.min_{axis} <= a_box.max_{axis}"

@@ -6,13 +6,17 @@ it, with no shuffle, and the same expressions serve batches and streams.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from zonepress.functions.datasets import NAME_VERDICT
-from zonepress.functions.delivered import NOTATION, typed
-from zonepress.functions.sql import let, literal, literals
-from zonepress.model.capture import CAPTURE_TABLES, MODEL_NAME
-from zonepress.operators.codes import known_codes, list_of
+from zonepress.functions.delivered import child_text, objects, typed
+from zonepress.functions.sql import let, literal, repeated
+from zonepress.model.capture import CAPTURE_TABLES, MODEL_NAME, REFERENCE_TARGETS
+from zonepress.model.tables import Table
+from zonepress.operators.codes import code_lists, is_known_code
 from zonepress.operators.columns import with_column_once
 from zonepress.sources.deliveries import parse
 
@@ -20,15 +24,12 @@ from zonepress.sources.deliveries import parse
 # list, a value does not fit its type, or a text is too long.
 FAULTS = ("tid", "reference", "code", "value", "width")
 
-# The table that each reference column points to.
-TARGETS = {field.name: field.target for table in CAPTURE_TABLES.values() for field in table.references}
-
-_ATTRIBUTES = [(table, field) for table in CAPTURE_TABLES.values() for field in table.attributes]
+N_OBJECTS = " + ".join(f"array_size({objects(table)})" for table in CAPTURE_TABLES.values())
 
 
 def validate(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``model_ok``, ``valid`` and ``findings``, an array with one struct per fault, to each parsed file."""
-    return with_column_once(parsed, "findings", _findings(known_codes(codes))).selectExpr(
+    return with_column_once(parsed, "findings", _findings(code_lists(codes))).selectExpr(
         "*",
         f"IF(readable, model <=> {literal(MODEL_NAME)}, NULL) AS model_ok",
         f"readable AND model <=> {literal(MODEL_NAME)} AND array_size(findings) = 0 AS valid",
@@ -41,7 +42,7 @@ def judge(files: DataFrame, codes: DataFrame) -> DataFrame:
     The name is checked first, and a file with a bad name is not parsed at all.
     """
     named = files.selectExpr("*", f"{NAME_VERDICT} AS name_verdict")
-    return validate(parse(named, text="IF(name_verdict = 'ok', xml_text, NULL)"), codes).selectExpr(
+    return validate(parse(named, only_if="name_verdict = 'ok'"), codes).selectExpr(
         "*",
         "CASE WHEN name_verdict != 'ok' THEN 'bad_name' WHEN valid THEN 'accepted' ELSE 'invalid' END AS outcome",
         """CASE
@@ -73,64 +74,58 @@ def finding_rows(validated: DataFrame) -> DataFrame:
     )
 
 
-def _findings(codes: list[str]) -> str:
-    def faulty(children: str, fault: str, condition: str) -> str:
-        offenders = f"map_entries(map_filter(o.{children}, (name, text) -> text IS NOT NULL AND ({condition})))"
-        return f"transform({offenders}, child -> array(child.key, '{fault}', child.value))"
-
-    coded = sorted({field.name for _, field in _ATTRIBUTES if field.coded})
-    code = f"concat_ws(':', {list_of('name', 'o.layer')}, text)"
-    of_object = " || ".join(
-        [
-            "IF(o.tid IS NULL OR array_contains(shared, o.tid), array(array(NULL, 'tid', o.tid)), array())",
-            faulty("refs", "reference", f"size(unresolved) > 0 AND array_contains(unresolved, {_wanted()})"),
-            faulty("attributes", "code", f"name IN ({literals(coded)}) AND {code} NOT IN ({literals(codes or [''])})"),
-            faulty("attributes", "value", _misfit()),
-            faulty("attributes", "width", _too_long()),
-        ]
-    )
-    finding = "struct(i AS position, o.table_name, o.tid, f[0] AS column_name, f[1] AS fault, f[2] AS value)"
-    findings = f"flatten(transform(objects, (o, i) -> transform({of_object}, f -> {finding})))"
-
-    shared = let("tids", "sort_array(objects.tid)", "filter(tids, (tid, i) -> i > 0 AND tid = tids[i - 1])")
-    wanted = f"flatten(transform(objects, o -> map_values(transform_values(o.refs, (name, text) -> {_wanted()}))))"
-    unresolved = f"array_except({wanted}, transform(objects, o -> {_offered()}) || array(NULL))"
-    return let("shared", f"array_distinct({shared})", let("unresolved", unresolved, findings))
-
-
-def _address(table: str, tid: str) -> str:
-    """What a reference and its target must agree in: the table, the layer if that table has one, and the id."""
-    layer = "coalesce(o.layer, '')" if CAPTURE_TABLES[table].layered else "''"
-    return f"concat('{table} ', {layer}, ' ', {tid})"
+class Check(NamedTuple):
+    """A rule for one column of an object ``o``, with SQL for the value to report and for when the rule is broken."""
 
+    column: str | None
+    fault: str
+    value: str
+    broken: str
 
-def _wanted() -> str:
-    cases = " ".join(f"WHEN '{column}' THEN {_address(target, 'text')}" for column, target in TARGETS.items())
-    return f"CASE name {cases} END"
 
+def failed_checks(table: Table, checks: Iterable[Check]) -> str:
+    """SQL for the array of findings about a file's objects of one table. ``position`` counts within that table."""
+    outcomes = ", ".join(f"IF({c.broken}, array({literal(c.column)}, '{c.fault}', {c.value}), NULL)" for c in checks)
+    finding = f"i AS position, '{table.name}' AS table_name, o._TID AS tid, f[0] AS column_name, f[1] AS fault, f[2] AS value"
+    of_object = f"transform(filter(array({outcomes}), f -> f IS NOT NULL), f -> struct({finding}))"
+    return f"flatten(transform({objects(table)}, (o, i) -> {of_object}))"
 
-def _offered() -> str:
-    cases = " ".join(f"WHEN '{target}' THEN {_address(target, 'o.tid')}" for target in dict.fromkeys(TARGETS.values()))
-    return f"CASE o.table_name {cases} END"
 
-
-def _misfit() -> str:
-    cases = " ".join(
-        f"WHEN name IN ({literals(sorted({field.name for _, field in _ATTRIBUTES if field.type == type_}))})"
-        f" THEN {typed('text', type_)} IS NULL"
-        for type_ in NOTATION
+def _findings(lists: Mapping[str, list[str]]) -> str:
+    """Sorting and hashing first give the file's ``shared`` ids and ``unresolved`` references, mostly none at all."""
+    tables = CAPTURE_TABLES.values()
+    shared = repeated(" || ".join(f"{objects(table)}._TID" for table in tables))
+    wanted = " || ".join(
+        f"transform({objects(table)}, o -> {_address(field.target, child_text(field))})"
+        for table in tables
+        for field in table.references
+    )
+    offered = " || ".join(
+        f"transform({objects(table)}, o -> {_address(table.name, 'o._TID')})"
+        for table in tables
+        if table.name in REFERENCE_TARGETS.values()
     )
-    return f"CASE {cases} ELSE false END"
+    findings = " || ".join(failed_checks(table, _checks(table, lists)) for table in tables)
+    return let("shared", shared, let("unresolved", f"array_except({wanted}, {offered} || array(NULL))", findings))
+
+
+def _checks(table: Table, lists: Mapping[str, list[str]]) -> Iterator[Check]:
+    yield Check(None, "tid", "o._TID", "o._TID IS NULL OR array_contains(shared, o._TID)")
+    for field in (*table.references, *table.attributes):
+        text = child_text(field)
+        if field.target:
+            unresolved = f"size(unresolved) > 0 AND array_contains(unresolved, {_address(field.target, text)})"
+            yield Check(field.name, "reference", text, unresolved)
+        elif field.type not in ("string", "binary"):
+            yield Check(field.name, "value", text, f"{text} IS NOT NULL AND {typed(text, field.type)} IS NULL")
+        if field.coded:
+            known = is_known_code(lists, field.name, text, "o._LAYER")
+            yield Check(field.name, "code", text, f"{text} IS NOT NULL AND NOT ({known})")
+        if field.width:
+            yield Check(field.name, "width", text, f"length({text}) > {field.width}")
 
 
-def _too_long() -> str:
-    columns_of = {}
-    for table, field in _ATTRIBUTES:
-        if field.width:
-            columns_of.setdefault(field.width, []).append(f"{table.name}.{field.name}")
-    cases = " ".join(
-        f"WHEN octet_length(text) <= {width} THEN false"
-        f" WHEN concat(o.table_name, '.', name) IN ({literals(columns)}) THEN length(text) > {width}"
-        for width, columns in sorted(columns_of.items())
-    )
-    return f"CASE {cases} ELSE false END"
+def _address(table: str, tid: str) -> str:
+    """What a reference and its target must agree in: the table, the layer if that table has one, and the id."""
+    layer = "o._LAYER" if CAPTURE_TABLES[table].layered else "NULL"
+    return f"IF({tid} IS NULL, NULL, concat_ws(' ', '{table}', {layer}, {tid}))"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import FOUR_DIGIT_NUMBER, NAME_VERDICT
 from zonepress.functions.documents import published_value
-from zonepress.model.capture import CAPTURE_TABLES, VALUE_RANGES
+from zonepress.model.capture import CANTONAL_TYPE, CAPTURE_TABLES, VALUE_RANGES
 from zonepress.model.publication import FEATURE_FIELDS, NARROWER, PERIMETER_FIELDS, PLAN_FIELDS, TYPE_FIELDS
 from zonepress.model.tables import Table
 from zonepress.operators import catalogue
-from zonepress.operators.codes import distinct_codes, list_of
+from zonepress.operators.codes import distinct_codes
 from zonepress.operators.flatten import described_columns, described_features
 from zonepress.operators.joins import lookup, splittable_join, union_all
 from zonepress.session import checkpoint
@@ -125,7 +125,7 @@ def check_code_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Coded values that are missing from their code list or retired. Case and blanks matter; nulls pass."""
     tables = open_tables(spark, source)
     columns = {
-        (table.name, field.name): (field.name, list_of(f"'{field.name}'", _layer_of(table)))
+        (table.name, field.name): (field.name, "layer" if field.name == CANTONAL_TYPE else f"'{field.name}'")
         for table in CAPTURE_TABLES.values()
         for field in table.fields
         if field.coded

@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import DATASET_OF_FILE, FOUR_DIGIT_NUMBER, NAME_VERDICT
+from zonepress.functions.delivered import child_values, objects_as
 from zonepress.functions.sql import literal_map
-from zonepress.model.capture import LINE, PLAN_FEATURE, PLAN_PERIMETER, POINT, POLYGON
+from zonepress.model.capture import (
+    CAPTURE_TABLES,
+    LINE,
+    PLAN_FEATURE,
+    PLAN_PERIMETER,
+    POINT,
+    POLYGON,
+    REFERENCE_TARGETS,
+)
 from zonepress.model.logs import FINDINGS, IMPORT_AUDIT
-from zonepress.operators.model_rules import rule_violations
-from zonepress.operators.objects import linked_objects, objects_of, typed_attributes, with_built_geometry
-from zonepress.operators.validation import FAULTS, TARGETS, accepted, finding_rows, validate
+from zonepress.operators import model_rules
+from zonepress.operators.joins import splittable_join
+from zonepress.operators.objects import all_objects, linked_objects, with_built_geometry
+from zonepress.operators.validation import FAULTS, N_OBJECTS, accepted, finding_rows, validate
 from zonepress.session import checkpoint
 from zonepress.sources.deliveries import open_deliveries, parse, ready_to_parse
 from zonepress.sources.store import TableStore, append, replace
@@ -52,7 +62,7 @@ def import_validate_files(
     """
     files = ready_to_parse(open_deliveries(spark, deliveries or source))
     validated = validate(parse(files), open_tables(spark, source)["enum_code"])
-    verdicts = validated.selectExpr(*_VERDICT, "bigint(array_size(objects)) AS n_objects")
+    verdicts = validated.selectExpr(*_VERDICT, f"bigint({N_OBJECTS}) AS n_objects")
     verdicts = checkpoint(verdicts.dropDuplicates(["file_id"]))
     TableStore(spark, target).commit(replace(finding_rows(verdicts), FINDINGS))
     counts = (f"bigint(array_size(filter(findings, f -> f.fault = '{fault}'))) AS n_{fault}_faults" for fault in FAULTS)
@@ -67,9 +77,9 @@ def import_validate_full_model(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = open_tables(spark, source)
     validated = validate(parse(ready_to_parse(tables["transfer_file"]), with_geometry=True), tables["enum_code"])
-    files = checkpoint(validated.select(*_VERDICT, "objects").dropDuplicates(["file_id"]))
+    files = checkpoint(validated.selectExpr(*_VERDICT, *model_rules.PER_FILE).dropDuplicates(["file_id"]))
     blocking = finding_rows(files).selectExpr("*", "true AS blocking")
-    return blocking.unionByName(rule_violations(files).selectExpr("*", "false AS blocking"))
+    return blocking.unionByName(model_rules.violations(files).selectExpr("*", "false AS blocking"))
 
 
 def import_read_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -78,12 +88,12 @@ def import_read_features(spark: SparkSession, source: Source, target: str | None
     ``source`` may also be a transfer file or a folder of them. Unreadable files give no rows; they are listed in
     the table ``findings`` at ``target``.
     """
-    features = objects_of(
-        [PLAN_FEATURE],
-        "o.tid AS t_ili_tid",
-        "o.layer",
-        *typed_attributes(field for field in PLAN_FEATURE.attributes if field.type != "binary"),
-        *(f"o.refs['{name}'] AS {name}_ref" for name in ("typ", "dokument", "plandokument")),
+    features = objects_as(
+        PLAN_FEATURE,
+        "o._TID AS t_ili_tid",
+        "o._LAYER AS layer",
+        *child_values(field for field in PLAN_FEATURE.attributes if field.type != "binary"),
+        *(f"o.{name}._REF AS {name}_ref" for name in ("typ", "dokument", "plandokument")),
     )
     files = checkpoint(
         parse(ready_to_parse(open_deliveries(spark, source)), [PLAN_FEATURE])
@@ -100,8 +110,7 @@ def import_resolve_references(spark: SparkSession, source: Source) -> DataFrame:
 
     Keys are counted, not hashed, so they cannot collide, and they are settled before anything reads them.
     """
-    slim = "transform(objects, o -> struct(o.table_name, o.tid, o.refs)) AS objects"
-    objects = linked_objects(accepted_files(spark, source, slim))
+    objects = linked_objects(accepted_files(spark, source, all_objects(with_content=False)))
     references = (
         objects.selectExpr("*", "monotonically_increasing_id() + 1 AS t_id")
         .selectExpr("*", "explode(targets) AS (column_name, target_position)")
@@ -110,7 +119,7 @@ def import_resolve_references(spark: SparkSession, source: Source) -> DataFrame:
             "table_name",
             "tid",
             "column_name",
-            f"{literal_map(TARGETS)}[column_name] AS target_table",
+            f"{literal_map(REFERENCE_TARGETS)}[column_name] AS target_table",
             "refs[column_name] AS target_tid",
             "t_id",
             "t_id - position + target_position AS target_t_id",
@@ -121,7 +130,7 @@ def import_resolve_references(spark: SparkSession, source: Source) -> DataFrame:
 
 def import_build_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """The geometries of accepted features and perimeters as WKB, with arcs straightened to within a millimetre."""
-    shapes = objects_of([PLAN_FEATURE, PLAN_PERIMETER], "o.tid", "o.geometry")
+    shapes = " || ".join(objects_as(table, "o._TID AS tid", "o.geometrie AS geometry") for table in (PLAN_FEATURE, PLAN_PERIMETER))
     objects = accepted_files(spark, source, f"{shapes} AS shapes", with_geometry=True).selectExpr("file_id", "inline(shapes)")
     return with_built_geometry(objects.where("geometry IS NOT NULL")).selectExpr(
         "file_id",
@@ -143,8 +152,12 @@ def import_audit_log(spark: SparkSession, source: Source, target: str | None = N
     tables, store = open_tables(spark, source), TableStore(spark, target)
     files = ready_to_parse(tables["transfer_file"])
     if store.has(IMPORT_AUDIT):
-        files = files.join(store.read(IMPORT_AUDIT), "file_id", "left_anti")
-    classes = "transform(objects, o -> struct(o.topic, concat_ws('.', o.table_name, o.layer) AS class_name)) AS classes"
+        files = splittable_join(files, store.read(IMPORT_AUDIT), ["file_id"], "left_anti")
+    of_basket = ", ".join(
+        f"transform(b.{name}, o -> struct(b._TOPIC AS topic, concat_ws('.', '{name}', o._LAYER) AS class_name))"
+        for name in CAPTURE_TABLES
+    )
+    classes = f"flatten(array_compact(flatten(transform(baskets, b -> array({of_basket}))))) AS classes"
     entries = (
         accepted(files, tables["enum_code"], "sender", classes)
         .selectExpr("*", "inline(classes)")

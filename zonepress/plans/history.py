@@ -8,27 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonepress.functions.delivered import coordinates
+from zonepress.functions.delivered import child_text, child_values, coordinates, objects_as
 from zonepress.model.capture import PLAN_FEATURE
 from zonepress.operators.joins import splittable_join
 from zonepress.operators.numbering import consecutive_runs, with_row_number
-from zonepress.operators.objects import objects_of, typed_attributes
 from zonepress.plans.deliveries import accepted_files
 from zonepress.sources.tables import Source
 
 
 def _in_sequence(spark: SparkSession, source: Source, *members: str, with_geometry: bool = False) -> DataFrame:
     """The accepted files with their ``features``, numbered so that a file's successor has the next ``file_no``."""
-    features = objects_of([PLAN_FEATURE], "o.tid AS t_ili_tid", *members)
+    features = objects_as(PLAN_FEATURE, "o._TID AS t_ili_tid", *members)
     files = accepted_files(spark, source, f"{features} AS features", with_geometry=with_geometry)
     return with_row_number(files, ["t_datasetname", "sent_at", "file_id"], "file_no")
 
 
 def delivery_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The features that each delivery added, removed or changed compared with the one before, and in which columns."""
-    values = {field.name: f"o.attributes['{field.name}']" for field in PLAN_FEATURE.attributes}
-    values |= {field.name: f"o.refs['{field.name}']" for field in PLAN_FEATURE.references}
-    values["geometrie"] = f"sha2(coalesce(to_json({coordinates('o.geometry')}), o.geometry), 256)"
+    values = {field.name: child_text(field) for field in (*PLAN_FEATURE.attributes, *PLAN_FEATURE.references)}
+    values["geometrie"] = f"sha2(coalesce(to_json({coordinates('o.geometrie')}), o.geometrie), 256)"
     names = sorted(values)
     files = _in_sequence(spark, source, f"array({', '.join(values[name] for name in names)}) AS state", with_geometry=True)
 
@@ -54,7 +52,7 @@ def feature_status_history(spark: SparkSession, source: Source) -> DataFrame:
     A version is valid from its first file until the file after its last; a feature that returns starts a new one.
     """
     status = [PLAN_FEATURE["rechtsstatus"], PLAN_FEATURE["publiziertab"]]
-    files = _in_sequence(spark, source, *typed_attributes(status))
+    files = _in_sequence(spark, source, *child_values(status))
     features = files.selectExpr("t_datasetname", "file_no", "inline(features)")
     versions = consecutive_runs(features, ["t_ili_tid", "t_datasetname", *(field.name for field in status)], "file_no")
     opening = files.selectExpr("file_no AS first", "file_id AS from_file_id", "sent_at AS valid_from")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,17 +10,20 @@ from pyspark.sql import functions as F
 from zonepress.functions.datasets import DATASET_OF_FILE
 from zonepress.functions.sql import literal_map, literals
 from zonepress.model.capture import CAPTURE_TABLES, ENUM_CODE
-from zonepress.model.logs import IMPORT_LOG, REFUSED_FILES
+from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, REFUSED_FILES
 from zonepress.model.publication import FEATURE_TABLES
-from zonepress.operators.joins import union_all
+from zonepress.operators.joins import splittable_join, union_all
 from zonepress.operators.objects import capture_rows
-from zonepress.operators.validation import judge
-from zonepress.plans.publication import all_changes, read_across
-from zonepress.session import side_by_side, stage
+from zonepress.operators.validation import N_OBJECTS, judge
+from zonepress.plans.publication import all_changes
+from zonepress.session import side_by_side
 from zonepress.sources.deliveries import open_deliveries, parse, ready_to_parse
 from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, upsert
 from zonepress.sources.tables import LazyTables, Source, open_tables, table_path
 
+# Loading is shared among tasks of about this many objects. Every task writes a file into each of the ten tables.
+OBJECTS_PER_TASK = 2_000
+
 
 def capture_store(spark: SparkSession, source: Source, target: str | None = None) -> TableStore:
     """The store at ``target``. A new one starts with the capture tables and code lists of ``source``."""
@@ -45,26 +47,23 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) ->
     """
     unseen = ready_to_parse(files)
     if store.has(IMPORT_LOG):
-        unseen = unseen.join(store.read(IMPORT_LOG), "file_id", "left_anti")
-    verdicts, next_key = side_by_side(store.spark, partial(_verdicts, unseen, codes), partial(_next_key, store))
-    current = store.read(IMPORT_LOG).where("status = 'current'")
+        unseen = splittable_join(unseen, store.read(IMPORT_LOG), ["file_id"], "left_anti")
+    judged, next_key = side_by_side(store.spark, lambda: store.prepare(_judged(unseen, codes)), lambda: _next_key(store))
+    verdicts, current = judged.rows, store.read(IMPORT_LOG).where("status = 'current'")
     winners = _winners(verdicts, current)
     if not winners and verdicts.isEmpty():
         return store
 
     run_no = store.facts.get("import_runs", 0) + 1
     *first_keys, next_key = accumulate((winner.n_keys for winner in winners), initial=next_key)
-    changes = [
-        upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG),
-        append(verdicts.where("outcome != 'accepted'").select(*REFUSED_FILES.columns), REFUSED_FILES),
-    ]
+    changes = [judged, upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG)]
     if winners:
         changes.append(_load(files, winners, first_keys))
     return store.commit(*changes, import_runs=run_no, next_key=next_key)
 
 
-def _verdicts(files: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each file's outcome. Only refused files keep their text."""
+def _judged(files: DataFrame, codes: DataFrame) -> Change:
+    """Each file once, among the accepted or the refused. Only the latter keep their text."""
     verdicts = judge(files, codes).selectExpr(
         "file_id",
         "file_name",
@@ -73,10 +72,11 @@ def _verdicts(files: DataFrame, codes: DataFrame) -> DataFrame:
         "sender",
         "outcome",
         "reason",
-        "array_size(objects) + coalesce(array_max(objects.basket), 0) + 1 AS n_keys",
+        f"array_size(baskets) + {N_OBJECTS} AS n_keys",
         "IF(outcome = 'accepted', NULL, xml_text) AS xml_text",
+        f"IF(outcome = 'accepted', '{ACCEPTED_FILES.name}', '{REFUSED_FILES.name}') AS {DESTINATION}",
     )
-    return stage(verdicts.dropDuplicates(["file_id"]))
+    return append(verdicts.dropDuplicates(["file_id"]), ACCEPTED_FILES, REFUSED_FILES)
 
 
 def _next_key(store: TableStore) -> int:
@@ -101,23 +101,21 @@ def _winners(verdicts: DataFrame, current: DataFrame) -> list[Row]:
 
 def _log_entries(verdicts: DataFrame, current: DataFrame, winners: list[Row], run_no: int) -> DataFrame:
     """The entries of the new files, and the updated ones of the loaded files that they displace."""
-    status = (
-        F.when(F.col("file_id").isin([winner.file_id for winner in winners]), "current")
-        .when(F.col("outcome") == "accepted", "superseded")
-        .otherwise(F.col("outcome"))
-    )
-    added = verdicts.withColumns({"run_no": F.lit(run_no), "status": status}).select(*IMPORT_LOG.columns)
-    displaced = current.where(F.col("t_datasetname").isin([winner.t_datasetname for winner in winners]))
-    return added.unionByName(displaced.withColumn("status", F.lit("superseded")))
+    loaded = literals([winner.file_id for winner in winners] or [None])
+    replaced = literals([winner.t_datasetname for winner in winners] or [None])
+    status = f"CASE WHEN file_id IN ({loaded}) THEN 'current' WHEN outcome = 'accepted' THEN 'superseded' ELSE outcome END"
+    added = verdicts.selectExpr("*", f"{run_no} AS run_no", f"{status} AS status").select(*IMPORT_LOG.columns)
+    return added.unionByName(current.where(f"t_datasetname IN ({replaced})").withColumn("status", F.lit("superseded")))
 
 
 def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> Change:
     """Parse the winning files again, now with their geometries, and route their objects to the ten tables."""
     first_key_of = {winner.file_id: key for winner, key in zip(winners, first_keys)}
+    n_tasks = min(len(winners), 1 + sum(winner.n_keys for winner in winners) // OBJECTS_PER_TASK)
     chosen = (
         files.where(f"file_id IN ({literals(first_key_of)})")
         .dropDuplicates(["file_id"])
-        .repartition(min(len(winners), files.sparkSession.sparkContext.defaultParallelism))
+        .repartition(n_tasks)
         .selectExpr(DATASET_OF_FILE, f"bigint({literal_map(first_key_of)}[file_id]) AS first_key", "xml_text")
     )
     rows = capture_rows(parse(chosen, with_geometry=True)).withColumnRenamed("table_name", DESTINATION)
@@ -126,7 +124,7 @@ def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> Change
 
 def stored_row_counts(store: TableStore) -> DataFrame:
     """``n_rows`` per capture table and municipality, as read back from the store."""
-    stored = read_across(store, CAPTURE_TABLES.values(), "t_datasetname")
+    stored = store.read_across(CAPTURE_TABLES.values(), "t_datasetname")
     return stored.groupBy("table_name", "t_datasetname").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -160,4 +158,4 @@ def import_and_publish(
     store = _imported(spark, source, target, deliveries)
     store.commit(*all_changes(LazyTables(store.read)))
     columns = ("bfs_nr", "t_ili_tid", "rechtsstatus", "publiziertab", "typ_kt", "plan_titel", "dok_titel")
-    return read_across(store, FEATURE_TABLES.values(), *columns).withColumnRenamed("table_name", "layer")
+    return store.read_across(FEATURE_TABLES.values(), *columns).withColumnRenamed("table_name", "layer")

@@ -20,7 +20,6 @@ from zonepress.operators import catalogue
 from zonepress.operators.cascade import cascade_members, with_cascades
 from zonepress.operators.catalogue import IS_ZONING, as_published, in_layers
 from zonepress.operators.joins import lookup, splittable_join
-from zonepress.plans.publication import read_across
 from zonepress.session import checkpoint
 from zonepress.sources.store import DESTINATION, TableStore, replace
 from zonepress.sources.tables import Source, Tables, open_tables
@@ -34,28 +33,26 @@ def json_features(tables: Tables, layers: Sequence[str], first_version: bool = F
     own document as such, and is null without the former.
     """
     features = in_layers(tables["plan_feature"], layers)
-    texts = catalogue.documents(tables, f"{document_as_json(capture.LEGAL_DOCUMENT)} AS json")
     members = cascade_members(tables["document_edge"])
     if first_version:
-        features = lookup(features, texts.withColumnRenamed("json", "own_json"), "dokument")
+        features = _with_json(features, tables, "dokument", "own_json")
         filled = ["type_json || coalesce(';' || own_json, '') AS dok_id"]
     elif capture.PLAN_FEATURE["dokument"].used_by(*layers):
         members = checkpoint(members)
         cited = splittable_join(members, features.select("dokument").distinct(), ["dokument"], "left_semi")
         repeated = cited.selectExpr("dokument", "explode(array_repeat(dok_referenz, int(n_cascades))) AS dok_referenz")
-        features = lookup(features, _joined_json(repeated, texts, "own_json", "dokument"), "dokument")
+        features = lookup(features, _joined_json(repeated, tables, "own_json", "dokument"), "dokument")
         filled = ["coalesce(type_json || ';' || own_json, type_json, own_json) AS dok_id"]
     else:
         filled = ["type_json AS dok_id"]
     if capture.PLAN_FEATURE["plandokument"].used_by(*layers):
-        plans = catalogue.plan_documents(tables, f"{document_as_json(capture.PLAN_DOCUMENT)} AS dok_titel")
-        features = lookup(features, plans, "plandokument")
+        features = _with_json(features, tables, "plandokument", "dok_titel")
         filled.append("dok_titel")
 
     linked = with_cascades(catalogue.links(tables, layers), members)
     linked = linked.where("in_cascade" if first_version else f"in_cascade OR {IS_ZONING}")
     types = catalogue.types(tables, *as_published(type_fields(*layers)), layers=layers)
-    types = types.join(_joined_json(linked, texts, "type_json", "typ", "layer"), ["typ", "layer"], "left")
+    types = types.join(_joined_json(linked, tables, "type_json", "typ", "layer"), ["typ", "layer"], "left")
     return lookup(features, types, "typ", "layer").selectExpr(
         BFS_NR,
         "t_id",
@@ -66,10 +63,19 @@ def json_features(tables: Tables, layers: Sequence[str], first_version: bool = F
     )
 
 
-def _joined_json(entries: DataFrame, texts: DataFrame, name: str, *owner: str) -> DataFrame:
+def _with_json(features: DataFrame, tables: Tables, reference: str, name: str) -> DataFrame:
+    """Add the JSON of the document that a feature refers to. Columns travel lighter than JSON, so it is made last."""
+    kind = capture.CAPTURE_TABLES[capture.REFERENCE_TARGETS[reference]]
+    documents = tables[kind.name].selectExpr(f"t_id AS {reference}", *(f"{c} AS cited_{c}" for c in kind.columns))
+    json = f"IF(cited_t_id IS NULL, NULL, {document_as_json(kind, 'cited_')}) AS {name}"
+    return lookup(features, documents, reference).selectExpr(*features.columns, json)
+
+
+def _joined_json(entries: DataFrame, tables: Tables, name: str, *owner: str) -> DataFrame:
     """Per owner, the JSON of its ``dok_referenz`` entries in ascending order. Unknown ids are skipped."""
-    known = splittable_join(entries, texts.withColumnRenamed("dokument", "dok_referenz"), ["dok_referenz"])
-    return known.groupBy(*owner).agg(F.expr(f"listagg(json, ';') WITHIN GROUP (ORDER BY dok_referenz) AS {name}"))
+    known = splittable_join(entries.withColumnRenamed("dok_referenz", "t_id"), tables["legal_document"], ["t_id"])
+    texts = known.selectExpr(*owner, "t_id", f"{document_as_json(capture.LEGAL_DOCUMENT)} AS json")
+    return texts.groupBy(*owner).agg(F.expr(f"listagg(json, ';') WITHIN GROUP (ORDER BY t_id) AS {name}"))
 
 
 def _stored(rows: DataFrame, layers: Sequence[str], target: str | None) -> TableStore:
@@ -93,7 +99,7 @@ def json_all_layers(spark: SparkSession, source: Source, target: str | None = No
     """
     store = _stored(json_features(open_tables(spark, source), capture.LAYERS), capture.LAYERS, target)
     return (
-        read_across(store, FEATURE_TABLES.values(), "bfs_nr", "dok_id")
+        store.read_across(FEATURE_TABLES.values(), "bfs_nr", "dok_id")
         .groupBy("table_name", "bfs_nr")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(dok_id) AS n_with_documents"))
     )

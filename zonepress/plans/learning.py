@@ -18,7 +18,7 @@ from zonepress.functions.sql import literals
 from zonepress.model.capture import BASE_ZONES, VALUE_RANGES
 from zonepress.operators import catalogue
 from zonepress.operators.catalogue import in_layers
-from zonepress.operators.codes import known_codes
+from zonepress.operators.codes import code_lists, is_known_code
 from zonepress.operators.columns import with_column_once
 from zonepress.operators.joins import splittable_join
 from zonepress.session import checkpoint
@@ -41,7 +41,7 @@ def learn_cantonal_type(spark: SparkSession, source: Source) -> DataFrame:
         "t_id",
         "layer",
         "typ_kt",
-        f"(layer || ':' || typ_kt IN ({literals(known_codes(tables['enum_code']) or [''])})) IS TRUE AS labelled",
+        f"({is_known_code(code_lists(tables['enum_code']), 'typ_kt', 'typ_kt', 'layer')}) IS TRUE AS labelled",
         HELD_OUT,
         f"transform({_NAME_WORDS} || array_compact(array({clues})), clue -> layer || ' ' || clue) AS clues",
     )
@@ -101,8 +101,8 @@ def learn_municipality_clusters(spark: SparkSession, source: Source, n_clusters:
     A mix is the share of a municipality's zones per cantonal type; ``distance`` is that to its cluster's mean mix.
     """
     tables = open_tables(spark, source)
-    codes = known_codes(tables["enum_code"].where(f"code_list = '{BASE_ZONES}'")) or [""]
-    types = catalogue.types(tables, "layer || ':' || typ_kt AS code", layers=[BASE_ZONES])
+    codes = code_lists(tables["enum_code"]).get(BASE_ZONES, [None])
+    types = catalogue.types(tables, "typ_kt AS code", layers=[BASE_ZONES])
     zones = splittable_join(tables["plan_feature"], types.where(f"code IN ({literals(codes)})"), ["typ", "layer"])
     shares = f"transform(array({literals(codes)}), code -> coalesce(counts[code], 0) / n_features) AS mix"
     mixes = checkpoint(

@@ -6,7 +6,7 @@ Without a ``target`` it writes to a new store in the session's shared folder. Te
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,10 @@ from zonepress.model.publication import (
     TRANSFER_METADATA,
     ZONING_LABELS,
 )
-from zonepress.model.tables import Table
 from zonepress.operators.catalogue import IS_ZONING, as_published
 from zonepress.operators.conform import too_long_columns
 from zonepress.operators.flatten import described_columns, described_features, flat_features
-from zonepress.operators.joins import lookup, union_all
+from zonepress.operators.joins import lookup
 from zonepress.operators.labels import feature_labels, perimeter_labels
 from zonepress.sources.store import DESTINATION, Change, TableStore, replace
 from zonepress.sources.tables import Source, Tables, open_tables
@@ -67,20 +66,9 @@ def all_changes(tables: Tables) -> list[Change]:
     return [build(tables) for build in builders]
 
 
-def read_across(store: TableStore, tables: Iterable[Table], *columns: str) -> DataFrame:
-    """Columns of several stored tables under their ``table_name``; null where a table lacks a column."""
-    return union_all(
-        store.read(table, with_commit_no=True).selectExpr(
-            f"'{table.name}' AS table_name",
-            *(name if name in (*table.columns, "commit_no") else f"NULL AS {name}" for name in columns),
-        )
-        for table in tables
-    )
-
-
 def published_row_counts(store: TableStore) -> DataFrame:
     """``n_rows`` per publication table and municipality, as read back from the store."""
-    stored = read_across(store, PUBLICATION_TABLES.values(), "bfs_nr")
+    stored = store.read_across(PUBLICATION_TABLES.values(), "bfs_nr")
     return stored.groupBy("table_name", "bfs_nr").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -178,6 +166,6 @@ def publish_conform_target(spark: SparkSession, source: Source, target: str | No
     )
     targets = [*FEATURE_TABLES.values(), QUARANTINE]
     store = TableStore(spark, target).commit(replace(routed, *targets))
-    return read_across(store, targets, "t_id", "layer", "bfs_nr", "too_long").selectExpr(
+    return store.read_across(targets, "t_id", "layer", "bfs_nr", "too_long").selectExpr(
         "t_id", "coalesce(layer, table_name) AS layer", "bfs_nr", "too_long IS NULL AS written", "too_long"
     )

@@ -14,7 +14,7 @@ from zonepress.operators.catalogue import in_layers
 from zonepress.operators.columns import with_column_once
 from zonepress.operators.gaps import enclosed_gaps
 from zonepress.operators.joins import lookup, splittable_join
-from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_pairs
+from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_pairs, overlapping_shapes
 from zonepress.operators.spatial_join import box_pairs, boxed
 from zonepress.sources.store import TableStore, replace
 from zonepress.sources.tables import Source, open_tables
@@ -51,6 +51,14 @@ def check_zoning_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     return overlapping_pairs(_features(spark, source, BASE_ZONES), "t_datasetname", AREA_TOLERANCE)
 
 
+def check_zoning_overlap_shapes(spark: SparkSession, source: Source) -> DataFrame:
+    """The overlaps of base zones once per pair of geometries, with their numbers of copies.
+
+    A zone that was captured a thousand times is one row here, and half a million in the list of pairs.
+    """
+    return overlapping_shapes(_features(spark, source, BASE_ZONES), "t_datasetname", AREA_TOLERANCE)
+
+
 def check_zoning_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Ground that a municipality's base zones surround but do not cover, as polygons for correction.
 

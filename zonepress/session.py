@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
@@ -56,26 +57,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`checkpoint`, and evaluate SQL aggregates on the way instead of in a job of their own."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-    return kept, observation.get
+    """Like :func:`checkpoint`, and evaluate SQL aggregates on the way instead of in a job of their own.
 
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: better for wide rows of which later steps read a few columns."""
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    The values are read off the executed plan. An ``Observation`` would wait for a listener event, which a busy
+    cluster may drop.
+    """
+    observed = rows.observe("measured", *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    kept = checkpoint(observed)
+    return kept, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of the rows ahead of expensive per-row work.
 
-    A scan that already has enough partitions is left alone, so large inputs are not shuffled for this.
+    A scan that already has enough partitions is left alone, so large inputs are not shuffled for this. A stream is
+    judged by ``like``, a plain scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if (rows if like is None else like).rdd.getNumPartitions() < cores else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

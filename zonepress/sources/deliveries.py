@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from zonepress.functions.datasets import DATASET_OF_FILE
 from zonepress.functions.sql import literal
@@ -18,21 +19,26 @@ from zonepress.sources.tables import Source, open_tables, table_path
 
 FILE_PATTERN = "*.{xtf,XTF,xml,XML}"
 
-# Spark's XML parser accepts any root element and stops at its end. This pattern checks what it leaves out:
-# that the root is TRANSFER, and that only comments and processing instructions surround it.
+# Spark's XML parser accepts any root element and stops at its end. These patterns check what it leaves out: that
+# the root is TRANSFER, and that only comments and processing instructions surround it. The slow pattern that walks
+# the whole text runs only if something follows what looks like the root's end.
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
-_PROLOG = rf"﻿?(?>\s++|{_ASIDE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
-_CONTENT = rf"(?>[^<]++|<(?![!?]|/TRANSFER[\s>])[^<]*+|{_ASIDE}|<!\[CDATA\[.*?\]\]>)*+"
-_ENVELOPE = rf"(?s)\A{_PROLOG}<TRANSFER(?=[\s/>])(?:[^<>]*/>|{_CONTENT}</TRANSFER\s*>)(?>\s++|{_ASIDE})*+\z"
+_EPILOG = rf"(?>\s++|{_ASIDE})*+\z"
+_START = rf"(?s)\A﻿?(?>\s++|{_ASIDE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<TRANSFER(?=[\s/>])"
+_CONTENT = rf"(?>[^<]++|<(?![!?]|/TRANSFER[\s>])|{_ASIDE}|<!\[CDATA\[.*?\]\]>)*+"
+_OPENS_WELL = literal(rf"{_START}(?:(?![^<>]*/>)|[^<>]*/>{_EPILOG})")
+_GOES_ON = literal(rf"</TRANSFER\s*>(?!(?s){_EPILOG})")
+_ENDS_WELL = literal(rf"{_START}{_CONTENT}</TRANSFER\s*>{_EPILOG}")
+_IS_TRANSFER = f"xml_text RLIKE {_OPENS_WELL} AND (xml_text NOT RLIKE {_GOES_ON} OR xml_text RLIKE {_ENDS_WELL})"
 
 
-def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or those in a folder, as rows of ``transfer_file``. A file was sent when it was last modified."""
-    return as_transfer_files(spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(path))
+def read_transfer_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """One file, or those in a folder, as rows of ``transfer_file``; ``reader`` is ``spark.read`` or a stream reader.
 
-
-def as_transfer_files(binary_files: DataFrame) -> DataFrame:
-    """Name, date and decode rows of Spark's ``binaryFile`` source. Bytes in an unknown encoding give a null text."""
+    A file counts as sent when it was last modified. Bytes that are not in its encoding give a null text.
+    """
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    binary_files = reader.load(path, "binaryFile", layout, pathGlobFilter=FILE_PATTERN)
     declares_latin = r"""decode(substring(content, 1, 100), 'ISO-8859-1') RLIKE r'(?i)\A<\?xml[^>]*ISO-8859-1\b'"""
     return binary_files.selectExpr(
         "shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS file_id",
@@ -46,61 +52,44 @@ def as_transfer_files(binary_files: DataFrame) -> DataFrame:
 def open_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The source's ``transfer_file`` table or, for a path without one, the transfer files at that path."""
     if isinstance(source, str) and not Folder(spark, table_path(source, TRANSFER_FILE)).exists("."):
-        return read_transfer_files(spark, source)
+        return read_transfer_files(spark.read, source)
     return open_tables(spark, source)["transfer_file"]
 
 
-def ready_to_parse(files: DataFrame) -> DataFrame:
-    """The files with their ``t_datasetname``, shared among all cores."""
-    return spread(files).selectExpr("*", DATASET_OF_FILE)
+def ready_to_parse(files: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The files with their ``t_datasetname``, shared among all cores as by :func:`zonepress.session.spread`."""
+    return spread(files, like).selectExpr("*", DATASET_OF_FILE)
 
 
 def parse(
     files: DataFrame,
     tables: Iterable[Table] = CAPTURE_TABLES.values(),
     with_geometry: bool = False,
-    text: str = "xml_text",
+    only_if: str = "true",
 ) -> DataFrame:
-    """Add ``readable``, ``model`` and the array ``objects`` to each file. A broken file has no objects.
+    """Add ``readable``, ``model`` and ``baskets``, which :mod:`zonepress.functions.delivered` takes apart.
 
-    An object is a struct of ``table_name``, ``basket`` (its number), ``topic``, ``tid``, ``layer``, the maps
-    ``attributes`` and ``refs`` from column name to text, and ``geometry`` as an XML fragment. Texts are trimmed and
-    empty ones are null. Objects of other tables, and geometries unless asked for, are skipped by the parser.
+    A basket has its ``_TOPIC`` and one array of objects per table. Texts are trimmed, empty ones are null, and a
+    geometry stays an XML fragment. The parser skips other tables, and geometries unless they are asked for. A file
+    that is broken, or does not meet ``only_if``, is not readable and has no baskets.
     """
-    tables = list(tables)
     members = ", ".join(f"{table.name}: array<{_object_schema(table, with_geometry)}>" for table in tables)
     schema = f"""
         HEADERSECTION struct<_MODEL: string>,
         DATASECTION struct<BASKET: array<struct<_TOPIC: string, {members}>>>,
         _corrupt_record string
     """
-    transfer = F.from_xml(F.expr(f"IF({text} RLIKE {literal(_ENVELOPE)}, {text}, NULL)"), schema, {"nullValue": ""})
+    transfer = F.from_xml(F.expr(f"IF({only_if} AND {_IS_TRANSFER}, xml_text, NULL)"), schema, {"nullValue": ""})
     readable = "transfer IS NOT NULL AND transfer._corrupt_record IS NULL"
-    of_basket = " || ".join(
-        f"coalesce(transform(b.{table.name}, o -> {_object(table, with_geometry)}), array())" for table in tables
-    )
-    objects = f"coalesce(flatten(transform(transfer.DATASECTION.BASKET, (b, number) -> {of_basket})), array())"
-    parsed = with_column_once(files, "transfer", transfer).selectExpr(
+    return with_column_once(files, "transfer", transfer).selectExpr(
         *files.columns,
-        f"""inline(array(struct(
-            {readable} AS readable, transfer.HEADERSECTION._MODEL AS model, IF({readable}, {objects}, NULL) AS objects
-        )))""",
+        f"{readable} AS readable",
+        "transfer.HEADERSECTION._MODEL AS model",
+        f"IF({readable}, coalesce(transfer.DATASECTION.BASKET, array()), NULL) AS baskets",
     )
-    return parsed
 
 
 def _object_schema(table: Table, with_geometry: bool) -> str:
     children = [f"{field.name}: string" for field in table.attributes if with_geometry or field.type != "binary"]
     children += [f"{field.name}: struct<_REF: string>" for field in table.references]
     return f"struct<_TID: string, _LAYER: string, {', '.join(children)}>"
-
-
-def _object(table: Table, with_geometry: bool) -> str:
-    attributes = ", ".join(f"'{field.name}', o.{field.name}" for field in table.attributes if field.type != "binary")
-    refs = ", ".join(f"'{field.name}', o.{field.name}._REF" for field in table.references)
-    geometry = next((f"o.{field.name}" for field in table.fields if with_geometry and field.type == "binary"), "NULL")
-    return f"""struct(
-        '{table.name}' AS table_name, number AS basket, b._TOPIC AS topic, o._TID AS tid, o._LAYER AS layer,
-        CAST(map({attributes}) AS map<string, string>) AS attributes, CAST(map({refs}) AS map<string, string>) AS refs,
-        string({geometry}) AS geometry
-    )"""

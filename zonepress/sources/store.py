@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -24,7 +24,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonepress.model.tables import Table
+from zonepress.functions.sql import literals
+from zonepress.model.tables import Field, Table
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
 from zonepress.session import new_folder, side_by_side
@@ -33,6 +34,9 @@ from zonepress.sources.files import Folder
 # Rows that are written to several tables in one pass name their table in this column.
 DESTINATION = "destination"
 
+# Every stored row repeats its table's name, at no cost in Parquet, so that one scan can read several tables.
+_STORED_IN = "stored_in"
+
 # A table is rewritten as a whole before it would have more upserts than this to apply on reading.
 MAX_PENDING_UPSERTS = 16
 
@@ -45,6 +49,7 @@ class Change:
     rows: DataFrame
     tables: tuple[Table, ...]
     datasets: Sequence[Any] | None = None
+    folder: str | None = None
 
 
 def replace(rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = None) -> Change:
@@ -52,8 +57,8 @@ def replace(rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = No
     return Change("replace", rows, tables, datasets)
 
 
-def append(rows: DataFrame, table: Table) -> Change:
-    return Change("append", rows, (table,))
+def append(rows: DataFrame, *tables: Table) -> Change:
+    return Change("append", rows, tables)
 
 
 def upsert(rows: DataFrame, table: Table) -> Change:
@@ -98,10 +103,36 @@ class TableStore:
             rows = _overlay(rows, newer, table.key)
         return rows if with_commit_no else rows.drop("commit_no")
 
+    def read_across(self, tables: Iterable[Table], *columns: str) -> DataFrame:
+        """Some columns of several tables in as few scans as possible, after the ``table_name`` of each row.
+
+        ``commit_no`` may be one of them. Otherwise a column must belong to at least one of the tables.
+        """
+        tables = list(tables)
+        together = Table("", (Field(_STORED_IN), *_fields_of(tables)), dataset_column=tables[0].dataset_column)
+        shared, scans = [], []
+        for table in tables:
+            parts = self._parts(table)
+            if any(part["upsert"] for part in parts):
+                scans.append(self.read(table, with_commit_no=True).withColumn(_STORED_IN, F.lit(table.name)))
+                continue
+            shared += [part for part in parts if not part["adopted"]]
+            if adopted := [part for part in parts if part["adopted"]]:
+                scans.append(self._scan(table, adopted).withColumn(_STORED_IN, F.lit(table.name)))
+        rows = union_all([self._scan(together, shared), *scans], allow_missing=True)
+        return rows.selectExpr(f"{_STORED_IN} AS table_name", *columns)
+
     def adopt(self, paths: Mapping[Table, str]) -> TableStore:
         """Take existing Parquet tables as the current content, where they lie and without copying them."""
         here = Folder(self.spark, ".")
-        return self._record({table.name: [_part(here.resolve(path))] for table, path in paths.items()}, {})
+        return self._record({table.name: [_part(here.resolve(path), adopted=True)] for table, path in paths.items()}, {})
+
+    def prepare(self, change: Change) -> Change:
+        """Write a change ahead of its commit, so that other changes of that commit can be derived from its rows."""
+        folder = self._write(change)
+        columns = [f"{field.name} {field.type}" for field in _fields_of(change.tables)]
+        written = self.spark.read.schema(", ".join(columns)).parquet(self._folder.resolve(folder))
+        return Change(change.mode, written, change.tables, change.datasets, folder)
 
     def commit(self, *changes: Change, **facts: Any) -> TableStore:
         """Write all changes side by side, then make them visible in one step."""
@@ -121,6 +152,7 @@ class TableStore:
         return self._state["tables"].get(table.name, [])
 
     def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+        """One scan for all parts in which the same datasets have been replaced."""
         if not parts:
             return conform(self.spark.range(0).select(), table.fields).selectExpr("*", "0 AS commit_no").limit(0)
         paths_hiding = defaultdict(list)
@@ -130,8 +162,7 @@ class TableStore:
         for replaced, paths in paths_hiding.items():
             rows = self.spark.read.schema(f"{table.schema}, commit_no int").parquet(*paths)
             if replaced:
-                dataset = F.col(table.dataset_column)
-                rows = rows.where(dataset.isNull() | ~dataset.isin(*replaced))
+                rows = rows.where(f"{table.dataset_column} IS NULL OR {table.dataset_column} NOT IN ({literals(replaced)})")
             scans.append(rows)
         return union_all(scans)
 
@@ -146,15 +177,18 @@ class TableStore:
         rows = change.rows
         if "commit_no" not in rows.columns:
             rows = rows.selectExpr("*", f"{self.commit_no + 1} AS commit_no")
-        fields = {field.name: field for table in change.tables for field in table.fields}
         routing = [DESTINATION] if len(change.tables) > 1 else []
-        return conform(rows, fields.values(), keep=["commit_no", *routing], ignore=[DESTINATION])
+        return conform(rows, _fields_of(change.tables), keep=["commit_no", *routing], ignore=[DESTINATION])
 
     def _write(self, change: Change) -> str:
+        if change.folder:
+            return change.folder
         folder = f"data/{self.commit_no + 1:08d}-{uuid.uuid4().hex}"
-        writer = self._stamped(change).write
+        rows = self._stamped(change)
         if len(change.tables) > 1:
-            writer = writer.partitionBy(DESTINATION)
+            writer = rows.selectExpr("*", f"{DESTINATION} AS {_STORED_IN}").write.partitionBy(DESTINATION)
+        else:
+            writer = rows.selectExpr("*", f"'{change.tables[0].name}' AS {_STORED_IN}").write
         writer.parquet(self._folder.resolve(folder))
         return folder
 
@@ -169,9 +203,13 @@ class TableStore:
         return self
 
 
-def _part(path: str, datasets: Sequence[Any] | None = None, upsert: bool = False) -> dict:
+def _fields_of(tables: Iterable[Table]) -> list[Field]:
+    return list({field.name: field for table in tables for field in table.fields}.values())
+
+
+def _part(path: str, datasets: Sequence[Any] | None = None, upsert: bool = False, adopted: bool = False) -> dict:
     """A folder of a table: the datasets it holds (``None``: any), and those that later commits have replaced."""
-    return {"path": path, "datasets": datasets and list(datasets), "replaced": [], "upsert": upsert}
+    return {"path": path, "datasets": datasets and list(datasets), "replaced": [], "upsert": upsert, "adopted": adopted}
 
 
 def _surviving(parts: list[dict], change: Change) -> list[dict]:

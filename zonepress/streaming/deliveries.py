@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import DATASET_OF_FILE
+from zonepress.functions.delivered import child_values, objects_as
 from zonepress.model.capture import LEGAL_DOCUMENT, TRANSFER_FILE
 from zonepress.model.logs import IMPORT_LOG
 from zonepress.model.tables import Table
-from zonepress.operators.objects import objects_of, typed_attributes
 from zonepress.operators.validation import accepted, judge
 from zonepress.plans.imports import import_deliveries, stored_row_counts
-from zonepress.sources.deliveries import ready_to_parse
+from zonepress.sources.deliveries import read_transfer_files, ready_to_parse
 from zonepress.sources.store import TableStore, replace, upsert
 from zonepress.sources.tables import open_tables
 from zonepress.streaming.runner import Pace, maintain, read_stream, run
@@ -62,17 +62,28 @@ DELIVERY_DAYS = Table.of(
 )
 
 
-def stream_import_deliveries(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def _arriving_files(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    return ready_to_parse(read_stream(spark, source, TRANSFER_FILE, pace), open_tables(spark, source)["transfer_file"])
+
+
+def stream_import_deliveries(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace(), inbox: str | None = None
+) -> DataFrame:
     """Import files as they arrive, so that each municipality's newest valid file is always the loaded one.
 
-    Returns per municipality the loaded file, its stored objects, and how many files were accepted and rejected.
+    With ``inbox``, the transfer files in that folder are watched instead of the table. Returns per municipality the
+    loaded file, its stored objects, and how many files were accepted and rejected.
     """
     store, codes = TableStore(spark, target), open_tables(spark, source)["enum_code"]
 
     def load(batch: DataFrame, _: int) -> None:
         import_deliveries(batch, codes, store)
 
-    run(read_stream(spark, source, TRANSFER_FILE, pace).writeStream.foreachBatch(load), store.root, "import", pace)
+    if inbox:
+        arriving = read_transfer_files(spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch), inbox)
+    else:
+        arriving = read_stream(spark, source, TRANSFER_FILE, pace)
+    run(arriving.writeStream.foreachBatch(load), store.root, "import", pace)
     files = (
         store.read(IMPORT_LOG)
         .where("status != 'bad_name'")
@@ -89,8 +100,8 @@ def stream_import_deliveries(spark: SparkSession, source: str, target: str | Non
 
 def stream_upsert_documents(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep a register of all legal documents ever delivered in an accepted file, each in its newest version."""
-    files = ready_to_parse(read_stream(spark, source, TRANSFER_FILE, pace))
-    documents = objects_of([LEGAL_DOCUMENT], "o.tid AS t_ili_tid", *typed_attributes(_REGISTERED))
+    files = _arriving_files(spark, source, pace)
+    documents = objects_as(LEGAL_DOCUMENT, "o._TID AS t_ili_tid", *child_values(_REGISTERED))
     version = ", ".join(["file_id", *(field.name for field in _REGISTERED)])
     register = (
         accepted(files, open_tables(spark, source)["enum_code"], f"{documents} AS documents")
@@ -124,7 +135,7 @@ def stream_resent_files(spark: SparkSession, source: str, target: str | None = N
 
 def stream_weekly_deliveries(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Monitor the intake: files and bytes per outcome and week, from Monday in UTC."""
-    files = ready_to_parse(read_stream(spark, source, TRANSFER_FILE, pace))
+    files = _arriving_files(spark, source, pace)
     files = files.selectExpr("*", "coalesce(octet_length(xml_text), 0) AS n_bytes")
     weekly = (
         judge(files, open_tables(spark, source)["enum_code"])
