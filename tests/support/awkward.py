@@ -46,5 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for original in rows[: len(rows) // 2]:
             changed = chance.sample(table.references, min(len(table.references), chance.randrange(2)))
             rows.append({**original, **{field.name: draw(field, original["layer"]) for field in changed}})
-        tables[name] = [{column: {**row, "t_id": key}[column] for column in table.columns} for key, row in enumerate(rows)]
+        tables[name] = [
+            {column: {**row, "t_id": key}[column] for column in table.columns} for key, row in enumerate(rows)
+        ]
     return tables

@@ -43,7 +43,9 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     defaults = dict(t_basket=1, t_datasetname="2401", layer="grundnutzung")
     schema = pa.schema((field.name, _ARROW_TYPES[field.type]) for field in table.fields)
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([{"t_id": n, **defaults, **row} for n, row in enumerate(rows, 1)], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([{"t_id": n, **defaults, **row} for n, row in enumerate(rows, 1)], schema), path
+    )
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
@@ -86,7 +88,10 @@ def xml_object(table: str, tid: str | None, layer: str | None = None, **children
     """Children are written as given, without escaping; references get their target as REF."""
     references = {field.name for field in INPUT_TABLES[table].references}
     head = "".join(f' {name}="{value}"' for name, value in (("TID", tid), ("LAYER", layer)) if value is not None)
-    body = (f'<{name} REF="{text}"/>' if name in references else f"<{name}>{text}</{name}>" for name, text in children.items())
+    body = (
+        f'<{name} REF="{text}"/>' if name in references else f"<{name}>{text}</{name}>"
+        for name, text in children.items()
+    )
     return f"<{table}{head}>{''.join(body)}</{table}>"
 
 

@@ -8,9 +8,9 @@ import pytest
 
 from tests.support.builders import edges
 from tests.support.compare import assert_rows
-from zonepress.operators import cascade
+from zonepress.operators import cascade, cycles
 from zonepress.operators.components import connected_components
-from zonepress.operators.reachability import cycle_groups, reachable
+from zonepress.operators.reachability import reachable
 from zonepress.plans import cascades, documents
 from zonepress.sources.tables import open_tables
 
@@ -97,20 +97,29 @@ def test_a_hub_on_a_cycle_is_not_compared_with_itself_pair_by_pair(spark):
     assert_rows(found.groupBy("ursprung").count(), [(1, leaves)])
 
 
-def test_reach_and_cycles_of_random_graphs(graph, tangles):
-    hops, cycles = {}, {}
+@pytest.mark.parametrize("closed_edges", [10**6, 0], ids=["as a small graph", "as a large graph"])
+def test_reach_and_cycles_of_random_graphs(graph, tangles, closed_edges, monkeypatch):
+    monkeypatch.setattr(cycles, "MAX_CLOSED_EDGES", closed_edges)
+    hops, shortest = {}, {}
     for pairs in tangles:
         for path in slow_paths(pairs):
             hops.setdefault((path[0], path[-1]), len(path) - 1)
             if (path[-1], path[0]) in pairs:
-                cycles.setdefault(path[0], len(path))
+                shortest.setdefault(path[0], len(path))
     groups = defaultdict(list)
     for one, other in hops:
         if (other, one) in hops:
             groups[one].append(other)
     whole = graph(sum(tangles, []))
     assert_rows(reachable(whole), [(*pair, n) for pair, n in hops.items() if n])
-    assert_rows(cycle_groups(whole), [(node, min(groups[node]), len(groups[node]), n) for node, n in cycles.items()])
+    on_cycles = [(node, min(groups[node]), len(groups[node]), length) for node, length in shortest.items()]
+    assert_rows(cycles.cycle_groups(whole), on_cycles)
+
+
+def test_a_huge_group_around_a_hub_is_not_paired_up(spark):
+    petals = spark.range(1, 30_001).selectExpr("stack(3, 0L, id, id, -id, -id, 0L) AS (ursprung, hinweis)")
+    found = cycles.cycle_groups(petals).groupBy("group_id", "group_size", "shortest_cycle").count()
+    assert_rows(found, [(-30_000, 60_001, 3, 60_001)])
 
 
 def test_components_that_are_scattered_over_many_tasks(graph, configure):

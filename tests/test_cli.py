@@ -12,7 +12,9 @@ def inbox(tmp_path):
     folder = tmp_path / "inbox"
     folder.mkdir()
     zone = xml_object("plan_feature", "delivered", "grundnutzung", typ="t")
-    (folder / "2401_good.xtf").write_text(xml_transfer(zone, xml_object("plan_type", "t", "grundnutzung", typ_kt="Wohnen")))
+    (folder / "2401_good.xtf").write_text(
+        xml_transfer(zone, xml_object("plan_type", "t", "grundnutzung", typ_kt="Wohnen"))
+    )
     (folder / "2402_dangling.xtf").write_text(xml_transfer(zone))
     return folder
 

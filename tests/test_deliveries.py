@@ -12,13 +12,14 @@ from tests.support.builders import delivery, square, xml_line, xml_object, xml_s
 from tests.support.compare import assert_rows
 from tests.support.slow_deliveries import accepted_by_dataset, parts_of, read_deliveries, text_of, value_of
 from tests.support.slow_geometry import Shape, circle_through, measure_with_arcs
-from zonepress.model.logs import FINDINGS
+from zonepress.model.logs import FINDINGS, UNREADABLE_FILES
 from zonepress.plans import deliveries, history
 from zonepress.sources.store import TableStore
 
 FAULTS = ("tid", "reference", "code", "value", "width")
 ATTRIBUTES = ("name_nummer", "rechtsstatus", "publiziertab", "bemerkungen", "erfasser", "datum")
 REFERENCES = ("typ", "dokument", "plandokument")
+KINDS = {"COORD": (1, "point"), "POLYLINE": (2, "line"), "SURFACE": (3, "polygon")}
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,9 @@ def verdicts(files):
 
 def test_validation_of_the_sample(spark, sample, files, target):
     assert_rows(deliveries.import_validate_files(spark, sample, target), verdicts(files))
-    logged = TableStore(spark, target).read(FINDINGS).where("table_name IS NOT NULL").groupBy("file_id", "fault").count()
+    logged = TableStore(spark, target).read(FINDINGS).where(
+        "table_name IS NOT NULL"
+    ).groupBy("file_id", "fault").count()
     assert_rows(logged, [(f.file_id, fault, n) for f in files for fault, n in f.faults.items()])
 
 
@@ -74,7 +77,9 @@ def test_what_counts_as_readable(spark, source):
 def test_findings_name_object_column_and_fault(spark, source, target):
     text = xml_transfer(
         xml_object("plan_type", "t", "grundnutzung", typ_kt="Baum", nutzungsziffer="10.00", geschosszahl="2.5"),
-        xml_object("plan_type", "u", "ueberlagernd_punkt", typ_kt=" Baum ", nutzungsziffer="0.500", abkuerzung="x" * 12),
+        xml_object(
+            "plan_type", "u", "ueberlagernd_punkt", typ_kt=" Baum ", nutzungsziffer="0.500", abkuerzung="x" * 12
+        ),
         xml_object("legal_document", "d", abkuerzung="x" * 11, rechtsvorschrift="TRUE", gemeinde="2147483648"),
         feature("twin", typ="u", dokument="t", rechtsstatus="Gueltig", datum="2023-02-29", name_nummer="🌳" * 20),
         feature("twin", typ="t", dokument="d", rechtsstatus="vorlaeufig", datum="2024-02-29", publiziertab="2024-2-1"),
@@ -120,11 +125,13 @@ def test_features_from_a_folder_of_files(spark, tmp_path, target):
     (inbox / "2401 first plan (2).xtf").write_text(text, encoding="utf-8")
     (inbox / "abcd.xml").write_text(f'<?xml version="1.0" encoding="ISO-8859-1"?>{text}', encoding="latin-1")
     (inbox / "2403_cut.xtf").write_text(text[:-20], encoding="utf-8")
+    (inbox / "2405_empty.xtf").touch()
     (inbox / "2404_notes.txt").write_text(text, encoding="utf-8")
     rows = deliveries.import_read_features(spark, os.fspath(inbox), target)
     expected = [(dataset, "Grün & schön", date(2024, 5, 6)) for dataset in ("2401", "abcd")]
     assert_rows(rows.select("t_datasetname", "bemerkungen", "datum"), expected * 2)
-    assert_rows(TableStore(spark, target).read(FINDINGS).select("file_name", "fault"), [("2403_cut.xtf", "unreadable")])
+    set_aside = TableStore(spark, target).read(UNREADABLE_FILES)
+    assert_rows(set_aside.select("file_name", "xml_text"), [("2403_cut.xtf", text[:-20]), ("2405_empty.xtf", "")])
 
 
 def test_references_get_one_key_per_object(spark, sample, files):
@@ -133,7 +140,9 @@ def test_references_get_one_key_per_object(spark, sample, files):
     for f in filter(lambda f: f.accepted, files):
         table_of = {o.get("TID"): o.tag for o in f.objects}
         references = ((o, child) for o in f.objects for child in o.findall("*[@REF]"))
-        expected += [(f.file_id, o.tag, o.get("TID"), c.tag, table_of[c.get("REF")], c.get("REF")) for o, c in references]
+        expected += [
+            (f.file_id, o.tag, o.get("TID"), c.tag, table_of[c.get("REF")], c.get("REF")) for o, c in references
+        ]
     assert_rows(result.drop("t_id", "target_t_id"), expected)
     rows = result.collect()
     keyed = {((r.file_id, r.tid), r.t_id) for r in rows} | {((r.file_id, r.target_tid), r.target_t_id) for r in rows}
@@ -148,8 +157,7 @@ def check_built_geometries(spark, folder, files):
     assert built.keys() == delivered.keys()
     for key, element in delivered.items():
         row, parts, shape = built[key], parts_of(element), Shape(built[key].geometrie)
-        kind = {"COORD": (1, "point"), "POLYLINE": (2, "line"), "SURFACE": (3, "polygon")}[element.find("geometrie")[0].tag]
-        assert (shape.kind, row.kind) == kind
+        assert (shape.kind, row.kind) == KINDS[element.find("geometrie")[0].tag]
         assert (row.n_rings, row.n_arcs) == (len(element.findall(".//BOUNDARY")), len(element.findall(".//ARC")))
         lengths, (outer, *holes) = zip(*map(measure_with_arcs, parts))
         assert row.length_m == pytest.approx(sum(lengths), rel=1e-6)
@@ -165,7 +173,8 @@ def check_built_geometries(spark, folder, files):
                     middles = [((p[0] + q[0]) / 2, (p[1] + q[1]) / 2) for p, q in pairwise(piece)]
                     assert all(abs(math.dist(p, centre) - radius) < 1e-5 for p in piece)
                     assert all(radius - math.dist(p, centre) <= 0.001 for p in middles)
-                    assert sum(math.dist(*pair) for pair in pairwise(piece)) == pytest.approx(radius * abs(sweep), rel=1e-3)
+                    length = sum(math.dist(*pair) for pair in pairwise(piece))
+                    assert length == pytest.approx(radius * abs(sweep), rel=1e-3)
                 else:
                     assert len(piece) == 2
             assert len(stroked) == 1
@@ -201,7 +210,9 @@ def test_malformed_coordinates_give_no_geometry(spark, source):
 def test_audit_log_is_written_once(spark, sample, files, target):
     expected = []
     for f in filter(lambda f: f.accepted, files):
-        classes = Counter((b.get("TOPIC"), ".".join(filter(None, [o.tag, o.get("LAYER")]))) for b in f.baskets for o in b)
+        classes = Counter(
+            (b.get("TOPIC"), ".".join(filter(None, [o.tag, o.get("LAYER")]))) for b in f.baskets for o in b
+        )
         topics = Counter(b.get("TOPIC") for b in f.baskets for _ in b)
         expected += [(f.file_id, *key, f.dataset, f.sent_at, f.sender, n, topics[key[0]]) for key, n in classes.items()]
     for _ in range(2):
@@ -233,9 +244,13 @@ def test_full_model_rules(spark, source):
         zone("bow", closed([(200, 0), (210, 10), (210, 0), (200, 10)])),
         zone("dot", [], geometrie=xml_vertex(0, 0)),
     ]
-    folder = source(transfer_file=[delivery(1, xml_transfer(*sound)), delivery(2, xml_transfer(*sound, *faulty)), delivery(3, "")])
+    folder = source(
+        transfer_file=[delivery(1, xml_transfer(*sound)), delivery(2, xml_transfer(*sound, *faulty)), delivery(3, "")]
+    )
     assert_rows(
-        deliveries.import_validate_full_model(spark, folder).select("file_id", "tid", "column_name", "fault", "value", "blocking"),
+        deliveries.import_validate_full_model(spark, folder).select(
+            "file_id", "tid", "column_name", "fault", "value", "blocking"
+        ),
         [
             (2, "open", "rechtsstatus", "code", "unheard-of", True),
             (3, None, None, "unreadable", None, True),
@@ -301,6 +316,8 @@ def test_a_feature_that_vanishes_returns_and_is_reformatted(spark, source):
     ]
     rows = [delivery(n, text) for n, text in enumerate(texts)] + [delivery(9, texts[0], "2402.xtf")]
     folder = source(transfer_file=rows[::-1] + rows[:2])
-    changes = history.delivery_changes(spark, folder).select("file_id", "previous_file_id", "change_kind", "changed_columns")
+    changes = history.delivery_changes(spark, folder).select(
+        "file_id", "previous_file_id", "change_kind", "changed_columns"
+    )
     assert_rows(changes, [(3, 1, "removed", None), (4, 3, "added", None), (5, 4, "changed", "geometrie,rechtsstatus")])
     assert_rows(history.feature_status_history(spark, folder), expected_history(read_deliveries(folder)))

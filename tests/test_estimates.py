@@ -46,7 +46,9 @@ def test_held_out_codes_are_not_learnt_and_untrained_layers_get_no_suggestion(sp
         dict(),
         dict(typ_kt="Baum", layer="ueberlagernd_punkt", t_datasetname="2410"),
     ]
-    suggested = learning.learn_cantonal_type(spark, source(plan_type=types)).select("t_id", "suggested_typ_kt", "confidence")
+    suggested = learning.learn_cantonal_type(spark, source(plan_type=types)).select(
+        "t_id", "suggested_typ_kt", "confidence"
+    )
     assert_rows(suggested, [(1, "Wohnen", 1.0), (2, "Wohnen", 1.0), (3, "Wohnen", 1.0), (4, None, None)])
 
 
@@ -62,7 +64,9 @@ def test_usage_ratios_beat_the_mean_on_held_out_municipalities(spark, large):
 
 @pytest.mark.parametrize("ratio", ["0.00", "0.50"])
 def test_a_single_training_row_is_enough(spark, source, ratio):
-    types = [dict(nutzungsziffer_art="Grundanteil", nutzungsziffer=Decimal(ratio)), dict(nutzungsziffer_art="unseen"), dict()]
+    types = [
+        dict(nutzungsziffer_art="Grundanteil", nutzungsziffer=Decimal(ratio)), dict(nutzungsziffer_art="unseen"), dict()
+    ]
     estimates = learning.learn_usage_ratio(spark, source(plan_type=types)).select("t_id", "estimate")
     assert_rows(estimates, [(1, float(ratio)), (2, float(ratio))])
 
@@ -78,9 +82,11 @@ def test_every_municipality_is_nearest_to_the_mean_of_its_own_cluster(spark, sam
 
     rows = learning.learn_municipality_clusters(spark, sample).collect()
 
-    assert {row.t_datasetname: row.n_features for row in rows} == {name: zones.total() for name, zones in counts.items()}
+    assert sorted(row[:2] for row in rows) == sorted((name, zones.total()) for name, zones in counts.items())
     assert {row.cluster_no for row in rows} == {0, 1, 2, 3}
-    means = [list(map(fmean, zip(*(mixes[row.t_datasetname] for row in rows if row.cluster_no == n)))) for n in range(4)]
+    means = [
+        list(map(fmean, zip(*(mixes[row.t_datasetname] for row in rows if row.cluster_no == n)))) for n in range(4)
+    ]
     for row in rows:
         distances = [math.dist(mixes[row.t_datasetname], mean) for mean in means]
         assert row.distance == pytest.approx(distances[row.cluster_no]) == min(distances)

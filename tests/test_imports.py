@@ -47,7 +47,9 @@ def test_delivered_municipalities_are_replaced_and_a_second_run_changes_nothing(
     store, _ = imported
     counts = Counter((element.tag, dataset) for dataset, file in latest.items() for element in file.objects)
     for name in CAPTURE_TABLES:
-        counts.update((name, row["t_datasetname"]) for row in read_table(sample, name) if row["t_datasetname"] not in latest)
+        counts.update(
+            (name, row["t_datasetname"]) for row in read_table(sample, name) if row["t_datasetname"] not in latest
+        )
     expected = [(*key, n, latest[key[1]].file_id if key[1] in latest else None) for key, n in counts.items()]
     assert_rows(imports.import_replace_datasets(spark, sample, store.root), expected)
     assert TableStore(spark, store.root).commit_no == store.commit_no
@@ -74,7 +76,9 @@ def test_loaded_rows_carry_the_delivered_values_references_and_geometries(latest
         rows = [row for row in stored[name] if row["t_datasetname"] in latest]
         found = Counter((row["t_datasetname"], row.get("layer"), *(as_stored(row, f) for f in fields)) for row in rows)
         delivered = ((dataset, element) for dataset, file in latest.items() for element in file.of(name))
-        assert found == Counter((dataset, e.get("LAYER"), *(as_delivered(e, f) for f in fields)) for dataset, e in delivered)
+        assert found == Counter(
+            (dataset, e.get("LAYER"), *(as_delivered(e, f) for f in fields)) for dataset, e in delivered
+        )
 
 
 def test_loaded_rows_get_unused_keys_and_one_basket_key_per_basket(sample, latest, stored):
@@ -85,7 +89,9 @@ def test_loaded_rows_get_unused_keys_and_one_basket_key_per_basket(sample, lates
     baskets = defaultdict(list)
     for (dataset, _), size in sorted(Counter((row["t_datasetname"], row["t_basket"]) for row in loaded).items()):
         baskets[dataset].append(size)
-    assert baskets == {dataset: [len(basket) for basket in file.baskets if len(basket)] for dataset, file in latest.items()}
+    assert baskets == {
+        dataset: [len(basket) for basket in file.baskets if len(basket)] for dataset, file in latest.items()
+    }
 
 
 def test_refused_files_are_kept_whole_with_a_reason(files, imported):
@@ -102,7 +108,11 @@ def test_the_publication_is_that_of_the_stored_capture_tables(imported, stored,
 def test_a_late_older_file_never_displaces_a_newer_one(spark, source, target):
     runs = [
         [office_file(5, "March"), office_file(6, "bad name", name="2400.xtf")],
-        [office_file(7, "February", sent="2024-02-01"), office_file(4, "March too"), office_file(8, "x" * 81, sent="2024-09-01")],
+        [
+            office_file(7, "February", sent="2024-02-01"),
+            office_file(4, "March too"),
+            office_file(8, "x" * 81, sent="2024-09-01"),
+        ],
         [office_file(5, "March"), office_file(1, "April", sent="2024-04-01")],
     ]
     for run, loaded in zip(runs, ["March", "March", "April"]):
@@ -122,7 +132,9 @@ def test_a_late_older_file_never_displaces_a_newer_one(spark, source, target):
     )
 
 
-def test_a_stop_before_the_commit_replaces_nothing_and_new_keys_avoid_dangling_references(spark, source, target, monkeypatch):
+def test_a_stop_before_the_commit_replaces_nothing_and_new_keys_avoid_dangling_references(
+    spark, source, target, monkeypatch
+):
     folder = source(
         transfer_file=[delivery(1, xml_transfer(xml_object("plan_type", "new", "grundnutzung")))],
         plan_feature=[dict(t_ili_tid="replaced"), dict(t_ili_tid="kept", t_datasetname="2402", typ=3)],

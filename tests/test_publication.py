@@ -28,7 +28,9 @@ def test_documents_fold_into_sorted_distinct_texts(spark, source):
         type_document=[dict(typ=1, dokument=key) for key in (1, 2, 3, 3, 4, 99)],
         plan_feature=[dict(t_ili_tid="a", typ=1, dokument=1), dict(t_ili_tid="b", typ=1, dokument=5), dict(typ=99)],
     )
-    columns = ("titel", "gemeinde", "abkuerzung", "kanton", "offiziellenr", "rechtsvorschrift", "publiziertab", "textimweb")
+    columns = (
+        "titel", "gemeinde", "abkuerzung", "kanton", "offiziellenr", "rechtsvorschrift", "publiziertab", "textimweb"
+    )
     links = "https://plans.example/pdf/, https://plans.example/pdf/x.pdf"
     texts = ("a, b", "10, 9", "", None, "untitled, of the type", "false, true", "2017-10-02", links)
     published = publication.publish_base_zoning(spark, folder).select("t_ili_tid", *(f"dok_{name}" for name in columns))
@@ -51,7 +53,8 @@ def test_links_take_the_configured_prefix_except_for_overlay_points(spark, sourc
         legal_document=[dict(titel="", textimweb="x.pdf")],
         plan_feature=[dict(layer=layer, dokument=1) for layer in ("ueberlagernd_linie", "ueberlagernd_punkt")],
     )
-    assert publication.publish_overlay_lines(spark, folder).first().dok_textimweb == "https://register.example/it's/${x}/x.pdf"
+    line = publication.publish_overlay_lines(spark, folder).first()
+    assert line.dok_textimweb == "https://register.example/it's/${x}/x.pdf"
     assert publication.publish_overlay_points(spark, folder).first().dok_textimweb == "x.pdf"
 
 
@@ -60,7 +63,9 @@ def test_labels_merge_per_feature_and_orphans_have_no_municipality(spark, source
         plan_feature=[dict(t_datasetname="2402"), dict(t_datasetname="2402"), dict(layer="ueberlagernd_linie")],
         label_pos=[dict(objekt=key, ori=5) for key in (1, 1, 2, 3, 99, None)],
     )
-    assert_rows(publication.publish_zoning_labels(spark, folder).select("bfs_nr", "pos_ori"), [(2402, 5), (2402, 5), (None, 5)])
+    assert_rows(
+        publication.publish_zoning_labels(spark, folder).select("bfs_nr", "pos_ori"), [(2402, 5), (2402, 5), (None, 5)]
+    )
 
 
 def test_the_office_name_is_published_only_on_request(spark, source):
@@ -70,7 +75,9 @@ def test_the_office_name_is_published_only_on_request(spark, source):
 
 
 def test_the_json_forms_differ_in_what_they_keep(spark, source):
-    features = {"lone link": (1, None), "cascade": (2, None), "own lone": (None, 4), "both": (2, 1), "own cascade": (None, 1)}
+    features = {
+        "lone link": (1, None), "cascade": (2, None), "own lone": (None, 4), "both": (2, 1), "own cascade": (None, 1)
+    }
     folder = source(
         legal_document=[dict() for _ in range(4)],
         document_edge=edges((1, 2), (1, 3), (1, 99)),
@@ -93,7 +100,8 @@ def test_document_json_is_compact_and_gives_the_row_back(spark, source):
     text = documents.document_json(spark, folder).first().json_dokument
     parsed = json.loads(text)
     assert text == json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
-    assert [parsed[name] for name in ("titel", "publiziertab", "rechtsvorschrift", "textimweb_absolut")] == [title, "1900-01-01", False, None]
+    expected = dict(titel=title, publiziertab="1900-01-01", rechtsvorschrift=False, textimweb_absolut=None)
+    assert expected.items() <= parsed.items()
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -105,11 +113,18 @@ def test_a_dataset_name_that_is_no_integer_fails_and_keeps_the_old_table(spark,
         publication.publish_perimeters(spark, broken, target)
     with pytest.raises(PySparkException, match="no integer: 25.2"):
         reports.zoning_area_statistics(spark, broken).collect()
-    assert_rows(TableStore(spark, target).read(PUBLICATION_TABLES["vs_perimeter_verfahrensstand"]).drop("t_ili_tid"), old)
+    assert_rows(
+        TableStore(spark, target).read(PUBLICATION_TABLES["vs_perimeter_verfahrensstand"]).drop("t_ili_tid"), old
+    )
 
 
-def test_overlong_features_go_to_quarantine_uncut(spark, source, target):
-    folder = source(plan_feature=[dict(rechtsstatus="🌳" * 20), dict(rechtsstatus="x" * 21, typ=1)], plan_type=[dict(typ_kt="y" * 61)])
+def test_overlong_features_fail_a_strict_run_or_go_to_quarantine_uncut(spark, source, target):
+    folder = source(
+        plan_feature=[dict(rechtsstatus="🌳" * 20), dict(rechtsstatus="x" * 21, typ=1)],
+        plan_type=[dict(typ_kt="y" * 61)],
+    )
+    with pytest.raises(PySparkException, match="row 2 is too long in rechtsstatus,typ_kt"):
+        publication.publish_all_tables(spark, folder, target, strict=True)
     publication.publish_conform_target(spark, folder, target)
     store = TableStore(spark, target)
     assert_rows(store.read(FEATURE_TABLES["grundnutzung"]).select("t_id", "dok_titel"), [(1, None)])

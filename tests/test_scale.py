@@ -83,7 +83,8 @@ def test_jobs_split_their_hot_keys(spark, data_dir, configure, build, table, val
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark):
     left, right = spark.range(10).selectExpr("id", "1 AS a"), spark.range(10).selectExpr("id", "2 AS b")
     plans = [executed_plan(measured_join(left, a, right, b, ["id"])) for a, b in ((1e12, 9), (9, 1e12), (1e12, 1e12))]
-    assert [re.search("BuildRight|BuildLeft|SortMergeJoin", plan)[0] for plan in plans] == ["BuildRight", "BuildLeft", "SortMergeJoin"]
+    strategies = ["BuildRight", "BuildLeft", "SortMergeJoin"]
+    assert [re.search("|".join(strategies), plan)[0] for plan in plans] == strategies
 
 
 def test_scans_read_only_what_is_needed(spark, sample, configure):
@@ -128,9 +129,12 @@ def test_one_group_is_numbered_by_many_tasks(spark, configure):
 
 @pytest.mark.parametrize("block_size", [1, 4, 4096])
 def test_runs_are_joined_up_across_blocks(spark, block_size):
-    rows = spark.range(600).selectExpr("id % 3 AS key", "id div 3 AS number").where("key = 0 OR hash(key, number) % 4 != 0")
+    rows = spark.range(600).selectExpr("id % 3 AS key", "id div 3 AS number")
+    rows = rows.where("key = 0 OR hash(key, number) % 4 != 0")
     expected = []
-    for (key, _), run in groupby(enumerate(sorted(rows.collect())), lambda item: (item[1].key, item[1].number - item[0])):
+    for (key, _), run in groupby(
+        enumerate(sorted(rows.collect())), lambda item: (item[1].key, item[1].number - item[0])
+    ):
         numbers = [row.number for _, row in run]
         expected.append((key, numbers[0], numbers[-1]))
     assert_rows(consecutive_runs(rows, ["key"], "number", block_size), expected)

@@ -87,7 +87,9 @@ def test_corrupt_geometries_are_reported_and_match_nothing(spark, source):
     # Deliberately corrupted WKB, made up for this test.
     corrupt = [b"", b"\x01", sound[:-1], sound + b"\0", b"\0" + sound[1:], sound[:5] + b"\xff" * 40, point(math.nan, 0)]
     folder = source(plan_feature=[dict(geometrie=wkb) for wkb in [sound, *corrupt, line((0, 0), (5, 5))]])
-    assert_rows(spatial.check_geometry(spark, folder).select("t_id", "problem"), [(n, "unreadable") for n in range(2, 10)])
+    assert_rows(
+        spatial.check_geometry(spark, folder).select("t_id", "problem"), [(n, "unreadable") for n in range(2, 10)]
+    )
     assert_rows(spatial.map_tile_index(spark, folder).select("t_id"), [(1,), (9,)])
     assert_rows(spatial.check_zoning_overlaps(spark, folder), [])
     assert_rows(reports.zoning_area_statistics(spark, folder), [(2401, None, 9, 100.0, 1.0)])
@@ -138,12 +140,13 @@ def test_features_touched_by_perimeters(spark, folder, features):
             (perimeter["t_id"], row["t_id"], row["layer"], perimeter["verfahrensstufe"])
             for perimeter in with_shapes(folder, "plan_perimeter")
             for row in candidates[perimeter["t_datasetname"]]
-            if perimeter["shape"] and perimeter["shape"].near(row["shape"]) and perimeter["shape"].intersects(row["shape"])
+            if perimeter["shape"] and perimeter["shape"].near(row["shape"])
+            if perimeter["shape"].intersects(row["shape"])
         ),
     )
 
 
-def test_tile_index_and_map_window(spark, folder, features, target):
+def test_tile_index_and_map_window(spark, folder, features, target, capsys):
     boxes = [(row["t_id"], row["layer"], *row["shape"].box) for row in features if row["shape"]]
     assert_rows(
         spatial.map_tile_index(spark, folder, target),
@@ -157,7 +160,8 @@ def test_tile_index_and_map_window(spark, folder, features, target):
     visible = [box for box in boxes if box[2] <= east and box[4] >= west and box[3] <= north and box[5] >= south]
     window = spatial.map_window(spark, target, west, south, east, north)
     assert_rows(window, visible)
-    assert "GreaterThanOrEqual(tile_x" in spark._jvm.PythonSQLUtils.explainString(window._jdf.queryExecution(), "formatted")
+    window.explain("formatted")
+    assert "GreaterThanOrEqual(tile_x" in capsys.readouterr().out
 
 
 def test_area_statistics_and_quantiles(spark, folder, features):
@@ -194,7 +198,9 @@ def test_boxes_of_any_size_pair_up_exactly_once(spark):
 
     left, right = boxes(3e5), boxes(2e7)
     columns = ["town", "id", "min_x", "min_y", "max_x", "max_y"]
-    sides = [boxed(spark.createDataFrame(rows, columns), "struct(min_x, min_y, max_x, max_y)") for rows in (left, right)]
+    sides = [
+        boxed(spark.createDataFrame(rows, columns), "struct(min_x, min_y, max_x, max_y)") for rows in (left, right)
+    ]
     meeting = [
         (a[1], b[1])
         for a, b in product(left, right)

@@ -10,7 +10,9 @@ from zonepress.model.tables import Table
 from zonepress.sources import store as store_module
 from zonepress.sources.store import DESTINATION, TableStore, append, replace, upsert
 
-LEFT, RIGHT = (Table.of(name, key=("id",), id="int", t_datasetname="string", note="string") for name in ("left", "right"))
+LEFT, RIGHT = (
+    Table.of(name, key=("id",), id="int", t_datasetname="string", note="string") for name in ("left", "right")
+)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Streams give the same result for any order and batching, across a stop and across a batch that is run twice."""
 
 import hashlib
+import os
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -112,8 +113,12 @@ def test_stream_matches_its_sql(spark, sample, job, sql):
 def test_exactly_a_day_keeps_a_session_and_a_late_file_joins_two(spark, source, target):
     times = ["2024-01-01 23:00", "2024-01-02 23:00", "2024-01-03 23:00:00.000001"]
     folder = source(transfer_file=[delivery(number, None, sent=time) for number, time in enumerate(times)])
-    assert_rows(deliveries.stream_delivery_sessions(spark, folder, target).select("last_file_id", "n_files"), [(1, 2), (2, 1)])
-    write_table(Path(folder, "transfer_file.parquet", "late.parquet"), "transfer_file", [delivery(9, "", sent="2024-01-03")])
+    assert_rows(
+        deliveries.stream_delivery_sessions(spark, folder, target).select("last_file_id", "n_files"), [(1, 2), (2, 1)]
+    )
+    write_table(
+        Path(folder, "transfer_file.parquet", "late.parquet"), "transfer_file", [delivery(9, "", sent="2024-01-03")]
+    )
     assert_rows(deliveries.stream_delivery_sessions(spark, folder, target).select("last_file_id", "n_files"), [(2, 4)])
 
 
@@ -126,6 +131,11 @@ def test_files_dropped_into_an_inbox_are_imported(spark, source, target, tmp_pat
         state = deliveries.stream_import_deliveries(spark, folder, target, inbox=str(inbox))
         assert_rows(state.select("t_datasetname", "n_objects", "n_accepted"), [("2401", n_offices, n_offices)])
 
+    (inbox / "2401_late.xtf").write_text(xml_transfer())
+    os.utime(inbox / "2401_late.xtf", (1e9, 1e9))
+    state = deliveries.stream_import_deliveries(spark, folder, target, inbox=str(inbox))
+    assert_rows(state.select("n_objects", "n_accepted"), [(2, 3)])
+
 
 def test_features_are_appended_once_across_runs(spark, source, target):
     tables = awkward_tables(seed=8)

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from zonepress.jobs import JOBS
@@ -40,7 +41,10 @@ REFUSED, UNUSABLE = 1, 2
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (AnalysisException, SparkRuntimeException, OSError) as error:
+        return _unusable(str(error).splitlines()[0])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     scope = sub.add_mutually_exclusive_group()
     scope.add_argument("--municipality", type=int, help="replace this municipality only")
     scope.add_argument("--json", action="store_true", help="fill the feature tables with document cascades as JSON")
+    scope.add_argument("--strict", action="store_true", help="fail if a text is too long for its column")
 
     sub = add("transfer", _transfer, source=False)
     sub.add_argument("settings", type=Path, help='JSON file with the "source" and the "target" database')
@@ -137,8 +142,10 @@ def _publish(options: argparse.Namespace) -> None:
     if options.municipality is not None:
         store = publish_municipality(spark, options.source, options.target, options.municipality)
         counts = published_row_counts(store).where(f"bfs_nr = {options.municipality}")
+    elif options.json:
+        counts = json_all_layers(spark, options.source, options.target)
     else:
-        counts = (json_all_layers if options.json else publish_all_tables)(spark, options.source, options.target)
+        counts = publish_all_tables(spark, options.source, options.target, options.strict)
     _show(counts.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows").orderBy("table_name"))
 
 
@@ -153,7 +160,8 @@ def _run(options: argparse.Namespace) -> int | None:
     job = JOBS[options.job]
     if options.target and "target" not in inspect.signature(job).parameters:
         return _unusable(f"{options.job} writes no tables; use --output to keep its result")
-    _show(job(build_session(), options.source, **({"target": options.target} if options.target else {})), options.output)
+    target = {"target": options.target} if options.target else {}
+    _show(job(build_session(), options.source, **target), options.output)
     return None
 
 

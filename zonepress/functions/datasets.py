@@ -23,3 +23,5 @@ NAME_VERDICT = f"""
         ELSE 'out_of_range'
     END
 """
+
+NUMBER_AND_VERDICT = (f"{FOUR_DIGIT_NUMBER} AS bfs_nr", f"{NAME_VERDICT} AS verdict")

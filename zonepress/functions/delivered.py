@@ -11,7 +11,7 @@ from zonepress.functions.sql import let
 from zonepress.model.capture import LINE, POINT, POLYGON
 from zonepress.model.tables import Field, Table
 
-# How a value of each type is written. Spark's casts alone would accept much more, and would round.
+# How a value of each type is written. Spark's casts alone would accept much more, and drop decimals.
 NOTATION = {
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "int": r"[+-]?[0-9]+",

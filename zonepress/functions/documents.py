@@ -28,7 +28,7 @@ def published_value(column: str) -> str:
 
 
 def json_object(*members: str) -> str:
-    """Compact JSON that keeps null members. Escapes of control characters are in lower case, as databases write them."""
+    """Compact JSON that keeps null members. Hexadecimal escapes are in lower case, as databases write them."""
     escape = r"r'(?<!\\)((?:\\\\)*\\u00[01])' || digit"
     lowered = f"aggregate(split('ABCDEF', ''), text, (t, digit) -> regexp_replace(t, {escape}, '$1' || lower(digit)))"
     written = f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'false'))"

@@ -1,4 +1,4 @@
-"""Contracting the edges that one task holds before they are shuffled."""
+"""Condensing the edges that one task holds before they are shuffled."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 BATCHES_AT_ONCE = 100
 
 
-def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges ``(node, parent)`` by one edge from each node to the smallest node that they connect it with."""
     while group := list(islice(batches, BATCHES_AT_ONCE)):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(group).columns])

@@ -27,4 +27,5 @@ def let(name: str, value: str, body: str) -> str:
 
 def repeated(array: str) -> str:
     """The non-null values that occur more than once in an array."""
-    return let("sorted", f"sort_array({array})", "array_distinct(filter(sorted, (v, i) -> i > 0 AND v = sorted[i - 1]))")
+    like_the_one_before = "filter(sorted, (value, i) -> i > 0 AND value = sorted[i - 1])"
+    return let("sorted", f"sort_array({array})", f"array_distinct({like_the_one_before})")

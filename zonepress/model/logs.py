@@ -21,6 +21,9 @@ _FILE = dict(file_id="bigint", file_name="string", t_datasetname="string", sent_
 REFUSED_FILES = Table.of("refused_file", ("file_id",), **_FILE, outcome="string", reason="string", xml_text="string")
 ACCEPTED_FILES = Table.of("accepted_file", ("file_id",), **_FILE, n_keys="int")
 
+# The files from which no staging rows could be read.
+UNREADABLE_FILES = Table.of("unreadable_file", ("file_id",), **_FILE, xml_text="string")
+
 # One row per fault. ``position`` counts the objects of one table in a file, since ids may be absent or shared.
 FINDINGS = Table.of(
     "findings",

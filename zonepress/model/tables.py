@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+# The content of tables, by their names.
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -67,3 +73,8 @@ class Table:
     def attributes(self) -> list[Field]:
         """The columns that describe an object, as opposed to keys, layer and references."""
         return [f for f in self.fields if not (f.name.startswith("t_") or f.name == "layer" or f.target)]
+
+
+def fields_of(tables: Iterable[Table]) -> list[Field]:
+    """The fields of several tables, each name once."""
+    return list({field.name: field for table in tables for field in table.fields}.values())

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.operators.cycles import edges_on_cycles
 from zonepress.operators.joins import measured_join, splittable_join, union_all
-from zonepress.operators.reachability import cycle_groups
 from zonepress.session import checkpoint, checkpoint_measuring
 
 # If one pass would make more paths per reference than this, the search for longest paths prunes the graph first.
@@ -169,11 +169,8 @@ def _without_shorter_branches(edges: DataFrame) -> DataFrame:
     whatever it has visited. References inside a group all stay.
     """
     steps = edges.where("ursprung != hinweis").select("ursprung", "hinweis").distinct()
-    groups = cycle_groups(steps)
-    for end in ("ursprung", "hinweis"):
-        steps = splittable_join(steps, groups.selectExpr(f"dokument AS {end}", f"group_id AS {end}_group"), [end], "left")
-    steps = checkpoint(steps.selectExpr("ursprung", "hinweis", "(ursprung_group = hinweis_group) IS TRUE AS inside"))
-    inside, exits = steps.where("inside").drop("inside"), steps.where("NOT inside").drop("inside")
+    inside = edges_on_cycles(steps)
+    exits = checkpoint(steps.join(inside, ["ursprung", "hinweis"], "left_anti"))
     rated = splittable_join(exits, _heights(inside, exits).withColumnRenamed("ursprung", "hinweis"), ["hinweis"])
     best = rated.groupBy("ursprung").agg(F.expr("max(height) AS best"))
     taken = splittable_join(rated, best, ["ursprung"]).where("height = best OR NOT settled")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from zonepress.functions.documents import published_value
 from zonepress.functions.sql import literals
 from zonepress.model.capture import LAYERS, ZONING_LAYERS
-from zonepress.model.tables import Field
+from zonepress.model.tables import Field, Tables
 from zonepress.operators.joins import splittable_join
 
-Tables = Mapping[str, DataFrame]
-
 IS_ZONING = f"layer IN ({literals(ZONING_LAYERS)})"
 
 

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.functions.kernels.forest import contract
+from zonepress.functions.kernels.forest import condense
 from zonepress.operators.joins import splittable_join
-from zonepress.session import checkpoint
+from zonepress.session import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each ``node`` with the smallest node of its component as ``parent``.
 
-    The smallest nodes themselves, and nodes without a neighbour, give no row. Every task first contracts the edges
+    The smallest nodes themselves, and nodes without a neighbour, give no row. Every task first condenses the edges
     it holds, so components that lie together in the input are finished before the first shuffle. Neighbours are
     only ever reduced to their minimum, never listed, so a hub is no burden.
     """
-    forest = _contracted(edges.toDF("node", "parent").where("node != parent"))
+    forest = checkpoint(_condensed(edges.toDF("node", "parent").where("node != parent")))
     while not _only_stars(forest):
-        forest = _contracted(_small_star(_large_star(forest)))
+        forest = stage(_condensed(_small_star(_large_star(forest))))
     return forest.groupBy("node").agg(F.expr("min(parent) AS parent"))
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.mapInArrow(contract, "node bigint, parent bigint"))
+def _condensed(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(condense, "node bigint, parent bigint")
 
 
 def _lowest_parents(forest: DataFrame) -> DataFrame:

@@ -30,3 +30,10 @@ def too_long_columns(fields: Iterable[Field]) -> Column:
     limits = sorted((field.name, field.width) for field in fields if field.width)
     offenders = ", ".join(f"IF(length({name}) > {width}, '{name}', NULL)" for name, width in limits)
     return F.expr(f"nullif(concat_ws(',', {offenders}), '')")
+
+
+def require_widths(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """The same rows, but computing them fails at the first text that is too long, as inserting it would."""
+    too_long = too_long_columns(field for field in fields if field.name in rows.columns)
+    message = F.format_string("row %d is too long in %s", "t_id", too_long)
+    return rows.where(F.assert_true(too_long.isNull(), message).isNull())

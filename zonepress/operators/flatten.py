@@ -15,9 +15,9 @@ from zonepress.functions.datasets import BFS_NR
 from zonepress.functions.documents import link_prefix
 from zonepress.model.capture import LAYERS, OVERLAY_POINTS, PLAN_FEATURE
 from zonepress.model.publication import DOCUMENT_FIELDS, FEATURE_FIELDS, PLAN_FIELDS, type_fields
-from zonepress.model.tables import Field
+from zonepress.model.tables import Field, Tables
 from zonepress.operators import catalogue
-from zonepress.operators.catalogue import Tables, as_published, in_layers
+from zonepress.operators.catalogue import as_published, in_layers
 from zonepress.operators.joins import lookup
 
 
@@ -56,7 +56,8 @@ def with_folded_documents(
 ) -> DataFrame:
     """One row per feature, unmerged, with ``bfs_nr``, the columns in ``keep`` and the ``dok_*`` columns in ``fields``.
 
-    ``keep`` may name columns of the features, which may be a stream, and of ``types``.
+    ``keep`` may use the columns of the features, which may be a stream, and of ``types``, as well as ``own_texts``,
+    which is null unless the feature has a document of its own.
     """
     features = _with_own_texts(features, tables, fields)
     features = lookup(features, _with_document_texts(types, tables, fields, LAYERS), "typ", "layer")
@@ -78,7 +79,8 @@ def _with_own_texts(features: DataFrame, tables: Tables, fields: Sequence[Field]
     """Add ``own_texts``: the text of the feature's own document for each field, or null without such a document."""
     own = catalogue.titled_documents(tables, "true AS has_own", *(f"{f.origin} AS own_{f.origin}" for f in fields))
     texts = ", ".join(f"string(own_{field.origin})" for field in fields)
-    return lookup(features, own, "dokument").selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
+    joined = lookup(features, own, "dokument")
+    return joined.selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
 
 
 def _with_document_texts(types: DataFrame, tables: Tables, fields: Sequence[Field], layers: Sequence[str]) -> DataFrame:

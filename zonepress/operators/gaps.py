@@ -48,9 +48,9 @@ def enclosed_gaps(polygons: DataFrame, within: str, min_area: float) -> DataFram
     return (
         shells.rows.join(holes.agg(F.expr("sort_array(collect_list(outline)) AS holes")), "ring", "left")
         .selectExpr(within, "array(outline) || coalesce(holes, array()) AS parts")
-        .select(within, F.expr("size(parts) - 1 AS n_islands"), F.inline(F.array(geometry.build(F.lit(POLYGON), "parts"))))
+        .select("*", F.inline(F.array(geometry.build(F.lit(POLYGON), "parts"))))
         .where(f"area_m2 > {min_area}")
-        .select(within, "area_m2", "length_m", "n_islands", "geometrie")
+        .selectExpr(within, "area_m2", "length_m", "size(parts) - 1 AS n_islands", "geometrie")
     )
 
 
@@ -66,33 +66,46 @@ def _open_borders(shapes: DataFrame, within: str) -> DataFrame:
 
 
 def _cut(segments: DataFrame, within: str) -> DataFrame:
-    """Cut segments wherever another one crosses or touches them. Each piece comes once in either direction."""
-
-    def offset(line: str, point: str, end: int) -> str:
-        dx, dy = f"({line}_x2 - {line}_x1)", f"({line}_y2 - {line}_y1)"
-        cross = f"{dx} * ({point}_y{end} - {line}_y1) - {dy} * ({point}_x{end} - {line}_x1)"
-        return f"({cross}) / {line}_length AS {point}_offset{end}"
-
-    def crossing(axis: str) -> str:
-        # Always measured along the lesser segment, so that both get the very same point.
-        along = "{0}_{1}1 + ({0}_{1}2 - {0}_{1}1) * try_divide({0}_offset1, {0}_offset1 - {0}_offset2)".format
-        a_is_lesser = "array(a_x1, a_y1, a_x2, a_y2) < array(b_x1, b_y1, b_x2, b_y2)"
-        return f"rint(IF({a_is_lesser}, {along('a', axis)}, {along('b', axis)}) * 1e6) / 1e6"
-
+    """Cut each segment ``a`` wherever a segment ``b`` crosses or touches it. A piece comes in both directions."""
+    # How far each end of either segment lies to the left of the other.
+    offsets = [
+        f"""(
+            ({line}_x2 - {line}_x1) * ({other}_y{end} - {line}_y1)
+            - ({line}_y2 - {line}_y1) * ({other}_x{end} - {line}_x1)
+        ) / {line}_length AS {other}_offset{end}"""
+        for line, other in ("ab", "ba")
+        for end in (1, 2)
+    ]
+    # A crossing is always measured along the lesser segment, so that both get the very same point.
+    crossing_x, crossing_y = (
+        f"""rint(1e6 * IF(
+            array(a_x1, a_y1, a_x2, a_y2) < array(b_x1, b_y1, b_x2, b_y2),
+            a_{axis}1 + (a_{axis}2 - a_{axis}1) * try_divide(a_offset1, a_offset1 - a_offset2),
+            b_{axis}1 + (b_{axis}2 - b_{axis}1) * try_divide(b_offset1, b_offset1 - b_offset2)
+        )) / 1e6"""
+        for axis in "xy"
+    )
     crosses = " AND ".join(
         f"least({s}_offset1, {s}_offset2) < {-ON_LINE} AND greatest({s}_offset1, {s}_offset2) > {ON_LINE}" for s in "ab"
     )
-    ends = ", ".join(f"b_x{end}, b_y{end}, abs(b_offset{end}) <= {ON_LINE}" for end in (1, 2))
-    dot = "({x} - a_x1) * (a_x2 - a_x1) + ({y} - a_y1) * (a_y2 - a_y1)".format
-    along_segment = Window.partitionBy(within, "a_x1", "a_y1", "a_x2", "a_y2").orderBy("along", "x1", "y1")
+    cuts = f"""stack(3,
+        b_x1, b_y1, abs(b_offset1) <= {ON_LINE},
+        b_x2, b_y2, abs(b_offset2) <= {ON_LINE},
+        {crossing_x}, {crossing_y}, {crosses}
+    ) AS (x1, y1, on_line)"""
+    along = """
+        ((x1 - a_x1) * (a_x2 - a_x1) + (y1 - a_y1) * (a_y2 - a_y1))
+        / ((a_x2 - a_x1) * (a_x2 - a_x1) + (a_y2 - a_y1) * (a_y2 - a_y1)) AS along
+    """
+    in_order = Window.partitionBy(within, "a_x1", "a_y1", "a_x2", "a_y2").orderBy("along", "x1", "y1")
     segments = boxed(segments, "struct(x1 AS min_x, least(y1, y2) AS min_y, x2 AS max_x, greatest(y1, y2) AS max_y)")
     return (
         box_pairs(segments, segments, [within])
-        .selectExpr("*", *(offset(line, point, end) for line, point in ("ab", "ba") for end in (1, 2)))
-        .selectExpr("*", f"stack(3, {ends}, {crossing('x')}, {crossing('y')}, {crosses}) AS (x1, y1, on_line)")
-        .selectExpr("*", f"({dot(x='x1', y='y1')}) / ({dot(x='a_x2', y='a_y2')}) AS along")
+        .selectExpr("*", *offsets)
+        .selectExpr("*", cuts)
+        .selectExpr("*", along)
         .where("on_line AND along BETWEEN 0 AND 1")
-        .withColumns({"x2": F.lead("x1").over(along_segment), "y2": F.lead("y1").over(along_segment)})
+        .withColumns({"x2": F.lead("x1").over(in_order), "y2": F.lead("y1").over(in_order)})
         .where("x1 != x2 OR y1 != y2")
         .selectExpr(within, "stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x1, y1, x2, y2)")
         .distinct()
@@ -153,5 +166,9 @@ def _with_outline(rings: DataFrame, edges: DataFrame) -> DataFrame:
         return [(step.x1, step.y1, None, None) for step in path]
 
     steps = edges.selectExpr("ring", "struct(x1, y1, x2, y2, id, successor) AS step")
-    gathered = splittable_join(steps, rings, ["ring"]).groupBy(*rings.columns).agg(F.collect_list("step").alias("steps"))
-    return gathered.select(*rings.columns, walk("steps").alias("outline"))
+    return (
+        splittable_join(steps, rings, ["ring"])
+        .groupBy(*rings.columns)
+        .agg(F.collect_list("step").alias("steps"))
+        .select(*rings.columns, walk("steps").alias("outline"))
+    )

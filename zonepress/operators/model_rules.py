@@ -86,10 +86,8 @@ PER_FILE = (
 def violations(files: DataFrame) -> DataFrame:
     """One row per object, column and broken rule, for files with the columns of ``PER_FILE``."""
     built = with_built_geometry(files.selectExpr("file_id", "file_name", "inline(geometries)"))
-    is_zone = f"table_name = 'plan_feature' AND layer = '{capture.BASE_ZONES}'"
-    shapes = checkpoint(
-        built.select(*_OBJECT, "column_name", _problem().alias("value"), F.expr(f"IF({is_zone}, geometrie, NULL) AS zone"))
-    )
+    zone = F.expr(f"IF(table_name = 'plan_feature' AND layer = '{capture.BASE_ZONES}', geometrie, NULL) AS zone")
+    shapes = checkpoint(built.select(*_OBJECT, "column_name", _problem().alias("value"), zone))
     found = (
         files.selectExpr("file_id", "file_name", "inline(attribute_findings)"),
         shapes.where("value IS NOT NULL").selectExpr("*", "'geometry' AS fault"),

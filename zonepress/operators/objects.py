@@ -30,7 +30,8 @@ def all_objects(with_content: bool) -> str:
         members = f"'{table.name}' AS table_name, o._TID AS tid, {as_map(table.references)} AS refs"
         if with_content:
             fragment = next((child_text(field) for field in table.fields if field.type == "binary"), "string(NULL)")
-            members += f", n AS basket, o._LAYER AS layer, {as_map(table.attributes)} AS attributes, {fragment} AS geometry"
+            members += f", n AS basket, o._LAYER AS layer, {as_map(table.attributes)} AS attributes"
+            members += f", {fragment} AS geometry"
         return f"transform(b.{table.name}, o -> struct({members}))"
 
     per_table = f"flatten(transform(baskets, (b, n) -> array({', '.join(map(of_table, CAPTURE_TABLES.values()))})))"
@@ -43,17 +44,21 @@ def linked_objects(files: DataFrame) -> DataFrame:
     A file's objects get consecutive keys, so a position is as good as a key. Each target is found by bisecting the
     file's sorted ids, which takes no join.
     """
-    step_sizes = "transform(sequence(int(log2(size(ids))), 0), bit -> shiftleft(1, bit))"
+    sorted_ids = "sort_array(transform(objects, (o, i) -> struct(o.tid, i AS position)))"
+    halving_steps = "transform(sequence(int(log2(size(ids))), 0), bit -> shiftleft(1, bit))"
     found = "aggregate(steps, 0, (at, step) -> IF(get(ids, at + step).tid <= tid, at + step, at))"
-    targets = f"transform_values(map_filter(o.refs, (name, tid) -> tid IS NOT NULL), (name, tid) -> ids[{found}].i)"
-    linked = f"transform(objects, (o, i) -> struct(i AS position, o AS object, {targets} AS targets))"
-    linked = let("ids", "sort_array(transform(objects, (o, i) -> struct(o.tid, i AS i)))", let("steps", step_sizes, linked))
+    linked = f"""transform(objects, (o, i) -> struct(
+        i AS position,
+        o AS object,
+        transform_values(map_filter(o.refs, (_, tid) -> tid IS NOT NULL), (_, tid) -> ids[{found}].position) AS targets
+    ))"""
+    linked = let("ids", sorted_ids, let("steps", halving_steps, linked))
     others = [column for column in files.columns if column != "objects"]
     return files.selectExpr(*others, f"inline({linked})").select(*others, "position", "object.*", "targets")
 
 
 def with_built_geometry(objects: DataFrame) -> DataFrame:
-    """Turn the fragment in ``geometry`` into ``shape`` (its coordinates), ``geometrie``, ``length_m`` and ``area_m2``."""
+    """From the fragment in ``geometry``, add its coordinates as ``shape``, its WKB and its measures."""
     shaped = with_column_once(objects, "shape", coordinates("geometry"))
     return shaped.select("*", F.inline(F.array(geometry.build("shape.kind", "shape.parts"))))
 
@@ -64,7 +69,7 @@ def capture_rows(files: DataFrame) -> DataFrame:
     A file uses the keys from its ``first_key`` on: one for each basket, then one for each object.
     """
     fields = {field.name: field for table in CAPTURE_TABLES.values() for field in table.attributes}.values()
-    values = {field.name: typed(f"attributes['{field.name}']", field.type) for field in fields if field.type != "binary"}
+    values = {f.name: typed(f"attributes['{f.name}']", f.type) for f in fields if f.type != "binary"}
     keys = ("first_key AS first_basket", "first_key + size(baskets) AS first_object")
     objects = linked_objects(files.selectExpr("t_datasetname", *keys, all_objects(with_content=True)))
     objects = objects.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))

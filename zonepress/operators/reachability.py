@@ -41,34 +41,3 @@ def with_reachable(starts: DataFrame, reach: DataFrame) -> DataFrame:
     starts = starts.where("dokument IS NOT NULL")
     themselves = starts.selectExpr("*", "dokument AS dok_referenz", "0 AS hops")
     return themselves.unionByName(splittable_join(starts, reach, ["dokument"]))
-
-
-def cycle_groups(edges: DataFrame) -> DataFrame:
-    """Each ``dokument`` on a cycle with the smallest id and size of its strongly connected group."""
-    pairs = shortest_hops(_trimmed(edges))
-    backwards = pairs.selectExpr("hinweis AS ursprung", "ursprung AS hinweis")
-    return (
-        pairs.join(backwards, ["ursprung", "hinweis"], "left_semi")
-        .groupBy(F.expr("ursprung AS dokument"))
-        .agg(
-            F.expr("min(hinweis) AS group_id"),
-            F.expr("count(*) AS group_size"),
-            F.expr("min(hops) FILTER (WHERE ursprung = hinweis) AS shortest_cycle"),
-        )
-    )
-
-
-def _trimmed(edges: DataFrame) -> DataFrame:
-    """Peel off edges that nothing enters or nothing continues, for as long as this at least halves the graph.
-
-    No such edge lies on a cycle, and most references are of this kind, so little is left to close transitively.
-    """
-    edges, before = edges.select("ursprung", "hinweis").dropna(), None
-    while True:
-        entered = edges.selectExpr("hinweis AS ursprung").distinct()
-        continued = edges.selectExpr("ursprung AS hinweis").distinct()
-        edges = splittable_join(edges, entered, ["ursprung"], "left_semi")
-        edges, measured = checkpoint_measuring(splittable_join(edges, continued, ["hinweis"], "left_semi"), n="count(*)")
-        if before is not None and 2 * measured["n"] >= before:
-            return edges
-        before = measured["n"]

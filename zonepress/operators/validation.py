@@ -18,7 +18,7 @@ from zonepress.model.capture import CAPTURE_TABLES, MODEL_NAME, REFERENCE_TARGET
 from zonepress.model.tables import Table
 from zonepress.operators.codes import code_lists, is_known_code
 from zonepress.operators.columns import with_column_once
-from zonepress.sources.deliveries import parse
+from zonepress.operators.parsing import parse
 
 # What can be wrong with an object: its id is absent or shared, a reference does not resolve, a code is not in its
 # list, a value does not fit its type, or a text is too long.
@@ -36,7 +36,7 @@ def validate(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def judge(files: DataFrame, codes: DataFrame) -> DataFrame:
+def with_outcome(files: DataFrame, codes: DataFrame) -> DataFrame:
     """Add each file's ``outcome`` (bad_name, invalid or accepted) and the ``reason`` for refusing it.
 
     The name is checked first, and a file with a bad name is not parsed at all.
@@ -86,9 +86,13 @@ class Check(NamedTuple):
 def failed_checks(table: Table, checks: Iterable[Check]) -> str:
     """SQL for the array of findings about a file's objects of one table. ``position`` counts within that table."""
     outcomes = ", ".join(f"IF({c.broken}, array({literal(c.column)}, '{c.fault}', {c.value}), NULL)" for c in checks)
-    finding = f"i AS position, '{table.name}' AS table_name, o._TID AS tid, f[0] AS column_name, f[1] AS fault, f[2] AS value"
-    of_object = f"transform(filter(array({outcomes}), f -> f IS NOT NULL), f -> struct({finding}))"
-    return f"flatten(transform({objects(table)}, (o, i) -> {of_object}))"
+    return f"""flatten(transform({objects(table)}, (o, i) -> transform(
+        filter(array({outcomes}), failed -> failed IS NOT NULL),
+        failed -> struct(
+            i AS position, '{table.name}' AS table_name, o._TID AS tid,
+            failed[0] AS column_name, failed[1] AS fault, failed[2] AS value
+        )
+    )))"""
 
 
 def _findings(lists: Mapping[str, list[str]]) -> str:

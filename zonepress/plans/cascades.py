@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.operators import cascade, catalogue
+from zonepress.operators.cycles import cycle_groups
 from zonepress.operators.joins import splittable_join
-from zonepress.operators.reachability import cycle_groups, reachable, with_reachable
+from zonepress.operators.reachability import reachable, with_reachable
 from zonepress.session import side_by_side
 from zonepress.sources.tables import Source, open_tables
 

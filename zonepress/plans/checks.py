@@ -11,17 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepress.functions.datasets import FOUR_DIGIT_NUMBER, NAME_VERDICT
+from zonepress.functions.datasets import NUMBER_AND_VERDICT
 from zonepress.functions.documents import published_value
 from zonepress.model.capture import CANTONAL_TYPE, CAPTURE_TABLES, VALUE_RANGES
 from zonepress.model.publication import FEATURE_FIELDS, NARROWER, PERIMETER_FIELDS, PLAN_FIELDS, TYPE_FIELDS
-from zonepress.model.tables import Table
+from zonepress.model.tables import Table, Tables
 from zonepress.operators import catalogue
 from zonepress.operators.codes import distinct_codes
 from zonepress.operators.flatten import described_columns, described_features
 from zonepress.operators.joins import lookup, splittable_join, union_all
 from zonepress.session import checkpoint
-from zonepress.sources.tables import Source, Tables, open_tables
+from zonepress.sources.tables import Source, open_tables
 
 # Capture conventions: when a value breaks the rule, and the columns to which the rule applies.
 CAPTURE_RULES = {
@@ -35,7 +35,10 @@ CAPTURE_RULES = {
         },
     ),
     "four_digits": (r"{} NOT RLIKE r'\A[0-9]{{4}}\z'", {"plan_type": "code_kommunal"}),
-    "relative_path": (r"{} RLIKE r'(?i)\A(/|https?://)'", {"legal_document": "textimweb", "plan_document": "planimweb"}),
+    "relative_path": (
+        r"{} RLIKE r'(?i)\A(/|https?://)'",
+        {"legal_document": "textimweb", "plan_document": "planimweb"},
+    ),
     "gon_range": ("{{}} NOT BETWEEN {} AND {}".format(*VALUE_RANGES["ori"]), {"label_pos": "ori"}),
 }
 
@@ -100,7 +103,7 @@ def check_dataset_numbers(spark: SparkSession, source: Source) -> DataFrame:
         union_all(tables[name].selectExpr(f"'{name}' AS table_name", "t_datasetname") for name in CAPTURE_TABLES)
         .groupBy("t_datasetname")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT table_name) AS n_tables"))
-        .selectExpr("t_datasetname", f"{FOUR_DIGIT_NUMBER} AS bfs_nr", f"{NAME_VERDICT} AS verdict", "n_rows", "n_tables")
+        .selectExpr("t_datasetname", *NUMBER_AND_VERDICT, "n_rows", "n_tables")
     )
 
 
@@ -199,9 +202,12 @@ def check_duplicate_object_ids(spark: SparkSession, source: Source) -> DataFrame
     tables = open_tables(spark, source)
     names = sorted(name for name, table in CAPTURE_TABLES.items() if "t_ili_tid" in table.columns)
     present = ", ".join(f"IF(bool_or(table_no = {number}), '{name}', NULL)" for number, name in enumerate(names))
+    ids = union_all(
+        tables[name].selectExpr("t_ili_tid", "t_datasetname", f"{number} AS table_no")
+        for number, name in enumerate(names)
+    )
     return (
-        union_all(tables[name].selectExpr("t_ili_tid", "t_datasetname", f"{n} AS table_no") for n, name in enumerate(names))
-        .where("t_ili_tid IS NOT NULL")
+        ids.where("t_ili_tid IS NOT NULL")
         .groupBy("t_ili_tid")
         .agg(
             F.expr("count(*) AS n_rows"),

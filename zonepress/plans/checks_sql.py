@@ -8,8 +8,8 @@ _LAYERED = ("plan_feature", "plan_type", "type_document", "label_pos")
 _UNLAYERED = ("legal_document", "document_edge", "plan_document", "plan_perimeter", "plan_office", "data_stock")
 
 _ALL_ROWS = _union(
-    f"SELECT '{table}' AS table_name, t_id, t_basket, t_datasetname, {'layer' if table in _LAYERED else 'NULL'} AS layer"
-    f" FROM {table}"
+    f"SELECT '{table}' AS table_name, t_id, t_basket, t_datasetname,"
+    f" {'layer' if table in _LAYERED else 'NULL'} AS layer FROM {table}"
     for table in _LAYERED + _UNLAYERED
 )
 
@@ -41,7 +41,8 @@ FAULTY_CODES = _union(
     f"""
     SELECT {_cell(table, column)}, r.{column} AS code_value, if(count(c.ilicode) = 0, 'unknown', 'inactive') AS problem
     FROM {table} r
-    LEFT JOIN enum_code c ON c.ilicode = r.{column} AND c.code_list = {"r.layer" if column == "typ_kt" else repr(column)}
+    LEFT JOIN enum_code c
+        ON c.ilicode = r.{column} AND c.code_list = {"r.layer" if column == "typ_kt" else repr(column)}
     WHERE r.{column} IS NOT NULL
     GROUP BY r.t_id, r.t_datasetname, r.{column}
     HAVING bool_and(c.inactive) IS NOT FALSE

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepress.functions.datasets import DATASET_OF_FILE, FOUR_DIGIT_NUMBER, NAME_VERDICT
+from zonepress.functions.datasets import DATASET_OF_FILE, NUMBER_AND_VERDICT
 from zonepress.functions.delivered import child_values, objects_as
 from zonepress.functions.sql import literal_map
 from zonepress.model.capture import (
@@ -21,13 +21,14 @@ from zonepress.model.capture import (
     POLYGON,
     REFERENCE_TARGETS,
 )
-from zonepress.model.logs import FINDINGS, IMPORT_AUDIT
+from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, UNREADABLE_FILES
 from zonepress.operators import model_rules
 from zonepress.operators.joins import splittable_join
 from zonepress.operators.objects import all_objects, linked_objects, with_built_geometry
+from zonepress.operators.parsing import parse, ready_to_parse
 from zonepress.operators.validation import FAULTS, N_OBJECTS, accepted, finding_rows, validate
 from zonepress.session import checkpoint
-from zonepress.sources.deliveries import open_deliveries, parse, ready_to_parse
+from zonepress.sources.deliveries import open_deliveries
 from zonepress.sources.store import TableStore, append, replace
 from zonepress.sources.tables import Source, open_tables
 
@@ -35,6 +36,7 @@ _VERDICT = ("file_id", "file_name", "readable", "model", "model_ok", "findings",
 
 
 def accepted_files(spark: SparkSession, source: Source, *columns: str, with_geometry: bool = False) -> DataFrame:
+    """The source's accepted files, as :func:`zonepress.operators.validation.accepted` gives them."""
     tables = open_tables(spark, source)
     return accepted(ready_to_parse(tables["transfer_file"]), tables["enum_code"], *columns, with_geometry=with_geometry)
 
@@ -48,7 +50,7 @@ def import_check_file_names(spark: SparkSession, source: Source) -> DataFrame:
         open_deliveries(spark, source)
         .selectExpr("file_id", "file_name", DATASET_OF_FILE)
         .distinct()
-        .selectExpr("*", f"{FOUR_DIGIT_NUMBER} AS bfs_nr", f"{NAME_VERDICT} AS verdict")
+        .selectExpr("*", *NUMBER_AND_VERDICT)
     )
 
 
@@ -85,8 +87,8 @@ def import_validate_full_model(spark: SparkSession, source: Source) -> DataFrame
 def import_read_features(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The features of all readable files as typed staging rows, whatever the files' names and faults.
 
-    ``source`` may also be a transfer file or a folder of them. Unreadable files give no rows; they are listed in
-    the table ``findings`` at ``target``.
+    ``source`` may also be a transfer file or a folder of them. Unreadable files give no rows; they are kept in
+    the table ``unreadable_file`` at ``target``.
     """
     features = objects_as(
         PLAN_FEATURE,
@@ -97,11 +99,12 @@ def import_read_features(spark: SparkSession, source: Source, target: str | None
     )
     files = checkpoint(
         parse(ready_to_parse(open_deliveries(spark, source)), [PLAN_FEATURE])
-        .selectExpr("file_id", "file_name", "t_datasetname", "readable", f"{features} AS features")
+        .withColumn("xml_text", F.expr("IF(readable, NULL, xml_text)"))
+        .selectExpr(*UNREADABLE_FILES.columns, "readable", f"{features} AS features")
         .dropDuplicates(["file_id"])
     )
-    unreadable = files.where("NOT readable").selectExpr("file_id", "file_name", "'unreadable' AS fault")
-    TableStore(spark, target).commit(replace(unreadable, FINDINGS))
+    unreadable = files.where("NOT readable").select(*UNREADABLE_FILES.columns)
+    TableStore(spark, target).commit(replace(unreadable, UNREADABLE_FILES))
     return files.selectExpr("file_id", "t_datasetname", "inline(features)")
 
 
@@ -130,8 +133,9 @@ def import_resolve_references(spark: SparkSession, source: Source) -> DataFrame:
 
 def import_build_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """The geometries of accepted features and perimeters as WKB, with arcs straightened to within a millimetre."""
-    shapes = " || ".join(objects_as(table, "o._TID AS tid", "o.geometrie AS geometry") for table in (PLAN_FEATURE, PLAN_PERIMETER))
-    objects = accepted_files(spark, source, f"{shapes} AS shapes", with_geometry=True).selectExpr("file_id", "inline(shapes)")
+    members = ("o._TID AS tid", "o.geometrie AS geometry")
+    shapes = f"{objects_as(PLAN_FEATURE, *members)} || {objects_as(PLAN_PERIMETER, *members)} AS shapes"
+    objects = accepted_files(spark, source, shapes, with_geometry=True).selectExpr("file_id", "inline(shapes)")
     return with_built_geometry(objects.where("geometry IS NOT NULL")).selectExpr(
         "file_id",
         "tid",

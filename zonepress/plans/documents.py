@@ -10,18 +10,30 @@ from pyspark.sql import functions as F
 from zonepress.functions.documents import absolute_link, document_as_json, json_object
 from zonepress.functions.sql import let
 from zonepress.model.capture import LEGAL_DOCUMENT, PLAN_DOCUMENT
+from zonepress.model.tables import Tables
 from zonepress.operators import cascade, catalogue
 from zonepress.operators.components import connected_components
 from zonepress.operators.joins import lookup, splittable_join, union_all
 from zonepress.operators.reachability import reachable, with_reachable
-from zonepress.sources.tables import Source, Tables, open_tables
+from zonepress.sources.tables import Source, open_tables
+
+# Each of a branch's sorted paths opens a node, then closes every node that the next path does not lie under.
+_BRANCH_JSON = """
+    IF(branch IS NULL, NULL, replace(array_join(transform(paths, (path, i) ->
+        '{"t_id":' || element_at(path, -1) || ',"hinweise":['
+        || repeat(']}', size(path) + 1 - IF(i + 1 < size(paths), size(paths[i + 1]), 2))
+    ), ''), '}{', '},{'))
+"""
+_TREE_JSON = """concat('{"t_id":', root_id, ',"hinweise":[', branches, ']}')"""
 
 
 def document_json(spark: SparkSession, source: Source) -> DataFrame:
     """Every legal and plan document as one JSON object with all its columns and an absolute link."""
     tables = open_tables(spark, source)
     return union_all(
-        tables[kind.name].selectExpr(f"'{kind.name}' AS table_name", "t_id", f"{document_as_json(kind)} AS json_dokument")
+        tables[kind.name].selectExpr(
+            f"'{kind.name}' AS table_name", "t_id", f"{document_as_json(kind)} AS json_dokument"
+        )
         for kind in (LEGAL_DOCUMENT, PLAN_DOCUMENT)
     )
 
@@ -54,7 +66,8 @@ def document_relay_edges(spark: SparkSession, source: Source) -> DataFrame:
     edges = open_tables(spark, source)["document_edge"]
     outgoing = edges.selectExpr("t_id AS edge_id", "ursprung", "hinweis")
     incoming = edges.selectExpr("t_id AS incoming_edge_id", "hinweis AS ursprung")
-    return splittable_join(outgoing, incoming, ["ursprung"]).select("edge_id", "incoming_edge_id", "ursprung", "hinweis")
+    pairs = splittable_join(outgoing, incoming, ["ursprung"])
+    return pairs.select("edge_id", "incoming_edge_id", "ursprung", "hinweis")
 
 
 def document_tree_json(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,20 +78,17 @@ def document_tree_json(spark: SparkSession, source: Source) -> DataFrame:
     """
     edges = open_tables(spark, source)["document_edge"]
     nodes = splittable_join(cascade.all_paths(edges), cascade.roots(edges), ["ursprung"], "left_semi")
-    opening = """concat('{{"t_id":', {}, ',"hinweise":[')""".format
-    n_finished = "size(path) + 1 - IF(i + 1 < size(paths), size(paths[i + 1]), 2)"
-    pieces = f"transform(paths, (path, i) -> {opening('element_at(path, -1)')} || repeat(']}}', {n_finished}))"
-    branch_json = f"IF(branch IS NULL, NULL, replace(array_join({pieces}, ''), '}}{{', '}},{{'))"
-    branches = f"coalesce(listagg({branch_json}, ',') WITHIN GROUP (ORDER BY branch), '')"
     return (
         nodes.groupBy(F.expr("ursprung AS root_id"), F.expr("get(ids, 1) AS branch"))
         .agg(F.expr("sort_array(collect_list(ids)) AS paths"), F.expr("max(depth) AS depth"))
+        .selectExpr("root_id", "branch", "depth", "size(paths) AS n_nodes", f"{_BRANCH_JSON} AS branch_json")
         .groupBy("root_id")
         .agg(
-            F.expr(f"{opening('root_id')} || {branches} || ']}}' AS tree_json"),
-            F.expr("sum(size(paths)) AS n_nodes"),
+            F.expr("coalesce(listagg(branch_json, ',') WITHIN GROUP (ORDER BY branch), '') AS branches"),
+            F.expr("sum(n_nodes) AS n_nodes"),
             F.expr("max(depth) AS depth"),
         )
+        .selectExpr("root_id", f"{_TREE_JSON} AS tree_json", "n_nodes", "depth")
     )
 
 
@@ -137,6 +147,10 @@ def _type_basis(tables: Tables, reach: DataFrame) -> DataFrame:
     return reached.groupBy("typ", "layer", "dok_referenz").agg(F.expr("min(hops) AS hops"))
 
 
+def _nearest_first(entries: str) -> str:
+    return f"sort_array(transform({entries}, entry -> struct(entry.hops, entry AS entry))).entry"
+
+
 def nested_feature_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every feature's complete legal basis as a typed list: all reachable documents, the nearest first.
 
@@ -148,16 +162,15 @@ def nested_feature_documents(spark: SparkSession, source: Source) -> DataFrame:
     details = tables["legal_document"].selectExpr(
         "t_id AS dok_referenz", "titel", f"{absolute_link('textimweb')} AS url"
     )
-    nearest_first = "array_sort({}, (a, b) -> IF(a.hops = b.hops, int(a.t_id > b.t_id) - int(a.t_id < b.t_id), a.hops - b.hops))"
 
     def listed(basis: DataFrame, name: str, *owner: str) -> DataFrame:
-        entries = nearest_first.format("collect_list(struct(dok_referenz AS t_id, titel, url, hops))")
+        entries = _nearest_first("collect_list(struct(dok_referenz AS t_id, titel, url, hops))")
         return splittable_join(basis, details, ["dok_referenz"]).groupBy(*owner).agg(F.expr(f"{entries} AS {name}"))
 
     own = listed(with_reachable(features.select("dokument").distinct(), reach), "own", "dokument")
     typed = listed(_type_basis(tables, reach), "typed", "typ", "layer")
     merged = let("by_id", "sort_array(own || typed)", "filter(by_id, (d, i) -> i = 0 OR d.t_id != by_id[i - 1].t_id)")
-    documents = f"IF(own IS NULL OR typed IS NULL, coalesce(own, typed, array()), {nearest_first.format(merged)})"
+    documents = f"IF(own IS NULL OR typed IS NULL, coalesce(own, typed, array()), {_nearest_first(merged)})"
     features = lookup(lookup(features, own, "dokument"), typed, "typ", "layer")
     return features.selectExpr("t_id", "layer", f"{documents} AS dokumente")
 

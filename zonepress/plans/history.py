@@ -28,7 +28,8 @@ def delivery_changes(spark: SparkSession, source: Source) -> DataFrame:
     values = {field.name: child_text(field) for field in (*PLAN_FEATURE.attributes, *PLAN_FEATURE.references)}
     values["geometrie"] = f"sha2(coalesce(to_json({coordinates('o.geometrie')}), o.geometrie), 256)"
     names = sorted(values)
-    files = _in_sequence(spark, source, f"array({', '.join(values[name] for name in names)}) AS state", with_geometry=True)
+    state = f"array({', '.join(values[name] for name in names)}) AS state"
+    files = _in_sequence(spark, source, state, with_geometry=True)
 
     features = files.selectExpr("t_datasetname", "file_no", "inline(features)")
     before = features.selectExpr("t_datasetname", "file_no + 1 AS file_no", "t_ili_tid", "state AS before")
@@ -57,7 +58,8 @@ def feature_status_history(spark: SparkSession, source: Source) -> DataFrame:
     versions = consecutive_runs(features, ["t_ili_tid", "t_datasetname", *(field.name for field in status)], "file_no")
     opening = files.selectExpr("file_no AS first", "file_id AS from_file_id", "sent_at AS valid_from")
     closing = files.selectExpr("t_datasetname", "file_no - 1 AS last", "sent_at AS valid_to")
-    versions = splittable_join(splittable_join(versions, opening, ["first"]), closing, ["t_datasetname", "last"], "left")
+    versions = splittable_join(versions, opening, ["first"])
+    versions = splittable_join(versions, closing, ["t_datasetname", "last"], "left")
     return versions.selectExpr(
         "t_datasetname",
         "t_ili_tid",

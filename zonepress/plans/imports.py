@@ -14,10 +14,11 @@ from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, REFUSED_FILES
 from zonepress.model.publication import FEATURE_TABLES
 from zonepress.operators.joins import splittable_join, union_all
 from zonepress.operators.objects import capture_rows
-from zonepress.operators.validation import N_OBJECTS, judge
+from zonepress.operators.parsing import parse, ready_to_parse
+from zonepress.operators.validation import N_OBJECTS, with_outcome
 from zonepress.plans.publication import all_changes
 from zonepress.session import side_by_side
-from zonepress.sources.deliveries import open_deliveries, parse, ready_to_parse
+from zonepress.sources.deliveries import open_deliveries
 from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, upsert
 from zonepress.sources.tables import LazyTables, Source, open_tables, table_path
 
@@ -26,15 +27,14 @@ OBJECTS_PER_TASK = 2_000
 
 
 def capture_store(spark: SparkSession, source: Source, target: str | None = None) -> TableStore:
-    """The store at ``target``. A new one starts with the capture tables and code lists of ``source``."""
-    store = TableStore(spark, target)
-    if store.commit_no:
+    """The store at ``target``. If it has no capture tables yet, it starts with those that ``source`` has."""
+    store, initial = TableStore(spark, target), [*CAPTURE_TABLES.values(), ENUM_CODE]
+    if any(store.has(table) for table in (*initial, IMPORT_LOG)):
         return store
-    initial = [*CAPTURE_TABLES.values(), ENUM_CODE]
     if isinstance(source, str) and not TableStore(spark, source).commit_no:
         return store.adopt({table: table_path(source, table) for table in initial})
     tables = open_tables(spark, source)
-    return store.commit(*(replace(tables[table.name], table) for table in initial))
+    return store.commit(*(replace(tables[table.name], table) for table in initial if table.name in tables))
 
 
 def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) -> TableStore:
@@ -48,23 +48,25 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) ->
     unseen = ready_to_parse(files)
     if store.has(IMPORT_LOG):
         unseen = splittable_join(unseen, store.read(IMPORT_LOG), ["file_id"], "left_anti")
-    judged, next_key = side_by_side(store.spark, lambda: store.prepare(_judged(unseen, codes)), lambda: _next_key(store))
-    verdicts, current = judged.rows, store.read(IMPORT_LOG).where("status = 'current'")
+    checked, next_key = side_by_side(
+        store.spark, lambda: store.prepare(_checked_files(unseen, codes)), lambda: _next_key(store)
+    )
+    verdicts, current = checked.rows, store.read(IMPORT_LOG).where("status = 'current'")
     winners = _winners(verdicts, current)
     if not winners and verdicts.isEmpty():
         return store
 
     run_no = store.facts.get("import_runs", 0) + 1
     *first_keys, next_key = accumulate((winner.n_keys for winner in winners), initial=next_key)
-    changes = [judged, upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG)]
+    changes = [checked, upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG)]
     if winners:
         changes.append(_load(files, winners, first_keys))
     return store.commit(*changes, import_runs=run_no, next_key=next_key)
 
 
-def _judged(files: DataFrame, codes: DataFrame) -> Change:
+def _checked_files(files: DataFrame, codes: DataFrame) -> Change:
     """Each file once, among the accepted or the refused. Only the latter keep their text."""
-    verdicts = judge(files, codes).selectExpr(
+    verdicts = with_outcome(files, codes).selectExpr(
         "file_id",
         "file_name",
         "t_datasetname",
@@ -83,11 +85,10 @@ def _next_key(store: TableStore) -> int:
     """A key above all that were ever used. References count too: a dangling one must not come to rest on a new row."""
     if "next_key" in store.facts:
         return store.facts["next_key"]
-    used = [
-        store.read(table).selectExpr(f"greatest({', '.join(f.name for f in table.fields if f.type == 'bigint')}) AS key")
-        for table in CAPTURE_TABLES.values()
-        if store.has(table)
-    ]
+    used = []
+    for table in filter(store.has, CAPTURE_TABLES.values()):
+        keys = ["t_id", "t_basket", *(field.name for field in table.references)]
+        used.append(store.read(table).select(F.greatest(*keys).alias("key")))
     return union_all(used).selectExpr("greatest(max(key), 0) + 1").first()[0] if used else 1
 
 
@@ -103,7 +104,11 @@ def _log_entries(verdicts: DataFrame, current: DataFrame, winners: list[Row], ru
     """The entries of the new files, and the updated ones of the loaded files that they displace."""
     loaded = literals([winner.file_id for winner in winners] or [None])
     replaced = literals([winner.t_datasetname for winner in winners] or [None])
-    status = f"CASE WHEN file_id IN ({loaded}) THEN 'current' WHEN outcome = 'accepted' THEN 'superseded' ELSE outcome END"
+    status = f"""CASE
+        WHEN file_id IN ({loaded}) THEN 'current'
+        WHEN outcome = 'accepted' THEN 'superseded'
+        ELSE outcome
+    END"""
     added = verdicts.selectExpr("*", f"{run_no} AS run_no", f"{status} AS status").select(*IMPORT_LOG.columns)
     return added.unionByName(current.where(f"t_datasetname IN ({replaced})").withColumn("status", F.lit("superseded")))
 

@@ -16,13 +16,14 @@ from zonepress.functions.datasets import BFS_NR
 from zonepress.functions.documents import document_as_json
 from zonepress.model import capture
 from zonepress.model.publication import FEATURE_FIELDS, FEATURE_TABLES, type_fields
+from zonepress.model.tables import Tables
 from zonepress.operators import catalogue
 from zonepress.operators.cascade import cascade_members, with_cascades
 from zonepress.operators.catalogue import IS_ZONING, as_published, in_layers
 from zonepress.operators.joins import lookup, splittable_join
 from zonepress.session import checkpoint
 from zonepress.sources.store import DESTINATION, TableStore, replace
-from zonepress.sources.tables import Source, Tables, open_tables
+from zonepress.sources.tables import Source, open_tables
 
 
 def json_features(tables: Tables, layers: Sequence[str], first_version: bool = False) -> DataFrame:

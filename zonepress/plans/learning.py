@@ -6,6 +6,8 @@ on catalogues that it has not seen.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, HashingTF
@@ -109,18 +111,20 @@ def learn_municipality_clusters(spark: SparkSession, source: Source, n_clusters:
         zones.groupBy("t_datasetname", "code")
         .count()
         .groupBy("t_datasetname")
-        .agg(F.expr("sum(count) AS n_features"), F.expr("map_from_entries(collect_list(struct(code, count))) AS counts"))
+        .agg(
+            F.expr("sum(count) AS n_features"),
+            F.expr("map_from_entries(collect_list(struct(code, count))) AS counts"),
+        )
         .selectExpr("t_datasetname", "n_features", shares)
         .withColumn("features", array_to_vector("mix"))
     )
     different = sorted(row.mix for row in mixes.select("mix").distinct().take(n_clusters + 1))
     means = different if len(different) <= n_clusters else _cluster_means(mixes, n_clusters)
-    distances = (
-        f"sqrt(aggregate(zip_with(mix, array({', '.join(f'{share!r}D' for share in mean)}), (a, b) -> a - b),"
-        " 0D, (total, d) -> total + d * d))"
-        for mean in means
-    )
-    return mixes.selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances").selectExpr(
+    distances = f"""transform(
+        from_json('{json.dumps(means)}', 'array<array<double>>'),
+        mean -> sqrt(aggregate(zip_with(mix, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap))
+    ) AS distances"""
+    return mixes.selectExpr("*", distances).selectExpr(
         "t_datasetname",
         "n_features",
         "int(array_position(distances, array_min(distances))) - 1 AS cluster_no",

@@ -24,13 +24,14 @@ from zonepress.model.publication import (
     TRANSFER_METADATA,
     ZONING_LABELS,
 )
+from zonepress.model.tables import Tables, fields_of
 from zonepress.operators.catalogue import IS_ZONING, as_published
-from zonepress.operators.conform import too_long_columns
+from zonepress.operators.conform import require_widths, too_long_columns
 from zonepress.operators.flatten import described_columns, described_features, flat_features
 from zonepress.operators.joins import lookup
 from zonepress.operators.labels import feature_labels, perimeter_labels
 from zonepress.sources.store import DESTINATION, Change, TableStore, replace
-from zonepress.sources.tables import Source, Tables, open_tables
+from zonepress.sources.tables import Source, open_tables
 
 
 def feature_change(tables: Tables, layers: Sequence[str] = capture.LAYERS) -> Change:
@@ -147,9 +148,17 @@ def publish_transfer_metadata(
     return _publish(spark, metadata_change(open_tables(spark, source), with_office_name), target).drop("t_ili_tid")
 
 
-def publish_all_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace all twelve tables in one commit, and count the stored rows per table and municipality."""
-    return published_row_counts(TableStore(spark, target).commit(*all_changes(open_tables(spark, source))))
+def publish_all_tables(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace all twelve tables in one commit, and count the stored rows per table and municipality.
+
+    A text that is too long for its column is kept whole; with ``strict`` it fails the job, and nothing is replaced.
+    """
+    changes = all_changes(open_tables(spark, source))
+    if strict:
+        changes = [replace(require_widths(change.rows, fields_of(change.tables)), *change.tables) for change in changes]
+    return published_row_counts(TableStore(spark, target).commit(*changes))
 
 
 def publish_conform_target(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

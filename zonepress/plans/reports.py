@@ -9,11 +9,12 @@ from zonepress.functions import geometry
 from zonepress.functions.datasets import BFS_NR
 from zonepress.functions.sql import literals
 from zonepress.model.capture import BASE_ZONES
+from zonepress.model.tables import Tables
 from zonepress.operators import catalogue
 from zonepress.operators.catalogue import in_layers
 from zonepress.operators.codes import distinct_codes
 from zonepress.operators.joins import lookup, splittable_join, union_all
-from zonepress.sources.tables import Source, Tables, open_tables
+from zonepress.sources.tables import Source, open_tables
 
 # 2^14 buckets give the distinct-count sketch a standard error of about 0.8 %.
 SKETCH_BITS = 14

@@ -76,7 +76,7 @@ def check_label_placement(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overlay_point_zones(spark: SparkSession, source: Source) -> DataFrame:
-    """For each overlay point, such as a protected tree, how many base zones of its municipality cover it, and the first."""
+    """For each overlay point, such as a protected tree, the base zones of its municipality that cover it."""
     tables = open_tables(spark, source)
     points = in_layers(tables["plan_feature"], [OVERLAY_POINTS]).select("t_datasetname", "t_id", "geometrie")
     zones = (

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -67,6 +68,17 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return kept, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan. A loop that joins rows with themselves squares that number
+    in every pass, until after a few dozen passes merely planning takes hours. Such loops stage their rows instead.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of the rows ahead of expensive per-row work.
 

@@ -1,95 +1,49 @@
-"""Transfer files: finding them, and parsing their XML with a schema that is declared from the capture model."""
+"""Transfer files, from their table or from where they were delivered."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from zonepress.functions.datasets import DATASET_OF_FILE
-from zonepress.functions.sql import literal
-from zonepress.model.capture import CAPTURE_TABLES, TRANSFER_FILE
-from zonepress.model.tables import Table
-from zonepress.operators.columns import with_column_once
-from zonepress.session import spread
+from zonepress.model.capture import TRANSFER_FILE
 from zonepress.sources.files import Folder
 from zonepress.sources.tables import Source, open_tables, table_path
 
 FILE_PATTERN = "*.{xtf,XTF,xml,XML}"
 
-# Spark's XML parser accepts any root element and stops at its end. These patterns check what it leaves out: that
-# the root is TRANSFER, and that only comments and processing instructions surround it. The slow pattern that walks
-# the whole text runs only if something follows what looks like the root's end.
-_ASIDE = r"<!--.*?-->|<\?.*?\?>"
-_EPILOG = rf"(?>\s++|{_ASIDE})*+\z"
-_START = rf"(?s)\A﻿?(?>\s++|{_ASIDE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<TRANSFER(?=[\s/>])"
-_CONTENT = rf"(?>[^<]++|<(?![!?]|/TRANSFER[\s>])|{_ASIDE}|<!\[CDATA\[.*?\]\]>)*+"
-_OPENS_WELL = literal(rf"{_START}(?:(?![^<>]*/>)|[^<>]*/>{_EPILOG})")
-_GOES_ON = literal(rf"</TRANSFER\s*>(?!(?s){_EPILOG})")
-_ENDS_WELL = literal(rf"{_START}{_CONTENT}</TRANSFER\s*>{_EPILOG}")
-_IS_TRANSFER = f"xml_text RLIKE {_OPENS_WELL} AND (xml_text NOT RLIKE {_GOES_ON} OR xml_text RLIKE {_ENDS_WELL})"
-
-
-def read_transfer_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One file, or those in a folder, as rows of ``transfer_file``; ``reader`` is ``spark.read`` or a stream reader.
-
-    A file counts as sent when it was last modified. Bytes that are not in its encoding give a null text.
-    """
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    binary_files = reader.load(path, "binaryFile", layout, pathGlobFilter=FILE_PATTERN)
-    declares_latin = r"""decode(substring(content, 1, 100), 'ISO-8859-1') RLIKE r'(?i)\A<\?xml[^>]*ISO-8859-1\b'"""
-    return binary_files.selectExpr(
-        "shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS sent_at",
-        "CAST(NULL AS string) AS sender",
-        f"IF({declares_latin}, decode(content, 'ISO-8859-1'), try_validate_utf8(string(content))) AS xml_text",
-    )
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def open_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The source's ``transfer_file`` table or, for a path without one, the transfer files at that path."""
     if isinstance(source, str) and not Folder(spark, table_path(source, TRANSFER_FILE)).exists("."):
-        return read_transfer_files(spark.read, source)
+        return read_transfer_files(spark, source)
     return open_tables(spark, source)["transfer_file"]
 
 
-def ready_to_parse(files: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The files with their ``t_datasetname``, shared among all cores as by :func:`zonepress.session.spread`."""
-    return spread(files, like).selectExpr("*", DATASET_OF_FILE)
+def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or those in a folder, as rows of ``transfer_file``.
 
+    Spark passes over files without a byte. They are added from the listing, so that they are refused and not lost.
+    """
+    files = spark.read.load(path, "binaryFile", _LISTING, pathGlobFilter=FILE_PATTERN)
+    if empty := Folder(spark, path).empty_files(FILE_PATTERN):
+        files = files.union(spark.createDataFrame([(name, modified, 0, b"") for name, modified in empty], _LISTING))
+    return _as_transfer_files(files)
 
-def parse(
-    files: DataFrame,
-    tables: Iterable[Table] = CAPTURE_TABLES.values(),
-    with_geometry: bool = False,
-    only_if: str = "true",
-) -> DataFrame:
-    """Add ``readable``, ``model`` and ``baskets``, which :mod:`zonepress.functions.delivered` takes apart.
 
-    A basket has its ``_TOPIC`` and one array of objects per table. Texts are trimmed, empty ones are null, and a
-    geometry stays an XML fragment. The parser skips other tables, and geometries unless they are asked for. A file
-    that is broken, or does not meet ``only_if``, is not readable and has no baskets.
-    """
-    members = ", ".join(f"{table.name}: array<{_object_schema(table, with_geometry)}>" for table in tables)
-    schema = f"""
-        HEADERSECTION struct<_MODEL: string>,
-        DATASECTION struct<BASKET: array<struct<_TOPIC: string, {members}>>>,
-        _corrupt_record string
-    """
-    transfer = F.from_xml(F.expr(f"IF({only_if} AND {_IS_TRANSFER}, xml_text, NULL)"), schema, {"nullValue": ""})
-    readable = "transfer IS NOT NULL AND transfer._corrupt_record IS NULL"
-    return with_column_once(files, "transfer", transfer).selectExpr(
-        *files.columns,
-        f"{readable} AS readable",
-        "transfer.HEADERSECTION._MODEL AS model",
-        f"IF({readable}, coalesce(transfer.DATASECTION.BASKET, array()), NULL) AS baskets",
-    )
+def watch_transfer_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The files that appear in a folder, as a stream. They must appear complete; one without a byte is passed over."""
+    return _as_transfer_files(reader.load(folder, "binaryFile", _LISTING, pathGlobFilter=FILE_PATTERN))
 
 
-def _object_schema(table: Table, with_geometry: bool) -> str:
-    children = [f"{field.name}: string" for field in table.attributes if with_geometry or field.type != "binary"]
-    children += [f"{field.name}: struct<_REF: string>" for field in table.references]
-    return f"struct<_TID: string, _LAYER: string, {', '.join(children)}>"
+def _as_transfer_files(files: DataFrame) -> DataFrame:
+    """A file counts as sent when it was last modified. Bytes that are not in its encoding give a null text."""
+    declares_latin = r"decode(substring(content, 1, 100), 'ISO-8859-1') RLIKE r'(?i)\A<\?xml[^>]*ISO-8859-1\b'"
+    return files.selectExpr(
+        "shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS sent_at",
+        "CAST(NULL AS string) AS sender",
+        f"IF({declares_latin}, decode(content, 'ISO-8859-1'), try_validate_utf8(string(content))) AS xml_text",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it unless they are absolute."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         folder = self._path_class(path)
         self._system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._folder = self._system.makeQualified(folder)
@@ -30,6 +32,14 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
+        """Path and time of modification of the files without a byte whose names match a glob pattern."""
+        return [
+            (entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
+            for entry in self._system.listStatus(self._folder, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+            if entry.getLen() == 0 and entry.isFile()
+        ]
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

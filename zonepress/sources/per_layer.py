@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from zonepress.model.capture import LABEL_POS, LAYERS, PERIMETER_LAYER, ZONING_LAYERS
-from zonepress.model.tables import Table
+from zonepress.model.tables import Table, Tables
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
-from zonepress.sources.tables import LazyTables, Tables
+from zonepress.sources.tables import LazyTables
 
 # The names of tables and columns in that layout.
 ZONING_TOPIC, ACCESS_TOPIC = "nutzungsplanung", "erschlssngsplnung"
@@ -52,7 +52,8 @@ def stored_as(table: Table, layer: str) -> Table:
         for field in table.fields
         if field.name != "layer" and field.used_by(layer)
     )
-    return Table(name.format(layer=layer, topic=ZONING_TOPIC if layer in ZONING_LAYERS else ACCESS_TOPIC), tuple(fields))
+    topic = ZONING_TOPIC if layer in ZONING_LAYERS else ACCESS_TOPIC
+    return Table(name.format(layer=layer, topic=topic), tuple(fields))
 
 
 def _read_layered(read: Callable[[Table], DataFrame], table: Table) -> DataFrame:

@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepress.functions.sql import literals
-from zonepress.model.tables import Field, Table
+from zonepress.model.tables import Field, Table, fields_of
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
 from zonepress.session import new_folder, side_by_side
 from zonepress.sources.files import Folder
 
-# Rows that are written to several tables in one pass name their table in this column.
+# Rows that are written to several tables in one pass name their table in this column. The files of each table then
+# also carry the columns of the others, empty and never read.
 DESTINATION = "destination"
 
 # Every stored row repeats its table's name, at no cost in Parquet, so that one scan can read several tables.
@@ -109,7 +110,7 @@ class TableStore:
         ``commit_no`` may be one of them. Otherwise a column must belong to at least one of the tables.
         """
         tables = list(tables)
-        together = Table("", (Field(_STORED_IN), *_fields_of(tables)), dataset_column=tables[0].dataset_column)
+        together = Table("", (Field(_STORED_IN), *fields_of(tables)), dataset_column=tables[0].dataset_column)
         shared, scans = [], []
         for table in tables:
             parts = self._parts(table)
@@ -123,14 +124,15 @@ class TableStore:
         return rows.selectExpr(f"{_STORED_IN} AS table_name", *columns)
 
     def adopt(self, paths: Mapping[Table, str]) -> TableStore:
-        """Take existing Parquet tables as the current content, where they lie and without copying them."""
-        here = Folder(self.spark, ".")
-        return self._record({table.name: [_part(here.resolve(path), adopted=True)] for table, path in paths.items()}, {})
+        """Take Parquet tables as the current content, where they lie and without copying. Absent ones are empty."""
+        folders = {table.name: Folder(self.spark, path) for table, path in paths.items()}
+        existing = {name: folder.resolve(".") for name, folder in folders.items() if folder.exists(".")}
+        return self._record({name: [_part(path, adopted=True)] for name, path in existing.items()}, {})
 
     def prepare(self, change: Change) -> Change:
         """Write a change ahead of its commit, so that other changes of that commit can be derived from its rows."""
         folder = self._write(change)
-        columns = [f"{field.name} {field.type}" for field in _fields_of(change.tables)]
+        columns = [f"{field.name} {field.type}" for field in fields_of(change.tables)]
         written = self.spark.read.schema(", ".join(columns)).parquet(self._folder.resolve(folder))
         return Change(change.mode, written, change.tables, change.datasets, folder)
 
@@ -162,7 +164,8 @@ class TableStore:
         for replaced, paths in paths_hiding.items():
             rows = self.spark.read.schema(f"{table.schema}, commit_no int").parquet(*paths)
             if replaced:
-                rows = rows.where(f"{table.dataset_column} IS NULL OR {table.dataset_column} NOT IN ({literals(replaced)})")
+                dataset = table.dataset_column
+                rows = rows.where(f"{dataset} IS NULL OR {dataset} NOT IN ({literals(replaced)})")
             scans.append(rows)
         return union_all(scans)
 
@@ -178,7 +181,7 @@ class TableStore:
         if "commit_no" not in rows.columns:
             rows = rows.selectExpr("*", f"{self.commit_no + 1} AS commit_no")
         routing = [DESTINATION] if len(change.tables) > 1 else []
-        return conform(rows, _fields_of(change.tables), keep=["commit_no", *routing], ignore=[DESTINATION])
+        return conform(rows, fields_of(change.tables), keep=["commit_no", *routing], ignore=[DESTINATION])
 
     def _write(self, change: Change) -> str:
         if change.folder:
@@ -203,10 +206,6 @@ class TableStore:
         return self
 
 
-def _fields_of(tables: Iterable[Table]) -> list[Field]:
-    return list({field.name: field for table in tables for field in table.fields}.values())
-
-
 def _part(path: str, datasets: Sequence[Any] | None = None, upsert: bool = False, adopted: bool = False) -> dict:
     """A folder of a table: the datasets it holds (``None``: any), and those that later commits have replaced."""
     return {"path": path, "datasets": datasets and list(datasets), "replaced": [], "upsert": upsert, "adopted": adopted}

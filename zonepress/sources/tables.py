@@ -9,11 +9,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepress.model.capture import INPUT_TABLES
-from zonepress.model.tables import Table
+from zonepress.model.tables import Table, Tables
 from zonepress.sources.store import TableStore
 
-Tables = Mapping[str, DataFrame]
-
 # A folder with one ``<table>.parquet`` per table, the root of a table store, or the DataFrames themselves.
 Source = str | Tables
 

@@ -15,16 +15,19 @@ from zonepress.functions.delivered import child_values, objects_as
 from zonepress.model.capture import LEGAL_DOCUMENT, TRANSFER_FILE
 from zonepress.model.logs import IMPORT_LOG
 from zonepress.model.tables import Table
-from zonepress.operators.validation import accepted, judge
+from zonepress.operators.parsing import ready_to_parse
+from zonepress.operators.validation import accepted, with_outcome
 from zonepress.plans.imports import import_deliveries, stored_row_counts
-from zonepress.sources.deliveries import read_transfer_files, ready_to_parse
+from zonepress.sources.deliveries import watch_transfer_files
 from zonepress.sources.store import TableStore, replace, upsert
 from zonepress.sources.tables import open_tables
-from zonepress.streaming.runner import Pace, maintain, read_stream, run
+from zonepress.streaming.runner import Pace, file_reader, maintain, read_stream, run
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
 
-_REGISTERED = [LEGAL_DOCUMENT[name] for name in ("titel", "offiziellenr", "rechtsstatus", "publiziertab", "rechtsvorschrift")]
+_REGISTERED = [
+    LEGAL_DOCUMENT[name] for name in ("titel", "offiziellenr", "rechtsstatus", "publiziertab", "rechtsvorschrift")
+]
 
 DOCUMENT_REGISTER = Table.of(
     "document_register",
@@ -48,7 +51,12 @@ DISTINCT_FILES = Table.of(
 )
 
 WEEKLY_INTAKE = Table.of(
-    "weekly_intake", key=("week_start", "outcome"), week_start="date", outcome="string", n_files="bigint", n_bytes="bigint"
+    "weekly_intake",
+    key=("week_start", "outcome"),
+    week_start="date",
+    outcome="string",
+    n_files="bigint",
+    n_bytes="bigint",
 )
 
 DELIVERY_DAYS = Table.of(
@@ -80,7 +88,7 @@ def stream_import_deliveries(
         import_deliveries(batch, codes, store)
 
     if inbox:
-        arriving = read_transfer_files(spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch), inbox)
+        arriving = watch_transfer_files(file_reader(spark, pace), inbox)
     else:
         arriving = read_stream(spark, source, TRANSFER_FILE, pace)
     run(arriving.writeStream.foreachBatch(load), store.root, "import", pace)
@@ -98,7 +106,9 @@ def stream_import_deliveries(
     )
 
 
-def stream_upsert_documents(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_upsert_documents(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a register of all legal documents ever delivered in an accepted file, each in its newest version."""
     files = _arriving_files(spark, source, pace)
     documents = objects_as(LEGAL_DOCUMENT, "o._TID AS t_ili_tid", *child_values(_REGISTERED))
@@ -117,7 +127,9 @@ def stream_upsert_documents(spark: SparkSession, source: str, target: str | None
     return maintain(register, "update", upsert, TableStore(spark, target), DOCUMENT_REGISTER, pace)
 
 
-def stream_resent_files(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_resent_files(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Recognise files that are sent again unchanged: one row per name and text, with the first sending and a count."""
     distinct = (
         read_stream(spark, source, TRANSFER_FILE, pace)
@@ -133,12 +145,14 @@ def stream_resent_files(spark: SparkSession, source: str, target: str | None = N
     return maintain(distinct, "update", upsert, TableStore(spark, target), DISTINCT_FILES, pace)
 
 
-def stream_weekly_deliveries(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_weekly_deliveries(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Monitor the intake: files and bytes per outcome and week, from Monday in UTC."""
     files = _arriving_files(spark, source, pace)
     files = files.selectExpr("*", "coalesce(octet_length(xml_text), 0) AS n_bytes")
     weekly = (
-        judge(files, open_tables(spark, source)["enum_code"])
+        with_outcome(files, open_tables(spark, source)["enum_code"])
         .selectExpr("file_id", f"date_sub({_UTC_DAY}, weekday({_UTC_DAY})) AS week_start", "outcome", "n_bytes")
         .dropDuplicates(["file_id"])
         .groupBy("week_start", "outcome")
@@ -147,7 +161,9 @@ def stream_weekly_deliveries(spark: SparkSession, source: str, target: str | Non
     return maintain(weekly, "complete", replace, TableStore(spark, target), WEEKLY_INTAKE, pace)
 
 
-def stream_delivery_sessions(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_delivery_sessions(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Group a municipality's files into sessions of corrections, which a pause of more than 24 hours ends.
 
     The files of one calendar day always share a session, so the stream keeps one row per municipality and day, and

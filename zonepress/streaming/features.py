@@ -15,7 +15,9 @@ from zonepress.sources.tables import open_tables
 from zonepress.streaming.runner import Pace, read_stream, run
 
 
-def stream_publish_features(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_publish_features(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each arriving feature to ``<target>/features`` with its type and the number and titles of its documents.
 
     Types and documents stand still and are joined to the stream without any state. Spark's file sink records each

@@ -17,7 +17,7 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: the most Parquet files in one micro-batch, which bounds the work that a stop can waste.
+        files_per_batch: the most files in one micro-batch, which bounds the work that a stop can waste.
         every: an interval such as ``"1 minute"`` at which to look for more, without end. By default the stream
             works off what has arrived and returns; the next call goes on from there.
     """
@@ -26,10 +26,14 @@ class Pace:
     every: str | None = None
 
 
+def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """By default Spark would ignore a file that arrives with a time of modification over a week behind the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+
 def read_stream(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """The rows of ``<source>/<table>.parquet`` as they arrive. The braces make it a pattern, so it may be one file."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(f"{source.rstrip('/')}/{{{table.name}}}.parquet")
+    return file_reader(spark, pace).schema(table.schema).parquet(f"{source.rstrip('/')}/{{{table.name}}}.parquet")
 
 
 def run(writer: DataStreamWriter, root: str, name: str, pace: Pace) -> None:
