@@ -8,6 +8,8 @@ Paths are rows of ``ursprung`` (the source), ``hinweis`` (the last document), ``
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +90,15 @@ def cascade_members(edges: DataFrame) -> DataFrame:
 
 
 def with_cascades(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat each distinct link for the members of its document's cascades; without any, for the document alone."""
-    return splittable_join(links.distinct(), members, ["dokument"], "left", null_salt="typ").selectExpr(
-        "layer",
-        "typ",
-        "dokument",
-        "coalesce(dok_referenz, dokument) AS dok_referenz",
-        "n_cascades IS NOT NULL AS in_cascade",
+    """Repeat each distinct link for the members of its document's cascades; without any, for the document alone.
+
+    This is no outer join, because only an inner join can be split where one document has very many members.
+    """
+    links = links.distinct()
+    expanded = splittable_join(links, members, ["dokument"])
+    alone = splittable_join(links, members.where("dokument = dok_referenz"), ["dokument"], "left_anti", null_salt="typ")
+    return expanded.selectExpr("layer", "typ", "dokument", "dok_referenz", "true AS in_cascade").union(
+        alone.selectExpr("layer", "typ", "dokument", "dokument AS dok_referenz", "false AS in_cascade")
     )
 
 
@@ -110,6 +114,8 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
 
     Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
     to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
+
+    With a budget, a pass that could be huge is counted before it is run, and any other afterwards.
     """
     newest = (
         edges.where("ursprung IS NOT NULL")
@@ -122,7 +128,7 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
             "ursprung != hinweis AS growing",
         )
     )
-    known, n_paths, known_bytes = [], [], 0
+    known, n_paths, known_bytes, most_per_source = [], [], 0, math.inf
     while True:
         newest, measured = checkpoint_measuring(
             newest,
@@ -140,8 +146,10 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
         heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
         tails = union_all(known).where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
         if paths_per_reference is not None:
-            could_be_huge = measured["n_growing"] * sum(n_paths) > HARMLESS_PAIRS
-            if (_join_size(heads, tails, "via") if could_be_huge else n_paths[-1]) > paths_per_reference * n_paths[0]:
+            size, most_per_source = n_paths[-1], min(most_per_source + most_per_source**2, sum(n_paths))
+            if measured["n_growing"] * most_per_source > HARMLESS_PAIRS:
+                size, most_per_source = _forecast(heads, tails)
+            if size > paths_per_reference * n_paths[0]:
                 raise _TooManyPaths
         newest = (
             measured_join(heads, measured["growing_bytes"], tails, known_bytes, ["via"])
@@ -156,10 +164,11 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
         )
 
 
-def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
-    per_key = sides.groupBy(key).agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS n_pairs"))
-    return per_key.selectExpr("coalesce(sum(n_pairs), 0)").first()[0]
+def _forecast(heads: DataFrame, tails: DataFrame) -> tuple[float, int]:
+    """How many rows joining the two would give, and the most tails that start at one document."""
+    sides = heads.selectExpr("via", "true AS is_head").union(tails.selectExpr("via", "false AS is_head"))
+    counts = sides.groupBy("via").agg(F.expr("count_if(is_head) AS heads"), F.expr("count_if(NOT is_head) AS tails"))
+    return counts.selectExpr("sum(double(heads) * tails)", "max(tails)").first()
 
 
 def _without_shorter_branches(edges: DataFrame) -> DataFrame:

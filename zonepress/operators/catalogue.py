@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from zonepress.functions.documents import published_value
 from zonepress.functions.sql import literals
-from zonepress.model.capture import LAYERS, ZONING_LAYERS
+from zonepress.model.capture import LAYERS, PLAN_FEATURE, ZONING_LAYERS
 from zonepress.model.tables import Field, Tables
 from zonepress.operators.joins import splittable_join
 
@@ -19,6 +19,11 @@ def in_layers(rows: DataFrame, layers: Sequence[str]) -> DataFrame:
     return rows.where(f"layer IN ({literals(layers)})")
 
 
+def own_references(layers: Sequence[str]) -> list[str]:
+    """The columns through which features of these layers can cite a document themselves."""
+    return [name for name in ("plandokument", "dokument") if PLAN_FEATURE[name].used_by(*layers)]
+
+
 def as_published(fields: Iterable[Field]) -> list[str]:
     """Projections that turn capture columns into the given publication columns."""
     return [f"{published_value(field.origin)} AS {field.name}" for field in fields]

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import BFS_NR
 from zonepress.functions.documents import link_prefix
-from zonepress.model.capture import LAYERS, OVERLAY_POINTS, PLAN_FEATURE
+from zonepress.model.capture import LAYERS, OVERLAY_POINTS
 from zonepress.model.publication import DOCUMENT_FIELDS, FEATURE_FIELDS, PLAN_FIELDS, type_fields
 from zonepress.model.tables import Field, Tables
 from zonepress.operators import catalogue
-from zonepress.operators.catalogue import as_published, in_layers
-from zonepress.operators.joins import lookup
+from zonepress.operators.catalogue import as_published, in_layers, own_references
+from zonepress.operators.joins import enrich_where, lookup
 
 
 def described_columns(layers: Sequence[str] = LAYERS) -> list[str]:
     """The published columns that describe a feature. Features of a dataset that agree in all of them are merged."""
-    plan = PLAN_FIELDS if PLAN_FEATURE["plandokument"].used_by(*layers) else ()
+    plan = PLAN_FIELDS if "plandokument" in own_references(layers) else ()
     return ["t_ili_tid", "layer", *(field.name for field in (*FEATURE_FIELDS, *type_fields(*layers), *plan))]
 
 
-def described_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
+def described_features(tables: Tables) -> DataFrame:
     """Every feature with the ``typ_*`` columns of its type and the ``plan_*`` columns of its plan document."""
-    return lookup(_with_plan(tables, layers), _published_types(tables, layers), "typ", "layer")
+    features = enrich_where(tables["plan_feature"], ["plandokument"], lambda rows: _with_plan(rows, tables))
+    return lookup(features, _published_types(tables, LAYERS), "typ", "layer")
 
 
 def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -37,16 +38,23 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
 
     Equal features merge into one row that has the smallest of their keys and pools their documents.
     """
+    references, columns = own_references(layers), described_columns(layers)
+
+    def with_cited(features: DataFrame) -> DataFrame:
+        if "plandokument" in references:
+            features = _with_plan(features, tables)
+        return _with_own_texts(features, tables, DOCUMENT_FIELDS)
+
+    features = enrich_where(in_layers(tables["plan_feature"], layers), references, with_cited)
     types = _with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
-    features = _with_plan(tables, layers)
-    aggregates, own = ["min(t_id) AS t_id", "collect_set(type_texts) AS of_types"], "array()"
-    if PLAN_FEATURE["dokument"].used_by(*layers):
-        features, own = _with_own_texts(features, tables, DOCUMENT_FIELDS), "collect_set(own_texts)"
-    columns = described_columns(layers)
     merged = (
         lookup(features, types, "typ", "layer")
         .groupBy(*columns, "t_datasetname")
-        .agg(*map(F.expr, aggregates), F.expr(f"CAST({own} AS array<array<string>>) AS own"))
+        .agg(
+            F.expr("min(t_id) AS t_id"),
+            F.expr("collect_set(type_texts) AS of_types"),
+            F.expr("collect_set(own_texts) AS own" if references else "CAST(array() AS array<array<string>>) AS own"),
+        )
     )
     return _fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS)
 
@@ -64,10 +72,7 @@ def with_folded_documents(
     return _fold(features, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
 
 
-def _with_plan(tables: Tables, layers: Sequence[str]) -> DataFrame:
-    features = in_layers(tables["plan_feature"], layers)
-    if not PLAN_FEATURE["plandokument"].used_by(*layers):
-        return features
+def _with_plan(features: DataFrame, tables: Tables) -> DataFrame:
     return lookup(features, catalogue.plan_documents(tables, *as_published(PLAN_FIELDS)), "plandokument")
 
 

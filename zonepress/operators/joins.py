@@ -6,7 +6,7 @@ always by Spark itself. Beyond that size every join shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
     return splittable_join(rows, dimension, on, "left", null_salt="t_id")
 
 
+def enrich_where(rows: DataFrame, references: Sequence[str], enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``enrich`` add columns to the rows that have one of the references. The others get nulls.
+
+    For references that most rows lack, reading the rows twice is cheaper than shuffling them all through the joins.
+    """
+    if not references:
+        return rows
+    refers = " OR ".join(f"{reference} IS NOT NULL" for reference in references)
+    return enrich(rows.where(refers)).unionByName(rows.where(f"NOT ({refers})"), allowMissingColumns=True)
+
+
 def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_bytes: int, on: Sequence[str]) -> DataFrame:
     """An inner :func:`splittable_join` of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
 

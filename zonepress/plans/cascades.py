@@ -45,11 +45,11 @@ def _edge_chains(edges: DataFrame) -> DataFrame:
     approaches = splittable_join(cascade.all_paths(edges), from_nowhere, ["ursprung"], "left").selectExpr(
         "hinweis AS ursprung", "explode(IF(from_nowhere, array(ids, array(NULL) || ids), array(ids))) AS ids"
     )
+    chains = splittable_join(edges, approaches, ["ursprung"]).where("array_contains(ids, hinweis) IS NOT TRUE")
     return (
-        splittable_join(edges, approaches, ["ursprung"], "left", null_salt="t_id")
-        .where("array_contains(ids, hinweis) IS NOT TRUE")
-        .selectExpr("*", "CAST(coalesce(ids, array(NULL)) || array(hinweis) AS array<string>) AS my_array")
-        .selectExpr("t_id", "ursprung", "hinweis", "my_array", "size(my_array) - 1 AS n_edges")
+        chains.unionByName(edges.where("ursprung IS NULL").selectExpr("*", "array(ursprung) AS ids"))
+        .selectExpr("*", "CAST(ids || array(hinweis) AS array<string>) AS my_array")
+        .selectExpr("t_id", "ursprung", "hinweis", "my_array", "size(ids) AS n_edges")
     )
 
 

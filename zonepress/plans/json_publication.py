@@ -19,8 +19,8 @@ from zonepress.model.publication import FEATURE_FIELDS, FEATURE_TABLES, type_fie
 from zonepress.model.tables import Tables
 from zonepress.operators import catalogue
 from zonepress.operators.cascade import cascade_members, with_cascades
-from zonepress.operators.catalogue import IS_ZONING, as_published, in_layers
-from zonepress.operators.joins import lookup, splittable_join
+from zonepress.operators.catalogue import IS_ZONING, as_published, in_layers, own_references
+from zonepress.operators.joins import enrich_where, lookup, splittable_join
 from zonepress.session import checkpoint
 from zonepress.sources.store import DESTINATION, TableStore, replace
 from zonepress.sources.tables import Source, open_tables
@@ -33,37 +33,44 @@ def json_features(tables: Tables, layers: Sequence[str], first_version: bool = F
     then the cascades of the feature's own document. The first version has only the type's cascades followed by the
     own document as such, and is null without the former.
     """
-    features = in_layers(tables["plan_feature"], layers)
-    members = cascade_members(tables["document_edge"])
-    if first_version:
-        features = _with_json(features, tables, "dokument", "own_json")
-        filled = ["type_json || coalesce(';' || own_json, '') AS dok_id"]
-    elif capture.PLAN_FEATURE["dokument"].used_by(*layers):
-        members = checkpoint(members)
-        cited = splittable_join(members, features.select("dokument").distinct(), ["dokument"], "left_semi")
-        repeated = cited.selectExpr("dokument", "explode(array_repeat(dok_referenz, int(n_cascades))) AS dok_referenz")
-        features = lookup(features, _joined_json(repeated, tables, "own_json", "dokument"), "dokument")
-        filled = ["coalesce(type_json || ';' || own_json, type_json, own_json) AS dok_id"]
+    features, references = in_layers(tables["plan_feature"], layers), own_references(layers)
+    members = checkpoint(cascade_members(tables["document_edge"]))
+
+    def with_cited(citing: DataFrame) -> DataFrame:
+        if first_version:
+            citing = _with_json(citing, tables, "dokument", "own_json")
+        else:
+            citing = lookup(citing, _cascade_json(citing, members, tables), "dokument")
+        return _with_json(citing, tables, "plandokument", "dok_titel") if "plandokument" in references else citing
+
+    if not references:
+        dok_id = "type_json"
+    elif first_version:
+        dok_id = "type_json || coalesce(';' || own_json, '')"
     else:
-        filled = ["type_json AS dok_id"]
-    if capture.PLAN_FEATURE["plandokument"].used_by(*layers):
-        features = _with_json(features, tables, "plandokument", "dok_titel")
-        filled.append("dok_titel")
-
+        dok_id = "coalesce(type_json || ';' || own_json, type_json, own_json)"
     linked = with_cascades(catalogue.links(tables, layers), members)
     linked = linked.where("in_cascade" if first_version else f"in_cascade OR {IS_ZONING}")
     types = catalogue.types(tables, *as_published(type_fields(*layers)), layers=layers)
     types = types.join(_joined_json(linked, tables, "type_json", "typ", "layer"), ["typ", "layer"], "left")
-    return lookup(features, types, "typ", "layer").selectExpr(
+    return lookup(enrich_where(features, references, with_cited), types, "typ", "layer").selectExpr(
         BFS_NR,
         "t_id",
         "layer",
         "t_ili_tid",
         *(field.name for field in (*FEATURE_FIELDS, *type_fields(*layers))),
-        *filled,
+        f"{dok_id} AS dok_id",
+        *(["dok_titel"] if "plandokument" in references else []),
     )
 
 
+def _cascade_json(citing: DataFrame, members: DataFrame, tables: Tables) -> DataFrame:
+    """``own_json`` for each document that the features cite: its cascades' documents, once per cascade."""
+    cited = splittable_join(members, citing.select("dokument").distinct(), ["dokument"], "left_semi")
+    repeated = cited.selectExpr("dokument", "explode(array_repeat(dok_referenz, int(n_cascades))) AS dok_referenz")
+    return _joined_json(repeated, tables, "own_json", "dokument")
+
+
 def _with_json(features: DataFrame, tables: Tables, reference: str, name: str) -> DataFrame:
     """Add the JSON of the document that a feature refers to. Columns travel lighter than JSON, so it is made last."""
     kind = capture.CAPTURE_TABLES[capture.REFERENCE_TARGETS[reference]]
