@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,23 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start a function for the parameters of all selected tests of a module, since one small job leaves cores idle.
+
+    What comes back is called like the function, and gives its result or raises its error.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+
+    def start(function):
+        running = {frozenset(case.items()): pool.submit(function, **case) for case in cases}
+        return lambda **case: running[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -92,8 +92,16 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), transfer_file=files * 2, **awkward_tables(seed=3))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, sample, awkward, run_ahead):
+    def compare(job, tables):
+        folder = {"sample": sample, "awkward": awkward}[tables]
+        assert_matches_sql(job(spark, folder), folder, SQL_OF[job])
+
+    return run_ahead(compare)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, SQL_OF[job])
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons(job=job, tables=tables)

@@ -7,10 +7,11 @@ from zonepress.jobs import JOBS
 
 
 @pytest.fixture(scope="module")
-def nothing(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("nothing"), enum_code=[])
+def result_on_empty_tables(spark, tmp_path_factory, run_ahead):
+    folder = write_tables(tmp_path_factory.mktemp("nothing"), enum_code=[])
+    return run_ahead(lambda name: JOBS[name](spark, folder).collect())
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, nothing, name):
-    assert JOBS[name](spark, nothing).collect() == []
+def test_empty_tables_give_an_empty_result(result_on_empty_tables, name):
+    assert result_on_empty_tables(name=name) == []

@@ -9,6 +9,7 @@ Paths are rows of ``ursprung`` (the source), ``hinweis`` (the last document), ``
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,30 @@ _PATH_BYTES = "64 + 8 * depth"
 
 
 class _TooManyPaths(Exception):
-    pass
+    """Listing all paths would exceed the budget."""
+
+
+@dataclass
+class _Budget:
+    """Watches the passes of :func:`_walks`. One that could be huge is counted before it runs, any other afterwards."""
+
+    paths_per_reference: float
+    most_per_source: float = math.inf
+
+    def check(self, heads: DataFrame, n_heads: int, tails: DataFrame, paths_per_pass: list[int]) -> None:
+        size = paths_per_pass[-1]
+        self.most_per_source = min(self.most_per_source + self.most_per_source**2, sum(paths_per_pass))
+        if n_heads * self.most_per_source > HARMLESS_PAIRS:
+            size, self.most_per_source = (
+                heads.selectExpr("via", "true AS is_head")
+                .union(tails.selectExpr("via", "false AS is_head"))
+                .groupBy("via")
+                .agg(F.expr("count_if(is_head) AS n_heads"), F.expr("count_if(NOT is_head) AS n_tails"))
+                .selectExpr("sum(double(n_heads) * n_tails)", "max(n_tails)")
+                .first()
+            )
+        if size > self.paths_per_reference * paths_per_pass[0]:
+            raise _TooManyPaths
 
 
 def all_paths(edges: DataFrame) -> DataFrame:
@@ -48,7 +72,7 @@ def longest_paths(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFER
     longest stay few, so the passes are counted, and beyond the budget the search starts again on a pruned graph.
     """
     try:
-        walks = _walks(edges, paths_per_reference)
+        walks = _walks(edges, _Budget(paths_per_reference))
     except _TooManyPaths:
         walks = _walks(_without_shorter_branches(edges))
     sources = walks.groupBy("ursprung").agg(
@@ -68,6 +92,7 @@ def cascades(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE)
     longest, measured = checkpoint_measuring(
         longest_paths(edges, paths_per_reference).select("ids", "on_cycle"), n_on_cycle="count_if(on_cycle)"
     )
+    # Every path claims its own set of documents and those of its endings. A cascade is its set's only claim.
     skips = "explode(sequence(0, IF(on_cycle, size(ids) - 1, least(size(ids) - 1, 1)))) AS skipped"
     claims = longest.selectExpr("ids", skips).selectExpr(
         "slice(ids, skipped + 1, size(ids)) AS documents", "IF(skipped = 0, ids, NULL) AS ids"
@@ -109,13 +134,11 @@ def roots(edges: DataFrame) -> DataFrame:
     return counted.join(edges.selectExpr("hinweis AS ursprung").distinct(), "ursprung", "left_anti")
 
 
-def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFrame:
+def _walks(edges: DataFrame, budget: _Budget | None = None) -> DataFrame:
     """All paths, and the walks that close a cycle at their source.
 
     Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
     to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
-
-    With a budget, a pass that could be huge is counted before it is run, and any other afterwards.
     """
     newest = (
         edges.where("ursprung IS NOT NULL")
@@ -128,7 +151,7 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
             "ursprung != hinweis AS growing",
         )
     )
-    known, n_paths, known_bytes, most_per_source = [], [], 0, math.inf
+    known, paths_per_pass, known_bytes = [], [], 0
     while True:
         newest, measured = checkpoint_measuring(
             newest,
@@ -140,17 +163,14 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
         known.append(newest)
         if not measured["n_growing"]:
             return union_all(known).drop("growing")
-        n_paths.append(measured["n_paths"])
+        paths_per_pass.append(measured["n_paths"])
         known_bytes += measured["all_bytes"]
 
         heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
         tails = union_all(known).where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
-        if paths_per_reference is not None:
-            size, most_per_source = n_paths[-1], min(most_per_source + most_per_source**2, sum(n_paths))
-            if measured["n_growing"] * most_per_source > HARMLESS_PAIRS:
-                size, most_per_source = _forecast(heads, tails)
-            if size > paths_per_reference * n_paths[0]:
-                raise _TooManyPaths
+        if budget:
+            budget.check(heads, measured["n_growing"], tails, paths_per_pass)
+        # A tail may share its first document with the head, and its last if that closes a cycle, but no other.
         newest = (
             measured_join(heads, measured["growing_bytes"], tails, known_bytes, ["via"])
             .where("NOT arrays_overlap(head, slice(ids, 2, depth - int(hinweis = head[0])))")
@@ -164,13 +184,6 @@ def _walks(edges: DataFrame, paths_per_reference: float | None = None) -> DataFr
         )
 
 
-def _forecast(heads: DataFrame, tails: DataFrame) -> tuple[float, int]:
-    """How many rows joining the two would give, and the most tails that start at one document."""
-    sides = heads.selectExpr("via", "true AS is_head").union(tails.selectExpr("via", "false AS is_head"))
-    counts = sides.groupBy("via").agg(F.expr("count_if(is_head) AS heads"), F.expr("count_if(NOT is_head) AS tails"))
-    return counts.selectExpr("sum(double(heads) * tails)", "max(tails)").first()
-
-
 def _without_shorter_branches(edges: DataFrame) -> DataFrame:
     """Drop the references that no longest path takes.
 

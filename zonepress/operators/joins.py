@@ -11,6 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# A side that is read from many small checkpoint files is merged into tasks of about this size.
+BYTES_PER_TASK = 64 * 2**20
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_salt: str | None = None
@@ -60,7 +63,8 @@ def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_byte
     if right_bytes <= limit:
         return splittable_join(left, right.hint("broadcast"), on)
     if left_bytes <= limit:
-        return splittable_join(left.hint("broadcast"), right.coalesce(2 * spark.sparkContext.defaultParallelism), on)
+        n_tasks = max(2 * spark.sparkContext.defaultParallelism, right_bytes // BYTES_PER_TASK)
+        return splittable_join(left.hint("broadcast"), right.coalesce(n_tasks), on)
     return splittable_join(left, right.hint("merge"), on)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from zonepress.functions.datasets import NAME_VERDICT
 from zonepress.functions.delivered import child_text, objects, typed
-from zonepress.functions.sql import let, literal, repeated
+from zonepress.functions.sql import literal, repeated
 from zonepress.model.capture import CAPTURE_TABLES, MODEL_NAME, REFERENCE_TARGETS
 from zonepress.model.tables import Table
 from zonepress.operators.codes import code_lists, is_known_code
@@ -29,8 +29,12 @@ N_OBJECTS = " + ".join(f"array_size({objects(table)})" for table in CAPTURE_TABL
 
 def validate(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``model_ok``, ``valid`` and ``findings``, an array with one struct per fault, to each parsed file."""
-    return with_column_once(parsed, "findings", _findings(code_lists(codes))).selectExpr(
-        "*",
+    lists = code_lists(codes)
+    findings = " || ".join(failed_checks(table, _checks(table, lists)) for table in CAPTURE_TABLES.values())
+    prepared = parsed.selectExpr("*", f"{_shared_ids()} AS shared", f"{_unresolved_addresses()} AS unresolved")
+    return with_column_once(prepared, "findings", findings).selectExpr(
+        *parsed.columns,
+        "findings",
         f"IF(readable, model <=> {literal(MODEL_NAME)}, NULL) AS model_ok",
         f"readable AND model <=> {literal(MODEL_NAME)} AND array_size(findings) = 0 AS valid",
     )
@@ -95,10 +99,14 @@ def failed_checks(table: Table, checks: Iterable[Check]) -> str:
     )))"""
 
 
-def _findings(lists: Mapping[str, list[str]]) -> str:
-    """Sorting and hashing first give the file's ``shared`` ids and ``unresolved`` references, mostly none at all."""
+def _shared_ids() -> str:
+    """SQL for the ids that several objects of a file have."""
+    return repeated(" || ".join(f"{objects(table)}._TID" for table in CAPTURE_TABLES.values()))
+
+
+def _unresolved_addresses() -> str:
+    """SQL for the addresses that a file refers to and does not hold. Found by hashing, and mostly there are none."""
     tables = CAPTURE_TABLES.values()
-    shared = repeated(" || ".join(f"{objects(table)}._TID" for table in tables))
     wanted = " || ".join(
         f"transform({objects(table)}, o -> {_address(field.target, child_text(field))})"
         for table in tables
@@ -109,8 +117,7 @@ def _findings(lists: Mapping[str, list[str]]) -> str:
         for table in tables
         if table.name in REFERENCE_TARGETS.values()
     )
-    findings = " || ".join(failed_checks(table, _checks(table, lists)) for table in tables)
-    return let("shared", shared, let("unresolved", f"array_except({wanted}, {offered} || array(NULL))", findings))
+    return f"array_except({wanted}, {offered} || array(NULL))"
 
 
 def _checks(table: Table, lists: Mapping[str, list[str]]) -> Iterator[Check]:

@@ -14,6 +14,7 @@ from zonepress.operators import catalogue
 from zonepress.operators.catalogue import in_layers
 from zonepress.operators.codes import distinct_codes
 from zonepress.operators.joins import lookup, splittable_join, union_all
+from zonepress.session import checkpoint_measuring
 from zonepress.sources.tables import Source, open_tables
 
 # 2^14 buckets give the distinct-count sketch a standard error of about 0.8 %.
@@ -130,11 +131,9 @@ def approx_most_cited_documents(spark: SparkSession, source: Source, share: floa
     citing = {"plan_feature": "dokument", "type_document": "dokument", "document_edge": "hinweis"}
     citations = union_all(tables[name].selectExpr(f"{column} AS dokument") for name, column in citing.items()).dropna()
     candidates = citations.freqItems(["dokument"], share / 2).first()[0]
-    candidate = f"IF(dokument IN ({literals(candidates) or 'NULL'}), dokument, NULL) AS dokument"
-    return (
-        citations.groupBy(F.expr(candidate))
-        .agg(F.expr("count(*) AS n_citations"))
-        .agg(F.expr("collect_list(struct(dokument, n_citations)) AS counted"), F.expr("sum(n_citations) AS n_total"))
-        .selectExpr("inline(counted)", "n_total")
-        .where(f"dokument IS NOT NULL AND n_citations >= {share} * n_total")
+    candidate = f"IF(dokument IN ({literals(candidates or [None])}), dokument, NULL) AS dokument"
+    counts, measured = checkpoint_measuring(
+        citations.groupBy(F.expr(candidate)).agg(F.expr("count(*) AS n_citations")), n_total="sum(n_citations)"
     )
+    counts = counts.withColumn("n_total", F.lit(measured["n_total"]).cast("bigint"))
+    return counts.where(f"dokument IS NOT NULL AND n_citations >= {share} * n_total")

@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ MAX_PENDING_UPSERTS = 16
 class Change:
     """Rows to write and what they do to their tables. Made by :func:`replace`, :func:`append` and :func:`upsert`."""
 
-    mode: str
+    mode: Literal["replace", "append", "upsert"]
     rows: DataFrame
     tables: tuple[Table, ...]
     datasets: Sequence[Any] | None = None
@@ -59,6 +59,7 @@ def replace(rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = No
 
 
 def append(rows: DataFrame, *tables: Table) -> Change:
+    """Add rows to those that the tables have."""
     return Change("append", rows, tables)
 
 
@@ -67,6 +68,16 @@ def upsert(rows: DataFrame, table: Table) -> Change:
     return Change("upsert", rows, (table,))
 
 
+class _Part(NamedTuple):
+    """A folder of a table, with the datasets it holds (``None``: any) and those that later commits have replaced."""
+
+    path: str
+    datasets: Sequence[Any] | None = None
+    replaced: Sequence[Any] = ()
+    upsert: bool = False
+    adopted: bool = False
+
+
 class TableStore:
     """The tables under ``root`` as of the newest commit. Without a root, a new store in the shared folder."""
 
@@ -90,13 +101,14 @@ class TableStore:
         return bool(self._parts(table))
 
     def live_folders(self) -> set[str]:
+        """The folders that the current tables consist of."""
         return {self._folder.resolve(part["path"]) for parts in self._state["tables"].values() for part in parts}
 
     def read(self, table: Table, with_commit_no: bool = False) -> DataFrame:
         """The table's rows, optionally with the number of the commit that wrote each."""
         parts = self._parts(table)
-        rows = self._scan(table, [part for part in parts if not part["upsert"]])
-        if pending := [part for part in parts if part["upsert"]]:
+        rows = self._scan(table, [part for part in parts if not part.upsert])
+        if pending := [part for part in parts if part.upsert]:
             newer = self._scan(table, pending)
             if len(pending) > 1:
                 age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("commit_no")))
@@ -114,11 +126,11 @@ class TableStore:
         shared, scans = [], []
         for table in tables:
             parts = self._parts(table)
-            if any(part["upsert"] for part in parts):
+            if any(part.upsert for part in parts):
                 scans.append(self.read(table, with_commit_no=True).withColumn(_STORED_IN, F.lit(table.name)))
                 continue
-            shared += [part for part in parts if not part["adopted"]]
-            if adopted := [part for part in parts if part["adopted"]]:
+            shared += [part for part in parts if not part.adopted]
+            if adopted := [part for part in parts if part.adopted]:
                 scans.append(self._scan(table, adopted).withColumn(_STORED_IN, F.lit(table.name)))
         rows = union_all([self._scan(together, shared), *scans], allow_missing=True)
         return rows.selectExpr(f"{_STORED_IN} AS table_name", *columns)
@@ -127,7 +139,7 @@ class TableStore:
         """Take Parquet tables as the current content, where they lie and without copying. Absent ones are empty."""
         folders = {table.name: Folder(self.spark, path) for table, path in paths.items()}
         existing = {name: folder.resolve(".") for name, folder in folders.items() if folder.exists(".")}
-        return self._record({name: [_part(path, adopted=True)] for name, path in existing.items()}, {})
+        return self._record({name: [_Part(path, adopted=True)] for name, path in existing.items()}, {})
 
     def prepare(self, change: Change) -> Change:
         """Write a change ahead of its commit, so that other changes of that commit can be derived from its rows."""
@@ -146,20 +158,20 @@ class TableStore:
                 path = folder if len(change.tables) == 1 else f"{folder}/{DESTINATION}={table.name}"
                 kept = _surviving(self._parts(table), change)
                 if self._folder.exists(path):
-                    kept.append(_part(path, change.datasets, upsert=change.mode == "upsert" and bool(kept)))
+                    kept.append(_Part(path, change.datasets, upsert=change.mode == "upsert" and bool(kept)))
                 tables[table.name] = kept
         return self._record(tables, facts)
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._state["tables"].get(table.name, [])
+    def _parts(self, table: Table) -> list[_Part]:
+        return [_Part(**part) for part in self._state["tables"].get(table.name, [])]
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
         """One scan for all parts in which the same datasets have been replaced."""
         if not parts:
-            return conform(self.spark.range(0).select(), table.fields).selectExpr("*", "0 AS commit_no").limit(0)
+            return conform(self.spark.range(0).select(), table.fields).selectExpr("*", "0 AS commit_no").where("false")
         paths_hiding = defaultdict(list)
         for part in parts:
-            paths_hiding[tuple(part["replaced"])].append(self._folder.resolve(part["path"]))
+            paths_hiding[tuple(part.replaced)].append(self._folder.resolve(part.path))
         scans = []
         for replaced, paths in paths_hiding.items():
             rows = self.spark.read.schema(f"{table.schema}, commit_no int").parquet(*paths)
@@ -171,7 +183,7 @@ class TableStore:
 
     def _compacted(self, change: Change) -> Change:
         table = change.tables[0]
-        if change.mode != "upsert" or sum(part["upsert"] for part in self._parts(table)) < MAX_PENDING_UPSERTS:
+        if change.mode != "upsert" or sum(part.upsert for part in self._parts(table)) < MAX_PENDING_UPSERTS:
             return change
         return replace(_overlay(self.read(table, with_commit_no=True), self._stamped(change), table.key), table)
 
@@ -189,16 +201,19 @@ class TableStore:
         folder = f"data/{self.commit_no + 1:08d}-{uuid.uuid4().hex}"
         rows = self._stamped(change)
         if len(change.tables) > 1:
+            # Routing sorts the rows anyway. Ordering them by dataset too lets a reader of one skip the others.
+            rows = rows.sortWithinPartitions(DESTINATION, change.tables[0].dataset_column)
             writer = rows.selectExpr("*", f"{DESTINATION} AS {_STORED_IN}").write.partitionBy(DESTINATION)
         else:
             writer = rows.selectExpr("*", f"'{change.tables[0].name}' AS {_STORED_IN}").write
         writer.parquet(self._folder.resolve(folder))
         return folder
 
-    def _record(self, tables: dict[str, list[dict]], facts: Mapping[str, Any]) -> TableStore:
+    def _record(self, tables: dict[str, list[_Part]], facts: Mapping[str, Any]) -> TableStore:
+        changed = {name: [part._asdict() for part in parts] for name, parts in tables.items()}
         state = {
             "number": self.commit_no + 1,
-            "tables": {**self._state["tables"], **tables},
+            "tables": {**self._state["tables"], **changed},
             "facts": {**self.facts, **facts},
         }
         self._folder.create(f"commits/{state['number']:08d}.json", json.dumps(state))
@@ -206,24 +221,19 @@ class TableStore:
         return self
 
 
-def _part(path: str, datasets: Sequence[Any] | None = None, upsert: bool = False, adopted: bool = False) -> dict:
-    """A folder of a table: the datasets it holds (``None``: any), and those that later commits have replaced."""
-    return {"path": path, "datasets": datasets and list(datasets), "replaced": [], "upsert": upsert, "adopted": adopted}
-
-
-def _surviving(parts: list[dict], change: Change) -> list[dict]:
+def _surviving(parts: list[_Part], change: Change) -> list[_Part]:
     if change.mode != "replace":
         return list(parts)
     if change.datasets is None:
         return []
     survivors = []
     for part in parts:
-        replaced = {*part["replaced"], *change.datasets}
-        if part["datasets"] is not None:
-            replaced &= set(part["datasets"])
-            if replaced == set(part["datasets"]):
+        replaced = {*part.replaced, *change.datasets}
+        if part.datasets is not None:
+            replaced &= set(part.datasets)
+            if replaced == set(part.datasets):
                 continue
-        survivors.append({**part, "replaced": sorted(replaced)})
+        survivors.append(part._replace(replaced=sorted(replaced)))
     return survivors
 
 

@@ -33,7 +33,7 @@ def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def read_stream(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """The rows of ``<source>/<table>.parquet`` as they arrive. The braces make it a pattern, so it may be one file."""
-    return file_reader(spark, pace).schema(table.schema).parquet(f"{source.rstrip('/')}/{{{table.name}}}.parquet")
+    return file_reader(spark, pace).schema(table.schema).parquet(f"{source}/{{{table.name}}}.parquet")
 
 
 def run(writer: DataStreamWriter, root: str, name: str, pace: Pace) -> None:
