@@ -55,16 +55,10 @@ def links(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
 
 
 def links_of_existing_types(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """Each link whose type exists, once. The document need not exist."""
-    complete = links(tables, layers).where("dokument IS NOT NULL")
-    return splittable_join(complete, types(tables, layers=layers), ["typ", "layer"], "left_semi").distinct()
+    """The links whose type exists. However many a deleted type has left behind, they are never gathered."""
+    return splittable_join(links(tables, layers), types(tables, layers=layers), ["typ", "layer"], "left_semi")
 
 
 def linked_documents(tables: Tables, *columns: str, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """The links whose document exists, with columns of the document. They may repeat, and the type may dangle."""
-    return splittable_join(links(tables, layers), documents(tables, *columns), ["dokument"])
-
-
-def documents_of_types(tables: Tables) -> DataFrame:
-    """Each pair of an existing type and an existing document that are linked, once."""
-    return splittable_join(links_of_existing_types(tables), documents(tables), ["dokument"], "left_semi")
+    """The links of which both ends exist, with columns of the document. They may repeat."""
+    return splittable_join(links_of_existing_types(tables, layers), documents(tables, *columns), ["dokument"])

@@ -103,7 +103,7 @@ def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields:
     """Pool a row's arrays of ``type_texts`` and of ``own_texts``, and join each field's texts; null if it has none.
 
     The fields are looped over in one expression. Spelt out one by one, they generate a method that is too long for
-    the JVM to compile, and the stage takes several times as long.
+    the JVM to compile, which slows the whole stage.
     """
     of_field = f"flatten(transform({of_types}, sets -> sets[i])) || array_compact(transform({own}, texts -> texts[i]))"
     pooled = f"transform(sequence(0, {len(fields) - 1}), i -> sort_array(array_distinct({of_field})))"

@@ -12,7 +12,8 @@ from zonepress.functions.sql import literal
 from zonepress.model.capture import CAPTURE_TABLES
 from zonepress.model.tables import Table
 from zonepress.operators.columns import with_column_once
-from zonepress.session import spread
+from zonepress.operators.joins import splittable_join
+from zonepress.session import spread, stage
 
 # Spark's XML parser accepts any root element and stops at its end. These patterns check what it leaves out: that
 # the root is TRANSFER, and that only comments and processing instructions surround it. The slow pattern that walks
@@ -32,6 +33,12 @@ def ready_to_parse(files: DataFrame, like: DataFrame | None = None) -> DataFrame
     return spread(files, like).selectExpr("*", DATASET_OF_FILE)
 
 
+def not_yet_in(files: DataFrame, record: DataFrame) -> DataFrame:
+    """The files whose ``file_id`` a record lacks. The ids are settled first, so that a few new ones move no text."""
+    new = stage(files.select("file_id").distinct().join(record, "file_id", "left_anti"))
+    return splittable_join(files, new, ["file_id"], "left_semi")
+
+
 def parse(
     files: DataFrame,
     tables: Iterable[Table] = CAPTURE_TABLES.values(),

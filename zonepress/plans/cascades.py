@@ -101,7 +101,7 @@ def cascade_lost_documents(spark: SparkSession, source: Source) -> DataFrame:
     also leave out a linked document that refers to nothing.
     """
     tables = open_tables(spark, source)
-    edges, links = tables["document_edge"], catalogue.links_of_existing_types(tables)
+    edges, links = tables["document_edge"], catalogue.links_of_existing_types(tables).distinct()
     reach, members = side_by_side(spark, lambda: reachable(edges), lambda: cascade.cascade_members(edges))
     published = cascade.with_cascades(links, members).where(f"in_cascade OR {catalogue.IS_ZONING}")
     lost = (

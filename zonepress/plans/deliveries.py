@@ -23,9 +23,8 @@ from zonepress.model.capture import (
 )
 from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, UNREADABLE_FILES
 from zonepress.operators import model_rules
-from zonepress.operators.joins import splittable_join
 from zonepress.operators.objects import all_objects, linked_objects, with_built_geometry
-from zonepress.operators.parsing import parse, ready_to_parse
+from zonepress.operators.parsing import not_yet_in, parse, ready_to_parse
 from zonepress.operators.validation import FAULTS, N_OBJECTS, accepted, finding_rows, validate
 from zonepress.session import checkpoint
 from zonepress.sources.deliveries import open_deliveries
@@ -156,7 +155,7 @@ def import_audit_log(spark: SparkSession, source: Source, target: str | None = N
     tables, store = open_tables(spark, source), TableStore(spark, target)
     files = ready_to_parse(tables["transfer_file"])
     if store.has(IMPORT_AUDIT):
-        files = splittable_join(files, store.read(IMPORT_AUDIT), ["file_id"], "left_anti")
+        files = not_yet_in(files, store.read(IMPORT_AUDIT))
     of_basket = ", ".join(
         f"transform(b.{name}, o -> struct(b._TOPIC AS topic, concat_ws('.', '{name}', o._LAYER) AS class_name))"
         for name in CAPTURE_TABLES

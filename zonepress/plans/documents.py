@@ -131,7 +131,7 @@ def feature_document_links(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     features = tables["plan_feature"].select("t_id", "layer", "typ", "dokument")
-    of_types = catalogue.documents_of_types(tables)
+    of_types = catalogue.linked_documents(tables).distinct()
     with_own = lookup(features, catalogue.titled_documents(tables, "t_id AS own"), "dokument").drop("dokument")
     via_type = splittable_join(with_own, of_types, ["typ", "layer"]).selectExpr(
         "t_id AS feature_id", "dokument", "layer", "dokument <=> own AS is_direct", "true AS via_type"
@@ -143,7 +143,7 @@ def feature_document_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def _type_basis(tables: Tables, reach: DataFrame) -> DataFrame:
     """Each existing type with every id that its links lead to, and the fewest hops."""
-    reached = with_reachable(catalogue.links_of_existing_types(tables), reach)
+    reached = with_reachable(catalogue.links_of_existing_types(tables).distinct(), reach)
     return reached.groupBy("typ", "layer", "dok_referenz").agg(F.expr("min(hops) AS hops"))
 
 

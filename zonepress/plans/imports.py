@@ -12,9 +12,9 @@ from zonepress.functions.sql import literal_map, literals
 from zonepress.model.capture import CAPTURE_TABLES, ENUM_CODE
 from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, REFUSED_FILES
 from zonepress.model.publication import FEATURE_TABLES
-from zonepress.operators.joins import splittable_join, union_all
+from zonepress.operators.joins import union_all
 from zonepress.operators.objects import capture_rows
-from zonepress.operators.parsing import parse, ready_to_parse
+from zonepress.operators.parsing import not_yet_in, parse, ready_to_parse
 from zonepress.operators.validation import N_OBJECTS, with_outcome
 from zonepress.plans.publication import all_changes
 from zonepress.session import side_by_side
@@ -47,7 +47,7 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) ->
     """
     unseen = ready_to_parse(files)
     if store.has(IMPORT_LOG):
-        unseen = splittable_join(unseen, store.read(IMPORT_LOG), ["file_id"], "left_anti")
+        unseen = not_yet_in(unseen, store.read(IMPORT_LOG))
     checked, next_key = side_by_side(
         store.spark, lambda: store.prepare(_checked_files(unseen, codes)), lambda: _next_key(store)
     )

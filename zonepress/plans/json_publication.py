@@ -1,8 +1,7 @@
 """The JSON publication: feature tables whose ``dok_id`` lists whole documents, followed through their cascades.
 
 It is an alternative content for the seven feature tables. Each document is a JSON object; objects ascend by key
-and are joined with ``;``. Features are not merged. Texts are built once per type and once per directly cited
-document, and only then meet the features. ``target`` is as in :mod:`zonepress.plans.publication`.
+and are joined with ``;``. Features are not merged. ``target`` is as in :mod:`zonepress.plans.publication`.
 """
 
 from __future__ import annotations
@@ -12,80 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepress.functions.datasets import BFS_NR
-from zonepress.functions.documents import document_as_json
 from zonepress.model import capture
-from zonepress.model.publication import FEATURE_FIELDS, FEATURE_TABLES, type_fields
-from zonepress.model.tables import Tables
-from zonepress.operators import catalogue
-from zonepress.operators.cascade import cascade_members, with_cascades
-from zonepress.operators.catalogue import IS_ZONING, as_published, in_layers, own_references
-from zonepress.operators.joins import enrich_where, lookup, splittable_join
-from zonepress.session import checkpoint
+from zonepress.model.publication import FEATURE_TABLES
+from zonepress.operators.json_features import json_features
 from zonepress.sources.store import DESTINATION, TableStore, replace
 from zonepress.sources.tables import Source, open_tables
 
 
-def json_features(tables: Tables, layers: Sequence[str], first_version: bool = False) -> DataFrame:
-    """One row per feature with ``dok_id``, and for overlay areas with the plan document's JSON in ``dok_titel``.
-
-    ``dok_id`` has the cascades of the type's documents, in the zoning layers also those documents themselves, and
-    then the cascades of the feature's own document. The first version has only the type's cascades followed by the
-    own document as such, and is null without the former.
-    """
-    features, references = in_layers(tables["plan_feature"], layers), own_references(layers)
-    members = checkpoint(cascade_members(tables["document_edge"]))
-
-    def with_cited(citing: DataFrame) -> DataFrame:
-        if first_version:
-            citing = _with_json(citing, tables, "dokument", "own_json")
-        else:
-            citing = lookup(citing, _cascade_json(citing, members, tables), "dokument")
-        return _with_json(citing, tables, "plandokument", "dok_titel") if "plandokument" in references else citing
-
-    if not references:
-        dok_id = "type_json"
-    elif first_version:
-        dok_id = "type_json || coalesce(';' || own_json, '')"
-    else:
-        dok_id = "coalesce(type_json || ';' || own_json, type_json, own_json)"
-    linked = with_cascades(catalogue.links(tables, layers), members)
-    linked = linked.where("in_cascade" if first_version else f"in_cascade OR {IS_ZONING}")
-    types = catalogue.types(tables, *as_published(type_fields(*layers)), layers=layers)
-    types = types.join(_joined_json(linked, tables, "type_json", "typ", "layer"), ["typ", "layer"], "left")
-    return lookup(enrich_where(features, references, with_cited), types, "typ", "layer").selectExpr(
-        BFS_NR,
-        "t_id",
-        "layer",
-        "t_ili_tid",
-        *(field.name for field in (*FEATURE_FIELDS, *type_fields(*layers))),
-        f"{dok_id} AS dok_id",
-        *(["dok_titel"] if "plandokument" in references else []),
-    )
-
-
-def _cascade_json(citing: DataFrame, members: DataFrame, tables: Tables) -> DataFrame:
-    """``own_json`` for each document that the features cite: its cascades' documents, once per cascade."""
-    cited = splittable_join(members, citing.select("dokument").distinct(), ["dokument"], "left_semi")
-    repeated = cited.selectExpr("dokument", "explode(array_repeat(dok_referenz, int(n_cascades))) AS dok_referenz")
-    return _joined_json(repeated, tables, "own_json", "dokument")
-
-
-def _with_json(features: DataFrame, tables: Tables, reference: str, name: str) -> DataFrame:
-    """Add the JSON of the document that a feature refers to. Columns travel lighter than JSON, so it is made last."""
-    kind = capture.CAPTURE_TABLES[capture.REFERENCE_TARGETS[reference]]
-    documents = tables[kind.name].selectExpr(f"t_id AS {reference}", *(f"{c} AS cited_{c}" for c in kind.columns))
-    json = f"IF(cited_t_id IS NULL, NULL, {document_as_json(kind, 'cited_')}) AS {name}"
-    return lookup(features, documents, reference).selectExpr(*features.columns, json)
-
-
-def _joined_json(entries: DataFrame, tables: Tables, name: str, *owner: str) -> DataFrame:
-    """Per owner, the JSON of its ``dok_referenz`` entries in ascending order. Unknown ids are skipped."""
-    known = splittable_join(entries.withColumnRenamed("dok_referenz", "t_id"), tables["legal_document"], ["t_id"])
-    texts = known.selectExpr(*owner, "t_id", f"{document_as_json(capture.LEGAL_DOCUMENT)} AS json")
-    return texts.groupBy(*owner).agg(F.expr(f"listagg(json, ';') WITHIN GROUP (ORDER BY t_id) AS {name}"))
-
-
 def _stored(rows: DataFrame, layers: Sequence[str], target: str | None) -> TableStore:
     change = replace(rows.withColumnRenamed("layer", DESTINATION), *(FEATURE_TABLES[layer] for layer in layers))
     return TableStore(rows.sparkSession, target).commit(change)

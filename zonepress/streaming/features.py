@@ -10,7 +10,7 @@ from zonepress.model.publication import DOCUMENT_FIELDS, named
 from zonepress.operators import catalogue
 from zonepress.operators.flatten import with_folded_documents
 from zonepress.operators.joins import lookup
-from zonepress.session import checkpoint, new_folder
+from zonepress.session import new_folder, stage
 from zonepress.sources.tables import open_tables
 from zonepress.streaming.runner import Pace, read_stream, run
 
@@ -24,7 +24,7 @@ def stream_publish_features(
     batch once, so a resumed stream neither loses nor doubles a feature.
     """
     tables, root = open_tables(spark, source), target or new_folder(spark, "stream")
-    of_types = checkpoint(catalogue.documents_of_types(tables))
+    of_types = stage(catalogue.linked_documents(tables).distinct())
     counts = of_types.groupBy("typ", "layer").agg(F.expr("count(*) AS n_of_type"))
     types = catalogue.types(tables, "typ_kt", "bezeichnung AS typ_bezeichnung").join(counts, ["typ", "layer"], "left")
 
