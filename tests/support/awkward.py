@@ -1,4 +1,4 @@
-"""Capture tables made up at random from so few, and such awkward, values that every kind of collision occurs."""
+"""Inputs made up at random from so few, and such awkward, values that every kind of collision occurs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 from datetime import date
 from decimal import Decimal
 
-from tests.support.builders import point
+from tests.support.builders import delivery, point, xml_line, xml_object, xml_transfer, xml_vertex
 from zonepress.model.capture import CAPTURE_TABLES, LAYERS
 from zonepress.model.tables import Field
 
@@ -50,3 +50,33 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {column: {**row, "t_id": key}[column] for column in table.columns} for key, row in enumerate(rows)
         ]
     return tables
+
+
+def awkward_deliveries(seed: int) -> list[dict]:
+    """Small transfer files with few ids and few times of sending. Some are faulty, cut off, sent again or repeated."""
+    chance = random.Random(seed)
+    choices = {
+        "rechtsstatus": ["gueltig", "gueltig", " vorlaeufig\n", ""],
+        "publiziertab": ["2020-02-29"],
+        "bemerkungen": ["a &amp; b", "a &#38; b", "<![CDATA[<ARC>]]>", " ", "🌳" * 240],
+        "typ": ["t"],
+        "dokument": ["d", "D"],
+        "geometrie": [xml_vertex(1, 2), xml_line((0, 0), (2, 0, 1, 1), (3, 0)), xml_line((0, 0), (2, 0), (3, 0, 1, 1))],
+    }
+    faults = [dict(datum="2021-02-29"), dict(rechtsstatus="Gueltig"), dict(typ="d"), dict(erfasser="x" * 81)]
+
+    def some_children() -> dict[str, str]:
+        return {name: chance.choice(texts) for name, texts in choices.items() if chance.random() < 0.8}
+
+    rows = []
+    for file_id in range(-5, 45):
+        objects = [xml_object("plan_feature", tid, LAYERS[0], **some_children()) for tid in chance.sample("fgFh", 3)]
+        objects += [xml_object("legal_document", tid, titel=chance.choice(["", "Reglement"])) for tid in "dD"]
+        objects += [xml_object("plan_type", "t", LAYERS[0])] * chance.choice([1] * 9 + [2])
+        if chance.random() < 0.2:
+            objects.append(xml_object("plan_feature", "faulty", LAYERS[0], **chance.choice(faults)))
+        text = xml_transfer(*chance.sample(objects, len(objects)))
+        text = chance.choice([text] * 12 + [text[:-9], None, "", xml_transfer(), xml_transfer()])
+        name = chance.choice(["2401_a.xtf", "2401_a.xtf", "2622", "2623_b.xtf", "26"])
+        rows.append(delivery(file_id, text, name, chance.choice(["2023-12-31 23:59:59", "2024-01-01", "2024-01-08"])))
+    return rows + rows[::7]

@@ -8,10 +8,21 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from tests.support.builders import delivery, square, xml_line, xml_object, xml_surface, xml_transfer, xml_vertex
+from tests.support.awkward import awkward_deliveries
+from tests.support.builders import (
+    delivery,
+    square,
+    write_tables,
+    xml_line,
+    xml_object,
+    xml_surface,
+    xml_transfer,
+    xml_vertex,
+)
 from tests.support.compare import assert_rows
 from tests.support.slow_deliveries import accepted_by_dataset, parts_of, read_deliveries, text_of, value_of
 from tests.support.slow_geometry import Shape, circle_through, measure_with_arcs
+from zonepress.model.capture import CAPTURE_TABLES, MANDATORY, UNIQUE_IN_DELIVERY
 from zonepress.model.logs import FINDINGS, UNREADABLE_FILES
 from zonepress.plans import deliveries, history
 from zonepress.sources.store import TableStore
@@ -22,9 +33,16 @@ REFERENCES = ("typ", "dokument", "plandokument")
 KINDS = {"COORD": (1, "point"), "POLYLINE": (2, "line"), "SURFACE": (3, "polygon")}
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, sample, tmp_path_factory):
+    if request.param == "sample":
+        return sample
+    return write_tables(tmp_path_factory.mktemp("awkward"), transfer_file=awkward_deliveries(seed=1))
+
+
 @pytest.fixture(scope="module")
-def files(sample):
-    return read_deliveries(sample)
+def files(folder):
+    return read_deliveries(folder)
 
 
 def feature(tid, layer="grundnutzung", **children):
@@ -37,8 +55,8 @@ def verdicts(files):
         yield f.file_id, f.readable, *details, f.valid
 
 
-def test_validation_of_the_sample(spark, sample, files, target):
-    assert_rows(deliveries.import_validate_files(spark, sample, target), verdicts(files))
+def test_verdicts_match_brute_force(spark, folder, files, target):
+    assert_rows(deliveries.import_validate_files(spark, folder, target), verdicts(files))
     logged = TableStore(spark, target).read(FINDINGS).where(
         "table_name IS NOT NULL"
     ).groupBy("file_id", "fault").count()
@@ -105,9 +123,9 @@ def test_findings_name_object_column_and_fault(spark, source, target):
     )
 
 
-def test_features_of_the_sample(spark, sample, files):
+def test_features_match_brute_force(spark, folder, files):
     assert_rows(
-        deliveries.import_read_features(spark, sample),
+        deliveries.import_read_features(spark, folder),
         (
             (f.file_id, f.dataset, o.get("TID"), o.get("LAYER"))
             + tuple(value_of(o, name) for name in ATTRIBUTES)
@@ -134,8 +152,8 @@ def test_features_from_a_folder_of_files(spark, tmp_path, target):
     assert_rows(set_aside.select("file_name", "xml_text"), [("2403_cut.xtf", text[:-20]), ("2405_empty.xtf", "")])
 
 
-def test_references_get_one_key_per_object(spark, sample, files):
-    result = deliveries.import_resolve_references(spark, sample)
+def test_references_get_one_key_per_object(spark, folder, files):
+    result = deliveries.import_resolve_references(spark, folder)
     expected = []
     for f in filter(lambda f: f.accepted, files):
         table_of = {o.get("TID"): o.tag for o in f.objects}
@@ -180,8 +198,8 @@ def check_built_geometries(spark, folder, files):
             assert len(stroked) == 1
 
 
-def test_geometries_of_the_sample(spark, sample, files):
-    check_built_geometries(spark, sample, files)
+def test_geometries_match_brute_force(spark, folder, files):
+    check_built_geometries(spark, folder, files)
 
 
 def test_awkward_arcs(spark, source):
@@ -207,7 +225,7 @@ def test_malformed_coordinates_give_no_geometry(spark, source):
     assert_rows(built.select("kind", "geometrie", "area_m2"), [(None, None, None)] * len(shapes))
 
 
-def test_audit_log_is_written_once(spark, sample, files, target):
+def test_audit_log_is_written_once(spark, folder, files, target):
     expected = []
     for f in filter(lambda f: f.accepted, files):
         classes = Counter(
@@ -216,7 +234,29 @@ def test_audit_log_is_written_once(spark, sample, files, target):
         topics = Counter(b.get("TOPIC") for b in f.baskets for _ in b)
         expected += [(f.file_id, *key, f.dataset, f.sent_at, f.sender, n, topics[key[0]]) for key, n in classes.items()]
     for _ in range(2):
-        assert_rows(deliveries.import_audit_log(spark, sample, target), expected)
+        assert_rows(deliveries.import_audit_log(spark, folder, target), expected)
+
+
+def test_mandatory_unique_and_cardinality_rules_match_brute_force(spark, folder, files):
+    def unique_key(o):
+        return o.tag, o.get("LAYER"), [text_of(o, column) for column in UNIQUE_IN_DELIVERY[o.tag]]
+
+    def broken_rules(file, o):
+        for column in MANDATORY[o.tag]:
+            field = CAPTURE_TABLES[o.tag][column]
+            if field.used_by(o.get("LAYER")) and not (parts_of if field.type == "binary" else text_of)(o, column):
+                yield "mandatory"
+        if o.tag in UNIQUE_IN_DELIVERY and all(unique_key(o)[2]):
+            if any(other is not o and unique_key(other) == unique_key(o) for other in file.of(o.tag)):
+                yield "unique"
+        if o.tag == "plan_type" and all(text_of(link, "typ") != o.get("TID") for link in file.of("type_document")):
+            yield "cardinality"
+
+    found = deliveries.import_validate_full_model(spark, folder).where(
+        "fault IN ('mandatory', 'unique', 'cardinality')"
+    )
+    expected = [(f.file_id, o.get("TID"), rule) for f in files for o in f.objects for rule in broken_rules(f, o)]
+    assert_rows(found.select("file_id", "tid", "fault"), expected)
 
 
 def test_full_model_rules(spark, source):
@@ -299,9 +339,9 @@ def expected_history(files):
                     yield dataset, tid, sequence[run[0]].file_id, *status, times[run[0]], times[run[-1] + 1], len(run)
 
 
-def test_changes_and_history_of_the_sample(spark, sample, files):
-    assert_rows(history.delivery_changes(spark, sample), expected_changes(files))
-    assert_rows(history.feature_status_history(spark, sample), expected_history(files))
+def test_changes_and_history_match_brute_force(spark, folder, files):
+    assert_rows(history.delivery_changes(spark, folder), expected_changes(files))
+    assert_rows(history.feature_status_history(spark, folder), expected_history(files))
 
 
 def test_a_feature_that_vanishes_returns_and_is_reformatted(spark, source):

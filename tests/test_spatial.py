@@ -192,8 +192,8 @@ def test_boxes_of_any_size_pair_up_exactly_once(spark):
     chance = random.Random(1)
 
     def boxes(largest):
-        corners = [(chance.uniform(-9000, 9000), chance.uniform(-9000, 9000)) for _ in range(120)]
-        sizes = [chance.choice([0, 30, 900, 7000, largest]) for _ in corners]
+        corners = [(chance.uniform(-far, far), chance.uniform(-far, far)) for far in [0.2, 5, 9000] * 120]
+        sizes = [chance.choice([0, 0.1, 3, 30, 900, 7000, largest]) for _ in corners]
         return [(n % 2, n, x, y, x + size, y + size / 2) for n, ((x, y), size) in enumerate(zip(corners, sizes))]
 
     left, right = boxes(3e5), boxes(2e7)
@@ -210,6 +210,34 @@ def test_boxes_of_any_size_pair_up_exactly_once(spark):
     assert_rows(box_pairs(*reversed(sides), ["town"]).select("b_id", "a_id"), meeting)
 
 
+def test_a_heap_of_tiny_zones_is_spread_over_finer_cells(spark):
+    tiles = spark.range(250_000).selectExpr("id", "(id div 500) * 0.25D AS x", "(id % 500) * 0.25D AS y")
+    heap = boxed(tiles, "struct(x AS min_x, y AS min_y, x + 0.125 AS max_x, y + 0.125 AS max_y)")
+    assert heap.levels == [-2]
+    assert box_pairs(heap, heap, []).count() == 250_000
+
+
+def test_gaps_between_random_rectangles_match_a_flood_fill(spark, source):
+    chance = random.Random(3)
+    rectangles = [(*chance.choices(range(40), k=2), *chance.choices(range(1, 7), k=2)) for _ in range(220)]
+    bare = set(product(range(-1, 48), repeat=2))
+    for x, y, width, height in rectangles:
+        bare -= set(product(range(x, x + width), range(y, y + height)))
+    areas = []
+    while bare:
+        region = [min(bare)]
+        bare.remove(region[0])
+        for x, y in region:
+            neighbours = bare & {(x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)}
+            bare -= neighbours
+            region += neighbours
+        areas.append((100 * len(region),))
+    outside, *enclosed = areas
+    zones = [dict(geometrie=polygon(square(*(10 * side for side in rectangle)))) for rectangle in rectangles]
+    assert outside > max(enclosed)
+    assert_rows(spatial.check_zoning_gaps(spark, source(plan_feature=zones)).select("area_m2"), enclosed)
+
+
 def test_gaps_are_uncovered_and_enclosed(spark, folder, features):
     zones = by_dataset(features, "grundnutzung")
     gaps = spatial.check_zoning_gaps(spark, folder).collect()

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_deliveries, awkward_tables
 from tests.support.builders import delivery, read_table, write_table, xml_object, xml_transfer
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.slow_deliveries import accepted_by_dataset, read_deliveries, value_of
@@ -79,7 +79,7 @@ EXPECTED = {
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_shuffled_batches_with_a_stop_just_after_a_commit(spark, sample, source, target, job, monkeypatch, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    rows = read_table(sample, "transfer_file")
+    rows = read_table(sample, "transfer_file") + awkward_deliveries(seed=2)
     random.Random(7).shuffle(rows)
     half = len(rows) // 2
     folder = source(transfer_file=rows[:half], enum_code=read_table(sample, "enum_code"))
@@ -94,7 +94,7 @@ def test_shuffled_batches_with_a_stop_just_after_a_commit(spark, sample, source,
         job(spark, folder, target)
 
     write_table(Path(folder, "transfer_file.parquet", "later.parquet"), "transfer_file", rows[half - 3 :])
-    assert_rows(job(spark, folder, target, Pace(files_per_batch=1)), EXPECTED[job](read_deliveries(sample)))
+    assert_rows(job(spark, folder, target, Pace(files_per_batch=1)), EXPECTED[job](read_deliveries(folder)))
 
 
 @pytest.mark.parametrize(

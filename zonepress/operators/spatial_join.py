@@ -1,8 +1,9 @@
 """Finding the pairs of geometries whose bounding boxes meet, as an equi-join on grid cells.
 
-The cells split even the largest municipality into many small groups. A geometry that would cover too many cells
-moves up to a coarser level of the grid, where it meets the smaller ones as its guests, so an outsized or
-misdigitised geometry costs a few rows instead of millions. Each pair is found exactly once, without a ``distinct``.
+The cells split even the largest municipality into many small groups. The grid has coarser and finer levels, and a
+geometry is at home on the one that suits its size: an outsized or misdigitised one does not cover millions of cells,
+and a heap of tiny ones does not share a single cell. Two geometries meet on the level of the larger, where the
+smaller is its guest. Each pair is found exactly once, without a ``distinct``.
 """
 
 from __future__ import annotations
@@ -16,33 +17,44 @@ from zonepress.operators.columns import with_column_once
 from zonepress.operators.joins import measured_join
 from zonepress.session import checkpoint_measuring
 
-# The side of the finest cells in metres, a little more than that of a typical zone.
+# The side of the cells on level 0 in metres, a little more than that of a typical zone.
 CELL_SIZE = 200.0
 
-# Each level's cells are this many times wider than those below, and no box is wider than this many of its cells.
+# Each level's cells are this many times wider than those below. A box is within this factor of its own cells.
 LEVEL_FACTOR = 32
 
+# Points count as boxes of this size, in metres.
+SMALLEST_EXTENT = 0.001
+
 
 class Boxed(NamedTuple):
-    """Rows with a bounding ``box`` and their grid ``level``, the coarsest level, and their size once in cells."""
+    """Rows with a bounding ``box`` and their grid ``level``, the levels in use, and their size once in cells."""
 
     rows: DataFrame
-    top_level: int
+    levels: list[int]
     n_bytes: int
 
 
+class _Meeting(NamedTuple):
+    """A level on which pairs are looked for, and SQL for the rows that each side sends there."""
+
+    level: int
+    left: str
+    right: str
+
+
 def boxed(rows: DataFrame, box: Column | str) -> Boxed:
     """Prepare one side of a spatial join. ``box`` is a struct of min_x, min_y, max_x and max_y, or null."""
-    extent = "greatest(box.max_x - box.min_x, box.max_y - box.min_y)"
-    level = f"int(greatest(ceil(log({LEVEL_FACTOR}, {extent} / {CELL_SIZE}D)) - 1, 0)) AS level"
+    extent = f"(greatest(box.max_x - box.min_x, box.max_y - box.min_y) + {SMALLEST_EXTENT})"
+    level = f"int(log({LEVEL_FACTOR}, {extent} / {CELL_SIZE})) AS level"
     row_bytes = " + ".join(f"octet_length({name})" if type_ == "binary" else "16" for name, type_ in rows.dtypes)
     n_cells = f"pow(1 + {extent} / {CELL_SIZE} / pow({LEVEL_FACTOR}, level), 2)"
     rows, measured = checkpoint_measuring(
         with_column_once(rows, "box", box).selectExpr("*", level),
-        top_level="max(level)",
+        levels="collect_set(level)",
         n_bytes=f"bigint(sum({n_cells} * (80 + {row_bytes})))",
     )
-    return Boxed(rows, measured["top_level"] or 0, measured["n_bytes"] or 0)
+    return Boxed(rows, sorted(measured["levels"]) or [0], measured["n_bytes"] or 0)
 
 
 def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
@@ -50,16 +62,15 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
 
     All other columns come with the prefix ``a_`` from the left and ``b_`` from the right.
     """
-    left_visits = [(level, False, "=") for level in range(left.top_level + 1)]
-    left_visits += [(level, True, "<") for level in range(1, right.top_level + 1)]
-    right_visits = [(level, left_is_guest, "=" if left_is_guest else "<=") for level, left_is_guest, _ in left_visits]
-    cell = [*on, "cell_size", "left_is_guest", "cell_x", "cell_y"]
+    meetings = [_Meeting(n, f"level = {n}", f"level <= {n}") for n in left.levels if min(right.levels) <= n]
+    meetings += [_Meeting(n, f"level < {n}", f"level = {n}") for n in right.levels if min(left.levels) < n]
+    cell = ["meeting", "cell_size", "cell_x", "cell_y"]
     candidates = measured_join(
-        _cells(left, left_visits, on, "a_"),
-        left.n_bytes * len(left_visits),
-        _cells(right, right_visits, on, "b_"),
-        right.n_bytes * len(right_visits),
-        cell,
+        _cells(left, [(meeting.level, meeting.left) for meeting in meetings], on, "a_"),
+        left.n_bytes * len(meetings),
+        _cells(right, [(meeting.level, meeting.right) for meeting in meetings], on, "b_"),
+        right.n_bytes * len(meetings),
+        [*on, *cell],
     )
     # A pair counts in the one cell that holds the south-west corner of its common box.
     meeting_here = (
@@ -67,19 +78,15 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
         f" AND cell_{axis} = floor(greatest(a_box.min_{axis}, b_box.min_{axis}) / cell_size)"
         for axis in "xy"
     )
-    return candidates.where(" AND ".join(meeting_here)).drop(*cell[len(on) :])
+    return candidates.where(" AND ".join(meeting_here)).drop(*cell)
 
 
-def _cells(side: Boxed, visits: list[tuple[int, bool, str]], on: Sequence[str], prefix: str) -> DataFrame:
-    """One row per box and cell. A visit names a level, the left side's role there, and how own levels compare to it."""
-    grids = ", ".join(
-        f"{CELL_SIZE * LEVEL_FACTOR**level}D, {left_is_guest}, level {comparison} {level}"
-        for level, left_is_guest, comparison in visits
-    )
-    rows = side.rows.selectExpr("*", f"stack({len(visits)}, {grids}) AS (cell_size, left_is_guest, visited)")
-    rows = rows.where("visited")
+def _cells(side: Boxed, visits: list[tuple[int, str]], on: Sequence[str], prefix: str) -> DataFrame:
+    """One row per box, meeting that it is sent to, and cell that it touches there."""
+    grids = ", ".join(f"{n}, {CELL_SIZE * LEVEL_FACTOR**level}D, {sent}" for n, (level, sent) in enumerate(visits))
+    rows = side.rows.selectExpr("*", f"stack({len(visits)}, {grids}) AS (meeting, cell_size, sent)").where("sent")
     for axis in "xy":
         cells = f"sequence(floor(box.min_{axis} / cell_size), floor(box.max_{axis} / cell_size))"
         rows = rows.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     renamed = (f"{name} AS {prefix}{name}" for name in side.rows.columns if name not in (*on, "level"))
-    return rows.selectExpr(*on, "cell_size", "left_is_guest", "cell_x", "cell_y", *renamed)
+    return rows.selectExpr(*on, "meeting", "cell_size", "cell_x", "cell_y", *renamed)

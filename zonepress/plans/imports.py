@@ -37,13 +37,13 @@ def capture_store(spark: SparkSession, source: Source, target: str | None = None
     return store.commit(*(replace(tables[table.name], table) for table in initial if table.name in tables))
 
 
-def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) -> TableStore:
+def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore, run_no: int | None = None) -> TableStore:
     """Handle those of the files that the store's import log does not know yet.
 
     Each is checked by name and validated; refused ones are kept whole with the reason. Of a municipality's accepted
     files only the latest is loaded, and only if it is later than the loaded one. It then replaces the municipality
     in all ten capture tables. Rows, log and refusals are one commit, so a run that stops changes nothing, and
-    offering the same files again does no harm.
+    offering the same files again does no harm. The log names the run by ``run_no``, by default the next number.
     """
     unseen = ready_to_parse(files)
     if store.has(IMPORT_LOG):
@@ -56,12 +56,12 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore) ->
     if not winners and verdicts.isEmpty():
         return store
 
-    run_no = store.facts.get("import_runs", 0) + 1
+    run_no = run_no or store.facts.get("last_run_no", 0) + 1
     *first_keys, next_key = accumulate((winner.n_keys for winner in winners), initial=next_key)
     changes = [checked, upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG)]
     if winners:
         changes.append(_load(files, winners, first_keys))
-    return store.commit(*changes, import_runs=run_no, next_key=next_key)
+    return store.commit(*changes, last_run_no=run_no, next_key=next_key)
 
 
 def _checked_files(files: DataFrame, codes: DataFrame) -> Change:

@@ -135,7 +135,7 @@ def learn_municipality_clusters(spark: SparkSession, source: Source, n_clusters:
 def _cluster_means(mixes: DataFrame, n_clusters: int, attempts: int = 20) -> list[list[float]]:
     """Run k-means until nothing moves. A start that leaves a cluster empty is given up for another."""
     for seed in range(attempts):
-        model = KMeans(k=n_clusters, seed=seed, tol=0.0, maxIter=500).fit(mixes)
+        model = KMeans(k=n_clusters, seed=seed, tol=1e-12, maxIter=500).fit(mixes)
         sizes = model.summary.clusterSizes
         if len(sizes) == n_clusters and all(sizes):
             return [mean.tolist() for mean in model.clusterCenters()]

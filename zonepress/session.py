@@ -69,10 +69,10 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through a Parquet table, whose true size Spark knows.
+    """Like :func:`checkpoint`, but through a Parquet table, whose true size Spark knows when it plans a join.
 
     A checkpoint inherits the size estimate of its plan. A loop that joins rows with themselves squares that number
-    in every pass, until after a few dozen passes merely planning takes hours. Such loops stage their rows instead.
+    in every pass, until it has so many digits that planning stalls. Open-ended loops therefore stage their rows.
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
