@@ -40,6 +40,7 @@ SQL_OF = {
     publication.publish_transfer_metadata: publication_sql.TRANSFER_METADATA,
     json_publication.json_base_zoning: json_publication_sql.BASE_ZONING,
     json_publication.json_base_zoning_first_version: json_publication_sql.BASE_ZONING_FIRST_VERSION,
+    json_publication.json_base_zoning_all_reachable: json_publication_sql.BASE_ZONING_ALL_REACHABLE,
     json_publication.json_overlay_areas: json_publication_sql.OVERLAY_AREAS,
     json_publication.json_overlay_lines: json_publication_sql.OVERLAY_LINES,
     json_publication.json_overlay_points: json_publication_sql.OVERLAY_POINTS,

@@ -101,6 +101,9 @@ def test_a_file_is_parsed_and_validated_once_and_without_a_join(spark, sample):
 
 
 def test_keys_stay_consistent_when_tasks_fail_and_are_run_again(spark, sample):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("this session does not retry tasks")
+
     def fail_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:

@@ -62,7 +62,8 @@ class _Budget:
 
 def all_paths(edges: DataFrame) -> DataFrame:
     """Every distinct path, including each source on its own at depth 0."""
-    return _walks(edges).where(f"NOT {_CLOSED}")
+    walks, _ = _walks(edges)
+    return walks.where(f"NOT {_CLOSED}")
 
 
 def longest_paths(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE) -> DataFrame:
@@ -72,13 +73,13 @@ def longest_paths(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFER
     longest stay few, so the passes are counted, and beyond the budget the search starts again on a pruned graph.
     """
     try:
-        walks = _walks(edges, _Budget(paths_per_reference))
+        walks, n_bytes = _walks(edges, _Budget(paths_per_reference))
     except _TooManyPaths:
-        walks = _walks(_without_shorter_branches(edges))
+        walks, n_bytes = _walks(_without_shorter_branches(edges))
     sources = walks.groupBy("ursprung").agg(
         F.expr(f"max(depth) FILTER (WHERE NOT {_CLOSED}) AS depth"), F.expr(f"bool_or({_CLOSED}) AS on_cycle")
     )
-    return splittable_join(walks.where(f"NOT {_CLOSED}"), sources, ["ursprung", "depth"])
+    return measured_join(walks.where(f"NOT {_CLOSED}"), sum(n_bytes), sources, n_bytes[0], ["ursprung", "depth"])
 
 
 def cascades(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE) -> DataFrame:
@@ -134,8 +135,8 @@ def roots(edges: DataFrame) -> DataFrame:
     return counted.join(edges.selectExpr("hinweis AS ursprung").distinct(), "ursprung", "left_anti")
 
 
-def _walks(edges: DataFrame, budget: _Budget | None = None) -> DataFrame:
-    """All paths, and the walks that close a cycle at their source.
+def _walks(edges: DataFrame, budget: _Budget | None = None) -> tuple[DataFrame, list[int]]:
+    """All paths and the walks that close a cycle at their source, and how many bytes of them each pass made.
 
     Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
     to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
@@ -151,7 +152,7 @@ def _walks(edges: DataFrame, budget: _Budget | None = None) -> DataFrame:
             "ursprung != hinweis AS growing",
         )
     )
-    known, paths_per_pass, known_bytes = [], [], 0
+    known, paths_per_pass, bytes_per_pass = [], [], []
     while True:
         newest, measured = checkpoint_measuring(
             newest,
@@ -161,10 +162,10 @@ def _walks(edges: DataFrame, budget: _Budget | None = None) -> DataFrame:
             growing_bytes=f"sum(IF(growing, {_PATH_BYTES}, 0))",
         )
         known.append(newest)
-        if not measured["n_growing"]:
-            return union_all(known).drop("growing")
         paths_per_pass.append(measured["n_paths"])
-        known_bytes += measured["all_bytes"]
+        bytes_per_pass.append(measured["all_bytes"] or 0)
+        if not measured["n_growing"]:
+            return union_all(known).drop("growing"), bytes_per_pass
 
         heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
         tails = union_all(known).where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
@@ -172,7 +173,7 @@ def _walks(edges: DataFrame, budget: _Budget | None = None) -> DataFrame:
             budget.check(heads, measured["n_growing"], tails, paths_per_pass)
         # A tail may share its first document with the head, and its last if that closes a cycle, but no other.
         newest = (
-            measured_join(heads, measured["growing_bytes"], tails, known_bytes, ["via"])
+            measured_join(heads, measured["growing_bytes"], tails, sum(bytes_per_pass), ["via"])
             .where("NOT arrays_overlap(head, slice(ids, 2, depth - int(hinweis = head[0])))")
             .selectExpr(
                 "head[0] AS ursprung",

@@ -46,7 +46,7 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
         return _with_own_texts(features, tables, DOCUMENT_FIELDS)
 
     features = enrich_where(in_layers(tables["plan_feature"], layers), references, with_cited)
-    types = _with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
+    types = with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
     merged = (
         lookup(features, types, "typ", "layer")
         .groupBy(*columns, "t_datasetname")
@@ -59,16 +59,28 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
     return _fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS)
 
 
+def with_document_texts(
+    types: DataFrame, tables: Tables, fields: Sequence[Field], layers: Sequence[str] = LAYERS
+) -> DataFrame:
+    """Add ``type_texts``: for each field the sorted set of texts of the type's documents, no more than is published."""
+    sets = ", ".join(f"collect_set(string({field.origin}))" for field in fields)
+    texts = (
+        catalogue.linked_documents(tables, *(field.origin for field in fields), layers=layers)
+        .groupBy("typ", "layer")
+        .agg(F.expr(f"transform(array({sets}), texts -> sort_array(texts)) AS type_texts"))
+    )
+    return types.join(texts, ["typ", "layer"], "left")
+
+
 def with_folded_documents(
     features: DataFrame, types: DataFrame, tables: Tables, fields: Sequence[Field], keep: Sequence[str]
 ) -> DataFrame:
     """One row per feature, unmerged, with ``bfs_nr``, the columns in ``keep`` and the ``dok_*`` columns in ``fields``.
 
-    ``keep`` may use the columns of the features, which may be a stream, and of ``types``, as well as ``own_texts``,
-    which is null unless the feature has a document of its own.
+    ``types`` comes from :func:`with_document_texts`, and the features may be a stream. ``keep`` may use the columns
+    of both, as well as ``own_texts``, which is null unless the feature has a document of its own.
     """
-    features = _with_own_texts(features, tables, fields)
-    features = lookup(features, _with_document_texts(types, tables, fields, LAYERS), "typ", "layer")
+    features = lookup(_with_own_texts(features, tables, fields), types, "typ", "layer")
     return _fold(features, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
 
 
@@ -88,17 +100,6 @@ def _with_own_texts(features: DataFrame, tables: Tables, fields: Sequence[Field]
     return joined.selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
 
 
-def _with_document_texts(types: DataFrame, tables: Tables, fields: Sequence[Field], layers: Sequence[str]) -> DataFrame:
-    """Add ``type_texts``: for each field the sorted set of texts of the type's documents, no more than is published."""
-    sets = ", ".join(f"collect_set(string({field.origin}))" for field in fields)
-    texts = (
-        catalogue.linked_documents(tables, *(field.origin for field in fields), layers=layers)
-        .groupBy("typ", "layer")
-        .agg(F.expr(f"transform(array({sets}), texts -> sort_array(texts)) AS type_texts"))
-    )
-    return types.join(texts, ["typ", "layer"], "left")
-
-
 def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields: Sequence[Field]) -> DataFrame:
     """Pool a row's arrays of ``type_texts`` and of ``own_texts``, and join each field's texts; null if it has none.
 

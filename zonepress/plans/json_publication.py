@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonepress.model import capture
 from zonepress.model.publication import FEATURE_TABLES
-from zonepress.operators.json_features import json_features
+from zonepress.operators.json_features import JsonForm, json_features
 from zonepress.sources.store import DESTINATION, TableStore, replace
 from zonepress.sources.tables import Source, open_tables
 
@@ -24,10 +24,10 @@ def _stored(rows: DataFrame, layers: Sequence[str], target: str | None) -> Table
 
 
 def publish_json_layer(
-    spark: SparkSession, source: Source, layer: str, target: str | None = None, first_version: bool = False
+    spark: SparkSession, source: Source, layer: str, target: str | None = None, form: JsonForm = JsonForm.CASCADES
 ) -> DataFrame:
     """Replace one layer's table by its JSON form, and return the filled columns as read back."""
-    rows = json_features(open_tables(spark, source), [layer], first_version)
+    rows = json_features(open_tables(spark, source), [layer], form)
     filled = [column for column in rows.columns if column not in ("t_id", "layer")]
     return _stored(rows, [layer], target).read(FEATURE_TABLES[layer]).select(*filled)
 
@@ -52,7 +52,12 @@ def json_base_zoning(spark: SparkSession, source: Source, target: str | None = N
 
 def json_base_zoning_first_version(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the base zones in the earlier form: the type's cascades, then the own document without its cascade."""
-    return publish_json_layer(spark, source, capture.BASE_ZONES, target, first_version=True)
+    return publish_json_layer(spark, source, capture.BASE_ZONES, target, JsonForm.FIRST_VERSION)
+
+
+def json_base_zoning_all_reachable(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Publish the base zones with every document that their type's and their own lead to, short branches included."""
+    return publish_json_layer(spark, source, capture.BASE_ZONES, target, JsonForm.ALL_REACHABLE)
 
 
 def json_overlay_areas(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,21 +1,23 @@
 """What the JSON publication must contain, stated in DuckDB SQL. The tests compare the jobs with these queries."""
 
-from zonepress.plans.cascades_sql import CASCADE_MEMBERS, TYPE_CLOSURE
+from zonepress.plans.cascades_sql import CASCADE_MEMBERS, REACHABLE, TYPE_CLOSURE
 from zonepress.plans.documents_sql import LEGAL_JSON, PLAN_JSON
 from zonepress.plans.publication_sql import BASE_TYPE_COLUMNS, DESCRIBED_FEATURES, OWN_COLUMNS, TYPE_COLUMNS
 
+_OWN_DOCUMENT = "SELECT t_id AS dokument, t_id AS member FROM legal_document"
+_ALL_REACHABLE = f"{_OWN_DOCUMENT} UNION SELECT ursprung, dok_referenz FROM ({REACHABLE})"
+_CLOSURE = f"SELECT typ, layer, dok_referenz AS member FROM ({TYPE_CLOSURE})"
+_LINKS = "SELECT DISTINCT typ, layer, dokument FROM type_document"
 
-def _features(first_version: bool = False) -> str:
+
+def _features(of_type: str, own: str, needs_type: bool = False) -> str:
     """Every feature with its two lists of entries, the type's (1) and its own (2), written out as one text."""
-    listed = "in_cascade" if first_version else "in_cascade OR f.layer NOT LIKE 'erschliessung%'"
-    own = "SELECT t_id AS dokument, t_id AS member FROM legal_document" if first_version else CASCADE_MEMBERS
     return f"""
         WITH entry AS (
-            SELECT f.t_id AS feature_id, 1 AS list_no, c.dok_referenz AS member
+            SELECT f.t_id AS feature_id, 1 AS list_no, member
             FROM plan_feature f
             JOIN plan_type t ON t.t_id = f.typ AND t.layer = f.layer
-            JOIN ({TYPE_CLOSURE}) c ON c.typ = t.t_id AND c.layer = t.layer
-            WHERE {listed}
+            JOIN ({of_type}) c ON c.typ = t.t_id AND c.layer = t.layer
             UNION ALL
             SELECT t_id, 2, member FROM plan_feature JOIN ({own}) USING (dokument)
         ),
@@ -23,7 +25,7 @@ def _features(first_version: bool = False) -> str:
             SELECT feature_id AS t_id, string_agg(json_dokument, ';' ORDER BY list_no, member) AS dok_id
             FROM entry JOIN ({LEGAL_JSON}) d ON d.t_id = member
             GROUP BY feature_id
-            HAVING {"min(list_no) = 1" if first_version else "true"}
+            HAVING {"min(list_no) = 1" if needs_type else "true"}
         ),
         plan AS (
             SELECT f.t_id, json_dokument AS dok_titel FROM plan_feature f JOIN ({PLAN_JSON}) p ON p.t_id = plandokument
@@ -33,13 +35,19 @@ def _features(first_version: bool = False) -> str:
     """
 
 
-def _layer(layer: str, type_columns: str = TYPE_COLUMNS, more: str = "", first_version: bool = False) -> str:
+_WITH_CASCADES = _features(f"{_CLOSURE} WHERE in_cascade OR layer NOT LIKE 'erschliessung%'", CASCADE_MEMBERS)
+_IN_FIRST_VERSION = _features(f"{_CLOSURE} WHERE in_cascade", _OWN_DOCUMENT, needs_type=True)
+_WITH_ALL_REACHABLE = _features(f"SELECT * FROM ({_LINKS}) JOIN ({_ALL_REACHABLE}) USING (dokument)", _ALL_REACHABLE)
+
+
+def _layer(layer: str, type_columns: str = TYPE_COLUMNS, more: str = "", features: str = _WITH_CASCADES) -> str:
     columns = f"bfs_nr, t_ili_tid, {OWN_COLUMNS}, geometrie, {type_columns}, dok_id{more}"
-    return f"SELECT {columns} FROM ({_features(first_version)}) WHERE layer = '{layer}'"
+    return f"SELECT {columns} FROM ({features}) WHERE layer = '{layer}'"
 
 
 BASE_ZONING = _layer("grundnutzung", BASE_TYPE_COLUMNS)
-BASE_ZONING_FIRST_VERSION = _layer("grundnutzung", BASE_TYPE_COLUMNS, first_version=True)
+BASE_ZONING_FIRST_VERSION = _layer("grundnutzung", BASE_TYPE_COLUMNS, features=_IN_FIRST_VERSION)
+BASE_ZONING_ALL_REACHABLE = _layer("grundnutzung", BASE_TYPE_COLUMNS, features=_WITH_ALL_REACHABLE)
 OVERLAY_AREAS = _layer("ueberlagernd_flaeche", more=", dok_titel")
 OVERLAY_LINES = _layer("ueberlagernd_linie")
 OVERLAY_POINTS = _layer("ueberlagernd_punkt")
@@ -49,6 +57,6 @@ ACCESS_POINTS = _layer("erschliessung_punktobjekt")
 
 ROWS_PER_TABLE = f"""
     SELECT layer AS table_name, bfs_nr, count(*) AS n_rows, count(dok_id) AS n_with_documents
-    FROM ({_features()})
+    FROM ({_WITH_CASCADES})
     GROUP BY ALL
 """

@@ -15,7 +15,8 @@ from zonepress.operators.columns import with_column_once
 from zonepress.operators.gaps import enclosed_gaps
 from zonepress.operators.joins import lookup, splittable_join
 from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_pairs, overlapping_shapes
-from zonepress.operators.spatial_join import box_pairs, boxed
+from zonepress.operators.spatial_join import Boxed, box_pairs, boxed
+from zonepress.session import side_by_side
 from zonepress.sources.store import TableStore, replace
 from zonepress.sources.tables import Source, open_tables
 
@@ -39,6 +40,11 @@ def _features(spark: SparkSession, source: Source, *layers: str) -> DataFrame:
     return in_layers(features, layers) if layers else features
 
 
+def _both_boxed(one: DataFrame, other: DataFrame) -> list[Boxed]:
+    box = geometry.box("geometrie")
+    return side_by_side(one.sparkSession, lambda: boxed(one, box), lambda: boxed(other, box))
+
+
 def check_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """Features whose geometry is missing, misplaced or degenerate, with the first problem that applies."""
     problem = geometry.problem("geometrie", F.expr(f"{literal_map(GEOMETRY_KIND)}[layer]"))
@@ -84,7 +90,7 @@ def overlay_point_zones(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("t_datasetname", "geometrie")
         .agg(F.expr("count(*) AS n_copies"), F.expr("min(t_id) AS t_id"), F.expr("min_by(typ, t_id) AS typ"))
     )
-    points, zones = (boxed(rows, geometry.box("geometrie")) for rows in (points, zones))
+    points, zones = _both_boxed(points, zones)
     located = (
         box_pairs(points, zones, ["t_datasetname"])
         .where(geometry.covers("b_geometrie", "a_box.min_x", "a_box.min_y"))
@@ -107,7 +113,7 @@ def perimeter_affected_features(spark: SparkSession, source: Source) -> DataFram
     features = tables["plan_feature"].select("t_datasetname", "t_id", "layer", "geometrie")
     perimeters = tables["plan_perimeter"].select("t_datasetname", "t_id", "verfahrensstufe", "geometrie")
     return (
-        box_pairs(*(boxed(rows, geometry.box("geometrie")) for rows in (features, perimeters)), ["t_datasetname"])
+        box_pairs(*_both_boxed(features, perimeters), ["t_datasetname"])
         .where(geometry.intersects("b_geometrie", "a_geometrie"))
         .select("b_t_id", "a_t_id", "a_layer", "b_verfahrensstufe")
         .toDF("perimeter_id", "feature_id", "layer", "verfahrensstufe")

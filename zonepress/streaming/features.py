@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonepress.model.capture import PLAN_FEATURE
 from zonepress.model.publication import DOCUMENT_FIELDS, named
 from zonepress.operators import catalogue
-from zonepress.operators.flatten import with_folded_documents
+from zonepress.operators.flatten import with_document_texts, with_folded_documents
 from zonepress.operators.joins import lookup
 from zonepress.session import new_folder, stage
 from zonepress.sources.tables import open_tables
@@ -20,19 +20,21 @@ def stream_publish_features(
 ) -> DataFrame:
     """Append each arriving feature to ``<target>/features`` with its type and the number and titles of its documents.
 
-    Types and documents stand still and are joined to the stream without any state. Spark's file sink records each
-    batch once, so a resumed stream neither loses nor doubles a feature.
+    Types and documents stand still: they are folded once and joined to the stream without any state. Spark's file
+    sink records each batch once, so a resumed stream neither loses nor doubles a feature.
     """
     tables, root = open_tables(spark, source), target or new_folder(spark, "stream")
     of_types = stage(catalogue.linked_documents(tables).distinct())
     counts = of_types.groupBy("typ", "layer").agg(F.expr("count(*) AS n_of_type"))
     types = catalogue.types(tables, "typ_kt", "bezeichnung AS typ_bezeichnung").join(counts, ["typ", "layer"], "left")
+    titles = named(DOCUMENT_FIELDS, "dok_titel")
+    types = stage(with_document_texts(types, tables, titles))
 
     features = read_stream(spark, source, PLAN_FEATURE, pace)
     features = lookup(features, of_types.selectExpr("*", "true AS own_is_linked"), "dokument", "typ", "layer")
     n_documents = "coalesce(n_of_type, 0) + int(own_texts IS NOT NULL AND own_is_linked IS NULL) AS n_documents"
     columns = ["t_id", "layer", "geometrie", "typ_kt", "typ_bezeichnung"]
-    rows = with_folded_documents(features, types, tables, named(DOCUMENT_FIELDS, "dok_titel"), [*columns, n_documents])
+    rows = with_folded_documents(features, types, tables, titles, [*columns, n_documents])
     rows = rows.select(*columns[:2], "bfs_nr", *columns[2:], "n_documents", "dok_titel")
 
     run(rows.writeStream.format("parquet").option("path", f"{root}/features"), root, "features", pace)
