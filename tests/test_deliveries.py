@@ -69,7 +69,7 @@ def test_what_counts_as_readable(spark, source):
         sound,
         "<TRANSFER/>",
         "<TRANSFER></TRANSFER >",
-        f'﻿<?xml version="1.0"?>\n<!-- <html> --><?note x?><!DOCTYPE TRANSFER>{sound}\n<!-- end -->\n',
+        f'\uFEFF<?xml version="1.0"?>\n<!-- <html> --><?note x?><!DOCTYPE TRANSFER>{sound}\n<!-- end -->\n',
         xml_transfer("<!-- </TRANSFER> junk -->", feature("f", bemerkungen="<![CDATA[</TRANSFER> <]]>")),
         xml_transfer(*(feature(f"f{n}") for n in range(20_000))),
     ]

@@ -22,8 +22,8 @@ def splittable_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. A join next to an aggregation on the same key meets neither condition, and leaves the
-    hot key in one task. Joining on a hash of the key as well gives the join shuffles of its own. Spark judges
-    skew by shuffled bytes, so a key whose rows weigh little is left whole.
+    hot key in one task. Joining on a hash of the key as well gives the join shuffles of its own. Spark measures
+    skew in shuffled bytes, so a key whose rows weigh little is left whole.
 
     Left rows with a null key match nothing; with ``null_salt`` they are spread by that column.
     """
@@ -63,10 +63,11 @@ def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_byte
     if right_bytes <= limit:
         return splittable_join(left, right.hint("broadcast"), on)
     if left_bytes <= limit:
-        n_tasks = max(2 * spark.sparkContext.defaultParallelism, right_bytes // BYTES_PER_TASK)
+        n_tasks = max(2 * spark.sparkContext.defaultParallelism, int(right_bytes // BYTES_PER_TASK))
         return splittable_join(left.hint("broadcast"), right.coalesce(n_tasks), on)
     return splittable_join(left, right.hint("merge"), on)
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
     return reduce(lambda one, other: one.unionByName(other, allow_missing), frames)

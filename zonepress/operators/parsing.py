@@ -20,7 +20,7 @@ from zonepress.session import spread, stage
 # the whole text runs only if something follows what looks like the root's end.
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
 _EPILOG = rf"(?>\s++|{_ASIDE})*+\z"
-_START = rf"(?s)\A﻿?(?>\s++|{_ASIDE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<TRANSFER(?=[\s/>])"
+_START = rf"(?s)\A\uFEFF?(?>\s++|{_ASIDE}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<TRANSFER(?=[\s/>])"
 _CONTENT = rf"(?>[^<]++|<(?![!?]|/TRANSFER[\s>])|{_ASIDE}|<!\[CDATA\[.*?\]\]>)*+"
 _OPENS_WELL = literal(rf"{_START}(?:(?![^<>]*/>)|[^<>]*/>{_EPILOG})")
 _GOES_ON = literal(rf"</TRANSFER\s*>(?!(?s){_EPILOG})")

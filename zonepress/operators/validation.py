@@ -24,6 +24,7 @@ from zonepress.operators.parsing import parse
 # list, a value does not fit its type, or a text is too long.
 FAULTS = ("tid", "reference", "code", "value", "width")
 
+# SQL for the number of objects in a parsed file.
 N_OBJECTS = " + ".join(f"array_size({objects(table)})" for table in CAPTURE_TABLES.values())
 
 
@@ -61,7 +62,7 @@ def with_outcome(files: DataFrame, codes: DataFrame) -> DataFrame:
 def accepted(files: DataFrame, codes: DataFrame, *columns: str, with_geometry: bool = False) -> DataFrame:
     """Each accepted file once, with ``file_id``, ``t_datasetname``, ``sent_at`` and the given projections.
 
-    Repeated rows are dropped only after projecting, so it is never the XML that is shuffled.
+    Repeated rows are dropped only after projecting, so that dropping them shuffles no XML.
     """
     valid = validate(parse(files.where(f"{NAME_VERDICT} = 'ok'"), with_geometry=with_geometry), codes).where("valid")
     return valid.selectExpr("file_id", "t_datasetname", "sent_at", *columns).dropDuplicates(["file_id"])

@@ -83,7 +83,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of the rows ahead of expensive per-row work.
 
     A scan that already has enough partitions is left alone, so large inputs are not shuffled for this. A stream is
-    judged by ``like``, a plain scan of the same files.
+    sized by ``like``, a plain scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if (rows if like is None else like).rdd.getNumPartitions() < cores else rows
