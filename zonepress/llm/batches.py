@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pickle
+import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
 
@@ -20,6 +21,7 @@ from zonepress.llm.arrays import raw_bytes
 
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches. No text is ever split.
 CHUNK_BYTES = 2 * 2**20
+ROWS_AT_ONCE = 256
 
 
 def chunk_slices(*columns: pa.Array) -> Iterator[slice]:
@@ -40,6 +42,25 @@ def batch_maker(columns: str) -> Callable[[Mapping[str, Any]], pa.RecordBatch]:
     return lambda values: pa.record_batch([pa.array(values[field.name], field.type) for field in schema], schema)
 
 
+def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], columns: str) -> DataFrame:
+    """Stream each partition's rows through ``convert``, for input and output that goes record by record."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        held, size = [], 0
+        for row in convert(row for part in parts for row in part.to_pylist()):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row.values()))
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    return rows.mapInArrow(run, columns)
+
+
 def scratch_name() -> str:
     """A column name that no input has."""
     return f"scratch_{uuid.uuid4().hex}"

@@ -6,18 +6,25 @@ and ``pages`` (page_id, url, html). Reports give long results as digests, so tha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepress.llm.archiving import write_packages
 from zonepress.llm.decontamination import find_contamination
+from zonepress.llm.language import identify_languages, learn_languages
+from zonepress.llm.near_duplicates import MinHash, group_near_duplicates
 from zonepress.llm.packing import Limits, pack_examples
 from zonepress.llm.quality import assess_quality, fit_quality_model
+from zonepress.llm.secrets import BASE_RULES, find_secrets
 from zonepress.llm.token_counts import build_token_counter, count_tokens
 from zonepress.llm.tokenizing import Tokenizer, tokenizer_path
-from zonepress.session import spread
+from zonepress.llm.toxicity import fit_toxicity_model, score_toxicity
+from zonepress.llm.web_archives import list_members, read_index, read_records, resolve_revisits
+from zonepress.session import new_folder, spread, stage
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -28,6 +35,11 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row belongs to the fold that is kept from training. Rows without an id belong to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the words inside ten-word passages of the benchmark, and a digest of the items that they are of."""
     found = find_contamination(spread(_texts(spark, source)), read_table(spark, source, "benchmark"))
@@ -42,6 +54,66 @@ def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_report(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document. A fifth of the labels is held out, so the accuracy can be read off the result."""
+    documents, held_out = read_table(spark, source, "documents"), _in_fold(0, 5)
+    identified = identify_languages(spread(_texts(spark, source)), learn_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
+    """The group of every document, when documents that share 80 % of their word pairs are linked."""
+    return group_near_duplicates(spread(_texts(spark, source)), MinHash(shingle_words=2)).drop("text_hash")
+
+
+def toxicity_report(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is toxic. A quarter of the labels is held out, to measure the accuracy on."""
+    documents, held_out = _texts(spark, source), _in_fold(2, 4)
+    model = fit_toxicity_model(documents, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scored = score_toxicity(spread(documents), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_sentence")
+
+
+def secret_report(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
+    """Per document, where its secrets are. With the ``ledger`` of an earlier run, only new texts are scanned."""
+    found = find_secrets(_texts(spark, source), ledger or new_folder(spark, "ledger"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def archive_report(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, read the packages back, and tell for each page what they hold of it."""
+    packages = write_packages(read_table(spark, source, "pages"), folder or new_folder(spark, "archives"))
+    records = read_records(read_index(list_members(packages))).selectExpr(
+        "IF(error IS NULL, bigint(page_id), raise_error(error)) AS page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return resolve_revisits(stage(records), "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        "IF(record_type = 'revisit', original.page_id, NULL) AS refers_to",
+    )
+
+
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the counts behind the quality rules, the learned score and whether it is kept."""
     documents = _texts(spark, source)
