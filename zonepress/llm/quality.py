@@ -1,23 +1,21 @@
 """Quality filtering: exact counting rules first, then a calibrated logistic regression over hashed n-grams.
 
 A text is described by how often, per word, it uses each word, each pair of words and each run of two to four
-characters within a word. Spark ML fits the weights on a bounded sample; scoring is one pass without a shuffle.
+characters within a word. Tasks fit the regression to their shares of a bounded sample, and the weights are averaged
+(Mann et al., 2009). Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from zonepress.llm.arrays import bounds_of, distinct_pairs, lists, mix, number_pairs, ranges, raw_bytes
+from zonepress.llm.arrays import bounds_of, distinct_pairs, mix, number_pairs, ranges, raw_bytes
 from zonepress.llm.batches import annotate, chunk_slices, share
 from zonepress.llm.training import Calibration, labelled_sample
 from zonepress.llm.words import Words, byte_class, char_positions, code_points, hash_strings, split_words
@@ -28,8 +26,11 @@ REPEAT_WIDTH = 3
 LONGEST_CHARACTER_GRAM = 4
 # With fewer sampled rows of a label, none can be spared for calibration alone.
 MIN_ROWS_TO_HOLD_BACK = 100
+ROWS_PER_SHARE = 600
+NEWTON_STEPS = 8
+CONJUGATE_STEPS = 10
 
-COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, quality_score double"
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class Thresholds:
     max_repeat_percent: int = 50
     min_score: float = 0.5
 
+    def base_failed(self) -> Column:
+        n_words = F.col("n_words")
+        return (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -57,16 +62,20 @@ class QualityModel:
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
+    thresholds: Thresholds = Thresholds(),
     max_rows_per_label: int = 2000,
     n_buckets: int = 2**17,
     penalty: float = 1e-4,
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 is good) from at most ``max_rows_per_label`` whole documents of each label.
 
-    A quarter of the sample is held back to calibrate the probabilities. Without examples of both labels, every text
-    gets the smoothed share of good labels, which is one half if there are no labels.
+    Only documents that pass the counting rules are used, since the model decides on no others. A quarter of them is
+    held back to calibrate the probabilities. Without examples of both labels, every text gets the smoothed share of
+    good labels, which is one half if there are no labels.
     """
     sample = labelled_sample(documents, labels, "quality", max_rows_per_label)
+    counted = annotate(sample.rows, lambda texts: _counts(texts, split_words(texts)), COUNTS)
+    sample = sample.narrowed_to(counted.where(~thresholds.base_failed()))
     model = QualityModel(np.zeros(n_buckets), Calibration.constant(sample.prior))
     if not all(sample.sizes):
         return model
@@ -74,8 +83,14 @@ def fit_quality_model(
     if min(sample.sizes) >= MIN_ROWS_TO_HOLD_BACK:
         held_back = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
         fitting, calibrating = sample.rows.where(~held_back), sample.rows.where(held_back)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=25)
-    model = replace(model, weights=regression.fit(_feature_vectors(fitting, n_buckets)).coefficients.toArray())
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return pa.table({"weights": [_fit_share(rows.sort_by("doc_id"), n_buckets, penalty).tobytes()]})
+
+    n_shares = math.ceil(sum(sample.sizes) / ROWS_PER_SHARE)
+    shares = fitting.selectExpr("*", f"pmod(xxhash64(doc_id), {n_shares}) AS share").repartition(2 * n_shares, "share")
+    fitted = shares.groupBy("share").applyInArrow(fit, "weights binary").collect()
+    model = replace(model, weights=np.mean([np.frombuffer(row.weights) for row in sorted(fitted)], axis=0))
     scored = annotate(calibrating, lambda texts: {"margin": model.margins(split_words(texts))}, "margin double")
     margins, known = (column.to_numpy() for column in scored.select("margin", "label").toArrow().columns)
     return replace(model, calibration=Calibration.fit(margins, known, sample.prior))
@@ -98,10 +113,9 @@ def assess_quality(documents: DataFrame, model: QualityModel, thresholds: Thresh
         words = split_words(texts)
         return _counts(texts, words) | {"quality_score": shared.value.calibration(shared.value.margins(words))}
 
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (n_words < thresholds.min_words) | (100 * n_repeated > thresholds.max_repeat_percent * n_words)
+    measured, failed = annotate(documents, measure, f"{COUNTS}, quality_score double"), thresholds.base_failed()
     kept = ~failed & (F.col("quality_score") >= thresholds.min_score)
-    return annotate(documents, measure, COLUMNS).withColumns({"base_failed": failed, "kept": kept})
+    return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -173,14 +187,30 @@ def _frequencies(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray,
     return owners, buckets, counts / words.counts[owners]
 
 
-def _feature_vectors(rows: DataFrame, n_buckets: int) -> DataFrame:
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
-            owners, buckets, values = _frequencies(split_words(part["text"]), n_buckets)
-            kind, size = np.zeros(len(part), np.int8), np.full(len(part), n_buckets, np.int32)
-            cells = [lists(owners, pa.array(column), len(part)) for column in (buckets.astype(np.int32), values)]
-            vectors = pa.StructArray.from_arrays([kind, size, *cells], VectorUDT.sqlType().names)
-            yield pa.record_batch({"label": part["label"], "features": vectors})
-
-    schema = StructType().add("label", IntegerType()).add("features", VectorUDT())
-    return rows.select("label", "text").mapInArrow(vectorise, schema)
+def _fit_share(rows: pa.Table, n_buckets: int, penalty: float) -> np.ndarray:
+    """The weights for some rows, by Newton's method with conjugate gradients. A last, extra bucket is the intercept."""
+    labels, n = rows["label"].to_numpy(), len(rows)
+    texts, cells = rows["text"].combine_chunks(), [(np.arange(n), np.full(n, n_buckets), np.ones(n))]
+    for part in chunk_slices(texts):
+        owners, buckets, values = _frequencies(split_words(texts[part]), n_buckets)
+        cells.append((owners + part.start, buckets, values))
+    owners, buckets, values = map(np.concatenate, zip(*cells, strict=True))
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values * weights[buckets])
+
+    def mean_over_rows(factors: np.ndarray) -> np.ndarray:
+        return np.bincount(buckets, values * factors[owners]) / n
+
+    weights = np.zeros(n_buckets + 1)
+    for _ in range(NEWTON_STEPS):
+        guess = Calibration(1, 0)(margins(weights))
+        direction = residual = mean_over_rows(labels - guess) - penalty * weights
+        for _ in range(CONJUGATE_STEPS):
+            if (error := residual @ residual) < 1e-12:
+                break
+            bent = mean_over_rows(guess * (1 - guess) * margins(direction)) + penalty * direction
+            step = error / (direction @ bent)
+            weights, residual = weights + step * direction, residual - step * bent
+            direction = residual + direction * (residual @ residual) / error
+    return weights[:-1]

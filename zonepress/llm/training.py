@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +18,25 @@ class LabelledSample:
 
     rows: DataFrame
     sizes: tuple[int, int]
-    population: tuple[int, int]
+    population: tuple[float, float]
 
     @property
     def prior(self) -> float:
         """The share of label 1 in all the data, smoothed so that it is one half where there is none."""
         return (self.population[1] + 1) / (sum(self.population) + 2)
 
+    def narrowed_to(self, rows: DataFrame) -> LabelledSample:
+        """Some of the rows, as a sample of the part of the data that they stand for."""
+        rows = stage(rows.select(self.rows.columns))
+        sizes = _label_counts(rows)
+        shares = (size / max(before, 1) for size, before in zip(sizes, self.sizes, strict=True))
+        return LabelledSample(rows, sizes, tuple(map(operator.mul, self.population, shares)))
+
+
+def _label_counts(rows: DataFrame) -> tuple[int, int]:
+    counts = dict(rows.groupBy("label").count().collect())
+    return counts.get(0, 0), counts.get(1, 0)
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> LabelledSample:
     """At most ``per_class`` whole documents with label 0 and as many with label 1, chosen by a hash of their id.
@@ -40,8 +53,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
         .join(documents.select("doc_id").distinct(), "doc_id")
         .select("doc_id", "label")
     )
-    counts = dict(known.groupBy("label").count().collect())
-    population = counts.get(0, 0), counts.get(1, 0)
+    population = _label_counts(known)
     zeros, ones = (known.where(f"label = {n}").orderBy(F.xxhash64("doc_id")).limit(per_class) for n in (0, 1))
     rows = (
         documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
