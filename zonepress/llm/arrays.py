@@ -61,9 +61,9 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def byte_strings(data: np.ndarray | bytearray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`raw_bytes`."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -95,26 +95,3 @@ class _WithItsCode:
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of bounded size. A Python worker loads it once and keeps it, with its caches, across tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(model))
-
-
-class WorkerCache:
-    """Remembers results by byte string in about ``max_bytes``. What goes unused for half that volume is forgotten."""
-
-    ENTRY_BYTES = 150
-
-    def __init__(self, max_bytes: int = 128 * 2**20):
-        self.max_bytes = max_bytes
-        self._recent, self._older, self._used = {}, {}, 0
-
-    def get(self, keys: pa.Array, compute: Callable[[list[bytes]], list]) -> list:
-        """The results for distinct keys. Those that are not remembered are computed in one call."""
-        if self._used > self.max_bytes // 2:
-            self._recent, self._older, self._used = {}, self._recent, 0
-        keys, recent, older = keys.to_numpy(zero_copy_only=False).tolist(), self._recent, self._older
-        absent = [key for key in keys if key not in recent]
-        unknown = [key for key in absent if key not in older]
-        recent.update((key, older.pop(key)) for key in absent if key in older)
-        if unknown:
-            recent.update(zip(unknown, compute(unknown), strict=True))
-        self._used += self.ENTRY_BYTES * len(absent) + 3 * sum(map(len, absent))
-        return [recent[key] for key in keys]

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.llm.arrays import bounds_of, byte_strings, owners_of, ranges, raw_bytes
-from zonepress.llm.batches import WorkerCache, batch_maker, chunk_slices, share
-from zonepress.llm.tokenizing import Tokenizer, split_pre_tokens
+from zonepress.llm.batches import batch_maker, chunk_slices, share
+from zonepress.llm.lookup import WorkerCache
+from zonepress.llm.tokenizing import TOKEN, Tokenizer
 
-TOKEN = np.dtype("<u4")
 # A pool is packed when it reaches either size. Larger pools waste less room and take longer per piece.
 POOL_PIECES = 4096
 POOL_BYTES = 16 * 2**20
@@ -104,21 +104,17 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one byte string."""
-        pieces = split_pre_tokens(texts)
-        inner = self.cache.get(pieces.vocabulary, lambda keys: _as_bytes(self.tokenizer.encode_inner(keys)))
-        encoded = pa.array(inner + _as_bytes(self.tokenizer.encode(pieces.heads.to_pylist())), pa.large_binary())
+        pieces = self.tokenizer.split(texts)
+        inner = self.cache.get(pieces.vocabulary, self.tokenizer.encode_inner)
+        encoded = pa.concat_arrays([inner, self.tokenizer.encode(pieces.heads)])
         in_order = np.insert(pieces.ids, bounds_of(pieces.counts)[:-1], np.arange(len(inner), len(encoded)))
         data, bounds = raw_bytes(encoded.take(in_order))
         return byte_strings(data, bounds[bounds_of(pieces.counts + 1)])
 
 
-def _as_bytes(encoded: list[list[int]]) -> list[bytes]:
-    return [np.array(ids, TOKEN).tobytes() for ids in encoded]
-
-
 def _pieces(examples: pa.RecordBatch, encoder: _Encoder, end_id: int, limits: Limits) -> dict:
     n = len(examples)
-    ends = pa.array(_as_bytes([[end_id]]) * n, pa.large_binary())
+    ends = pa.array([np.array(end_id, TOKEN).tobytes()] * n, pa.large_binary())
     parts = pa.concat_arrays([encoder.encode(examples["prompt"]), encoder.encode(examples["text"]), ends])
     data, bounds = raw_bytes(parts.take(np.arange(3 * n).reshape(3, n).T.ravel()))
     sizes = np.diff(bounds).reshape(n, 3) // TOKEN.itemsize

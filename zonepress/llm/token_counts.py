@@ -8,77 +8,33 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.llm.arrays import mix, raw_bytes
-from zonepress.llm.batches import WorkerCache, annotate, batch_maker, chunks, share
-from zonepress.llm.tokenizing import Tokenizer, split_pre_tokens
-
-# A key is a pre-token's own bytes and their number, so a hit is never a collision. Longer pre-tokens always miss.
-KEY_BYTES = 24
-
-
-class LengthTable:
-    """Token counts of short pre-tokens, by open addressing in 25 bytes a slot and two slots an entry."""
-
-    def __init__(self, pre_tokens: pa.Array, lengths: np.ndarray):
-        self.keys = np.zeros((2 * len(lengths) + 1, KEY_BYTES // 8), np.uint64)
-        self.lengths = np.full(len(self.keys), -1, np.int8)
-        keys, slots, waiting = self._address(pre_tokens)
-        waiting = waiting[lengths[waiting] <= np.iinfo(np.int8).max]
-        while len(waiting):
-            at_free_slot = waiting[self.lengths[slots[waiting]] < 0]
-            winners = at_free_slot[np.unique(slots[at_free_slot], return_index=True)[1]]
-            self.keys[slots[winners]], self.lengths[slots[winners]] = keys[winners], lengths[winners]
-            waiting = waiting[~np.isin(waiting, winners)]
-            slots[waiting] = (slots[waiting] + 1) % len(self.keys)
-
-    def look_up(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The token count of each pre-token, or -1 if the table lacks it."""
-        found = np.full(len(pre_tokens), -1)
-        keys, slots, waiting = self._address(pre_tokens)
-        while len(waiting):
-            waiting = waiting[self.lengths[slots[waiting]] >= 0]
-            hit = (self.keys[slots[waiting]] == keys[waiting]).all(axis=1)
-            found[waiting[hit]] = self.lengths[slots[waiting[hit]]]
-            waiting = waiting[~hit]
-            slots[waiting] = (slots[waiting] + 1) % len(self.keys)
-        return found
-
-    def _address(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys, first slots, and which of the pre-tokens are short enough to have a key."""
-        data, bounds = raw_bytes(pre_tokens)
-        sizes = np.diff(bounds)
-        keys = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[bounds[:-1]]
-        keys *= np.arange(KEY_BYTES) < sizes[:, None]
-        keys[:, -1] = sizes.clip(max=KEY_BYTES)
-        keys, hashes = keys.view(np.uint64), np.zeros(len(sizes), np.uint64)
-        for part in keys.T:
-            hashes = mix(hashes ^ part)
-        return keys, (hashes % np.uint64(len(self.keys))).astype(np.int64), np.flatnonzero(sizes < KEY_BYTES)
-
-
-@dataclass(frozen=True)
+from zonepress.llm.batches import annotate, batch_maker, chunks, share
+from zonepress.llm.lookup import ABSENT, KEY_BYTES, KeyIndex, WorkerCache
+from zonepress.llm.tokenizing import Tokenizer, n_tokens
+
+
 class TokenCounter:
-    tokenizer: Tokenizer
-    frequent: LengthTable
-    cache: WorkerCache = field(default_factory=WorkerCache)
+    """Both tiers: the ``lengths`` of the ``frequent`` pre-tokens, and a cache for all others."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: pa.Array, lengths: np.ndarray):
+        self._tokenizer, self._frequent, self._cache = tokenizer, KeyIndex(len(frequent)), WorkerCache()
+        self._lengths = np.insert(lengths[self._frequent.add(frequent)], ABSENT, 0).astype(np.uint16)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces = split_pre_tokens(texts)
-        lengths = self.frequent.look_up(pieces.vocabulary)
-        missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = self.cache.get(pieces.vocabulary.take(missed), self._encoded_lengths)
-        head_lengths = [len(ids) for ids in self.tokenizer.encode(pieces.heads.to_pylist())]
-        return pieces.per_text(lengths) + np.array(head_lengths, np.int64)
+        pieces = self._tokenizer.split(texts)
+        entries = self._frequent.find(pieces.vocabulary)
+        lengths, missed = self._lengths[entries].astype(np.int64), np.flatnonzero(entries == ABSENT)
+        lengths[missed] = self._cache.get_numbers(pieces.vocabulary.take(missed), self._encoded_lengths, np.int32)
+        return pieces.per_text(lengths) + n_tokens(self._tokenizer.encode(pieces.heads))
 
-    def _encoded_lengths(self, pre_tokens: list[bytes]) -> list[int]:
-        return [len(ids) for ids in self.tokenizer.encode_inner(pre_tokens)]
+    def _encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        return n_tokens(self._tokenizer.encode_inner(pre_tokens))
 
 
 def build_token_counter(
@@ -94,18 +50,18 @@ def build_token_counter(
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for pieces in (split_pre_tokens(chunk) for batch in batches for chunk in chunks(batch["text"])):
+        for pieces in (tokenizer.split(chunk) for batch in batches for chunk in chunks(batch["text"])):
             uses = zip(pieces.vocabulary.to_numpy(zero_copy_only=False), np.bincount(pieces.ids).tolist())
             seen.update({pre_token: n for pre_token, n in uses if len(pre_token) < KEY_BYTES})
             if len(seen) > 4 * table_entries:
                 seen = Counter(dict(seen.most_common(2 * table_entries)))
-        chosen = [pre_token for pre_token, _ in seen.most_common(table_entries)]
-        yield to_batch({"pre_token": chosen, "length": [len(ids) for ids in tokenizer.encode_inner(chosen)]})
+        chosen = pa.array([pre_token for pre_token, _ in seen.most_common(table_entries)], pa.binary())
+        yield to_batch({"pre_token": chosen, "length": n_tokens(tokenizer.encode_inner(chosen))})
 
     fraction = min(1.0, surveyed_documents / max(documents.count(), 1))
     surveyed = documents.select(F.col("text").cast("string")).sample(fraction, seed=0).limit(surveyed_documents)
     table = surveyed.mapInArrow(most_frequent, columns).limit(table_entries).toArrow()
-    return TokenCounter(tokenizer, LengthTable(table["pre_token"].combine_chunks(), table["length"].to_numpy()))
+    return TokenCounter(tokenizer, table["pre_token"].combine_chunks(), table["length"].to_numpy())
 
 
 def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:

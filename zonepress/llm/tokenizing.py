@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from zonepress.llm.arrays import bounds_of, byte_strings, raw_bytes
+from zonepress.llm.words import NOT_BLANK, byte_class
 
+TOKEN = np.dtype("<u4")
+SPACE_SIGN = "▁"
 # A space after one of these may share a token with it: Unicode's white space, and SentencePiece's sign for a space.
-SPACE_LIKE = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["▁"]
-# Stands before a pre-token while it is encoded, so that the tokenizer does not take it for the start of a text.
-ANCHOR = "a"
+SPACE_LIKE = [chr(code) for code in range(0x3001) if chr(code).isspace()] + [SPACE_SIGN]
+ASCII_LETTERS = byte_class(rb"[A-Za-z]")
+# The sets of characters that a text may be cut before, the finest first.
+CUTS = (" \n.,", " ")
+# If a tokenizer treats the start of a text specially, a letter stands before each pre-token while it is encoded.
+ANCHORS = ("", "a")
+TEXTS_PER_CALL = 128
 # Phrases and spacings on which a tokenizer shows whether its tokens reach across words.
-PROBE = "  It's one of the best,  in the end \n\n of a day .\t 1 2 30 é ́ ▁ x = ( y ) "
+PROBE = "  It's one of the best,  in the end \n\n of a day .\t 1 2 30 é ́ ▁ x = ( y ).\nSo,\nno\n\ne.g. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,13 +58,14 @@ def _endings_of_space_like() -> np.ndarray:
     return endings
 
 
-def split_pre_tokens(texts: pa.Array) -> PreTokens:
-    """Cut before every space that follows a visible character. No byte is lost."""
+def split_pre_tokens(texts: pa.Array, cut_before: str) -> PreTokens:
+    """Cut before these characters: white space if it follows a visible character, others if they follow A to Z."""
     data, bounds = raw_bytes(texts)
-    is_space = np.append(data == ord(" "), False)
-    is_space[bounds] = False
-    cuts = np.flatnonzero(is_space)
-    cuts = cuts[~_endings_of_space_like()[data[cuts - 2], data[cuts - 1]]]
+    is_mark = np.append(np.any([data == ord(mark) for mark in cut_before], axis=0), False)
+    is_mark[bounds] = False
+    cuts = np.flatnonzero(is_mark)
+    follows_visible = ~_endings_of_space_like()[data[cuts - 2], data[cuts - 1]]
+    cuts = cuts[follows_visible & (ASCII_LETTERS[data[cuts - 1]] | ~NOT_BLANK[data[cuts]])]
     cuts_before = np.searchsorted(cuts, bounds)
     pieces = byte_strings(data, np.insert(cuts, cuts_before, bounds))
     is_head = np.zeros(len(pieces), bool)
@@ -63,40 +74,79 @@ def split_pre_tokens(texts: pa.Array) -> PreTokens:
     return PreTokens(pieces.filter(is_head), encoded.dictionary, encoded.indices.to_numpy(), np.diff(cuts_before))
 
 
+class _SentencePiece:
+    def __init__(self, content: bytes):
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(self, texts: list[str]) -> tuple[Iterable[int], Sequence[int]]:
+        """The ids of all texts end to end, and how many each text has."""
+        encoded = self._processor.encode(texts, num_threads=1)
+        return chain.from_iterable(encoded), list(map(len, encoded))
+
+    def vocabulary(self) -> list[str]:
+        return [self._processor.id_to_piece(token).replace(SPACE_SIGN, " ") for token in range(len(self._processor))]
+
+
+class _Tokenizers:
+    def __init__(self, content: bytes):
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: list[str]) -> tuple[Iterable[int], Sequence[int]]:
+        """The texts are passed as the words of one input. They are still encoded apart, at a lower cost for each."""
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)).tolist()
+
+    def vocabulary(self) -> list[str]:
+        return [self._tokenizer.decode([token], False) for token in range(self._tokenizer.get_vocab_size())]
+
+
 class Tokenizer:
     """A SentencePiece ``.model`` or a tokenizers ``.json``. It carries the file's content, so executors need no copy.
 
     No begin or end tokens are added, nothing is truncated or padded, and special strings inside a text are treated
-    as the library does by default. A tokenizer whose tokens are seen to reach across words is refused.
+    as the library does by default. Texts are cut as finely as the tokenizer allows, since small pre-tokens repeat more
+    often. A tokenizer whose tokens reach across words is refused.
     """
 
     def __init__(self, path: str):
-        self._is_sentencepiece = path.endswith(".model")
-        self._content = Path(path).read_bytes()
-        self._encode = None
-        probe = split_pre_tokens(pa.array([PROBE]))
-        pieces = self.encode(probe.heads.to_pylist()) + self.encode_inner(probe.vocabulary.take(probe.ids).to_pylist())
-        if [token for piece in pieces for token in piece] != self.encode([PROBE.encode()])[0]:
-            raise ValueError(f"{path} cannot encode a text word by word")
+        self._kind, self._content = _SentencePiece if path.endswith(".model") else _Tokenizers, Path(path).read_bytes()
+        vocabulary = pa.array(self._library.vocabulary())
+        for self._cut_before, self._anchor in product(CUTS, ANCHORS):
+            if not self.split(vocabulary).counts.any() and self._encodes_in_pieces(PROBE):
+                return
+        raise ValueError(f"{path} cannot encode a text word by word")
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_encode": None}
-
-    def _load(self) -> Callable[[list[str]], list[list[int]]]:
-        if self._is_sentencepiece:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self._content)
-            return lambda texts: processor.encode(texts, num_threads=1)
-        tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def encode(self, texts: list[bytes], before: str = "") -> list[list[int]]:
-        """The ids of whole texts, or of their heads."""
-        self._encode = self._encode or self._load()
-        return self._encode([before + text.decode(errors="replace") for text in texts]) if texts else []
-
-    def encode_inner(self, pre_tokens: list[bytes]) -> list[list[int]]:
-        """The ids that pre-tokens get inside a text."""
-        anchor, *encoded = self.encode([b"", *pre_tokens], before=ANCHOR)
-        return [ids[len(anchor) :] for ids in encoded]
+        return {name: value for name, value in vars(self).items() if name != "_library"}
+
+    @cached_property
+    def _library(self) -> _SentencePiece | _Tokenizers:
+        return self._kind(self._content)
+
+    def split(self, texts: pa.Array) -> PreTokens:
+        return split_pre_tokens(texts, self._cut_before)
+
+    def encode(self, texts: pa.Array, before: str = "") -> pa.Array:
+        """The ids of each whole text, or head of one, as a byte string of ``TOKEN``."""
+        ids, counts = [], []
+        for some in batched(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), TEXTS_PER_CALL):
+            their_ids, their_counts = self._library.encode([before + text.decode(errors="replace") for text in some])
+            ids += their_ids
+            counts += their_counts
+        return byte_strings(np.array(ids, TOKEN).view(np.uint8), bounds_of(counts) * TOKEN.itemsize)
+
+    def encode_inner(self, pre_tokens: pa.Array) -> pa.Array:
+        """Like :meth:`encode`, for the ids that pre-tokens get inside a text."""
+        of_anchor = self.encode(pa.array([self._anchor]))[0].as_py()
+        return pc.binary_replace_slice(self.encode(pre_tokens, self._anchor), 0, len(of_anchor), b"")
+
+    def _encodes_in_pieces(self, text: str) -> bool:
+        cut = self.split(pa.array([text]))
+        pieces = pa.concat_arrays([self.encode(cut.heads), self.encode_inner(cut.vocabulary).take(cut.ids)])
+        return b"".join(pieces.to_pylist()) == self.encode(pa.array([text]))[0].as_py()
+
+
+def n_tokens(encoded: pa.Array) -> np.ndarray:
+    return np.diff(raw_bytes(encoded)[1]) // TOKEN.itemsize
