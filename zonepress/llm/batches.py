@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonepress.llm.arrays import raw_bytes
+from zonepress.operators.columns import with_column_once
 
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches. No text is ever split.
 CHUNK_BYTES = 2 * 2**20
@@ -69,8 +70,7 @@ def scratch_name() -> str:
 def annotate(documents: DataFrame, measure: Callable[[pa.Array], Mapping[str, Any]], columns: str) -> DataFrame:
     """Add the columns that ``measure`` computes from a chunk of ``text``, replacing any of the same names.
 
-    Only the text is sent to Python. The call is marked as non-deterministic just to keep Spark from repeating it for
-    a later filter.
+    Only the text is sent to Python, and only once, whatever is done with the columns afterwards.
     """
     to_batch = batch_maker(columns)
 
@@ -78,7 +78,7 @@ def annotate(documents: DataFrame, measure: Callable[[pa.Array], Mapping[str, An
         return pa.concat_arrays([to_batch(measure(chunk)).to_struct_array() for chunk in chunks(texts)])
 
     fields, result = StructType.fromDDL(columns), scratch_name()
-    measured = documents.withColumn(result, F.arrow_udf(run, fields).asNondeterministic()(F.col("text").cast("string")))
+    measured = with_column_once(documents, result, F.arrow_udf(run, fields)(F.col("text").cast("string")))
     return measured.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 

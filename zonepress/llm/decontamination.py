@@ -79,7 +79,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Match
         merge = {"longest_match": F.greatest, "item_ids": F.concat, "spans": F.concat}
         found = found.withColumns({name: how(name, F.col(earlier)[name]) for name, how in merge.items()}).drop(earlier)
     n_hit = covered_length(F.col("spans.start_word"), F.col("spans.end_word"), F.col("n_words"))
-    return found.withColumns({"item_ids": F.sort_array(F.array_distinct("item_ids")), "n_hit": n_hit})
+    return found.withColumns({"item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))), "n_hit": n_hit})
 
 
 def decontaminate(
