@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -10,7 +10,7 @@ from tests.support.builders import edges
 from tests.support.compare import assert_rows
 from zonepress.operators import cascade, cycles
 from zonepress.operators.components import connected_components
-from zonepress.operators.reachability import reachable
+from zonepress.operators.reachability import reachable, reachable_from
 from zonepress.plans import cascades, documents
 from zonepress.sources.tables import open_tables
 
@@ -67,23 +67,44 @@ def test_paths_of_random_graphs(graph, tangles):
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_paths(pairs)])
 
 
-@pytest.mark.parametrize(
-    ("budget", "limits"),
-    [(1e9, {}), (1e9, {"HARMLESS_PAIRS": 0}), (0, {}), (0, {"PRUNING_HORIZON": 2})],
-    ids=["as a small graph", "as a large graph", "pruned", "partly pruned"],
-)
-def test_cascades_of_random_graphs(graph, tangles, budget, limits, monkeypatch):
-    for name, value in limits.items():
-        monkeypatch.setattr(cascade, name, value)
-    found = cascade.cascades(graph(sum(tangles, [])), paths_per_reference=budget)
+@pytest.mark.parametrize("together", [2**16, 4, 1], ids=["in one task", "partly scattered", "scattered"])
+def test_cascades_of_random_graphs(graph, tangles, together, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr(cascade, "IDS_PER_NEIGHBOURHOOD", together)
+    found = cascade.cascades(graph(sum(tangles, [])))
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_cascades(pairs)])
 
 
+def test_longest_paths_when_a_task_sees_only_some_references_of_a_document(graph, tangles, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    found = cascade.longest_paths(graph(sum(tangles, [])))
+    assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_longest(pairs)])
+
+
 def test_shortcuts_do_not_make_the_search_exponential(graph):
     every_shortcut = combinations(range(32), 2)
     assert_rows(cascade.cascades(graph(every_shortcut)), [(0, list(range(32)))])
 
 
+@pytest.mark.parametrize("length", [110, 600])
+def test_shortcuts_are_skipped_at_any_depth(graph, length):
+    ladder = [(n, n + step) for step in (1, 2) for n in range(length - step)]
+    assert_rows(cascade.cascades(graph(ladder)), [(0, list(range(length)))])
+
+
+def test_documents_that_nothing_cites_add_no_work(spark, source):
+    folder = source(
+        document_edge=edges((1, 2), *permutations(range(100, 114), 2)),
+        legal_document=[dict(titel="first"), dict(titel="second")],
+        plan_feature=[dict(dokument=1)],
+    )
+    tables = open_tables(spark, folder)
+    assert_rows(reachable_from(tables["document_edge"], tables["plan_feature"]), [(1, 2, 1)])
+    assert_rows(documents.document_tree_json(spark, folder).drop("tree_json"), [(1, 2, 1)])
+    assert_rows(documents.nested_feature_documents(spark, folder).select("dokumente.t_id"), [([1, 2],)])
+    assert_rows(documents.document_impact(spark, folder), [(1, 1, 1, 1), (2, 0, 1, 1)])
+
+
 def test_there_is_no_limit_on_depth(graph):
     chain = graph(pairwise(range(150)))
     assert cascade.all_paths(chain).selectExpr("count(*)", "max(depth)").first() == (150 * 151 // 2 - 1, 149)
@@ -97,9 +118,7 @@ def test_a_hub_on_a_cycle_is_not_compared_with_itself_pair_by_pair(spark):
     assert_rows(found.groupBy("ursprung").count(), [(1, leaves)])
 
 
-@pytest.mark.parametrize("closed_edges", [10**6, 0], ids=["as a small graph", "as a large graph"])
-def test_reach_and_cycles_of_random_graphs(graph, tangles, closed_edges, monkeypatch):
-    monkeypatch.setattr(cycles, "MAX_CLOSED_EDGES", closed_edges)
+def test_reach_and_cycles_of_random_graphs(graph, tangles):
     hops, shortest = {}, {}
     for pairs in tangles:
         for path in slow_paths(pairs):
@@ -112,6 +131,8 @@ def test_reach_and_cycles_of_random_graphs(graph, tangles, closed_edges, monkeyp
             groups[one].append(other)
     whole = graph(sum(tangles, []))
     assert_rows(reachable(whole), [(*pair, n) for pair, n in hops.items() if n])
+    even = whole.selectExpr("ursprung AS dokument").where("dokument % 2 = 0")
+    assert_rows(reachable_from(whole, even), [(*pair, n) for pair, n in hops.items() if n and pair[0] % 2 == 0])
     on_cycles = [(node, min(groups[node]), len(groups[node]), length) for node, length in shortest.items()]
     assert_rows(cycles.cycle_groups(whole), on_cycles)
 

@@ -1,0 +1,78 @@
+"""Settling the longest paths of those documents whose whole future one task holds, before anything is iterated."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import batched, islice
+
+import pyarrow as pa
+
+BATCHES_AT_ONCE = 30
+ROWS_PER_BATCH = 10_000
+
+_SCHEMA = pa.schema(dict(ids=pa.list_(pa.int64()), onward=pa.int64(), height=pa.int32(), on_cycle=pa.bool_()))
+
+Successors = Mapping[int, list[int]]
+
+
+def first_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn references (``ursprung``, ``hinweis``, ``n_out``, ``goes_on``) into the first legs of longest paths.
+
+    A document that depends on references which are not here gets no ``height``; its references are passed on.
+    """
+    while group := list(islice(batches, BATCHES_AT_ONCE)):
+        for rows in batched(_legs(pa.Table.from_batches(group).to_pydict()), ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows, strict=True)), _SCHEMA)
+
+
+def _legs(references: dict[str, list]) -> Iterator[tuple]:
+    successors, n_out = defaultdict(list), dict(zip(references["ursprung"], references["n_out"]))
+    for source, target in zip(references["ursprung"], references["hinweis"]):
+        successors[source].append(target)
+    ends = {target for target, goes_on in zip(references["hinweis"], references["goes_on"]) if not goes_on}
+    heights = dict.fromkeys(ends, 0)
+    for group in _groups_from_the_end(successors):
+        exits = {target for source in group for target in successors[source]} - group
+        if any(len(successors[source]) < n_out[source] for source in group) or not exits <= heights.keys():
+            yield from (([source], target, None, None) for source in group for target in successors[source])
+            continue
+        for source in group:
+            heights[source] = max(height for _, _, height in _ways_out(source, group, successors, heights))
+            for ids, onward, height in _ways_out(source, group, successors, heights):
+                if height == heights[source]:
+                    yield *(([*ids, onward], None) if onward in ends else (ids, onward)), height, len(group) > 1
+
+
+def _ways_out(source: int, group: set[int], successors: Successors, heights: dict[int, int]) -> Iterator[tuple]:
+    """Every path within the group, ending there or leaving it, with the depth that it can reach."""
+    paths = [[source]]
+    while paths:
+        ids = paths.pop()
+        yield ids, None, len(ids) - 1
+        for target in successors[ids[-1]]:
+            if target not in group:
+                yield ids, target, len(ids) + heights[target]
+            elif target not in ids:
+                paths.append([*ids, target])
+
+
+def _groups_from_the_end(successors: Successors) -> Iterator[set[int]]:
+    """The strongly connected groups, each after all that it leads to (Tarjan, 1972)."""
+    lowest, waiting, done = {}, [], len(successors)
+    for start in successors:
+        trail = [] if start in lowest else [(start, 0, iter(successors[start]))]
+        while trail:
+            node, place, targets = trail[-1]
+            if node not in lowest:
+                lowest[node] = place
+                waiting.append(node)
+            if (new := next((one for one in targets if one in successors and one not in lowest), None)) is not None:
+                trail.append((new, len(waiting), iter(successors[new])))
+                continue
+            trail.pop()
+            lowest[node] = min(place, *(lowest.get(target, done) for target in successors[node]))
+            if lowest[node] == place:
+                lowest.update(dict.fromkeys(group := waiting[place:], done))
+                del waiting[place:]
+                yield set(group)

@@ -3,86 +3,98 @@
 A *path* starts at a document that refers to something (its source), follows references and repeats no document.
 A source's *cascades* are its longest paths, except those whose documents all occur in another longest path.
 
-Paths are rows of ``ursprung`` (the source), ``hinweis`` (the last document), ``ids`` and ``depth``.
+Paths are rows of ``ursprung`` (the source), ``ids`` and ``depth``. A *leg* is the part of a path within one strongly
+connected group, which mostly is a single document, with the document that comes next as ``onward``.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.functions.kernels.heights import first_legs
 from zonepress.operators.cycles import edges_on_cycles
-from zonepress.operators.joins import measured_join, splittable_join, union_all
-from zonepress.session import checkpoint, checkpoint_measuring
-
-# If one pass would make more paths per reference than this, the search for longest paths prunes the graph first.
-PATHS_PER_REFERENCE = 50
-
-# A join that could not give more rows than this even if everything matched is run without further precautions.
-HARMLESS_PAIRS = 100_000_000
-
-# Pruning looks this many references ahead. What lies deeper is not pruned, which costs time but loses nothing.
-PRUNING_HORIZON = 64
-
-# A walk that returns to its source. It is no path, but shows that the source lies on a cycle.
-_CLOSED = "(depth > 0 AND ursprung = hinweis)"
+from zonepress.operators.joins import measured_join, splittable_join, tiled_join, union_all
+from zonepress.operators.reachability import distinct_steps
+from zonepress.session import checkpoint, checkpoint_measuring, stage
 
-_PATH_BYTES = "64 + 8 * depth"
+# Keys are counted per delivery, so documents that refer to each other mostly lie in one such range of ids.
+IDS_PER_NEIGHBOURHOOD = 2**16
 
+_PATH_BYTES = "56 + 8 * size(ids)"
 
-class _TooManyPaths(Exception):
-    """Listing all paths would exceed the budget."""
 
+def all_paths(edges: DataFrame) -> DataFrame:
+    """Every distinct path with its last document as ``hinweis``, including each source on its own at depth 0.
 
-@dataclass
-class _Budget:
-    """Watches the passes of :func:`_walks`. One that could be huge is counted before it runs, any other afterwards."""
-
-    paths_per_reference: float
-    most_per_source: float = math.inf
-
-    def check(self, heads: DataFrame, n_heads: int, tails: DataFrame, paths_per_pass: list[int]) -> None:
-        size = paths_per_pass[-1]
-        self.most_per_source = min(self.most_per_source + self.most_per_source**2, sum(paths_per_pass))
-        if n_heads * self.most_per_source > HARMLESS_PAIRS:
-            size, self.most_per_source = (
-                heads.selectExpr("via", "true AS is_head")
-                .union(tails.selectExpr("via", "false AS is_head"))
-                .groupBy("via")
-                .agg(F.expr("count_if(is_head) AS n_heads"), F.expr("count_if(NOT is_head) AS n_tails"))
-                .selectExpr("sum(double(n_heads) * n_tails)", "max(n_tails)")
-                .first()
+    Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
+    to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
+    """
+    newest = (
+        edges.where("ursprung IS NOT NULL")
+        .selectExpr("ursprung", "explode(array(ursprung, coalesce(hinweis, ursprung))) AS hinweis")
+        .distinct()
+        .selectExpr(
+            "*",
+            "IF(ursprung = hinweis, array(ursprung), array(ursprung, hinweis)) AS ids",
+            "int(ursprung != hinweis) AS depth",
+            "ursprung != hinweis AS growing",
+        )
+    )
+    known, known_bytes = [], 0
+    while True:
+        newest, all_bytes, growing_bytes = _kept(newest, "growing")
+        known.append(newest)
+        known_bytes += all_bytes
+        if not growing_bytes:
+            return union_all(known).drop("growing")
+        heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
+        tails = union_all(known).where("depth > 0").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
+        newest = (
+            measured_join(heads, growing_bytes, tails, known_bytes, ["via"])
+            .where("NOT arrays_overlap(head, slice(ids, 2, depth))")
+            .selectExpr(
+                "head[0] AS ursprung",
+                "hinweis",
+                "slice(head, 1, span) || ids AS ids",
+                "span + depth AS depth",
+                "span = depth AS growing",
             )
-        if size > self.paths_per_reference * paths_per_pass[0]:
-            raise _TooManyPaths
+        )
 
 
-def all_paths(edges: DataFrame) -> DataFrame:
-    """Every distinct path, including each source on its own at depth 0."""
-    walks, _ = _walks(edges)
-    return walks.where(f"NOT {_CLOSED}")
+def paths_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """The paths of only these distinct sources, one reference a pass. What they do not lead to costs nothing."""
+    steps, step_bytes = distinct_steps(edges)
+    found, front = [], sources.selectExpr("array(ursprung) AS ids", "ursprung AS via")
+    while True:
+        front, front_bytes, _ = _kept(front, "true")
+        found.append(front)
+        if not front_bytes:
+            return union_all(found).selectExpr("ids[0] AS ursprung", "ids", "size(ids) - 1 AS depth")
+        longer = measured_join(front, front_bytes, steps, step_bytes, ["via"]).where("NOT array_contains(ids, hinweis)")
+        front = longer.selectExpr("array_append(ids, hinweis) AS ids", "hinweis AS via")
 
 
-def longest_paths(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE) -> DataFrame:
+def longest_paths(edges: DataFrame) -> DataFrame:
     """The paths of greatest depth per source; ``on_cycle`` says whether the source lies on a cycle.
 
-    Where there are few paths, listing them all is quickest. Shortcuts can make their number exponential while the
-    longest stay few, so the passes are counted, and beyond the budget the search starts again on a pruned graph.
+    A path that leaves a strongly connected group cannot come back, so it goes on as a longest path of the document
+    that it reaches. The heights say which first legs begin a longest path, and only these are ever expanded. Each
+    pass continues the unfinished paths by those of their ``onward`` document, which doubles their number of legs.
     """
-    try:
-        walks, n_bytes = _walks(edges, _Budget(paths_per_reference))
-    except _TooManyPaths:
-        walks, n_bytes = _walks(_without_shorter_branches(edges))
-    sources = walks.groupBy("ursprung").agg(
-        F.expr(f"max(depth) FILTER (WHERE NOT {_CLOSED}) AS depth"), F.expr(f"bool_or({_CLOSED}) AS on_cycle")
-    )
-    return measured_join(walks.where(f"NOT {_CLOSED}"), sum(n_bytes), sources, n_bytes[0], ["ursprung", "depth"])
+    paths = _first_legs(edges)
+    while True:
+        paths, all_bytes, unfinished_bytes = _kept(paths, "onward IS NOT NULL")
+        if not unfinished_bytes:
+            return paths.selectExpr("ids[0] AS ursprung", "ids", "size(ids) - 1 AS depth", "on_cycle")
+        heads = paths.where("onward IS NOT NULL").selectExpr("onward AS via", "ids AS head", "on_cycle")
+        tails = paths.selectExpr("ids[0] AS via", "ids", "onward")
+        longer = measured_join(heads, unfinished_bytes, tails, all_bytes, ["via"])
+        paths = paths.where("onward IS NULL").union(longer.selectExpr("head || ids", "onward", "on_cycle"))
 
 
-def cascades(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE) -> DataFrame:
+def cascades(edges: DataFrame) -> DataFrame:
     """The cascades as ``ursprung`` and ``ids``, found without comparing all pairs of paths.
 
     If a source is on no cycle, a path that contains one of its longest paths must end in exactly those documents,
@@ -90,17 +102,13 @@ def cascades(edges: DataFrame, paths_per_reference: float = PATHS_PER_REFERENCE)
     the ending after the first document is enough, because that is a longest path again. Only paths that start on
     a cycle need all their endings and a real subset test, and the latter only among themselves.
     """
-    longest, measured = checkpoint_measuring(
-        longest_paths(edges, paths_per_reference).select("ids", "on_cycle"), n_on_cycle="count_if(on_cycle)"
-    )
+    longest = longest_paths(edges)
     # Every path claims its own set of documents and those of its endings. A cascade is its set's only claim.
     skips = "explode(sequence(0, IF(on_cycle, size(ids) - 1, least(size(ids) - 1, 1)))) AS skipped"
     claims = longest.selectExpr("ids", skips).selectExpr(
         "slice(ids, skipped + 1, size(ids)) AS documents", "IF(skipped = 0, ids, NULL) AS ids"
     )
-    if measured["n_on_cycle"]:
-        subsets = _proper_subsets(longest.where("on_cycle"), measured["n_on_cycle"])
-        claims = claims.union(subsets.selectExpr("ids AS documents", "NULL AS ids"))
+    claims = claims.union(_proper_subsets(longest.where("on_cycle")).selectExpr("ids AS documents", "NULL AS ids"))
     return (
         claims.groupBy(F.sort_array("documents"))
         .agg(F.expr("count(*) AS n_claims"), F.expr("max(ids) AS ids"))
@@ -135,105 +143,74 @@ def roots(edges: DataFrame) -> DataFrame:
     return counted.join(edges.selectExpr("hinweis AS ursprung").distinct(), "ursprung", "left_anti")
 
 
-def _walks(edges: DataFrame, budget: _Budget | None = None) -> tuple[DataFrame, list[int]]:
-    """All paths and the walks that close a cycle at their source, and how many bytes of them each pass made.
-
-    Each pass appends all known paths to the deepest ones, which are still ``growing``. That makes every path of up
-    to twice their depth exactly once, so the number of passes grows with the logarithm of the depth.
-    """
-    newest = (
-        edges.where("ursprung IS NOT NULL")
-        .selectExpr("ursprung", "explode(array(ursprung, coalesce(hinweis, ursprung))) AS hinweis")
-        .distinct()
-        .selectExpr(
-            "*",
-            "IF(ursprung = hinweis, array(ursprung), array(ursprung, hinweis)) AS ids",
-            "int(ursprung != hinweis) AS depth",
-            "ursprung != hinweis AS growing",
-        )
+def _kept(paths: DataFrame, unfinished: str) -> tuple[DataFrame, int, int]:
+    """The paths as a checkpoint, with the bytes of all of them and of the unfinished ones."""
+    paths, size = checkpoint_measuring(
+        paths, of_all=f"sum({_PATH_BYTES})", of_unfinished=f"sum(IF({unfinished}, {_PATH_BYTES}, 0))"
     )
-    known, paths_per_pass, bytes_per_pass = [], [], []
-    while True:
-        newest, measured = checkpoint_measuring(
-            newest,
-            n_paths="count_if(depth > 0)",
-            n_growing="count_if(growing)",
-            all_bytes=f"sum({_PATH_BYTES})",
-            growing_bytes=f"sum(IF(growing, {_PATH_BYTES}, 0))",
-        )
-        known.append(newest)
-        paths_per_pass.append(measured["n_paths"])
-        bytes_per_pass.append(measured["all_bytes"] or 0)
-        if not measured["n_growing"]:
-            return union_all(known).drop("growing"), bytes_per_pass
-
-        heads = newest.where("growing").selectExpr("hinweis AS via", "ids AS head", "depth AS span")
-        tails = union_all(known).where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis", "ids", "depth")
-        if budget:
-            budget.check(heads, measured["n_growing"], tails, paths_per_pass)
-        # A tail may share its first document with the head, and its last if that closes a cycle, but no other.
-        newest = (
-            measured_join(heads, measured["growing_bytes"], tails, sum(bytes_per_pass), ["via"])
-            .where("NOT arrays_overlap(head, slice(ids, 2, depth - int(hinweis = head[0])))")
-            .selectExpr(
-                "head[0] AS ursprung",
-                "hinweis",
-                "slice(head, 1, span) || ids AS ids",
-                "span + depth AS depth",
-                "span = depth AND hinweis != head[0] AS growing",
-            )
-        )
+    return paths, size["of_all"] or 0, size["of_unfinished"] or 0
 
 
-def _without_shorter_branches(edges: DataFrame) -> DataFrame:
-    """Drop the references that no longest path takes.
+def _first_legs(edges: DataFrame) -> DataFrame:
+    """The legs with which longest paths begin, as ``ids``, ``onward`` and ``on_cycle``.
 
-    A path that leaves a strongly connected group cannot come back, so it goes on to a successor of greatest height
-    whatever it has visited. References inside a group all stay.
+    Like a map-side aggregation, every task first settles what the references that it happens to hold decide.
     """
-    steps = edges.where("ursprung != hinweis").select("ursprung", "hinweis").distinct()
-    inside = edges_on_cycles(steps)
-    exits = checkpoint(steps.join(inside, ["ursprung", "hinweis"], "left_anti"))
-    rated = splittable_join(exits, _heights(inside, exits).withColumnRenamed("ursprung", "hinweis"), ["hinweis"])
-    best = rated.groupBy("ursprung").agg(F.expr("max(height) AS best"))
-    taken = splittable_join(rated, best, ["ursprung"]).where("height = best OR NOT settled")
-    bare_sources = edges.where("(ursprung != hinweis) IS NOT TRUE")
-    return union_all(part.select("ursprung", "hinweis") for part in (inside, taken, bare_sources))
-
-
-def _heights(inside: DataFrame, exits: DataFrame) -> DataFrame:
-    """The depth of each document's longest path: exact where ``settled``, a lower bound elsewhere."""
-    within = all_paths(inside).select("ursprung", "hinweis", "depth")
-    in_place = exits.selectExpr("explode(array(ursprung, hinweis)) AS id").selectExpr("id", "id", "0")
-    within = checkpoint(within.union(in_place).groupBy("ursprung", "hinweis").agg(F.expr("max(depth) AS depth")))
-    leaving = splittable_join(within.withColumnRenamed("hinweis", "via"), exits.toDF("via", "hinweis"), ["via"])
-    leaving = checkpoint(leaving.groupBy("ursprung", "hinweis").agg(F.expr("max(depth) + 1 AS depth")))
-
-    def greatest(options: DataFrame) -> DataFrame:
-        return options.groupBy("ursprung").agg(F.expr("max(height) AS height"), F.expr("bool_and(settled) AS settled"))
-
-    staying = within.selectExpr("ursprung", "depth AS height", "true AS settled")
-    heights = greatest(staying).withColumn("settled", F.lit(False))
-    for _ in range(PRUNING_HORIZON):
-        onward = splittable_join(leaving, heights.withColumnRenamed("ursprung", "hinweis"), ["hinweis"])
-        options = staying.union(onward.selectExpr("ursprung", "depth + height", "settled"))
-        heights, measured = checkpoint_measuring(greatest(options), n_open="count_if(NOT settled)")
-        if not measured["n_open"]:
-            break
-    return heights
-
-
-def _proper_subsets(paths: DataFrame, n_paths: int) -> DataFrame:
+    references = edges.where("ursprung IS NOT NULL").selectExpr("ursprung", "nullif(hinweis, ursprung) AS hinweis")
+    references = references.distinct()
+    degrees = references.groupBy("ursprung").agg(F.count("hinweis").alias("n_out"))
+    going_on = degrees.where("n_out > 0").selectExpr("ursprung AS hinweis", "true AS goes_on")
+    steps = splittable_join(splittable_join(references.dropna(), degrees, ["ursprung"]), going_on, ["hinweis"], "left")
+    steps = steps.selectExpr("*", f"ursprung div {IDS_PER_NEIGHBOURHOOD} AS nearby").hint("rebalance", "nearby")
+    legs = steps.mapInArrow(first_legs, "ids array<bigint>, onward bigint, height int, on_cycle boolean")
+    bare_sources = degrees.where("n_out = 0").selectExpr("array(ursprung)", "NULL", "0", "false")
+    legs, measured = checkpoint_measuring(legs.union(bare_sources), n_open="count_if(height IS NULL)")
+    settled = legs.where("height IS NOT NULL")
+    if measured["n_open"]:
+        remaining = legs.where("height IS NULL").selectExpr("ids[0] AS ursprung", "onward AS hinweis")
+        settled = settled.unionByName(_remaining_legs(remaining, settled))
+    return settled.drop("height")
+
+
+def _remaining_legs(steps: DataFrame, settled: DataFrame) -> DataFrame:
+    """The first legs of the documents that no single task could settle, from all of their references."""
+    inside = checkpoint(edges_on_cycles(steps))
+    exits = steps.join(inside, steps.columns, "left_anti").toDF("hinweis", "onward")
+    sources = steps.select("ursprung").distinct()
+    alone = sources.join(inside.select("ursprung").distinct(), "ursprung", "left_anti")
+    within = all_paths(inside).selectExpr("ids", "hinweis", "true AS on_cycle")
+    within = within.union(alone.selectExpr("array(ursprung)", "ursprung", "false"))
+
+    # ``ahead`` is the height of the onward document: null while that is open, and 0 for one that leads nowhere.
+    known = settled.selectExpr("ids[0] AS onward", "height AS ahead").distinct()
+    known = known.union(sources.selectExpr("ursprung", "NULL")).selectExpr("*", "true AS is_source")
+    leaving = splittable_join(tiled_join(within, exits, ["hinweis"]), known, ["onward"], "left").selectExpr(
+        "IF(is_source, ids, array_append(ids, onward)) AS ids",
+        "IF(is_source, onward, NULL) AS onward",
+        "size(ids) + IF(is_source, ahead, 0) AS height",
+        "on_cycle",
+    )
+    legs = leaving.union(within.selectExpr("ids", "NULL", "size(ids) - 1", "on_cycle"))
+    legs, taken = stage(legs.selectExpr("*", "ids[0] AS ursprung")), []
+    while not legs.isEmpty():
+        greatest = F.expr("IF(count(height) = count(*), max(height), NULL) AS best")
+        heights = stage(legs.groupBy("ursprung").agg(greatest).dropna())
+        legs = splittable_join(legs, heights, ["ursprung"], "left")
+        taken.append(legs.where("height = best").drop("ursprung", "best"))
+        legs = legs.where("best IS NULL").drop("best")
+        legs = splittable_join(legs, heights.toDF("onward", "ahead"), ["onward"], "left", null_salt="ids")
+        legs = stage(legs.withColumn("height", F.expr("coalesce(height, size(ids) + ahead)")).drop("ahead"))
+    return union_all(taken)
+
+
+def _proper_subsets(paths: DataFrame) -> DataFrame:
     """The ``ids`` that all occur in a longer path.
 
-    A path is compared only with those that pass through one of its documents. Any will do; among many paths it is
-    worth finding the rarest, so that a hub on a cycle is never the one.
+    A path is compared only with those that pass through its rarest document, so a hub on a cycle is never the one.
     """
     members = paths.selectExpr("ids", "explode(ids) AS id")
-    probes = paths.selectExpr("ids", "element_at(ids, -1) AS id")
-    if n_paths**2 > HARMLESS_PAIRS:
-        counted = splittable_join(members, members.groupBy("id").count(), ["id"])
-        probes = counted.groupBy("ids").agg(F.expr("min(struct(count, id)).id AS id"))
+    counted = splittable_join(members, members.groupBy("id").count(), ["id"])
+    probes = counted.groupBy("ids").agg(F.expr("min(struct(count, id)).id AS id"))
     return (
         splittable_join(probes, members.withColumnRenamed("ids", "longer"), ["id"])
         .where("size(longer) > size(ids) AND size(array_except(ids, longer)) = 0")

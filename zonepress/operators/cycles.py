@@ -1,4 +1,4 @@
-"""Documents that lead back to themselves."""
+"""Documents that lead back to themselves. No step pairs up the members of a group, however large it is."""
 
 from __future__ import annotations
 
@@ -8,23 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.operators.joins import splittable_join, union_all
-from zonepress.operators.reachability import shortest_hops
 from zonepress.session import checkpoint, checkpoint_measuring, stage
 
-# Up to this many edges may be closed transitively, which takes the fewest passes. Beyond it, no step pairs up the
-# members of a group, so that one huge group costs no more than its edges.
-MAX_CLOSED_EDGES = 3_000
-
 # Every edge once in its own direction and once against it.
 _BOTH_WAYS = "stack(2, true, ursprung, hinweis, false, hinweis, ursprung) AS (forward, node, next)"
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each ``dokument`` on a cycle, with its strongly connected group and the length of its shortest cycle."""
-    core, n_edges = _trimmed(edges)
-    if n_edges <= MAX_CLOSED_EDGES:
-        return _from_closure(shortest_hops(core))
-    inner = checkpoint(_inside_groups(core))
+    inner = checkpoint(_inside_groups(_trimmed(edges)))
     members = inner.selectExpr("ursprung AS dokument", "group_id").distinct()
     sizes = inner.groupBy("group_id").agg(
         F.expr("count(DISTINCT ursprung) AS group_size"), F.expr("count(*) AS n_edges")
@@ -38,11 +30,10 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
     """The distinct edges that lie on a cycle."""
-    core, _ = _trimmed(edges)
-    return _inside_groups(core).select("ursprung", "hinweis")
+    return _inside_groups(_trimmed(edges)).select("ursprung", "hinweis")
 
 
-def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+def _trimmed(edges: DataFrame) -> DataFrame:
     """Peel off edges that nothing enters or nothing continues, for as long as this at least halves the graph.
 
     No such edge lies on a cycle, and most references are of this kind.
@@ -55,24 +46,11 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
         edges = splittable_join(edges, continued, ["hinweis"], "left_semi")
         edges, measured = checkpoint_measuring(edges, n_edges="count(*)")
         left = measured["n_edges"]
-        if before is not None and (left <= MAX_CLOSED_EDGES or 2 * left >= before):
-            return edges, left
+        if before is not None and 2 * left >= before:
+            return edges
         before = left
 
 
-def _from_closure(pairs: DataFrame) -> DataFrame:
-    backwards = pairs.selectExpr("hinweis AS ursprung", "ursprung AS hinweis")
-    return (
-        pairs.join(backwards, ["ursprung", "hinweis"], "left_semi")
-        .groupBy(F.expr("ursprung AS dokument"))
-        .agg(
-            F.expr("min(hinweis) AS group_id"),
-            F.expr("count(*) AS group_size"),
-            F.expr("min(hops) FILTER (WHERE ursprung = hinweis) AS shortest_cycle"),
-        )
-    )
-
-
 def _inside_groups(edges: DataFrame) -> DataFrame:
     """The distinct edges within strongly connected groups, with the group's smallest id as ``group_id``.
 

@@ -10,10 +10,17 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonepress.session import stage
 
 # A side that is read from many small checkpoint files is merged into tasks of about this size.
 BYTES_PER_TASK = 64 * 2**20
 
+# The pairs of a key are dealt out in square tiles of at least this side, and in at most so many tiles per partition.
+TILE_SIDE = 128
+TILES_PER_PARTITION = 16
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_salt: str | None = None
@@ -37,6 +44,37 @@ def splittable_join(
     )
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join that shares out each key by the rows that it will *make*.
+
+    A key that is frequent on both sides has few bytes and a huge output, which adaptive execution does not see. So
+    the keys are counted first, and the pairs of such a key are cut into tiles that go to different tasks.
+    """
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false")).dropna()
+    side = f"greatest({TILE_SIDE}, sqrt(n_left * n_right / {TILES_PER_PARTITION * n_tasks}))"
+    crowded = stage(
+        keys.groupBy(*on)
+        .agg(F.expr("double(count_if(is_left)) AS n_left"), F.expr("double(count_if(NOT is_left)) AS n_right"))
+        .where(f"n_left * n_right > {TILE_SIDE**2}")
+        .selectExpr(*on, f"ceil(n_left / {side}) AS left_parts", f"ceil(n_right / {side}) AS right_parts")
+    )
+    if crowded.isEmpty():
+        return splittable_join(left, right.hint("merge"), on)
+    tile = [*on, "left_part", "right_part"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        columns = ", ".join(rows.columns)
+        parts = splittable_join(rows, crowded, on, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({columns}), coalesce({own}_parts, 1)) AS {own}_part",
+            f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
+        )
+        return parts.repartition(n_tasks, *tile)
+
+    return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
     """Add the columns of the dimension row that each row refers to. Null and dangling references give nulls."""
     return splittable_join(rows, dimension, on, "left", null_salt="t_id")
@@ -54,9 +92,9 @@ def enrich_where(rows: DataFrame, references: Sequence[str], enrich: Callable[[D
 
 
 def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_bytes: int, on: Sequence[str]) -> DataFrame:
-    """An inner :func:`splittable_join` of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
+    """An inner equi-join of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
 
-    The right side is broadcast if it is small enough, else the left; if neither is, both are shuffled.
+    The right side is broadcast if it is small enough, else the left; if neither is, they meet in a :func:`tiled_join`.
     """
     spark = left.sparkSession
     limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -65,7 +103,7 @@ def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_byte
     if left_bytes <= limit:
         n_tasks = max(2 * spark.sparkContext.defaultParallelism, int(right_bytes // BYTES_PER_TASK))
         return splittable_join(left.hint("broadcast"), right.coalesce(n_tasks), on)
-    return splittable_join(left, right.hint("merge"), on)
+    return tiled_join(left, right, on)
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:

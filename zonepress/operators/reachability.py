@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import measured_join, splittable_join
+from zonepress.operators.joins import measured_join, splittable_join, union_all
 from zonepress.session import checkpoint_measuring
 
 
@@ -36,8 +36,34 @@ def reachable(edges: DataFrame) -> DataFrame:
     return pairs.selectExpr("ursprung AS dokument", "hinweis AS dok_referenz", "hops")
 
 
+def distinct_steps(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The references that lead somewhere else, from ``via`` to ``hinweis``, as a checkpoint, and their bytes."""
+    steps = edges.where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis").distinct()
+    steps, size = checkpoint_measuring(steps, n_bytes="32 * count(*)")
+    return steps, size["n_bytes"]
+
+
+def reachable_from(edges: DataFrame, *citing: DataFrame) -> DataFrame:
+    """Like :func:`reachable`, but only for each ``dokument`` of the citing rows. What none leads to costs nothing.
+
+    This is a breadth-first search, in which each start follows each reference once at most.
+    """
+    steps, step_bytes = distinct_steps(edges)
+    starts = union_all(rows.select("dokument") for rows in citing).dropna().distinct()
+    found, front = [], starts.selectExpr("dokument", "dokument AS via", "0 AS hops")
+    while True:
+        front, size = checkpoint_measuring(front, n_bytes="32 * count(*)")
+        found.append(front)
+        if not size["n_bytes"]:
+            return union_all(found).where("hops > 0").withColumnRenamed("via", "dok_referenz")
+        further = measured_join(front, size["n_bytes"], steps, step_bytes, ["via"])
+        further = further.selectExpr("dokument", "hinweis AS via", "hops + 1 AS hops")
+        nearest = union_all([further, *found]).groupBy("dokument", "via").agg(F.min("hops").alias("hops"))
+        front = nearest.where(f"hops = {len(found)}")
+
+
 def with_reachable(starts: DataFrame, reach: DataFrame) -> DataFrame:
-    """Repeat each row for its ``dokument`` itself, at 0 hops, and for everything that :func:`reachable` gives it."""
+    """Repeat each row for its ``dokument`` itself, at 0 hops, and for everything that it has in ``reach``."""
     starts = starts.where("dokument IS NOT NULL")
     themselves = starts.selectExpr("*", "dokument AS dok_referenz", "0 AS hops")
     return themselves.unionByName(splittable_join(starts, reach, ["dokument"]))

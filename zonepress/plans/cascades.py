@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonepress.operators import cascade, catalogue
 from zonepress.operators.cycles import cycle_groups
 from zonepress.operators.joins import splittable_join
-from zonepress.operators.reachability import reachable, with_reachable
+from zonepress.operators.reachability import reachable, reachable_from, with_reachable
 from zonepress.session import side_by_side
 from zonepress.sources.tables import Source, open_tables
 
@@ -102,7 +102,7 @@ def cascade_lost_documents(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     edges, links = tables["document_edge"], catalogue.links_of_existing_types(tables).distinct()
-    reach, members = side_by_side(spark, lambda: reachable(edges), lambda: cascade.cascade_members(edges))
+    reach, members = side_by_side(spark, lambda: reachable_from(edges, links), lambda: cascade.cascade_members(edges))
     published = cascade.with_cascades(links, members).where(f"in_cascade OR {catalogue.IS_ZONING}")
     lost = (
         with_reachable(links, reach)

@@ -13,15 +13,16 @@ from zonepress.model.capture import LEGAL_DOCUMENT, PLAN_DOCUMENT
 from zonepress.model.tables import Tables
 from zonepress.operators import cascade, catalogue
 from zonepress.operators.components import connected_components
-from zonepress.operators.joins import lookup, splittable_join, union_all
-from zonepress.operators.reachability import reachable, with_reachable
+from zonepress.operators.joins import lookup, splittable_join, tiled_join, union_all
+from zonepress.operators.numbering import with_row_number
+from zonepress.operators.reachability import reachable_from, with_reachable
 from zonepress.sources.tables import Source, open_tables
 
-# Each of a branch's sorted paths opens a node, then closes every node that the next path does not lie under.
+# Each of a branch's nodes is opened in turn, and then every node is closed that the next one does not lie under.
 _BRANCH_JSON = """
-    IF(branch IS NULL, NULL, replace(array_join(transform(paths, (path, i) ->
-        '{"t_id":' || element_at(path, -1) || ',"hinweise":['
-        || repeat(']}', size(path) + 1 - IF(i + 1 < size(paths), size(paths[i + 1]), 2))
+    IF(branch IS NULL, NULL, replace(array_join(transform(nodes, (node, i) ->
+        '{"t_id":' || node.id || ',"hinweise":['
+        || repeat(']}', node.depth + 1 - IF(i + 1 < size(nodes), nodes[i + 1].depth, 1))
     ), ''), '}{', '},{'))
 """
 _TREE_JSON = """concat('{"t_id":', root_id, ',"hinweise":[', branches, ']}')"""
@@ -66,7 +67,7 @@ def document_relay_edges(spark: SparkSession, source: Source) -> DataFrame:
     edges = open_tables(spark, source)["document_edge"]
     outgoing = edges.selectExpr("t_id AS edge_id", "ursprung", "hinweis")
     incoming = edges.selectExpr("t_id AS incoming_edge_id", "hinweis AS ursprung")
-    pairs = splittable_join(outgoing, incoming, ["ursprung"])
+    pairs = tiled_join(outgoing, incoming, ["ursprung"])
     return pairs.select("edge_id", "incoming_edge_id", "ursprung", "hinweis")
 
 
@@ -77,11 +78,12 @@ def document_tree_json(spark: SparkSession, source: Source) -> DataFrame:
     is written out on its own, so a root with very many references is shared among tasks.
     """
     edges = open_tables(spark, source)["document_edge"]
-    nodes = splittable_join(cascade.all_paths(edges), cascade.roots(edges), ["ursprung"], "left_semi")
+    nodes = with_row_number(cascade.paths_from(cascade.roots(edges), edges), ["ids"], "place")
+    in_order = "sort_array(collect_list(struct(place, element_at(ids, -1) AS id, depth))) AS nodes"
     return (
         nodes.groupBy(F.expr("ursprung AS root_id"), F.expr("get(ids, 1) AS branch"))
-        .agg(F.expr("sort_array(collect_list(ids)) AS paths"), F.expr("max(depth) AS depth"))
-        .selectExpr("root_id", "branch", "depth", "size(paths) AS n_nodes", f"{_BRANCH_JSON} AS branch_json")
+        .agg(F.expr(in_order), F.expr("max(depth) AS depth"))
+        .selectExpr("root_id", "branch", "depth", "size(nodes) AS n_nodes", f"{_BRANCH_JSON} AS branch_json")
         .groupBy("root_id")
         .agg(
             F.expr("coalesce(listagg(branch_json, ',') WITHIN GROUP (ORDER BY branch), '') AS branches"),
@@ -141,6 +143,10 @@ def feature_document_links(spark: SparkSession, source: Source) -> DataFrame:
     return via_type.union(only_own.selectExpr("t_id", "dokument", "layer", "true", "false"))
 
 
+def _cited_reach(tables: Tables) -> DataFrame:
+    return reachable_from(tables["document_edge"], tables["plan_feature"], catalogue.links_of_existing_types(tables))
+
+
 def _type_basis(tables: Tables, reach: DataFrame) -> DataFrame:
     """Each existing type with every id that its links lead to, and the fewest hops."""
     reached = with_reachable(catalogue.links_of_existing_types(tables).distinct(), reach)
@@ -158,7 +164,7 @@ def nested_feature_documents(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     features = tables["plan_feature"].select("t_id", "layer", "typ", "dokument")
-    reach = reachable(tables["document_edge"])
+    reach = _cited_reach(tables)
     details = tables["legal_document"].selectExpr(
         "t_id AS dok_referenz", "titel", f"{absolute_link('textimweb')} AS url"
     )
@@ -182,7 +188,7 @@ def document_impact(spark: SparkSession, source: Source) -> DataFrame:
     leads to is added only where its type does not lead there too, so each feature counts once.
     """
     tables = open_tables(spark, source)
-    reach = reachable(tables["document_edge"])
+    reach = _cited_reach(tables)
     basis = _type_basis(tables, reach)
     features = tables["plan_feature"]
     per_type = features.groupBy("typ", "layer", "t_datasetname").count()
