@@ -18,7 +18,7 @@ from zonepress.model.publication import DOCUMENT_FIELDS, FEATURE_FIELDS, PLAN_FI
 from zonepress.model.tables import Field, Tables
 from zonepress.operators import catalogue
 from zonepress.operators.catalogue import as_published, in_layers, own_references
-from zonepress.operators.joins import enrich_where, lookup
+from zonepress.operators.joins import enrich_where, lookup, splittable_join
 
 
 def described_columns(layers: Sequence[str] = LAYERS) -> list[str]:
@@ -33,30 +33,33 @@ def described_features(tables: Tables) -> DataFrame:
     return lookup(features, _published_types(tables, LAYERS), "typ", "layer")
 
 
+def unmerged_features(tables: Tables) -> DataFrame:
+    """Like :func:`flat_features`, but with a row of its own for every feature."""
+    return _fold_singly(_with_all_texts(tables["plan_feature"], tables, LAYERS), ["t_id", *described_columns()])
+
+
 def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
     """The rows of the flat feature tables.
 
-    Equal features merge into one row that has the smallest of their keys and pools their documents.
+    Equal features merge into one row that has the smallest of their keys and pools their documents. They are rare, so
+    they are looked for by a digest, and only features that share theirs with another are grouped and compared.
     """
-    references, columns = own_references(layers), described_columns(layers)
-
-    def with_cited(features: DataFrame) -> DataFrame:
-        if "plandokument" in references:
-            features = _with_plan(features, tables)
-        return _with_own_texts(features, tables, DOCUMENT_FIELDS)
-
-    features = enrich_where(in_layers(tables["plan_feature"], layers), references, with_cited)
-    types = with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
+    features, columns = in_layers(tables["plan_feature"], layers), described_columns(layers)
+    own_columns = ", ".join(["t_datasetname", "layer", "t_ili_tid", *(field.name for field in FEATURE_FIELDS)])
+    features = features.selectExpr("*", f"xxhash64({own_columns}) AS digest")
+    shared = features.groupBy("digest").agg(F.expr("count(*) > 1 AS may_merge")).where("may_merge")
+    marked = _with_all_texts(splittable_join(features, shared, ["digest"], "left"), tables, layers)
     merged = (
-        lookup(features, types, "typ", "layer")
+        marked.where("may_merge")
         .groupBy(*columns, "t_datasetname")
         .agg(
             F.expr("min(t_id) AS t_id"),
             F.expr("collect_set(type_texts) AS of_types"),
-            F.expr("collect_set(own_texts) AS own" if references else "CAST(array() AS array<array<string>>) AS own"),
+            F.expr("collect_set(own_texts) AS own"),
         )
     )
-    return _fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS)
+    single = _fold_singly(marked.where("may_merge IS NULL"), ["t_id", *columns])
+    return single.union(_fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS))
 
 
 def with_document_texts(
@@ -81,7 +84,22 @@ def with_folded_documents(
     of both, as well as ``own_texts``, which is null unless the feature has a document of its own.
     """
     features = lookup(_with_own_texts(features, tables, fields), types, "typ", "layer")
-    return _fold(features, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
+    return _fold_singly(features, keep, fields)
+
+
+def _with_all_texts(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
+    """Add the plan document, ``own_texts`` and last the type, so that its ``type_texts`` cross no shuffle per feature."""
+    references = own_references(layers)
+
+    def with_cited(citing: DataFrame) -> DataFrame:
+        if "plandokument" in references:
+            citing = _with_plan(citing, tables)
+        return _with_own_texts(citing, tables, DOCUMENT_FIELDS)
+
+    if not references:
+        features = features.selectExpr("*", "CAST(NULL AS array<string>) AS own_texts")
+    types = with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
+    return lookup(enrich_where(features, references, with_cited), types, "typ", "layer")
 
 
 def _with_plan(features: DataFrame, tables: Tables) -> DataFrame:
@@ -100,6 +118,10 @@ def _with_own_texts(features: DataFrame, tables: Tables, fields: Sequence[Field]
     return joined.selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
 
 
+def _fold_singly(rows: DataFrame, keep: Sequence[str], fields: Sequence[Field] = DOCUMENT_FIELDS) -> DataFrame:
+    return _fold(rows, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
+
+
 def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields: Sequence[Field]) -> DataFrame:
     """Pool a row's arrays of ``type_texts`` and of ``own_texts``, and join each field's texts; null if it has none.
 
