@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "binary": pa.binary(),
     "decimal(3,2)": pa.decimal128(3, 2),
+    "decimal(12,2)": pa.decimal128(12, 2),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 

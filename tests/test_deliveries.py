@@ -23,8 +23,9 @@ from tests.support.compare import assert_rows
 from tests.support.slow_deliveries import accepted_by_dataset, parts_of, read_deliveries, text_of, value_of
 from tests.support.slow_geometry import Shape, circle_through, measure_with_arcs
 from zonepress.model.capture import CAPTURE_TABLES, MANDATORY, UNIQUE_IN_DELIVERY
-from zonepress.model.logs import FINDINGS, UNREADABLE_FILES
+from zonepress.model.logs import FINDINGS, LOST_CONTENT, UNREADABLE_FILES
 from zonepress.plans import deliveries, history
+from zonepress.plans.imports import import_replace_datasets
 from zonepress.sources.store import TableStore
 
 FAULTS = ("tid", "reference", "code", "value", "width")
@@ -145,11 +146,44 @@ def test_features_from_a_folder_of_files(spark, tmp_path, target):
     (inbox / "2403_cut.xtf").write_text(text[:-20], encoding="utf-8")
     (inbox / "2405_empty.xtf").touch()
     (inbox / "2404_notes.txt").write_text(text, encoding="utf-8")
+    (inbox / "2406").write_text(f'<?xml version="1.0" encoding="UTF-16"?>{text}', encoding="utf-16")
+    (inbox / "2407.Xtf").write_text(f'<?xml version="1.0"{" " * 200}encoding="windows-1252"?>{text}', encoding="cp1252")
+    (inbox / "2408.xtf").write_text(text, encoding="utf-16-be")
+    (inbox / "2409_half.xtf").write_bytes(text.encode("utf-16")[:-1])
+    (inbox / "_2410.xtf").write_text(text, encoding="utf-8")
     rows = deliveries.import_read_features(spark, os.fspath(inbox), target)
-    expected = [(dataset, "Grün & schön", date(2024, 5, 6)) for dataset in ("2401", "abcd")]
+    datasets = ("2401", "abcd", "2404", "2406", "2407", "2408")
+    expected = [(dataset, "Grün & schön", date(2024, 5, 6)) for dataset in datasets]
     assert_rows(rows.select("t_datasetname", "bemerkungen", "datum"), expected * 2)
-    set_aside = TableStore(spark, target).read(UNREADABLE_FILES)
-    assert_rows(set_aside.select("file_name", "xml_text"), [("2403_cut.xtf", text[:-20]), ("2405_empty.xtf", "")])
+    unreadable = [("2403_cut.xtf", text[:-20]), ("2405_empty.xtf", ""), ("2409_half.xtf", None), ("_2410.xtf", "")]
+    assert_rows(TableStore(spark, target).read(UNREADABLE_FILES).select("file_name", "xml_text"), unreadable)
+
+
+def test_names_and_ids_compare_exactly_and_every_object_counts(spark, source, target):
+    texts = [
+        xml_transfer(feature("f"), '<tree TID="f"><height>3</height></tree>'),
+        xml_transfer('<PLAN_FEATURE TID="f" LAYER="grundnutzung"/>'),
+        xml_transfer(model=" Landplan_V2 "),
+        xml_transfer(feature("f"), feature("f ")),
+        xml_transfer(xml_object("plan_type", "t", "grundnutzung"), feature("g", typ=" t ")),
+        xml_transfer(feature("f", bemerkungen="\ufffe")),
+    ]
+    folder = source(transfer_file=[delivery(n, text) for n, text in enumerate(texts)])
+    assert_rows(
+        deliveries.import_validate_files(spark, folder, target),
+        [
+            (0, True, True, 2, 2, 0, 0, 0, 0, False),
+            (1, True, True, 1, 0, 0, 0, 0, 0, True),
+            (2, True, False, 0, 0, 0, 0, 0, 0, False),
+            (3, True, True, 2, 0, 0, 0, 0, 0, True),
+            (4, True, True, 2, 0, 1, 0, 0, 0, False),
+            (5, False, *[None] * 7, False),
+        ],
+    )
+    strays = TableStore(spark, target).read(FINDINGS).where("fault = 'unknown_class'")
+    assert_rows(strays.select("file_id", "table_name", "tid"), [(0, "tree", "f"), (1, "PLAN_FEATURE", "f")])
+    read = deliveries.import_read_features(spark, folder).select("file_id", "t_ili_tid")
+    assert_rows(read, [(0, "f"), (3, "f"), (3, "f "), (4, "g")])
 
 
 def test_references_get_one_key_per_object(spark, folder, files):
@@ -218,11 +252,17 @@ def test_awkward_arcs(spark, source):
     check_built_geometries(spark, folder, read_deliveries(folder))
 
 
-def test_malformed_coordinates_give_no_geometry(spark, source):
-    shapes = ["<COORD><C1>east</C1><C2>1</C2></COORD>", "<COORD><C1>NaN</C1><C2>1</C2></COORD>", "<SURFACE/>", "words"]
-    text = xml_transfer(*(feature(f"f{n}", geometrie=shape) for n, shape in enumerate(shapes)))
-    built = deliveries.import_build_geometry(spark, source(transfer_file=[delivery(1, text)]))
-    assert_rows(built.select("kind", "geometrie", "area_m2"), [(None, None, None)] * len(shapes))
+def test_malformed_coordinates_keep_their_kind_and_are_logged(spark, source, target):
+    shapes = ["<COORD><C1>1,5</C1><C2>1</C2></COORD>", "<COORD><C1>NaN</C1><C2>1</C2></COORD>", "<SURFACE/>", "words"]
+    text = xml_transfer(*(feature(f"f{n}", geometrie=shape) for n, shape in enumerate(shapes)), '<tree TID="t"/>')
+    folder = source(transfer_file=[delivery(1, text)])
+    built = deliveries.import_build_geometry(spark, folder, target).select("kind", "geometrie", "area_m2")
+    assert_rows(built, [(kind, None, None) for kind in ("point", "point", "polygon", None)])
+    lost = [(1, "2401", "plan_feature", f"f{n}", shape.replace("/>", "></SURFACE>")) for n, shape in enumerate(shapes)]
+    assert_rows(TableStore(spark, target).read(LOST_CONTENT), lost)
+
+    assert_rows(import_replace_datasets(spark, folder, f"{target}-imported"), [("plan_feature", "2401", 4, 1)])
+    assert_rows(TableStore(spark, f"{target}-imported").read(LOST_CONTENT), [*lost, (1, "2401", "tree", "t", None)])
 
 
 def test_audit_log_is_written_once(spark, folder, files, target):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tests.support.compare import assert_rows
 from zonepress.model.tables import Table
 from zonepress.sources import store as store_module
-from zonepress.sources.store import DESTINATION, TableStore, append, replace, upsert
+from zonepress.sources.store import DESTINATION, TableStore, append, replace, shelve, upsert
 
 LEFT, RIGHT = (
     Table.of(name, key=("id",), id="int", t_datasetname="string", note="string") for name in ("left", "right")
@@ -55,6 +55,29 @@ def test_folders_whose_datasets_are_all_replaced_are_no_longer_live(spark, rows)
     assert len(store.live_folders()) == 2
 
 
+def test_a_large_dataset_has_its_own_files_which_are_not_scanned_once_it_is_replaced(spark, rows):
+    shelves = shelve({"a": 10**6, "b": 5, "c": 5, "d": 10**6})
+    assert shelves == [["a"], ["b", "c"], ["d"]]
+    content = rows("(1, 'a'), (2, 'b'), (3, 'c'), (4, 'd')").coalesce(1)
+    store = TableStore(spark).commit(replace(content, LEFT, shelves=shelves))
+    (file_of_a,) = store.read(LEFT, datasets=["a"]).inputFiles()
+    assert_rows(spark.read.parquet(file_of_a).select("id"), [(1,)])
+    assert_rows(store.read(LEFT, datasets=["b"]).select("id"), [(2,)])
+
+    store.commit(replace(rows("(5, 'a')"), LEFT, datasets=["a", "b"]))
+    assert file_of_a not in store.read(LEFT).inputFiles()
+    assert_rows(store.read(LEFT).select("id"), [(3,), (4,), (5,)])
+
+
+def test_appended_folders_are_merged_in_tiers(spark, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+    store = TableStore(spark)
+    for number in range(1, 7):
+        store.commit(append(rows(f"({number}, 'a')"), LEFT))
+        assert len(store.live_folders()) == number.bit_count()
+    assert_rows(store.read(LEFT, with_commit_no=True).select("id", "commit_no"), [(n, n) for n in range(1, 7)])
+
+
 def test_a_failed_commit_changes_no_table(spark, rows, target):
     TableStore(spark, target).commit(replace(rows("(1, 'a')"), LEFT), next_key=2)
     failing = spark.range(1).selectExpr("int(raise_error('stopped ' || id)) AS id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from zonepress.jobs import JOBS
 from zonepress.model.capture import CAPTURE_TABLES
-from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, IMPORT_LOG, REFUSED_FILES
+from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, IMPORT_LOG, LOST_CONTENT, REFUSED_FILES
 from zonepress.model.publication import PUBLICATION_TABLES, QUARANTINE
 from zonepress.plans.database_transfer import transfer_publication
 from zonepress.plans.deliveries import import_validate_files
@@ -30,7 +30,7 @@ from zonepress.sources.store import TableStore
 STORED_TABLES = {
     **PUBLICATION_TABLES,
     **CAPTURE_TABLES,
-    **{table.name: table for table in (IMPORT_LOG, REFUSED_FILES, FINDINGS, IMPORT_AUDIT, QUARANTINE)},
+    **{table.name: table for table in (IMPORT_LOG, REFUSED_FILES, FINDINGS, LOST_CONTENT, IMPORT_AUDIT, QUARANTINE)},
 }
 
 SHOWN_ROWS = 40

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from zonepress.functions.sql import let
+from zonepress.functions.sql import let, literal_map
 from zonepress.model.capture import LINE, POINT, POLYGON
 from zonepress.model.tables import Field, Table
 
@@ -35,8 +35,11 @@ def objects_as(table: Table, *members: str) -> str:
 
 
 def child_text(field: Field) -> str:
-    """What the object has for a column: a text, or for a reference the id of its target."""
-    return f"o.{field.name}._REF" if field.target else f"o.{field.name}"
+    """What the object has for a column: a trimmed text that is not empty, or for a reference the id of its target."""
+    if field.target:
+        return f"o.{field.name}._REF"
+    trimmed = rf"trim(BOTH ' \n\t\r' FROM o.{field.name})"
+    return f"IF({trimmed} != '', {trimmed}, NULL)"
 
 
 def child_values(fields: Iterable[Field]) -> list[str]:
@@ -54,12 +57,13 @@ def typed(text: str, type_: str) -> str:
 def coordinates(fragment: str) -> str:
     """A geometry's XML as a struct of ``kind`` and ``parts``, as :func:`zonepress.functions.geometry.build` takes them.
 
-    It is null if the fragment is no point, line or surface, or if a coordinate is missing or no number. The parser
-    keeps the order only among elements of one name, so arcs are read as COORD elements with an arc point.
+    ``kind`` is null if the fragment is no point, line or surface, and ``parts`` if a coordinate is missing or no number.
+    The parser keeps the order only among elements of one name, so arcs are read as COORD elements with an arc point.
     """
     unified = rf"'<G>' || regexp_replace({fragment}, r'<(/?)ARC\b', '<$1COORD') || '</G>'"
-    kind = f"CASE WHEN g.SURFACE IS NOT NULL THEN {POLYGON} WHEN g.POLYLINE IS NOT NULL THEN {LINE} ELSE {POINT} END"
-    delivered = f"""CASE {kind}
+    kinds = literal_map({"SURFACE": POLYGON, "POLYLINE": LINE, "COORD": POINT})
+    kind = rf"{kinds}[regexp_extract({fragment}, r'\A\s*<(\w+)', 1)]"
+    delivered = f"""CASE kind
         WHEN {POLYGON} THEN g.SURFACE.BOUNDARY.POLYLINE.COORD
         WHEN {LINE} THEN array(g.POLYLINE.COORD)
         ELSE array(array(g.COORD))
@@ -72,6 +76,6 @@ def coordinates(fragment: str) -> str:
     shape = let(
         "parts",
         f"transform({delivered}, part -> transform(part, v -> struct({numbers})))",
-        f"IF({complete}, struct({kind} AS kind, parts AS parts), NULL)",
+        f"struct(kind AS kind, IF(kind IS NOT NULL AND {complete}, parts, NULL) AS parts)",
     )
-    return let("g", f"from_xml({unified}, '{_GEOMETRY}')", shape)
+    return let("g", f"from_xml({unified}, '{_GEOMETRY}')", let("kind", kind, shape))

@@ -139,6 +139,40 @@ def border_segments(polygon: Column | str) -> Column:
     return segments(polygon)
 
 
+def ring_order(steps: Column | str) -> Column:
+    """For arrays of steps (``id``, ``successor``) that each make one ring: their positions in order, from the first on."""
+
+    @F.arrow_udf("array<int>")
+    def walk(batch: pa.Array) -> pa.Array:
+        sizes = np.asarray(pc.list_value_length(batch), np.int64)
+        ring, position = wkb.expand(0, sizes)
+        ids, successors = batch.flatten().flatten()
+        ahead = pc.index_in(successors, ids).to_numpy()
+        is_last = position[ahead] == 0
+        ahead, steps_left = np.where(is_last, np.arange(len(ahead)), ahead), (~is_last).astype(np.int64)
+        for _ in range(int(sizes.max(initial=0)).bit_length()):
+            ahead, steps_left = ahead[ahead], steps_left + steps_left[ahead]
+        in_order = position[np.lexsort([-steps_left, ring])].astype(np.int32)
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), in_order)
+
+    return walk(steps)
+
+
+def vertices(geometry: Column | str) -> Column:
+    """A geometry as a struct of its ``kind`` and its ``parts``, which are arrays of x and y; null if it is unreadable."""
+
+    @F.arrow_udf("kind int, parts array<array<struct<x: double, y: double>>>")
+    def taken_apart(batch: pa.Array) -> pa.Array:
+        shapes = wkb.decode(batch)
+        points = pa.StructArray.from_arrays([shapes.start.real, shapes.start.imag], ["x", "y"])
+        parts = pa.ListArray.from_arrays(np.append(shapes.part_first, len(points)), points)
+        rows = pa.ListArray.from_arrays(np.searchsorted(shapes.part_row, np.arange(len(shapes) + 1)), parts)
+        unreadable = pa.array(shapes.kind == wkb.UNREADABLE)
+        return pa.StructArray.from_arrays([shapes.kind.astype(np.int32), rows], ["kind", "parts"], mask=unreadable)
+
+    return taken_apart(geometry)
+
+
 def build(kind: Column | str, parts: Column | str) -> Column:
     """Make a geometry from coordinates, as a struct of ``geometrie``, ``length_m`` and ``area_m2``.
 

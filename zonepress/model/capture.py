@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from zonepress.model.tables import Field, Table
 
 # Municipality numbers that may deliver, both ends included.
@@ -201,7 +203,26 @@ TRANSFER_FILE = Table.of(
     xml_text="string",
 )
 
-INPUT_TABLES = {**CAPTURE_TABLES, ENUM_CODE.name: ENUM_CODE, TRANSFER_FILE.name: TRANSFER_FILE}
+# Drafts that are sent only to be checked.
+TRIAL_FILE = replace(TRANSFER_FILE, name="trial_file")
+
+# The rules that objects must keep beyond being valid; see :mod:`zonepress.plans.trials`.
+MODEL_RULE = Table.of(
+    "model_rule",
+    key=("rule_id",),
+    rule_id="bigint",
+    **dict.fromkeys(("kind", "table_name", "layer", "column_name", "with_column", "from_table"), "string"),
+    **dict.fromkeys(("min_value", "max_value"), "decimal(12,2)"),
+)
+
+# The territory of the municipalities, one row per piece.
+MUNICIPAL_BORDER = Table.of(
+    "municipal_border", key=("border_id",), border_id="bigint", t_datasetname="string", geometrie="binary"
+)
+
+INPUT_TABLES = CAPTURE_TABLES | {
+    table.name: table for table in (ENUM_CODE, TRANSFER_FILE, TRIAL_FILE, MODEL_RULE, MUNICIPAL_BORDER)
+}
 
 # The column of each kind of document that holds its relative web path.
 WEB_PATH = {LEGAL_DOCUMENT.name: "textimweb", PLAN_DOCUMENT.name: "planimweb"}

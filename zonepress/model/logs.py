@@ -38,6 +38,17 @@ FINDINGS = Table.of(
     value="string",
 )
 
+# What accepted files hold and the capture tables cannot: geometries that are unreadable, and objects of unknown tables.
+LOST_CONTENT = Table.of(
+    "lost_content",
+    key=("file_id", "tid"),
+    file_id="bigint",
+    t_datasetname="string",
+    table_name="string",
+    tid="string",
+    unreadable_geometry="string",
+)
+
 IMPORT_AUDIT = Table.of(
     "import_audit",
     key=("file_id", "topic", "class_name"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.session import stage
@@ -91,16 +91,19 @@ def enrich_where(rows: DataFrame, references: Sequence[str], enrich: Callable[[D
     return enrich(rows.where(refers)).unionByName(rows.where(f"NOT ({refers})"), allowMissingColumns=True)
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_bytes: int, on: Sequence[str]) -> DataFrame:
     """An inner equi-join of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
 
     The right side is broadcast if it is small enough, else the left; if neither is, they meet in a :func:`tiled_join`.
     """
     spark = left.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if right_bytes <= limit:
+    if fits_broadcast(spark, right_bytes):
         return splittable_join(left, right.hint("broadcast"), on)
-    if left_bytes <= limit:
+    if fits_broadcast(spark, left_bytes):
         n_tasks = max(2 * spark.sparkContext.defaultParallelism, int(right_bytes // BYTES_PER_TASK))
         return splittable_join(left.hint("broadcast"), right.coalesce(n_tasks), on)
     return tiled_join(left, right, on)

@@ -29,6 +29,8 @@ from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_shapes
 from zonepress.operators.validation import Check, failed_checks
 from zonepress.session import checkpoint
 
+HAS_OPEN_RING = "exists(shape.parts, ring -> ring[0].x != element_at(ring, -1).x OR ring[0].y != element_at(ring, -1).y)"
+
 _OBJECT = ("file_id", "file_name", "position", "table_name", "tid")
 
 
@@ -66,7 +68,7 @@ def _attribute_findings(table: Table) -> str:
 
 def _geometries(table: Table, column: str, kind: int | str) -> str:
     members = f"i AS position, '{table.name}' AS table_name, o._TID AS tid, '{column}' AS column_name"
-    members += f", o._LAYER AS layer, o.{column} AS geometry, {kind} AS expected_kind"
+    members += f", o._LAYER AS layer, {child_text(table[column])} AS geometry, {kind} AS expected_kind"
     return f"transform({objects(table)}, (o, i) -> struct({members}))"
 
 
@@ -97,10 +99,9 @@ def violations(files: DataFrame) -> DataFrame:
 
 
 def _problem() -> Column:
-    is_open = "ring -> ring[0].x != element_at(ring, -1).x OR ring[0].y != element_at(ring, -1).y"
     as_delivered = f"""CASE
-        WHEN shape IS NULL THEN 'unreadable'
-        WHEN shape.kind = {capture.POLYGON} AND exists(shape.parts, {is_open}) THEN 'open_ring'
+        WHEN shape.parts IS NULL THEN 'unreadable'
+        WHEN shape.kind = {capture.POLYGON} AND {HAS_OPEN_RING} THEN 'open_ring'
     END"""
     return F.coalesce(F.expr(as_delivered), geometry.problem("geometrie", F.coalesce("expected_kind", "shape.kind")))
 

@@ -14,9 +14,13 @@ from zonepress.model.capture import CAPTURE_TABLES, REFERENCE_TARGETS
 from zonepress.model.tables import Field, Table
 from zonepress.operators.columns import with_column_once
 
+# Every task writes a file into each of the ten tables, so it should have some objects to put there.
+MIN_OBJECTS_PER_TASK = 2_000
+MAX_TASKS = 20_000
+
 
 def all_objects(with_content: bool) -> str:
-    """SQL for the objects of all tables of a parsed file as one array ``objects``.
+    """SQL for all objects of a parsed file, strays included, as one array ``objects``.
 
     Each has ``table_name``, ``tid`` and the map ``refs``; with content also ``basket`` (its number), ``layer``, the
     map ``attributes`` and the fragment ``geometry``.
@@ -35,7 +39,10 @@ def all_objects(with_content: bool) -> str:
         return f"transform(b.{table.name}, o -> struct({members}))"
 
     per_table = f"flatten(transform(baskets, (b, n) -> array({', '.join(map(of_table, CAPTURE_TABLES.values()))})))"
-    return f"flatten(filter({per_table}, found -> found IS NOT NULL)) AS objects"
+    stray = f"o._ELEMENT AS table_name, o._TID AS tid, {as_map([])} AS refs"
+    if with_content:
+        stray += f", int(NULL) AS basket, string(NULL) AS layer, {as_map([])} AS attributes, string(NULL) AS geometry"
+    return f"flatten(filter({per_table}, found -> found IS NOT NULL)) || transform(strays, o -> struct({stray})) AS objects"
 
 
 def linked_objects(files: DataFrame) -> DataFrame:
@@ -60,21 +67,29 @@ def linked_objects(files: DataFrame) -> DataFrame:
 def with_built_geometry(objects: DataFrame) -> DataFrame:
     """From the fragment in ``geometry``, add its coordinates as ``shape``, its WKB and its measures."""
     shaped = with_column_once(objects, "shape", coordinates("geometry"))
-    return shaped.select("*", F.inline(F.array(geometry.build("shape.kind", "shape.parts"))))
+    kind = F.expr("IF(shape.parts IS NULL, NULL, shape.kind)")
+    return shaped.select("*", F.inline(F.array(geometry.build(kind, "shape.parts"))))
 
 
-def capture_rows(files: DataFrame) -> DataFrame:
+def capture_rows(files: DataFrame, n_objects: int) -> DataFrame:
     """The objects of valid files as rows of the capture table in ``table_name``, with the columns of all tables.
 
-    A file uses the keys from its ``first_key`` on: one for each basket, then one for each object.
+    A file uses the keys from its ``first_key`` on: one for each basket, then one for each object. The objects are
+    dealt out in runs of keys before anything is built, so a large file is shared among many tasks.
     """
     fields = {field.name: field for table in CAPTURE_TABLES.values() for field in table.attributes}.values()
     values = {f.name: typed(f"attributes['{f.name}']", f.type) for f in fields if f.type != "binary"}
     keys = ("first_key AS first_basket", "first_key + size(baskets) AS first_object")
-    objects = linked_objects(files.selectExpr("t_datasetname", *keys, all_objects(with_content=True)))
+    objects = linked_objects(files.selectExpr("file_id", "t_datasetname", *keys, all_objects(with_content=True)))
+    n_tasks = 1 + n_objects // max(MIN_OBJECTS_PER_TASK, n_objects // MAX_TASKS)
+    run = f"(first_object + position) div {1 + n_objects // n_tasks}"
+    objects = objects.repartitionById(n_tasks, F.expr(f"int({run} % {n_tasks})"))
     objects = objects.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
     return with_built_geometry(objects).selectExpr(
         "table_name",
+        "file_id",
+        "tid",
+        "IF(geometrie IS NULL, geometry, NULL) AS unreadable_geometry",
         "first_object + position AS t_id",
         "first_basket + basket AS t_basket",
         "t_datasetname",

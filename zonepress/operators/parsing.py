@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import DATASET_OF_FILE
-from zonepress.functions.sql import literal
+from zonepress.functions.sql import literal, literal_map
 from zonepress.model.capture import CAPTURE_TABLES
 from zonepress.model.tables import Table
 from zonepress.operators.columns import with_column_once
@@ -27,6 +27,17 @@ _GOES_ON = literal(rf"</TRANSFER\s*>(?!(?s){_EPILOG})")
 _ENDS_WELL = literal(rf"{_START}{_CONTENT}</TRANSFER\s*>{_EPILOG}")
 _IS_TRANSFER = f"xml_text RLIKE {_OPENS_WELL} AND (xml_text NOT RLIKE {_GOES_ON} OR xml_text RLIKE {_ENDS_WELL})"
 
+# The parser also lets one character pass that XML forbids, and matches the names of elements in any case. A name that
+# is not spelt as the format has it is therefore written twice, which makes it as unknown as it should be.
+_HAS_LEGAL_CHARACTERS = r"NOT contains(xml_text, '\uFFFE')"
+_FRAME = "BASKET|DATASECTION|HEADERSECTION"
+_WELL_SPELT = rf"(?:[CA][12]|COORD|(?!{_FRAME.lower()})[a-z_]++|ARC|POLYLINE|BOUNDARY|SURFACE|TRANSFER|{_FRAME})[\s/>]"
+_MISSPELT = literal(rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+)(?!{_WELL_SPELT})(\w++)(?=[\s/>]))")
+_EXACT_TEXT = f"regexp_replace(xml_text, {_MISSPELT}, '<$1$2$3$3')"
+
+# Ids compare exactly, so the parser must not trim attributes. The texts of elements are trimmed where they are used.
+_OPTIONS = {"nullValue": "", "ignoreSurroundingSpaces": "false"}
+
 
 def ready_to_parse(files: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The files with their ``t_datasetname``, shared among all cores as by :func:`zonepress.session.spread`."""
@@ -41,32 +52,48 @@ def not_yet_in(files: DataFrame, record: DataFrame) -> DataFrame:
 
 def parse(
     files: DataFrame,
-    tables: Iterable[Table] = CAPTURE_TABLES.values(),
+    tables: Collection[Table] = CAPTURE_TABLES.values(),
     with_geometry: bool = False,
     only_if: str = "true",
 ) -> DataFrame:
     """Add ``readable``, ``model`` and ``baskets``, which :mod:`zonepress.functions.delivered` takes apart.
 
-    A basket has its ``_TOPIC`` and one array of objects per table. Texts are trimmed, empty ones are null, and a
-    geometry stays an XML fragment. The parser skips other tables, and geometries unless they are asked for. A file
-    that is broken, or does not meet ``only_if``, is not readable and has no baskets.
+    A basket has its ``_TOPIC`` and one array of objects per table. A geometry stays an XML fragment, and is skipped
+    unless it is asked for. If all tables are asked for, ``strays`` lists the objects that belong to none. A file that
+    is broken, or does not meet ``only_if``, is not readable and has no baskets.
     """
     members = ", ".join(f"{table.name}: array<{_object_schema(table, with_geometry)}>" for table in tables)
+    strays = []
+    if len(tables) == len(CAPTURE_TABLES):
+        members += ", xs_any: array<string>"
+        has_others = "exists(transfer.DATASECTION.BASKET.xs_any, others -> size(others) > 0)"
+        strays = [f"IF({has_others}, {_strays()}, array()) AS strays"]
     schema = f"""
         HEADERSECTION struct<_MODEL: string>,
         DATASECTION struct<BASKET: array<struct<_TOPIC: string, {members}>>>,
         _corrupt_record string
     """
-    transfer = F.from_xml(F.expr(f"IF({only_if} AND {_IS_TRANSFER}, xml_text, NULL)"), schema, {"nullValue": ""})
+    text = f"IF({only_if} AND {_IS_TRANSFER} AND {_HAS_LEGAL_CHARACTERS}, {_EXACT_TEXT}, NULL)"
+    transfer = F.from_xml(F.expr(text), schema, _OPTIONS)
     readable = "transfer IS NOT NULL AND transfer._corrupt_record IS NULL"
     return with_column_once(files, "transfer", transfer).selectExpr(
         *files.columns,
         f"{readable} AS readable",
         "transfer.HEADERSECTION._MODEL AS model",
         f"IF({readable}, coalesce(transfer.DATASECTION.BASKET, array()), NULL) AS baskets",
+        *strays,
     )
 
 
+def _strays() -> str:
+    """SQL for ``_ELEMENT`` and ``_TID`` of the objects with unknown names, from a second look at the rare such file."""
+    unknown = rf"(?!(?:TRANSFER|{_FRAME}|{'|'.join(CAPTURE_TABLES)})[\s/>])([^\s/>!?]++)"
+    opened = f"regexp_replace(xml_text, {literal(f'<{unknown}')}, '<stray ELEMENT=\"$1\"')"
+    renamed = f"regexp_replace({opened}, {literal(f'</{unknown}')}, '</stray')"
+    schema = "DATASECTION struct<BASKET: array<struct<stray: array<struct<_ELEMENT: string, _TID: string>>>>>"
+    return f"flatten(array_compact(from_xml({renamed}, '{schema}', {literal_map(_OPTIONS)}).DATASECTION.BASKET.stray))"
+
+
 def _object_schema(table: Table, with_geometry: bool) -> str:
     children = [f"{field.name}: string" for field in table.attributes if with_geometry or field.type != "binary"]
     children += [f"{field.name}: struct<_REF: string>" for field in table.references]

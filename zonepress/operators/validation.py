@@ -25,19 +25,25 @@ from zonepress.operators.parsing import parse
 FAULTS = ("tid", "reference", "code", "value", "width")
 
 # SQL for the number of objects in a parsed file.
-N_OBJECTS = " + ".join(f"array_size({objects(table)})" for table in CAPTURE_TABLES.values())
+N_OBJECTS = " + ".join(f"array_size({found})" for found in (*map(objects, CAPTURE_TABLES.values()), "strays"))
+
+# An object that is named after no table is reported as well, though it is none of the faults that refuse a file.
+_STRAY_FINDINGS = """transform(strays, (o, i) -> struct(
+    i AS position, o._ELEMENT AS table_name, o._TID AS tid, string(NULL) AS column_name, '{}' AS fault, o._TID AS value
+))"""
 
 
 def validate(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``model_ok``, ``valid`` and ``findings``, an array with one struct per fault, to each parsed file."""
     lists = code_lists(codes)
     findings = " || ".join(failed_checks(table, _checks(table, lists)) for table in CAPTURE_TABLES.values())
+    findings += f" || filter({_STRAY_FINDINGS.format('tid')}, o -> o.tid IS NULL OR array_contains(shared, o.tid))"
     prepared = parsed.selectExpr("*", f"{_shared_ids()} AS shared", f"{_unresolved_addresses()} AS unresolved")
-    return with_column_once(prepared, "findings", findings).selectExpr(
+    return with_column_once(prepared, "faults", findings).selectExpr(
         *parsed.columns,
-        "findings",
+        f"faults || {_STRAY_FINDINGS.format('unknown_class')} AS findings",
         f"IF(readable, model <=> {literal(MODEL_NAME)}, NULL) AS model_ok",
-        f"readable AND model <=> {literal(MODEL_NAME)} AND array_size(findings) = 0 AS valid",
+        f"readable AND model <=> {literal(MODEL_NAME)} AND array_size(faults) = 0 AS valid",
     )
 
 
@@ -102,7 +108,7 @@ def failed_checks(table: Table, checks: Iterable[Check]) -> str:
 
 def _shared_ids() -> str:
     """SQL for the ids that several objects of a file have."""
-    return repeated(" || ".join(f"{objects(table)}._TID" for table in CAPTURE_TABLES.values()))
+    return repeated(" || ".join(f"{found}._TID" for found in (*map(objects, CAPTURE_TABLES.values()), "strays")))
 
 
 def _unresolved_addresses() -> str:

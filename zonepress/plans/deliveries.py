@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.functions.datasets import DATASET_OF_FILE, NUMBER_AND_VERDICT
-from zonepress.functions.delivered import child_values, objects_as
+from zonepress.functions.delivered import child_text, child_values, objects_as
 from zonepress.functions.sql import literal_map
 from zonepress.model.capture import (
     CAPTURE_TABLES,
@@ -21,7 +21,7 @@ from zonepress.model.capture import (
     POLYGON,
     REFERENCE_TARGETS,
 )
-from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, UNREADABLE_FILES
+from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, LOST_CONTENT, UNREADABLE_FILES
 from zonepress.operators import model_rules
 from zonepress.operators.objects import all_objects, linked_objects, with_built_geometry
 from zonepress.operators.parsing import not_yet_in, parse, ready_to_parse
@@ -79,7 +79,7 @@ def import_validate_full_model(spark: SparkSession, source: Source) -> DataFrame
     tables = open_tables(spark, source)
     validated = validate(parse(ready_to_parse(tables["transfer_file"]), with_geometry=True), tables["enum_code"])
     files = checkpoint(validated.selectExpr(*_VERDICT, *model_rules.PER_FILE).dropDuplicates(["file_id"]))
-    blocking = finding_rows(files).selectExpr("*", "true AS blocking")
+    blocking = finding_rows(files).selectExpr("*", "fault != 'unknown_class' AS blocking")
     return blocking.unionByName(model_rules.violations(files).selectExpr("*", "false AS blocking"))
 
 
@@ -130,12 +130,19 @@ def import_resolve_references(spark: SparkSession, source: Source) -> DataFrame:
     return checkpoint(references)
 
 
-def import_build_geometry(spark: SparkSession, source: Source) -> DataFrame:
-    """The geometries of accepted features and perimeters as WKB, with arcs straightened to within a millimetre."""
-    members = ("o._TID AS tid", "o.geometrie AS geometry")
-    shapes = f"{objects_as(PLAN_FEATURE, *members)} || {objects_as(PLAN_PERIMETER, *members)} AS shapes"
-    objects = accepted_files(spark, source, shapes, with_geometry=True).selectExpr("file_id", "inline(shapes)")
-    return with_built_geometry(objects.where("geometry IS NOT NULL")).selectExpr(
+def import_build_geometry(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The geometries of accepted features and perimeters as WKB, with arcs straightened to within a millimetre.
+
+    One whose coordinates are no numbers keeps its kind and gets no WKB. It is logged whole in the table
+    ``lost_content`` at ``target``.
+    """
+    shapes = " || ".join(
+        objects_as(table, f"'{table.name}' AS table_name", "o._TID AS tid", f"{child_text(table['geometrie'])} AS geometry")
+        for table in (PLAN_FEATURE, PLAN_PERIMETER)
+    )
+    files = accepted_files(spark, source, f"{shapes} AS shapes", with_geometry=True)
+    objects = files.selectExpr("file_id", "t_datasetname", "inline(shapes)").where("geometry IS NOT NULL")
+    built = with_built_geometry(objects).selectExpr(
         "file_id",
         "tid",
         f"{literal_map({POINT: 'point', LINE: 'line', POLYGON: 'polygon'})}[shape.kind] AS kind",
@@ -144,7 +151,12 @@ def import_build_geometry(spark: SparkSession, source: Source) -> DataFrame:
         "length_m",
         "area_m2",
         "geometrie",
+        "IF(geometrie IS NULL, struct(t_datasetname, table_name, geometry AS unreadable_geometry), NULL) AS lost",
     )
+    built = checkpoint(built)
+    lost = built.where("lost IS NOT NULL").select("file_id", "tid", "lost.*")
+    TableStore(spark, target).commit(replace(lost, LOST_CONTENT))
+    return built.drop("lost")
 
 
 def import_audit_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepress.functions.delivered import child_text, child_values, coordinates, objects_as
+from zonepress.functions.sql import let
 from zonepress.model.capture import PLAN_FEATURE
 from zonepress.operators.joins import splittable_join
 from zonepress.operators.numbering import consecutive_runs, with_row_number
@@ -26,7 +27,9 @@ def _in_sequence(spark: SparkSession, source: Source, *members: str, with_geomet
 def delivery_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The features that each delivery added, removed or changed compared with the one before, and in which columns."""
     values = {field.name: child_text(field) for field in (*PLAN_FEATURE.attributes, *PLAN_FEATURE.references)}
-    values["geometrie"] = f"sha2(coalesce(to_json({coordinates('o.geometrie')}), o.geometrie), 256)"
+    fragment = child_text(PLAN_FEATURE["geometrie"])
+    spelt = let("shape", coordinates(fragment), f"IF(shape.parts IS NULL, {fragment}, to_json(shape))")
+    values["geometrie"] = f"sha2({spelt}, 256)"
     names = sorted(values)
     state = f"array({', '.join(values[name] for name in names)}) AS state"
     files = _in_sequence(spark, source, state, with_geometry=True)

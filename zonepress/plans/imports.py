@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonepress.functions.datasets import DATASET_OF_FILE
 from zonepress.functions.sql import literal_map, literals
 from zonepress.model.capture import CAPTURE_TABLES, ENUM_CODE
-from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, REFUSED_FILES
+from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, LOST_CONTENT, REFUSED_FILES
 from zonepress.model.publication import FEATURE_TABLES
 from zonepress.operators.joins import union_all
 from zonepress.operators.objects import capture_rows
@@ -19,11 +19,9 @@ from zonepress.operators.validation import N_OBJECTS, with_outcome
 from zonepress.plans.publication import all_changes
 from zonepress.session import side_by_side
 from zonepress.sources.deliveries import open_deliveries
-from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, upsert
-from zonepress.sources.tables import LazyTables, Source, open_tables, table_path
-
-# Loading is shared among tasks of about this many objects. Every task writes a file into each of the ten tables.
-OBJECTS_PER_TASK = 2_000
+from zonepress.sources.lazy import LazyTables
+from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, shelve, upsert
+from zonepress.sources.tables import Source, open_tables, table_path
 
 
 def capture_store(spark: SparkSession, source: Source, target: str | None = None) -> TableStore:
@@ -42,8 +40,10 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore, run
 
     Each is checked by name and validated; refused ones are kept whole with the reason. Of a municipality's accepted
     files only the latest is loaded, and only if it is later than the loaded one. It then replaces the municipality
-    in all ten capture tables. Rows, log and refusals are one commit, so a run that stops changes nothing, and
-    offering the same files again does no harm. The log names the run by ``run_no``, by default the next number.
+    in all ten capture tables; whatever of it they cannot hold is listed in ``lost_content``.
+
+    Rows, log and refusals are one commit, so a run that stops changes nothing, and offering the same files again does
+    no harm. The log names the run by ``run_no``, by default the next number.
     """
     unseen = ready_to_parse(files)
     if store.has(IMPORT_LOG):
@@ -116,15 +116,17 @@ def _log_entries(verdicts: DataFrame, current: DataFrame, winners: list[Row], ru
 def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> Change:
     """Parse the winning files again, now with their geometries, and route their objects to the ten tables."""
     first_key_of = {winner.file_id: key for winner, key in zip(winners, first_keys)}
-    n_tasks = min(len(winners), 1 + sum(winner.n_keys for winner in winners) // OBJECTS_PER_TASK)
-    chosen = (
-        files.where(f"file_id IN ({literals(first_key_of)})")
-        .dropDuplicates(["file_id"])
-        .repartition(n_tasks)
-        .selectExpr(DATASET_OF_FILE, f"bigint({literal_map(first_key_of)}[file_id]) AS first_key", "xml_text")
-    )
-    rows = capture_rows(parse(chosen, with_geometry=True)).withColumnRenamed("table_name", DESTINATION)
-    return replace(rows, *CAPTURE_TABLES.values(), datasets=[winner.t_datasetname for winner in winners])
+    first_key = f"bigint({literal_map(first_key_of)}[file_id]) AS first_key"
+    chosen = files.where(f"file_id IN ({literals(first_key_of)})").dropDuplicates(["file_id"])
+    parsed = parse(chosen.selectExpr("file_id", DATASET_OF_FILE, first_key, "xml_text"), with_geometry=True)
+    destinations = f"""CASE
+        WHEN table_name NOT IN ({literals(CAPTURE_TABLES)}) THEN array('{LOST_CONTENT.name}')
+        WHEN unreadable_geometry IS NOT NULL THEN array(table_name, '{LOST_CONTENT.name}')
+        ELSE array(table_name)
+    END"""
+    sizes = {winner.t_datasetname: winner.n_keys for winner in winners}
+    rows = capture_rows(parsed, sum(sizes.values())).selectExpr("*", f"explode({destinations}) AS {DESTINATION}")
+    return replace(rows, *CAPTURE_TABLES.values(), LOST_CONTENT, datasets=list(sizes), shelves=shelve(sizes))
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:

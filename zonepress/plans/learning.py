@@ -10,7 +10,7 @@ import json
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ from zonepress.sources.tables import Source, open_tables
 
 HELD_OUT = "right(t_datasetname, 1) IN ('0', '5') AS held_out"
 
+CLUE_BUCKETS = 2**16
+
 _NAME_WORDS = r"regexp_extract_all(lower(coalesce(bezeichnung, '')), r'[\p{L}\p{M}]+|[0-9]+', 0)"
 
 
@@ -72,8 +74,8 @@ def learn_cantonal_type(spark: SparkSession, source: Source) -> DataFrame:
 def learn_usage_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the usage ratio of base zone types, to fill gaps and to spot implausible values.
 
-    The kinds of ratio are on different scales, so a ridge regression gets every clue paired with the kind. It is
-    solved from one pass of sums, and a clue that it has not seen adds nothing.
+    The kinds of ratio are on different scales, so a ridge regression gets every clue paired with the kind. All
+    clues are used, hashed into buckets, and the regression is solved iteratively.
     """
     clues = f"array('', 'type ' || typ_kt, 'floors ' || geschosszahl) || {_NAME_WORDS}"
     types = in_layers(open_tables(spark, source)["plan_type"], [BASE_ZONES]).where("nutzungsziffer_art IS NOT NULL")
@@ -87,8 +89,8 @@ def learn_usage_ratio(spark: SparkSession, source: Source) -> DataFrame:
     if training.isEmpty():
         return types.selectExpr("t_id", "nutzungsziffer", "held_out", "double(NULL) AS estimate")
 
-    encoder = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=256, binary=True).fit(training)
-    regression = LinearRegression(labelCol="nutzungsziffer", regParam=0.001, standardization=False, solver="normal")
+    encoder = HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_BUCKETS, binary=True)
+    regression = LinearRegression(labelCol="nutzungsziffer", regParam=0.001, standardization=False, solver="l-bfgs")
     low, high = VALUE_RANGES["nutzungsziffer"]
     return (
         regression.fit(encoder.transform(training))

@@ -27,11 +27,11 @@ from zonepress.model.publication import (
 from zonepress.model.tables import Tables, fields_of
 from zonepress.operators.catalogue import IS_ZONING, as_published
 from zonepress.operators.conform import require_widths, too_long_columns
-from zonepress.operators.flatten import described_columns, described_features, flat_features
+from zonepress.operators.flatten import flat_features, unmerged_features
 from zonepress.operators.joins import lookup
 from zonepress.operators.labels import feature_labels, perimeter_labels
 from zonepress.sources.store import DESTINATION, Change, TableStore, replace
-from zonepress.sources.tables import Source, open_tables
+from zonepress.sources.tables import Source, open_layer_export, open_tables
 
 
 def feature_change(tables: Tables, layers: Sequence[str] = capture.LAYERS) -> Change:
@@ -161,15 +161,22 @@ def publish_all_tables(
     return published_row_counts(TableStore(spark, target).commit(*changes))
 
 
+def publish_layer_export(spark: SparkSession, export: str, target: str | None = None) -> TableStore:
+    """Replace all twelve tables from a Parquet export of a capture database with a table per layer.
+
+    Every other job takes such a folder as its ``source`` too, and then opens only the tables of its own layers.
+    """
+    return TableStore(spark, target).commit(*all_changes(open_layer_export(spark, export)))
+
+
 def publish_conform_target(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the features that fit the publication's column widths, and put the others into quarantine, uncut.
 
-    A database would refuse a whole table over one long text. This job says for each feature, unmerged and without
-    its documents, whether it was written, and else which columns are too long.
+    A database would refuse a whole table over one long text. This job writes each feature unmerged, with its
+    folded documents, and says whether it was written, and else which columns are too long.
     """
     routed = (
-        described_features(open_tables(spark, source))
-        .selectExpr(BFS_NR, "t_id", *described_columns())
+        unmerged_features(open_tables(spark, source))
         .withColumn("too_long", too_long_columns(QUARANTINE.fields))
         .selectExpr("*", f"IF(too_long IS NULL, layer, '{QUARANTINE.name}') AS {DESTINATION}")
     )

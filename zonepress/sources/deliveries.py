@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from zonepress.functions.sql import let, literal
 from zonepress.model.capture import TRANSFER_FILE
 from zonepress.sources.files import Folder
 from zonepress.sources.tables import Source, open_tables, table_path
 
-FILE_PATTERN = "*.{xtf,XTF,xml,XML}"
-
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_NAME = "substring_index(path, '/', -1)"
 
 
 def open_deliveries(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,28 +22,50 @@ def open_deliveries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or those in a folder, as rows of ``transfer_file``.
+    """One file, or every file in a folder whatever its name, as rows of ``transfer_file``.
 
-    Spark passes over files without a byte. They are added from the listing, so that they are refused and not lost.
+    Spark passes over files without a byte and those whose names it takes for hidden. They are added from the listing
+    with an empty text, so that they are refused and not lost.
     """
-    files = spark.read.load(path, "binaryFile", _LISTING, pathGlobFilter=FILE_PATTERN)
-    if empty := Folder(spark, path).empty_files(FILE_PATTERN):
-        files = files.union(spark.createDataFrame([(name, modified, 0, b"") for name, modified in empty], _LISTING))
+    folder, files = Folder(spark, path), spark.read.load(path, "binaryFile", _LISTING)
+    names = spark.createDataFrame([(entry.rpartition("/")[2], entry) for entry in folder.entries()], "name string, at string")
+    passed_over = names.join(files.selectExpr(f"{_FILE_NAME} AS name"), "name", "left_anti").collect()
+    if others := [(row.at, *status, b"") for row in passed_over if (status := folder.file_status(row.at))]:
+        files = files.union(spark.createDataFrame(others, _LISTING))
     return _as_transfer_files(files)
 
 
 def watch_transfer_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The files that appear in a folder, as a stream. They must appear complete; one without a byte is passed over."""
-    return _as_transfer_files(reader.load(folder, "binaryFile", _LISTING, pathGlobFilter=FILE_PATTERN))
+    """The files that appear in a folder, as a stream. They must appear complete; empty and hidden ones are passed over."""
+    return _as_transfer_files(reader.load(folder, "binaryFile", _LISTING))
 
 
 def _as_transfer_files(files: DataFrame) -> DataFrame:
-    """A file counts as sent when it was last modified. Bytes that are not in its encoding give a null text."""
-    declares_latin = r"decode(substring(content, 1, 100), 'ISO-8859-1') RLIKE r'(?i)\A<\?xml[^>]*ISO-8859-1\b'"
+    """A file counts as sent when it was last modified."""
     return files.selectExpr(
         "shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
+        f"{_FILE_NAME} AS file_name",
         "modificationTime AS sent_at",
         "CAST(NULL AS string) AS sender",
-        f"IF({declares_latin}, decode(content, 'ISO-8859-1'), try_validate_utf8(string(content))) AS xml_text",
+        f"{_decoded()} AS xml_text",
     )
+
+
+def _decoded() -> str:
+    """SQL for the text, by its byte order mark or XML declaration. It is null if the bytes are not in that encoding."""
+
+    def utf_16(order: str, unit: str) -> str:
+        single, high, low = (unit.format(byte) for byte in (r"[^\xD8-\xDF]", r"[\xD8-\xDB]", r"[\xDC-\xDF]"))
+        return rf"IF(bytes RLIKE r'(?s)\A(?:{single}|{high}{low})*+\z', decode(content, 'UTF-16{order}'), NULL)"
+
+    declares = r"""bytes RLIKE r'(?i)\A<\?xml[^>]*encoding\s*=\s*.({})\W'""".format
+    special = bytes(range(0x80, 0xA0))
+    in_windows = ", ".join(literal(special.decode(name, "replace")) for name in ("latin-1", "cp1252"))
+    text = rf"""CASE
+        WHEN bytes RLIKE r'\A(\xFE\xFF|\x00<)' THEN {utf_16("BE", "{}.")}
+        WHEN bytes RLIKE r'\A(\xFF\xFE|<\x00)' THEN {utf_16("LE", ".{}")}
+        WHEN {declares("ISO-8859-1|latin-?1")} THEN bytes
+        WHEN {declares("windows-1252|cp1252")} THEN translate(bytes, {in_windows})
+        ELSE try_validate_utf8(string(content))
+    END"""
+    return let("bytes", "decode(content, 'ISO-8859-1')", text)

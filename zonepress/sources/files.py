@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import UTC, datetime
 
@@ -32,13 +33,18 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def empty_files(self, pattern: str) -> list[tuple[str, datetime]]:
-        """Path and time of modification of the files without a byte whose names match a glob pattern."""
-        return [
-            (entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
-            for entry in self._system.listStatus(self._folder, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-            if entry.getLen() == 0 and entry.isFile()
-        ]
+    def entries(self) -> list[str]:
+        """The paths of all that lies in the folder, or its own if it is a file. They cross from the JVM at once."""
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._folder))
+        joined = apache.commons.lang3.StringUtils.join(apache.commons.collections4.IteratorUtils.getIterator(paths), "\0")
+        return joined.split("\0") if joined else []
+
+    def file_status(self, name: str) -> tuple[datetime, int] | None:
+        """When a file was last modified, and its length. ``None`` for a folder."""
+        status = self._system.getFileStatus(self._path(name))
+        modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        return (modified, status.getLen()) if status.isFile() else None
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -48,12 +54,18 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole text at once. An existing file is an error."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Make a new file appear with its whole text at once. Of runs that race for a name, all but one fail."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.resolve(name)} was written by another run")
+        try:
+            if self._system.getScheme() == "file":
+                # A local rename would replace the other run's file, while a link fails.
+                os.link(*(self._path(one).toUri().getPath() for one in (draft, name)))
+            elif not self._system.rename(self._path(draft), self._path(name)):
+                raise FileExistsError(f"{self.resolve(name)} was written by another run")
+        finally:
+            self._system.delete(self._path(draft), False)

@@ -1,18 +1,18 @@
-"""Capture databases that keep a table per layer, presented as the ten layered tables that the jobs read."""
+"""Capture databases and their exports that keep a table per layer, presented as the ten layered tables that the jobs read."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from zonepress.model.capture import LABEL_POS, LAYERS, PERIMETER_LAYER, ZONING_LAYERS
+from zonepress.model.capture import CAPTURE_TABLES, LABEL_POS, LAYERS, PERIMETER_LAYER, ZONING_LAYERS
 from zonepress.model.tables import Table, Tables
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
-from zonepress.sources.tables import LazyTables
+from zonepress.sources.lazy import LazyTables
 
 # The names of tables and columns in that layout.
 ZONING_TOPIC, ACCESS_TOPIC = "nutzungsplanung", "erschlssngsplnung"
@@ -56,6 +56,17 @@ def stored_as(table: Table, layer: str) -> Table:
     return Table(name.format(layer=layer, topic=topic), tuple(fields))
 
 
+def split_by_layer(tables: Tables) -> Iterator[tuple[str, DataFrame]]:
+    """The inverse of :func:`per_layer_tables`: the name and rows of each of the 35 tables."""
+    for table in CAPTURE_TABLES.values():
+        if not table.layered:
+            yield TABLE_NAMES[table.name], tables[table.name]
+            continue
+        for layer in layers_of(table):
+            stored, rows = stored_as(table, layer), tables[table.name].where(f"layer = '{layer}'")
+            yield stored.name, rows.selectExpr(*(f"{field.origin} AS {field.name}" for field in stored.fields))
+
+
 def _read_layered(read: Callable[[Table], DataFrame], table: Table) -> DataFrame:
     if not table.layered:
         return read(replace(table, name=TABLE_NAMES.get(table.name, table.name)))

@@ -7,6 +7,9 @@ and then adds one small commit file that says which folders make up each table::
     <root>/data/<commit>-<id>/...   Parquet, never changed once written
     <root>/commits/<commit>.json    the newest one describes the current state
 
+A write may put its datasets on *shelves*, a folder for each large one and one for several small ones. Reading a dataset
+then opens only its shelf, and a shelf leaves the commit file once its datasets are replaced.
+
 Nothing is deleted here; :meth:`TableStore.live_folders` tells a retention job what it must keep.
 A store has one writer at a time.
 """
@@ -24,7 +27,7 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonepress.functions.sql import literals
+from zonepress.functions.sql import literal, literal_map, literals
 from zonepress.model.tables import Field, Table, fields_of
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
@@ -41,6 +44,13 @@ _STORED_IN = "stored_in"
 # A table is rewritten as a whole before it would have more upserts than this to apply on reading.
 MAX_PENDING_UPSERTS = 16
 
+# So many appended folders are merged into one, and so many of those again, so their number grows only logarithmically.
+APPENDS_PER_MERGE = 16
+
+# Datasets share a shelf as long as they have fewer rows than this together.
+ROWS_PER_SHELF = 20_000
+_SHELF = "shelf"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -50,12 +60,30 @@ class Change:
     rows: DataFrame
     tables: tuple[Table, ...]
     datasets: Sequence[Any] | None = None
+    shelves: Sequence[Sequence[Any]] = ()
     folder: str | None = None
 
 
-def replace(rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = None) -> Change:
-    """Replace the whole tables, or just the given datasets, also where ``rows`` has nothing for them."""
-    return Change("replace", rows, tables, datasets)
+def replace(
+    rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = None, shelves: Sequence[Sequence[Any]] = ()
+) -> Change:
+    """Replace the whole tables, or just the given datasets, also where ``rows`` has nothing for them.
+
+    ``shelves`` come from :func:`shelve` and must name every dataset of the rows, which should be clustered by it.
+    """
+    return Change("replace", rows, tables, datasets, shelves)
+
+
+def shelve(sizes: Mapping[Any, int]) -> list[list[Any]]:
+    """Group datasets, given with their numbers of rows, into shelves."""
+    shelves, room = [], 0
+    for dataset, size in sizes.items():
+        if size >= room:
+            shelves.append([])
+            room = ROWS_PER_SHELF
+        shelves[-1].append(dataset)
+        room -= size
+    return shelves
 
 
 def append(rows: DataFrame, *tables: Table) -> Change:
@@ -76,6 +104,7 @@ class _Part(NamedTuple):
     replaced: Sequence[Any] = ()
     upsert: bool = False
     adopted: bool = False
+    merges: int = 0
 
 
 class TableStore:
@@ -104,9 +133,11 @@ class TableStore:
         """The folders that the current tables consist of."""
         return {self._folder.resolve(part["path"]) for parts in self._state["tables"].values() for part in parts}
 
-    def read(self, table: Table, with_commit_no: bool = False) -> DataFrame:
-        """The table's rows, optionally with the number of the commit that wrote each."""
+    def read(self, table: Table, with_commit_no: bool = False, datasets: Sequence[Any] | None = None) -> DataFrame:
+        """The table's rows or only those of some datasets, optionally with the number of the commit that wrote each."""
         parts = self._parts(table)
+        if datasets is not None:
+            parts = [part for part in parts if set(part.datasets or datasets) & set(datasets) - set(part.replaced)]
         rows = self._scan(table, [part for part in parts if not part.upsert])
         if pending := [part for part in parts if part.upsert]:
             newer = self._scan(table, pending)
@@ -114,6 +145,8 @@ class TableStore:
                 age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("commit_no")))
                 newer = newer.withColumn("age", age).where("age = 1").drop("age")
             rows = _overlay(rows, newer, table.key)
+        if datasets is not None:
+            rows = rows.where(F.col(table.dataset_column).isin(*datasets))
         return rows if with_commit_no else rows.drop("commit_no")
 
     def read_across(self, tables: Iterable[Table], *columns: str) -> DataFrame:
@@ -146,7 +179,7 @@ class TableStore:
         folder = self._write(change)
         columns = [f"{field.name} {field.type}" for field in fields_of(change.tables)]
         written = self.spark.read.schema(", ".join(columns)).parquet(self._folder.resolve(folder))
-        return Change(change.mode, written, change.tables, change.datasets, folder)
+        return Change(change.mode, written, change.tables, change.datasets, change.shelves, folder)
 
     def commit(self, *changes: Change, **facts: Any) -> TableStore:
         """Write all changes side by side, then make them visible in one step."""
@@ -157,9 +190,10 @@ class TableStore:
             for table in change.tables:
                 path = folder if len(change.tables) == 1 else f"{folder}/{DESTINATION}={table.name}"
                 kept = _surviving(self._parts(table), change)
-                if self._folder.exists(path):
-                    kept.append(_Part(path, change.datasets, upsert=change.mode == "upsert" and bool(kept)))
-                tables[table.name] = kept
+                new = [_Part(f"{path}/{_SHELF}={number}", shelf) for number, shelf in enumerate(change.shelves)]
+                new = new or [_Part(path, change.datasets, upsert=change.mode == "upsert" and bool(kept))]
+                kept += [part for part in new if self._folder.exists(part.path)]
+                tables[table.name] = self._merged(table, kept) if change.mode == "append" else kept
         return self._record(tables, facts)
 
     def _parts(self, table: Table) -> list[_Part]:
@@ -187,6 +221,15 @@ class TableStore:
             return change
         return replace(_overlay(self.read(table, with_commit_no=True), self._stamped(change), table.key), table)
 
+    def _merged(self, table: Table, parts: list[_Part]) -> list[_Part]:
+        """The parts after merging the newest ones, for as long as enough of them have been merged equally often."""
+        while len(newest := parts[-APPENDS_PER_MERGE:]) == APPENDS_PER_MERGE:
+            if any(part.upsert or part.adopted or part.merges != newest[0].merges for part in newest):
+                break
+            merged = _Part(self._write(append(self._scan(table, newest), table)), merges=newest[0].merges + 1)
+            parts = [*parts[:-APPENDS_PER_MERGE], merged]
+        return parts
+
     def _stamped(self, change: Change) -> DataFrame:
         """The change's rows in the columns of its tables, with the number of the commit that first wrote them."""
         rows = change.rows
@@ -199,14 +242,17 @@ class TableStore:
         if change.folder:
             return change.folder
         folder = f"data/{self.commit_no + 1:08d}-{uuid.uuid4().hex}"
-        rows = self._stamped(change)
-        if len(change.tables) > 1:
-            # Routing sorts the rows anyway. Ordering them by dataset too lets a reader of one skip the others.
-            rows = rows.sortWithinPartitions(DESTINATION, change.tables[0].dataset_column)
-            writer = rows.selectExpr("*", f"{DESTINATION} AS {_STORED_IN}").write.partitionBy(DESTINATION)
-        else:
-            writer = rows.selectExpr("*", f"'{change.tables[0].name}' AS {_STORED_IN}").write
-        writer.parquet(self._folder.resolve(folder))
+        rows, first = self._stamped(change), change.tables[0]
+        routing = [DESTINATION] if len(change.tables) > 1 else []
+        rows = rows.selectExpr("*", f"{DESTINATION if routing else literal(first.name)} AS {_STORED_IN}")
+        if change.shelves:
+            numbers = literal_map({dataset: number for number, shelf in enumerate(change.shelves) for dataset in shelf})
+            shelf = f"coalesce({numbers}[{first.dataset_column}], raise_error('a dataset has no shelf')) AS {_SHELF}"
+            rows, routing = rows.selectExpr("*", shelf), [*routing, _SHELF]
+        # Within a file, the order by dataset lets a reader of one skip the others.
+        if order := routing + [first.dataset_column] * (first.dataset_column in rows.columns):
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*routing).parquet(self._folder.resolve(folder))
         return folder
 
     def _record(self, tables: dict[str, list[_Part]], facts: Mapping[str, Any]) -> TableStore:

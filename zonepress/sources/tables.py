@@ -3,35 +3,24 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping
-from functools import cache
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonepress.model.capture import INPUT_TABLES
+from zonepress.functions.sql import literal
 from zonepress.model.tables import Table, Tables
+from zonepress.sources.files import Folder
+from zonepress.sources.lazy import LazyTables
+from zonepress.sources.per_layer import ACCESS_TOPIC, ZONING_TOPIC, per_layer_tables
 from zonepress.sources.store import TableStore
 
-# A folder with one ``<table>.parquet`` per table, the root of a table store, or the DataFrames themselves.
+# A folder with one ``<table>.parquet`` per table, in the layered or the per-layer layout, the root of a table store,
+# or the DataFrames themselves.
 Source = str | Tables
 
 
-class LazyTables(Mapping):
-    """The input tables by name. A table is opened when it is first used, so a job needs only those it reads."""
-
-    def __init__(self, read: Callable[[Table], DataFrame]):
-        self._read = cache(read)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._read(INPUT_TABLES[name])
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(INPUT_TABLES)
-
-    def __len__(self) -> int:
-        return len(INPUT_TABLES)
-
-
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
@@ -42,7 +31,33 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     store = TableStore(spark, str(source))
     if store.commit_no:
         return LazyTables(store.read)
-    return LazyTables(lambda table: spark.read.schema(table.schema).parquet(table_path(source, table)))
+    if Folder(spark, str(source)).last(f"{{{ZONING_TOPIC},{ACCESS_TOPIC}}}_*.parquet"):
+        return open_layer_export(spark, source)
+    return LazyTables(partial(_read_parquet, spark, source))
+
+
+def open_layer_export(spark: SparkSession, folder: str) -> Tables:
+    """The capture tables from a Parquet export with a table per layer. A missing one fails only the jobs that scan it."""
+
+    def read(table: Table) -> DataFrame:
+        if Folder(spark, table_path(folder, table)).exists("."):
+            return _read_parquet(spark, folder, table)
+        failure = f"raise_error({literal(f'{table_path(folder, table)} is missing')})"
+        columns = (f"CAST({failure} AS {field.type}) AS {field.name}" for field in table.fields)
+        return spark.range(1).where(f"{failure} IS NULL").selectExpr(*columns)
+
+    return per_layer_tables(read)
+
+
+def open_datasets(spark: SparkSession, source: Source, table: Table, datasets: Sequence[str]) -> DataFrame:
+    """The rows of some municipalities. From a store, only the folders that hold them are opened."""
+    if not isinstance(source, Mapping) and (store := TableStore(spark, str(source))).commit_no:
+        return store.read(table, datasets=datasets)
+    return open_tables(spark, source)[table.name].where(F.col(table.dataset_column).isin(*datasets))
+
+
+def _read_parquet(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def swap_tables(tables: Tables, **others: DataFrame) -> Tables:
