@@ -9,13 +9,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.support.builders import edges, polygon, square
 from tests.support.compare import assert_rows
 from zonepress import session
 from zonepress.operators.flatten import flat_features
 from zonepress.operators.joins import lookup, measured_join, splittable_join
 from zonepress.operators.labels import feature_labels
 from zonepress.operators.numbering import consecutive_runs, with_row_number
-from zonepress.plans import checks, deliveries, documents
+from zonepress.plans import checks, deliveries, documents, spatial
 from zonepress.sources.tables import open_tables, swap_tables
 
 # Makes a few thousand rows behave like terabytes: nothing is small enough to broadcast, and partitions are tiny.
@@ -80,6 +81,28 @@ def test_jobs_split_their_hot_keys(spark, data_dir, configure, build, table, val
     assert_rows(result, expected)
 
 
+def test_keys_with_a_huge_output_are_shared_among_tasks(spark, source, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    folder = source(
+        document_edge=edges(*((n, 0) for n in range(1, 2001)), *((0, -n) for n in range(1, 2001))),
+        plan_feature=[dict(geometrie=polygon(square(0, 0, 10)))] * 2000,
+    )
+    for job, n_rows in ((documents.document_relay_edges, 4_000_000), (spatial.check_zoning_overlaps, 1_999_000)):
+        made = [row["count"] for row in job(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(made) == n_rows
+        assert max(made) < 0.1 * n_rows
+
+
+def test_only_features_with_a_twin_are_grouped(spark, source):
+    features = [dict(t_ili_tid=str(n), geometrie=polygon(square(n, 0, 1))) for n in [*range(500), 7]]
+    flat = flat_features(open_tables(spark, source(plan_feature=features)), ["erschliessung_punktobjekt", "grundnutzung"])
+    single, merged = flat._jdf.queryExecution().optimizedPlan().children().mkString("\0").split("\0")
+    wide_grouping = re.compile(r"Aggregate \[t_ili_tid#")
+    assert not wide_grouping.search(single)
+    assert wide_grouping.search(merged) and re.search(r"Join Inner, \(\(digest#", merged)
+    assert flat.count() == 500
+
+
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark):
     left, right = spark.range(10).selectExpr("id", "1 AS a"), spark.range(10).selectExpr("id", "2 AS b")
     plans = [executed_plan(measured_join(left, a, right, b, ["id"])) for a, b in ((1e12, 9), (9, 1e12), (1e12, 1e12))]
@@ -97,7 +120,7 @@ def test_scans_read_only_what_is_needed(spark, sample, configure):
 
 def test_a_file_is_parsed_and_validated_once_and_without_a_join(spark, sample):
     plan = executed_plan(deliveries.accepted_files(spark, sample, "size(baskets) AS n_baskets"))
-    assert (plan.count("from_xml("), plan.count("array_except("), plan.count("Join")) == (1, 1, 0)
+    assert (plan.count("from_xml(StructField(HEADER"), plan.count("array_except("), plan.count("Join")) == (1, 1, 0)
 
 
 def test_keys_stay_consistent_when_tasks_fail_and_are_run_again(spark, sample):

@@ -10,7 +10,7 @@ import pytest
 from tests.support.builders import line, point, polygon, read_table, square, write_tables
 from tests.support.compare import assert_rows
 from tests.support.slow_geometry import Shape
-from zonepress.operators.spatial_join import box_pairs, boxed
+from zonepress.operators.spatial_join import CELL_SIZE, LEVEL_FACTOR, box_pairs, boxed
 from zonepress.plans import reports, spatial
 
 BOW_TIE = [(0, 0), (10, 10), (10, 0), (0, 10)]
@@ -213,10 +213,17 @@ def test_boxes_of_any_size_pair_up_exactly_once(spark):
 def test_a_heap_of_tiny_zones_is_spread_over_finer_cells(spark):
     tiles = spark.range(250_000).selectExpr("id", "(id div 500) * 0.25D AS x", "(id % 500) * 0.25D AS y")
     heap = boxed(tiles, "struct(x AS min_x, y AS min_y, x + 0.125 AS max_x, y + 0.125 AS max_y)")
-    assert heap.levels == [-2]
+    assert heap.levels == [-5]
     assert box_pairs(heap, heap, []).count() == 250_000
 
 
+def test_no_box_covers_more_than_four_cells(spark):
+    sizes = spark.range(2000).selectExpr("id * 7.3D AS x", "pow(1.01D, id) / 100 AS size")
+    side = boxed(sizes, "struct(x AS min_x, x AS min_y, x + size AS max_x, x + size AS max_y)")
+    cell = f"({CELL_SIZE} * pow({LEVEL_FACTOR}, level))"
+    assert side.rows.selectExpr(f"max(floor(box.max_x / {cell}) - floor(box.min_x / {cell}))").first() == (1,)
+
+
 def test_gaps_between_random_rectangles_match_a_flood_fill(spark, source):
     chance = random.Random(3)
     rectangles = [(*chance.choices(range(40), k=2), *chance.choices(range(1, 7), k=2)) for _ in range(220)]
@@ -251,6 +258,35 @@ def test_gaps_are_uncovered_and_enclosed(spark, folder, features):
         assert all(any(zone.distance(middle) < 1e-5 for zone in near) for middle in middles)
 
 
+def test_a_sliver_thinner_than_the_probe_hides_no_gap(spark, source):
+    frame = [square(-10, 0, 10, 30), square(0, 20, 300, 10), square(200, 5, 100, 15), square(0, 10, 0.3, 10)]
+    heights = [9.9, 9.999, 10, 10.001]
+    zones = [
+        dict(t_datasetname=str(y), geometrie=polygon(ring))
+        for y in heights
+        for ring in (*frame, [(0, 0), (300, 0), (300, y), (0, 10)])
+    ]
+    gaps = spatial.check_zoning_gaps(spark, source(plan_feature=zones)).selectExpr("t_datasetname", "round(area_m2, 2)")
+    assert_rows(gaps, zip(map(str, heights), [2003.67, 1997.07, 1997.0, 1996.93]))
+
+
+def test_unzoned_territory(spark, source):
+    zones = {
+        "covered": [square(0, 0, 50, 100), square(50, -10, 70, 120)],
+        "strip at the edge": [square(0, 0, 99, 100)],
+        "island": [square(10, 10, 20)],
+        "no zones": [],
+    }
+    borders = [dict(border_id=n, t_datasetname=town, geometrie=polygon(square(0, 0, 100))) for n, town in enumerate(zones)]
+    enclave = polygon(square(0, 0, 100)[::-1], square(40, 40, 10))
+    borders += [dict(t_datasetname="enclave", geometrie=shape) for shape in (enclave, enclave, None)]
+    features = [dict(t_datasetname=town, geometrie=polygon(ring)) for town in zones for ring in zones[town]]
+    features += [dict(t_datasetname=town, geometrie=enclave) for town in ("enclave", "no border")]
+    found = spatial.check_unzoned_territory(spark, source(plan_feature=features, municipal_border=borders))
+    expected = [("strip at the edge", 100, 0), ("island", 9_600, 1), ("no zones", 10_000, 0)]
+    assert_rows(found.select("t_datasetname", "area_m2", "n_islands"), expected)
+
+
 def test_gaps_of_known_shape(spark, source):
     tiles = {(x, y): polygon(square(100 * x, 100 * y, 100)) for x in range(5) for y in range(5)}
 

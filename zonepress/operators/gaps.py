@@ -1,8 +1,9 @@
 """The holes in the union of many polygons, found without ever forming that union.
 
 The work is done on border segments as rows. Borders between neighbours cancel out, the rest are cut where they
-meet, the pieces with bare ground on their left are linked into rings, and the rings that run counter-clockwise
-enclose the gaps. Only the outline of a single gap is ever gathered in one place.
+meet, and the pieces are linked into rings by their order around each vertex, so that every ring closes. Only then is
+a ring as a whole judged to have bare ground on its left; those that also run counter-clockwise enclose the gaps.
+Only the outline of a single gap is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from zonepress.functions import geometry
 from zonepress.model.capture import POLYGON
 from zonepress.operators.components import connected_components
 from zonepress.operators.joins import splittable_join
-from zonepress.operators.overlaps import distinct_shapes
 from zonepress.operators.spatial_join import Boxed, box_pairs, boxed
 from zonepress.session import checkpoint
 
@@ -26,14 +26,22 @@ PROBE_DISTANCE = 2e-6
 _PROBE_BOX = "struct(probe_x AS min_x, probe_y AS min_y, probe_x AS max_x, probe_y AS max_y)"
 
 
-def enclosed_gaps(polygons: DataFrame, within: str, min_area: float) -> DataFrame:
+def enclosed_gaps(polygons: DataFrame, within: str, min_area: float, territory: DataFrame | None = None) -> DataFrame:
     """The pieces of ground that the polygons with equal ``within`` surround but do not cover.
 
-    Each is a WKB polygon of more than ``min_area`` square metres, with covered islands inside it as its holes.
+    With the polygons of a ``territory``, the pieces of that territory which they do not cover. Each is a WKB polygon
+    of more than ``min_area`` square metres, with covered islands inside it as its holes.
     """
-    shapes = boxed(distinct_shapes(polygons, within).select(within, "geometrie"), geometry.box("geometrie"))
-    edges = _in_rings(_facing_bare_ground(_cut(_open_borders(shapes.rows, within), within), shapes, within), within)
-    rings = checkpoint(_closed_rings(edges, within))
+    shapes = _distinct_boxed(polygons, within)
+    borders = _open_borders(shapes.rows, within)
+    if territory is not None:
+        land = _distinct_boxed(territory, within)
+        borders = borders.union(_open_borders(land.rows, within).withColumn("side", F.lit(None)))
+    edges = _in_rings(_both_ways(_cut(borders, within), within), within)
+    rings = _bare_rings(edges, shapes, within)
+    if territory is not None:
+        rings = rings.join(_rings_inside(edges, land, within), "ring")
+    rings = checkpoint(rings)
 
     shells = _with_outline(rings.where(f"area > {min_area}").select(within, "ring", "area"), edges)
     shells = shells.withColumn("geometrie", geometry.build(F.lit(POLYGON), F.array("outline"))["geometrie"])
@@ -54,19 +62,29 @@ def enclosed_gaps(polygons: DataFrame, within: str, min_area: float) -> DataFram
     )
 
 
+def _distinct_boxed(polygons: DataFrame, within: str) -> Boxed:
+    return boxed(polygons.select(within, "geometrie").where("geometrie IS NOT NULL").distinct(), geometry.box("geometrie"))
+
+
 def _open_borders(shapes: DataFrame, within: str) -> DataFrame:
-    """The distinct segments, except those known to have a polygon on both sides."""
+    return _netted(shapes.select(within, F.inline(geometry.border_segments("geometrie"))), within)
+
+
+def _netted(segments: DataFrame, within: str) -> DataFrame:
+    """The distinct segments, with ``side`` as how many more polygons lie to their left, or 0 if that is not known.
+
+    A segment goes if its sides are known to be alike, as between two neighbours or along a spike without width.
+    """
     return (
-        shapes.select(within, F.inline(geometry.border_segments("geometrie")))
-        .groupBy(within, "x1", "y1", "x2", "y2")
-        .agg(F.expr("min(side) = -1 AND max(side) = 1 AS shared"))
-        .where("NOT shared")
-        .selectExpr(within, "x1", "y1", "x2", "y2", "hypot(x2 - x1, y2 - y1) AS length")
+        segments.groupBy(within, "x1", "y1", "x2", "y2")
+        .agg(F.sum("side").alias("net"), F.expr("bool_and(side != 0) AS is_known"))
+        .where("(is_known AND net = 0) IS NOT TRUE")
+        .selectExpr(within, "x1", "y1", "x2", "y2", "IF(is_known, net, 0) AS side", "hypot(x2 - x1, y2 - y1) AS length")
     )
 
 
 def _cut(segments: DataFrame, within: str) -> DataFrame:
-    """Cut each segment ``a`` wherever a segment ``b`` crosses or touches it. A piece comes in both directions."""
+    """Cut each segment ``a`` wherever a segment ``b`` crosses or touches it."""
     # How far each end of either segment lies to the left of the other.
     offsets = [
         f"""(
@@ -97,7 +115,7 @@ def _cut(segments: DataFrame, within: str) -> DataFrame:
         ((x1 - a_x1) * (a_x2 - a_x1) + (y1 - a_y1) * (a_y2 - a_y1))
         / ((a_x2 - a_x1) * (a_x2 - a_x1) + (a_y2 - a_y1) * (a_y2 - a_y1)) AS along
     """
-    in_order = Window.partitionBy(within, "a_x1", "a_y1", "a_x2", "a_y2").orderBy("along", "x1", "y1")
+    in_order = Window.partitionBy(within, "a_x1", "a_y1", "a_x2", "a_y2", "a_side").orderBy("along", "x1", "y1")
     segments = boxed(segments, "struct(x1 AS min_x, least(y1, y2) AS min_y, x2 AS max_x, greatest(y1, y2) AS max_y)")
     return (
         box_pairs(segments, segments, [within])
@@ -107,68 +125,85 @@ def _cut(segments: DataFrame, within: str) -> DataFrame:
         .where("on_line AND along BETWEEN 0 AND 1")
         .withColumns({"x2": F.lead("x1").over(in_order), "y2": F.lead("y1").over(in_order)})
         .where("x1 != x2 OR y1 != y2")
-        .selectExpr(within, "stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x1, y1, x2, y2)")
-        .distinct()
+        .selectExpr(within, "x1", "y1", "x2", "y2", "a_side AS side")
     )
 
 
-def _facing_bare_ground(pieces: DataFrame, shapes: Boxed, within: str) -> DataFrame:
-    """The pieces, each with an ``id``, to whose left no polygon lies."""
-    step = f"{PROBE_DISTANCE} / hypot(x2 - x1, y2 - y1)"
-    probes = pieces.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS id",
-        f"(x1 + x2) / 2 - (y2 - y1) * {step} AS probe_x",
-        f"(y1 + y2) / 2 + (x2 - x1) * {step} AS probe_y",
+def _both_ways(pieces: DataFrame, within: str) -> DataFrame:
+    """Each distinct piece in both directions, whose ids differ in the last bit."""
+    forward, backward = "struct(x1, y1, x2, y2, side)", "struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2, -side AS side)"
+    ordered = f"inline(array(IF(array(x1, y1) < array(x2, y2), {forward}, {backward})))"
+    once = _netted(pieces.selectExpr(within, ordered), within)
+    numbered = checkpoint(once.selectExpr("*", "2 * monotonically_increasing_id() AS id"))
+    return numbered.selectExpr(within, "id", f"posexplode(array({forward}, {backward}))").selectExpr(
+        within, "id + pos AS id", "col.*"
     )
-    probes = boxed(probes, _PROBE_BOX)
-    covered = box_pairs(probes, shapes, [within]).where(geometry.covers("b_geometrie", "a_probe_x", "a_probe_y"))
-    return checkpoint(probes.rows.drop("box", "level").join(covered.selectExpr("a_id AS id"), "id", "left_anti"))
 
 
 def _in_rings(edges: DataFrame, within: str) -> DataFrame:
-    """Give each edge its ``successor``, the one that turns furthest left at its end, and the number of its ``ring``."""
-    leaving = edges.selectExpr(within, "id AS successor", "x1 AS x2", "y1 AS y2", "x2 AS x3", "y2 AS y3")
-    turn = "atan2((x2 - x1) * (y3 - y2) - (y2 - y1) * (x3 - x2), (x2 - x1) * (x3 - x2) + (y2 - y1) * (y3 - y2))"
+    """Give each edge its ``successor``, the number of its ``ring``, and a probe just to its left.
+
+    An edge is followed by the one that leaves its end next in clockwise order after its own reverse. Every edge so has
+    exactly one successor and one predecessor.
+    """
+    around = f"(PARTITION BY {within}, x1, y1 ORDER BY atan2(y2 - y1, x2 - x1), id {{}})".format
+    clockwise = f"lag(id) OVER {around('')}, last(id) OVER {around('ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING')}"
+    reverse = "struct(id ^ 1 AS id, x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2, -side AS side) AS edge"
     linked = checkpoint(
-        edges.join(leaving, [within, "x2", "y2"], "left")
-        .groupBy(*edges.columns)
-        .agg(F.expr(f"max_by(successor, IF(x3 = x1 AND y3 = y1, -pi(), {turn})) AS successor"))
+        edges.selectExpr(within, reverse, f"coalesce({clockwise}) AS successor")
+        .selectExpr(within, "edge.*", "successor")
+        .selectExpr("*", "hypot(x2 - x1, y2 - y1) AS length")
+        .selectExpr(
+            "*",
+            f"(x1 + x2) / 2 - (y2 - y1) * {PROBE_DISTANCE} / length AS probe_x",
+            f"(y1 + y2) / 2 + (x2 - x1) * {PROBE_DISTANCE} / length AS probe_y",
+        )
         .repartitionByRange(within, "x1")
     )
     members = connected_components(linked.select("id", "successor")).toDF("id", "parent")
     return checkpoint(linked.join(members, "id", "left").selectExpr(*linked.columns, "coalesce(parent, id) AS ring"))
 
 
-def _closed_rings(edges: DataFrame, within: str) -> DataFrame:
-    """Each ring with its signed area and one position on the bare ground beside it."""
+def _probed(edges: DataFrame, shapes: Boxed, within: str) -> DataFrame:
+    """Add ``is_covered``: whether one of the polygons covers the edge's probe."""
+    probes = boxed(edges.select(within, "id", "probe_x", "probe_y"), _PROBE_BOX)
+    hits = box_pairs(probes, shapes, [within]).where(geometry.covers("b_geometrie", "a_probe_x", "a_probe_y"))
+    covered = hits.selectExpr("a_id AS id", "true AS is_covered").distinct()
+    return edges.join(covered, "id", "left").fillna(False, "is_covered")
+
+
+def _bare_rings(edges: DataFrame, shapes: Boxed, within: str) -> DataFrame:
+    """The rings with bare ground on their left, each with its signed area and one position on that ground.
+
+    The edges vote by length. One whose own polygon lies to its left knows the answer without a probe. One whose own
+    polygon lies to its right abstains if its probe is covered, which it may be just for having crossed a sliver.
+    """
+    votes = _probed(edges.where("side <= 0"), shapes, within).unionByName(edges.where("side > 0"), True)
     return (
-        edges.groupBy(within, "ring")
+        votes.groupBy(within, "ring")
         .agg(
             F.expr("sum((x1 - x2) * (y1 + y2)) / 2 AS area"),
-            F.expr("count(successor) = count(*) AND bit_xor(successor) = bit_xor(id) AS closed"),
-            F.expr("min_by(probe_x, id) AS probe_x"),
-            F.expr("min_by(probe_y, id) AS probe_y"),
+            F.expr("sum(length * CASE WHEN NOT is_covered THEN 1 WHEN side < 0 THEN 0 ELSE -1 END) > 0 AS is_bare"),
+            F.expr("max(struct(length, probe_x, probe_y)) FILTER (WHERE NOT is_covered) AS surest"),
         )
-        .where("closed")
+        .where("is_bare")
+        .select(within, "ring", "area", "surest.probe_x", "surest.probe_y")
     )
 
 
-def _with_outline(rings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add each ring's vertices in order, from its least vertex back to it."""
+def _rings_inside(edges: DataFrame, land: Boxed, within: str) -> DataFrame:
+    votes = _probed(edges, land, within).groupBy("ring").agg(F.expr("sum(IF(is_covered, length, -length)) AS lead"))
+    return votes.where("lead > 0").select("ring")
 
-    @F.udf("array<struct<x: double, y: double, arc_x: double, arc_y: double>>", useArrow=True)
-    def walk(steps):
-        by_id = {step.id: step for step in steps}
-        path = [min(steps)]
-        for _ in steps:
-            path.append(by_id[path[-1].successor])
-        return [(step.x1, step.y1, None, None) for step in path]
 
+def _with_outline(rings: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add each ring's vertices in order, from its least vertex back to it."""
+    vertex = "struct(steps[n].x1 AS x, steps[n].y1 AS y, double(NULL) AS arc_x, double(NULL) AS arc_y)"
     steps = edges.selectExpr("ring", "struct(x1, y1, x2, y2, id, successor) AS step")
     return (
         splittable_join(steps, rings, ["ring"])
         .groupBy(*rings.columns)
-        .agg(F.collect_list("step").alias("steps"))
-        .select(*rings.columns, walk("steps").alias("outline"))
+        .agg(F.expr("sort_array(collect_list(step)) AS steps"))
+        .withColumn("in_order", geometry.ring_order(F.expr("arrays_zip(steps.id, steps.successor)")))
+        .selectExpr(*rings.columns, f"transform(array_append(in_order, 0), n -> {vertex}) AS outline")
     )

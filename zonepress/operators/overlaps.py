@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from zonepress.functions import geometry
 from zonepress.operators.columns import with_column_once
-from zonepress.operators.joins import splittable_join
-from zonepress.operators.spatial_join import box_pairs, boxed
+from zonepress.operators.joins import measured_join, splittable_join
+from zonepress.operators.spatial_join import Boxed, box_pairs, boxed
+from zonepress.session import checkpoint_measuring, side_by_side
 
 # Overlaps and gaps of up to this many square metres are digitising noise.
 AREA_TOLERANCE = 0.01
@@ -33,14 +34,23 @@ def overlapping_shapes(polygons: DataFrame, within: str, min_area: float) -> Dat
 def overlapping_pairs(polygons: DataFrame, within: str, min_area: float) -> DataFrame:
     """:func:`overlapping_shapes` written out for all copies, as pairs ``t_id_a < t_id_b``."""
     shapes = _simple_shapes(polygons, within)
-    pairs = _measured_pairs(shapes, within, min_area)
     repeated = shapes.rows.where("n_copies > 1").selectExpr(within, "geometrie", "t_id AS first_id")
-    copies = splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id")
+    (pairs, of_pairs), (copies, of_copies) = side_by_side(
+        polygons.sparkSession,
+        lambda: checkpoint_measuring(_measured_pairs(shapes, within, min_area), n_bytes="80 * sum(n_copies_a)"),
+        lambda: checkpoint_measuring(
+            splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id"), n_bytes="32 * count(*)"
+        ),
+    )
+    # Inner joins, since only these can be shared out where one geometry has very many copies.
     for side in "ab":
-        pairs = splittable_join(pairs, copies.toDF(f"t_id_{side}", f"copy_{side}"), [f"t_id_{side}"], "left")
-    ids = "coalesce(copy_a, t_id_a), coalesce(copy_b, t_id_b)"
+        first, copy, is_repeated = f"t_id_{side}", f"copy_{side}", f"n_copies_{side} > 1"
+        expanded = measured_join(
+            pairs.where(is_repeated), of_pairs["n_bytes"] or 0, copies.toDF(first, copy), of_copies["n_bytes"], [first]
+        )
+        pairs = expanded.unionByName(pairs.where(f"NOT {is_repeated}").selectExpr("*", f"{first} AS {copy}"))
     return pairs.where("t_id_a != t_id_b OR copy_a < copy_b").selectExpr(
-        f"least({ids}) AS t_id_a", f"greatest({ids}) AS t_id_b", within, "overlap_m2"
+        "least(copy_a, copy_b) AS t_id_a", "greatest(copy_a, copy_b) AS t_id_b", within, "overlap_m2"
     )
 
 
@@ -53,9 +63,8 @@ def _measured_pairs(shapes: Boxed, within: str, min_area: float) -> DataFrame:
     common_box = " * ".join(
         f"(least(a_box.max_{axis}, b_box.max_{axis}) - greatest(a_box.min_{axis}, b_box.min_{axis}))" for axis in "xy"
     )
-    candidates = box_pairs(shapes, shapes, [within]).where(
-        f"(a_t_id < b_t_id OR a_t_id = b_t_id AND a_n_copies > 1) AND {common_box} > {min_area}"
-    )
+    promising = f"(a_t_id < b_t_id OR a_t_id = b_t_id AND a_n_copies > 1) AND {common_box} > {min_area}"
+    candidates = box_pairs(shapes, shapes, [within], only=promising)
     return (
         with_column_once(candidates, "overlap_m2", geometry.shared_area("a_geometrie", "b_geometrie"))
         .where(f"overlap_m2 > {min_area}")

@@ -1,9 +1,9 @@
 """Finding the pairs of geometries whose bounding boxes meet, as an equi-join on grid cells.
 
 The cells split even the largest municipality into many small groups. The grid has coarser and finer levels, and a
-geometry is at home on the one that suits its size: an outsized or misdigitised one does not cover millions of cells,
-and a heap of tiny ones does not share a single cell. Two geometries meet on the level of the larger, where the
-smaller is its guest. Each pair is found exactly once, without a ``distinct``.
+geometry is at home on the finest whose cells are wider than it is: no box covers more than four cells, and a heap of
+tiny ones does not share a single cell. Two geometries meet on the level of the larger, where the smaller is its
+guest. Each pair is found exactly once, without a ``distinct``. Only boxes go into the cells; the WKB joins the pairs.
 """
 
 from __future__ import annotations
@@ -14,25 +14,30 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from zonepress.operators.columns import with_column_once
-from zonepress.operators.joins import measured_join
+from zonepress.operators.joins import fits_broadcast, measured_join, splittable_join
 from zonepress.session import checkpoint_measuring
 
 # The side of the cells on level 0 in metres, a little more than that of a typical zone.
 CELL_SIZE = 200.0
 
-# Each level's cells are this many times wider than those below. A box is within this factor of its own cells.
-LEVEL_FACTOR = 32
+# Each level's cells are this many times wider than those below.
+LEVEL_FACTOR = 4
 
 # Points count as boxes of this size, in metres.
 SMALLEST_EXTENT = 0.001
 
 
 class Boxed(NamedTuple):
-    """Rows with a bounding ``box`` and their grid ``level``, the levels in use, and their size once in cells."""
+    """Rows with a bounding ``box``, a grid ``level`` and a ``box_id``; the levels in use; the bytes of boxes and WKB."""
 
     rows: DataFrame
     levels: list[int]
-    n_bytes: int
+    box_bytes: int
+    wkb_bytes: int
+
+    @property
+    def wkb_columns(self) -> list[str]:
+        return [name for name, type_ in self.rows.dtypes if type_ == "binary"]
 
 
 class _Meeting(NamedTuple):
@@ -46,30 +51,30 @@ class _Meeting(NamedTuple):
 def boxed(rows: DataFrame, box: Column | str) -> Boxed:
     """Prepare one side of a spatial join. ``box`` is a struct of min_x, min_y, max_x and max_y, or null."""
     extent = f"(greatest(box.max_x - box.min_x, box.max_y - box.min_y) + {SMALLEST_EXTENT})"
-    level = f"int(log({LEVEL_FACTOR}, {extent} / {CELL_SIZE})) AS level"
-    row_bytes = " + ".join(f"octet_length({name})" if type_ == "binary" else "16" for name, type_ in rows.dtypes)
-    n_cells = f"pow(1 + {extent} / {CELL_SIZE} / pow({LEVEL_FACTOR}, level), 2)"
+    level = f"int(ceil(log({LEVEL_FACTOR}, {extent} / {CELL_SIZE}))) AS level"
+    wkb_bytes = " + ".join(f"octet_length({name})" for name, type_ in rows.dtypes if type_ == "binary") or "0"
     rows, measured = checkpoint_measuring(
-        with_column_once(rows, "box", box).selectExpr("*", level),
+        with_column_once(rows, "box", box).selectExpr("*", level, "monotonically_increasing_id() AS box_id"),
         levels="collect_set(level)",
-        n_bytes=f"bigint(sum({n_cells} * (80 + {row_bytes})))",
+        box_bytes=f"count(box) * {80 + 16 * len(rows.columns)}",
+        wkb_bytes=f"coalesce(sum({wkb_bytes}), 0) + 32 * count(*)",
     )
-    return Boxed(rows, sorted(measured["levels"]) or [0], measured["n_bytes"] or 0)
+    return Boxed(rows, sorted(measured["levels"]) or [0], measured["box_bytes"], measured["wkb_bytes"])
 
 
-def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
-    """The pairs that agree in the columns ``on`` and whose boxes touch or overlap.
+def box_pairs(left: Boxed, right: Boxed, on: Sequence[str], only: str = "true") -> DataFrame:
+    """The pairs that agree in the columns ``on``, whose boxes touch or overlap, and that meet the condition ``only``.
 
-    All other columns come with the prefix ``a_`` from the left and ``b_`` from the right.
+    All other columns come with the prefix ``a_`` from the left and ``b_`` from the right. ``only`` cannot use WKB.
     """
     meetings = [_Meeting(n, f"level = {n}", f"level <= {n}") for n in left.levels if min(right.levels) <= n]
     meetings += [_Meeting(n, f"level < {n}", f"level = {n}") for n in right.levels if min(left.levels) < n]
     cell = ["meeting", "cell_size", "cell_x", "cell_y"]
     candidates = measured_join(
         _cells(left, [(meeting.level, meeting.left) for meeting in meetings], on, "a_"),
-        left.n_bytes * len(meetings),
+        4 * left.box_bytes * len(meetings),
         _cells(right, [(meeting.level, meeting.right) for meeting in meetings], on, "b_"),
-        right.n_bytes * len(meetings),
+        4 * right.box_bytes * len(meetings),
         [*on, *cell],
     )
     # A pair counts in the one cell that holds the south-west corner of its common box.
@@ -78,7 +83,16 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
         f" AND cell_{axis} = floor(greatest(a_box.min_{axis}, b_box.min_{axis}) / cell_size)"
         for axis in "xy"
     )
-    return candidates.where(" AND ".join(meeting_here)).drop(*cell)
+    pairs = candidates.where(" AND ".join(meeting_here)).where(only).drop(*cell)
+    return _with_wkb(_with_wkb(pairs, left, "a_"), right, "b_")
+
+
+def _with_wkb(pairs: DataFrame, side: Boxed, prefix: str) -> DataFrame:
+    if side.wkb_columns:
+        shapes = side.rows.selectExpr(*(f"{name} AS {prefix}{name}" for name in ("box_id", *side.wkb_columns)))
+        shapes = shapes.hint("broadcast" if fits_broadcast(pairs.sparkSession, side.wkb_bytes) else "merge")
+        pairs = splittable_join(pairs, shapes, [f"{prefix}box_id"])
+    return pairs.drop(f"{prefix}box_id")
 
 
 def _cells(side: Boxed, visits: list[tuple[int, str]], on: Sequence[str], prefix: str) -> DataFrame:
@@ -88,5 +102,6 @@ def _cells(side: Boxed, visits: list[tuple[int, str]], on: Sequence[str], prefix
     for axis in "xy":
         cells = f"sequence(floor(box.min_{axis} / cell_size), floor(box.max_{axis} / cell_size))"
         rows = rows.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    renamed = (f"{name} AS {prefix}{name}" for name in side.rows.columns if name not in (*on, "level"))
+    left_out = {*on, "level", *side.wkb_columns}
+    renamed = (f"{name} AS {prefix}{name}" for name in side.rows.columns if name not in left_out)
     return rows.selectExpr(*on, "meeting", "cell_size", "cell_x", "cell_y", *renamed)

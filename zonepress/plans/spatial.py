@@ -68,11 +68,20 @@ def check_zoning_overlap_shapes(spark: SparkSession, source: Source) -> DataFram
 def check_zoning_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Ground that a municipality's base zones surround but do not cover, as polygons for correction.
 
-    Municipal borders are not captured, so bare ground that is open to the outside cannot be told from a neighbour's.
+    This needs no borders. Bare ground that is open to the outside is left to :func:`check_unzoned_territory`.
     """
     return enclosed_gaps(_features(spark, source, BASE_ZONES), "t_datasetname", AREA_TOLERANCE)
 
 
+def check_unzoned_territory(spark: SparkSession, source: Source) -> DataFrame:
+    """Ground within a municipality's border that none of its base zones covers, also at the edge, as polygons.
+
+    Where pieces of a border overlap, the ground is reported in the parts that they cut it into.
+    """
+    borders = open_tables(spark, source)["municipal_border"]
+    return enclosed_gaps(_features(spark, source, BASE_ZONES), "t_datasetname", AREA_TOLERANCE, territory=borders)
+
+
 def check_label_placement(spark: SparkSession, source: Source) -> DataFrame:
     """How far each label lies from the feature it names: 0 inside a polygon, null without both geometries."""
     tables = open_tables(spark, source)
