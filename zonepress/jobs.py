@@ -12,6 +12,7 @@ from zonepress.plans import (
     checks,
     deliveries,
     documents,
+    export,
     history,
     imports,
     json_publication,
@@ -19,13 +20,16 @@ from zonepress.plans import (
     publication,
     reports,
     spatial,
+    trials,
 )
 from zonepress.streaming import deliveries as delivery_streams
 from zonepress.streaming import features as feature_streams
 
 _MODULES = (
     deliveries,
+    trials,
     imports,
+    export,
     history,
     publication,
     json_publication,
