@@ -63,8 +63,7 @@ def learn_languages(
     Rows without a language or without letters teach nothing, and a repeated passage counts once. An automaton takes
     about 16 bytes per byte of text. More than ``max_languages`` languages are an error.
     """
-    labelled = documents.selectExpr("string(lang) AS lang", "string(text) AS text")
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = documents.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")

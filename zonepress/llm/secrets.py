@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepress.llm.spans import replace_spans
-from zonepress.operators.joins import splittable_join
+from zonepress.operators.joins import fits_broadcast, splittable_join
 from zonepress.session import stage
 from zonepress.sources.files import Folder
 
 FINDINGS = "array<struct<start: int, end: int, value_start: int, rule_version: long>>"
 LEDGER_COLUMNS = f"blob binary, rule_versions array<long>, findings {FINDINGS}"
 MASK = "[REDACTED]"
+BYTES_PER_BLOB = 64
 
 
 @dataclass(frozen=True)
@@ -96,11 +97,14 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
         .select("blob", F.array_except(wanted, F.coalesce("seen", F.array())).alias("rule_versions"))
         .where("size(rule_versions) > 0")
     )
-    if unseen.isEmpty():
+    if not (n_unseen := unseen.count()):
         return
+    if fits_broadcast(versions.sparkSession, BYTES_PER_BLOB * n_unseen):
+        # The usual run, with few new blobs: the texts of all others are dropped before the shuffle.
+        blobs = blobs.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
     matches = F.filter(F.array(*map(_matches, dict.fromkeys(rules))), lambda of_rule: of_rule.isNotNull())
-    scanned = blobs.dropDuplicates(["blob"]).join(unseen, "blob").select("blob", "rule_versions", matches.alias("rules"))
-    scanned = stage(scanned)
+    due = blobs.dropDuplicates(["blob"]).join(unseen, "blob")
+    scanned = stage(due.select("blob", "rule_versions", matches.alias("rules")))
     clean = scanned.where("size(rules) = 0").select("blob", "rule_versions", F.array().cast(FINDINGS).alias("findings"))
     clean.union(_located(scanned)).write.mode("append").parquet(ledger)
 
@@ -164,5 +168,6 @@ def _with_findings(versions: DataFrame, ledger: str, rules: Sequence[Rule]) -> D
         .groupBy("blob")
         .agg(named.alias("findings"))
     )
-    found = splittable_join(versions.select(F.struct("*").alias("row"), _blob().alias("blob")), findings, ["blob"], "left")
+    addressed = versions.select(F.struct("*").alias("row"), _blob().alias("blob"))
+    found = splittable_join(addressed, findings, ["blob"], "left")
     return found.select("row", F.coalesce("findings", F.array()).alias("findings"))
