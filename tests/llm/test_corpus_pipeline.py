@@ -37,7 +37,8 @@ def test_each_stage_does_its_part_and_nothing_else(spark, corpus):
     after_cuts = clean | special | {90: f"{prose(120, 90)} […]"}
     after_masks = after_cuts | {91: f"{prose(120, 91)} password=[REDACTED]"}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (name, apply), expected in zip(corpus_pipeline.STAGES, [after_quality, clean | special, after_cuts, after_masks]):
+    results = [after_quality, clean | special, after_cuts, after_masks]
+    for (name, apply), expected in zip(corpus_pipeline.STAGES, results):
         before, docs = docs.dtypes, stage(apply(spark, docs, folder))
         rows = docs.collect()
         assert docs.dtypes == before

@@ -56,7 +56,7 @@ def test_the_automaton_gives_the_longest_match_at_every_position(known, text):
 
 @pytest.mark.parametrize(
     "limits",
-    [MatchLimits(), MatchLimits(words=6), MatchLimits(words=7, item_coverage=0.5), MatchLimits(words=6, block_words=70)],
+    [MatchLimits(), MatchLimits(6), MatchLimits(7, item_coverage=0.5), MatchLimits(6, block_words=70)],
     ids=["as in production", "shorter windows", "half an item", "in blocks"],
 )
 def test_random_texts(table, limits):

@@ -83,5 +83,6 @@ def test_report_on_the_sample(spark, sample, sample_rows):
     found = {row.doc_id: row for row in jobs.quality_report(spark, sample).collect()}
     expected = [slow_counts(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     assert sorted(tuple(row[name] for name in COUNTED) for row in found.values()) == sorted(expected)
-    decided = [row for row in sample_rows("labels") if row["quality"] is not None and not found[row["doc_id"]].base_failed]
+    labelled = [row for row in sample_rows("labels") if row["quality"] is not None]
+    decided = [row for row in labelled if not found[row["doc_id"]].base_failed]
     assert np.mean([found[row["doc_id"]].kept == row["quality"] for row in decided]) > 0.98

@@ -44,7 +44,8 @@ def test_random_deep_forests_come_back_exactly(table):
         parent = None if sent % 100 == 0 else expected[-1] if chance.random() < 0.9 else chance.choice(expected)
         quote = quoted(textwrap.fill(parent[-1], chance.randint(20, 70))) if parent else ""
         rows.append((message_id, sent, None, f"{own}\n\n{quote}" if sent % 2 else f"{quote}\n{own}"))
-        expected.append((message_id, *((parent[0], parent[2], parent[3] + 1) if parent else (None, message_id, 0)), own))
+        place = (parent[0], parent[2], parent[3] + 1) if parent else (None, message_id, 0)
+        expected.append((message_id, *place, own))
     linked = link_replies(table(rows, MESSAGES))
     assert_rows(linked.select("message_id", "parent_id", "conversation_id", "turn", "content"), expected)
 

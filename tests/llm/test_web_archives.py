@@ -33,7 +33,8 @@ def zipped(members, comment=b""):
 
 
 def resource(url, body):
-    return f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n {url}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n {url}\r\nContent-Length: {len(body)}"
+    return f"{head}\r\n\r\n{body}\r\n\r\n".encode()
 
 
 @pytest.mark.parametrize("wide_from", [2**31, 40, 0], ids=["plain", "partly ZIP64", "ZIP64"])

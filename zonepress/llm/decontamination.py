@@ -65,7 +65,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Match
 
     ``spans`` are the matches that count, in code points and in words, with exclusive ends. ``n_hit`` of the
     ``n_words`` words lie in them, ``longest_match`` is the most words that one of them shares with a single item of a
-    block, and ``item_ids`` are the matched items as sorted strings. The case of A to Z and ASCII punctuation are ignored.
+    block, and ``item_ids`` are the matched items as sorted strings. ASCII case and punctuation are ignored.
 
     Null and empty texts have no words, on either side. A passage of several items matches them all; an item without
     an id is matched but not listed. Texts of any length are read whole, repeated rows are judged one by one, an empty

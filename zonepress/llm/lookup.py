@@ -35,7 +35,7 @@ class KeyIndex:
         return found
 
     def add(self, strings: pa.Array) -> np.ndarray:
-        """Number new, distinct strings in order, as far as they are short and there is room. Returns which those are."""
+        """Number new, distinct strings in order, as far as they are short and there is room, and say which."""
         keys, slots, added = self._address(strings)
         added = added[: len(self._keys) - 1 - self.size]
         entries, slots = self.size + 1 + np.arange(len(added)), slots[added]

@@ -27,7 +27,8 @@ _LINES = rf"""
 _FILLED = r"filter(sequence(0, size(lines) - 1), n -> lines[n].content RLIKE r'\S')"
 # Positions among the filled lines at which the level changes, and the end.
 _CHANGES = """
-    filter(sequence(0, size(filled)), n -> n IN (0, size(filled)) OR lines[filled[n]].level != lines[filled[n - 1]].level)
+    filter(sequence(0, size(filled)),
+        n -> n IN (0, size(filled)) OR lines[filled[n]].level != lines[filled[n - 1]].level)
 """
 _BLOCKS = rf"""
     transform(slice(changes, 2, size(changes)), (next, n) -> struct(

@@ -70,7 +70,8 @@ def read_index(members: DataFrame) -> DataFrame:
     def lines(indexes: Iterable[dict]) -> Iterator[dict]:
         for index in indexes:
             with _open(index["package"]) as package:
-                content = io.BufferedReader(_MemberStream(package, index["method"], index["data_offset"], index["size"]))
+                member = _MemberStream(package, index["method"], index["data_offset"], index["size"])
+                content = io.BufferedReader(member)
                 for line in gzip.GzipFile(fileobj=content) if content.peek(2)[:2] == GZIP_MAGIC else content:
                     yield {"package": index["package"], "line": line.decode(errors="replace").strip()}
 
