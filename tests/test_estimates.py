@@ -71,6 +71,14 @@ def test_a_single_training_row_is_enough(spark, source, ratio):
     assert_rows(estimates, [(1, float(ratio)), (2, float(ratio))])
 
 
+def test_every_clue_counts_however_many_there_are(spark, source):
+    types = [
+        dict(nutzungsziffer_art="floor area", bezeichnung=str(n), nutzungsziffer=Decimal(n % 3)) for n in range(600)
+    ]
+    estimates = learning.learn_usage_ratio(spark, source(plan_type=types * 3)).collect()
+    assert sum(round(row.estimate) == row.nutzungsziffer for row in estimates) > 0.97 * len(estimates)
+
+
 def test_every_municipality_is_nearest_to_the_mean_of_its_own_cluster(spark, sample):
     codes = sorted(code for name, code in codes_of(sample) if name == "grundnutzung")
     code_of = {row["t_id"]: row["typ_kt"] for row in read_table(sample, "plan_type") if row["layer"] == "grundnutzung"}

@@ -105,6 +105,16 @@ def test_the_publication_is_that_of_the_stored_capture_tables(imported, stored,
     assert_matches_sql(imported[1], write_tables(tmp_path, **stored), sql)
 
 
+def test_one_large_file_is_built_by_many_tasks_into_a_folder_of_its_own(spark, source, target):
+    large = xml_transfer(*(xml_object("plan_office", f"o{n}") for n in range(20_000)))
+    small = xml_transfer(xml_object("plan_office", "o"))
+    folder = source(transfer_file=[delivery(1, large), delivery(2, small, "2402")])
+    imports.import_replace_datasets(spark, folder, target)
+    offices = TableStore(spark, target).read(CAPTURE_TABLES["plan_office"], datasets=["2401"])
+    assert len(offices.inputFiles()) >= 10
+    assert_rows(spark.read.parquet(*offices.inputFiles()).groupBy("t_datasetname").count(), [("2401", 20_000)])
+
+
 def test_a_late_older_file_never_displaces_a_newer_one(spark, source, target):
     runs = [
         [office_file(5, "March"), office_file(6, "bad name", name="2400.xtf")],

@@ -131,6 +131,19 @@ def test_overlong_features_fail_a_strict_run_or_go_to_quarantine_uncut(spark, so
     assert_rows(store.read(QUARANTINE).select("t_id", "too_long", "typ_kt"), [(2, "rechtsstatus,typ_kt", "y" * 61)])
 
 
+def test_conforming_an_existing_publication_keeps_its_documents(spark, source, target):
+    folder = source(
+        legal_document=[dict(titel="Reglement"), dict(titel="Beschluss")],
+        plan_type=[dict()],
+        type_document=[dict(typ=1, dokument=1)],
+        plan_feature=[dict(t_ili_tid="a", typ=1, dokument=2)],
+    )
+    published = publication.publish_base_zoning(spark, folder, target).collect()
+    publication.publish_conform_target(spark, folder, target)
+    assert [row.dok_titel for row in published] == ["Beschluss, Reglement"]
+    assert_rows(TableStore(spark, target).read(FEATURE_TABLES["grundnutzung"]).drop("t_id"), published)
+
+
 def test_all_tables_at_once_hold_the_same_rows_as_one_by_one(spark, source, target):
     folder = source(**awkward_tables(seed=1))
     publication.publish_all_tables(spark, folder, target)

@@ -95,7 +95,7 @@ def test_keys_with_a_huge_output_are_shared_among_tasks(spark, source, configure
 
 def test_only_features_with_a_twin_are_grouped(spark, source):
     features = [dict(t_ili_tid=str(n), geometrie=polygon(square(n, 0, 1))) for n in [*range(500), 7]]
-    flat = flat_features(open_tables(spark, source(plan_feature=features)), ["erschliessung_punktobjekt", "grundnutzung"])
+    flat = flat_features(open_tables(spark, source(plan_feature=features)))
     single, merged = flat._jdf.queryExecution().optimizedPlan().children().mkString("\0").split("\0")
     wide_grouping = re.compile(r"Aggregate \[t_ili_tid#")
     assert not wide_grouping.search(single)

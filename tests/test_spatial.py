@@ -277,7 +277,7 @@ def test_unzoned_territory(spark, source):
         "island": [square(10, 10, 20)],
         "no zones": [],
     }
-    borders = [dict(border_id=n, t_datasetname=town, geometrie=polygon(square(0, 0, 100))) for n, town in enumerate(zones)]
+    borders = [dict(t_datasetname=town, geometrie=polygon(square(0, 0, 100))) for town in zones]
     enclave = polygon(square(0, 0, 100)[::-1], square(40, 40, 10))
     borders += [dict(t_datasetname="enclave", geometrie=shape) for shape in (enclave, enclave, None)]
     features = [dict(t_datasetname=town, geometrie=polygon(ring)) for town in zones for ring in zones[town]]

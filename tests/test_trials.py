@@ -40,7 +40,8 @@ def test_each_kind_of_rule(spark, source):
         zone("neighbour", square(19, 0, 10)),
         zone("overlay", square(0, 0, 30), "ueberlagernd_flaeche"),
     )
-    drafts = [delivery(1, draft), delivery(1, draft), delivery(2, xml_transfer(zone("a", square(0, 0, 10)))), delivery(3, "<")]
+    sound = xml_transfer(zone("a", square(0, 0, 10)))
+    drafts = [delivery(1, draft), delivery(1, draft), delivery(2, sound), delivery(3, "<")]
     rules = [dict(rule_id=n, layer=None) | rule for n, rule in enumerate(RULES)]
     assert_rows(
         check_trial_files(spark, source(trial_file=drafts, model_rule=rules)).select("rule_id", "tid", "value"),

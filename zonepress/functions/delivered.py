@@ -57,7 +57,7 @@ def typed(text: str, type_: str) -> str:
 def coordinates(fragment: str) -> str:
     """A geometry's XML as a struct of ``kind`` and ``parts``, as :func:`zonepress.functions.geometry.build` takes them.
 
-    ``kind`` is null if the fragment is no point, line or surface, and ``parts`` if a coordinate is missing or no number.
+    ``kind`` is null if the fragment is no point, line or surface, and ``parts`` if a coordinate is no number.
     The parser keeps the order only among elements of one name, so arcs are read as COORD elements with an arc point.
     """
     unified = rf"'<G>' || regexp_replace({fragment}, r'<(/?)ARC\b', '<$1COORD') || '</G>'"

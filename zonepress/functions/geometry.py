@@ -140,7 +140,7 @@ def border_segments(polygon: Column | str) -> Column:
 
 
 def ring_order(steps: Column | str) -> Column:
-    """For arrays of steps (``id``, ``successor``) that each make one ring: their positions in order, from the first on."""
+    """For an array of steps (``id``, ``successor``) that make one ring: their positions in order, from 0 on."""
 
     @F.arrow_udf("array<int>")
     def walk(batch: pa.Array) -> pa.Array:
@@ -159,7 +159,7 @@ def ring_order(steps: Column | str) -> Column:
 
 
 def vertices(geometry: Column | str) -> Column:
-    """A geometry as a struct of its ``kind`` and its ``parts``, which are arrays of x and y; null if it is unreadable."""
+    """A geometry as a struct of its ``kind`` and its ``parts``, which are arrays of x and y; null if unreadable."""
 
     @F.arrow_udf("kind int, parts array<array<struct<x: double, y: double>>>")
     def taken_apart(batch: pa.Array) -> pa.Array:

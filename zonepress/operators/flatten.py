@@ -88,7 +88,7 @@ def with_folded_documents(
 
 
 def _with_all_texts(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
-    """Add the plan document, ``own_texts`` and last the type, so that its ``type_texts`` cross no shuffle per feature."""
+    """Add the plan document, ``own_texts`` and last the type, so that no feature's ``type_texts`` are shuffled."""
     references = own_references(layers)
 
     def with_cited(citing: DataFrame) -> DataFrame:

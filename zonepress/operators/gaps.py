@@ -63,7 +63,7 @@ def enclosed_gaps(polygons: DataFrame, within: str, min_area: float, territory:
 
 
 def _distinct_boxed(polygons: DataFrame, within: str) -> Boxed:
-    return boxed(polygons.select(within, "geometrie").where("geometrie IS NOT NULL").distinct(), geometry.box("geometrie"))
+    return boxed(polygons.select(within, "geometrie").dropna().distinct(), geometry.box("geometrie"))
 
 
 def _open_borders(shapes: DataFrame, within: str) -> DataFrame:

@@ -29,7 +29,7 @@ from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_shapes
 from zonepress.operators.validation import Check, failed_checks
 from zonepress.session import checkpoint
 
-HAS_OPEN_RING = "exists(shape.parts, ring -> ring[0].x != element_at(ring, -1).x OR ring[0].y != element_at(ring, -1).y)"
+HAS_OPEN_RING = "exists(shape.parts, r -> r[0].x != element_at(r, -1).x OR r[0].y != element_at(r, -1).y)"
 
 _OBJECT = ("file_id", "file_name", "position", "table_name", "tid")
 

@@ -42,7 +42,8 @@ def all_objects(with_content: bool) -> str:
     stray = f"o._ELEMENT AS table_name, o._TID AS tid, {as_map([])} AS refs"
     if with_content:
         stray += f", int(NULL) AS basket, string(NULL) AS layer, {as_map([])} AS attributes, string(NULL) AS geometry"
-    return f"flatten(filter({per_table}, found -> found IS NOT NULL)) || transform(strays, o -> struct({stray})) AS objects"
+    known = f"flatten(filter({per_table}, found -> found IS NOT NULL))"
+    return f"{known} || transform(strays, o -> struct({stray})) AS objects"
 
 
 def linked_objects(files: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def overlapping_pairs(polygons: DataFrame, within: str, min_area: float) -> Data
         polygons.sparkSession,
         lambda: checkpoint_measuring(_measured_pairs(shapes, within, min_area), n_bytes="80 * sum(n_copies_a)"),
         lambda: checkpoint_measuring(
-            splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id"), n_bytes="32 * count(*)"
+            splittable_join(polygons, repeated, [within, "geometrie"]).select("first_id", "t_id"),
+            n_bytes="32 * count(*)",
         ),
     )
     # Inner joins, since only these can be shared out where one geometry has very many copies.

@@ -28,7 +28,7 @@ SMALLEST_EXTENT = 0.001
 
 
 class Boxed(NamedTuple):
-    """Rows with a bounding ``box``, a grid ``level`` and a ``box_id``; the levels in use; the bytes of boxes and WKB."""
+    """Rows with a bounding ``box``, a grid ``level`` and a ``box_id``, the levels in use, and their sizes."""
 
     rows: DataFrame
     levels: list[int]

@@ -136,8 +136,9 @@ def import_build_geometry(spark: SparkSession, source: Source, target: str | Non
     One whose coordinates are no numbers keeps its kind and gets no WKB. It is logged whole in the table
     ``lost_content`` at ``target``.
     """
+    fragment = child_text(PLAN_FEATURE["geometrie"])
     shapes = " || ".join(
-        objects_as(table, f"'{table.name}' AS table_name", "o._TID AS tid", f"{child_text(table['geometrie'])} AS geometry")
+        objects_as(table, f"'{table.name}' AS table_name", "o._TID AS tid", f"{fragment} AS geometry")
         for table in (PLAN_FEATURE, PLAN_PERIMETER)
     )
     files = accepted_files(spark, source, f"{shapes} AS shapes", with_geometry=True)

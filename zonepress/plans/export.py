@@ -66,7 +66,8 @@ def export_transfer_files(spark: SparkSession, source: Source, target: str | Non
         F.expr("""sort_array(collect_list('<' || column_name || ' REF="' || target_tid || '"/>')) AS references"""),
     )
     layer = f"""' LAYER="' || {_escaped("layer")} || '"'"""
-    element = f"""concat_ws('', '<', table_name, ' TID="', tid, '"', {layer}, '>', body, references, '</', table_name, '>')"""
+    opening = f"""'<', table_name, ' TID="', tid, '"', {layer}, '>'"""
+    element = f"concat_ws('', {opening}, body, references, '</', table_name, '>')"
     objects = stage(
         union_all(_bodies(tables[name], table) for name, table in CAPTURE_TABLES.items())
         .join(ids, _OBJECT)
@@ -88,11 +89,11 @@ def _or_null(table: Table, column: str) -> str:
 
 
 def _object_ids(tables: Tables) -> DataFrame:
-    rows = union_all(
-        tables[name]
-        .selectExpr(f"'{name}' AS table_name", "t_id", "t_datasetname", "t_basket", *(_or_null(table, c) for c in ("layer", "t_ili_tid")))
-        for name, table in CAPTURE_TABLES.items()
-    )
+    def of_table(table: Table) -> DataFrame:
+        keys = f"'{table.name}' AS table_name", "t_id", "t_datasetname", "t_basket"
+        return tables[table.name].selectExpr(*keys, _or_null(table, "layer"), _or_null(table, "t_ili_tid"))
+
+    rows = union_all(map(of_table, CAPTURE_TABLES.values()))
     own = (
         rows.where(_IS_UUID)
         .groupBy("t_datasetname", "t_ili_tid")
@@ -116,7 +117,9 @@ def _resolved_references(tables: Tables, ids: DataFrame) -> DataFrame:
     references = references.where("target_id IS NOT NULL").withColumn(
         "target_table", F.expr(f"{literal_map(REFERENCE_TARGETS)}[column_name]")
     )
-    targets = ids.selectExpr("table_name AS target_table", "t_id AS target_id", "t_datasetname", "layer AS its_layer", "tid")
+    targets = ids.drop("t_basket").withColumnsRenamed(
+        {"table_name": "target_table", "t_id": "target_id", "layer": "its_layer"}
+    )
     resolved = splittable_join(references, targets, ["target_id", "target_table", "t_datasetname"], "left")
     return resolved.selectExpr(*DROPPED_REFERENCES.columns, "IF(layer != its_layer, NULL, tid) AS target_tid")
 
@@ -135,7 +138,8 @@ def _content(field: Field) -> str:
     if field.type != "binary":
         return f"string({field.name})"
     east, north = (f"coalesce(string(try_cast(v.{axis} AS decimal(38, 3))), string(v.{axis}))" for axis in "xy")
-    points = f"transform(shape.parts, part -> array_join(transform(part, v -> '<COORD><C1>' || {east} || '</C1><C2>' || {north} || '</C2></COORD>'), ''))"
+    vertex = f"'<COORD><C1>' || {east} || '</C1><C2>' || {north} || '</C2></COORD>'"
+    points = f"transform(shape.parts, part -> array_join(transform(part, v -> {vertex}), ''))"
     rings = "transform(parts, ring -> '<BOUNDARY><POLYLINE>' || ring || '</POLYLINE></BOUNDARY>')"
     by_kind = f"""CASE shape.kind
         WHEN {POINT} THEN array_join(parts, '')
@@ -155,7 +159,7 @@ def _bodies(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _write_files(objects: DataFrame, folder: str) -> None:
-    """Put the lines of all files in order across all tasks, then let one task per file string its stretches together."""
+    """Sort the lines of all files across all tasks, then let one task per file string its stretches together."""
 
     def lines(rows: DataFrame, section: int, basket: str, step: int, key: str, text: str) -> DataFrame:
         place = f"struct({section} AS section, bigint({basket}) AS basket, {step} AS step, bigint({key}) AS key)"

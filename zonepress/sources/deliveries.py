@@ -28,7 +28,8 @@ def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
     with an empty text, so that they are refused and not lost.
     """
     folder, files = Folder(spark, path), spark.read.load(path, "binaryFile", _LISTING)
-    names = spark.createDataFrame([(entry.rpartition("/")[2], entry) for entry in folder.entries()], "name string, at string")
+    listed = [(entry.rpartition("/")[2], entry) for entry in folder.entries()]
+    names = spark.createDataFrame(listed, "name string, at string")
     passed_over = names.join(files.selectExpr(f"{_FILE_NAME} AS name"), "name", "left_anti").collect()
     if others := [(row.at, *status, b"") for row in passed_over if (status := folder.file_status(row.at))]:
         files = files.union(spark.createDataFrame(others, _LISTING))
@@ -36,7 +37,7 @@ def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_transfer_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The files that appear in a folder, as a stream. They must appear complete; empty and hidden ones are passed over."""
+    """The files that appear in a folder, as a stream. They must appear complete, and be neither empty nor hidden."""
     return _as_transfer_files(reader.load(folder, "binaryFile", _LISTING))
 
 

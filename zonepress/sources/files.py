@@ -37,7 +37,8 @@ class Folder:
         """The paths of all that lies in the folder, or its own if it is a file. They cross from the JVM at once."""
         apache = self._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._folder))
-        joined = apache.commons.lang3.StringUtils.join(apache.commons.collections4.IteratorUtils.getIterator(paths), "\0")
+        each_path = apache.commons.collections4.IteratorUtils.getIterator(paths)
+        joined = apache.commons.lang3.StringUtils.join(each_path, "\0")
         return joined.split("\0") if joined else []
 
     def file_status(self, name: str) -> tuple[datetime, int] | None:

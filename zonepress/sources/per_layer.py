@@ -1,4 +1,4 @@
-"""Capture databases and their exports that keep a table per layer, presented as the ten layered tables that the jobs read."""
+"""Capture databases and exports with a table per layer, presented as the ten layered tables that the jobs read."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def open_layer_export(spark: SparkSession, folder: str) -> Tables:
-    """The capture tables from a Parquet export with a table per layer. A missing one fails only the jobs that scan it."""
+    """The capture tables from a Parquet export with a table per layer. A missing one fails the jobs that scan it."""
 
     def read(table: Table) -> DataFrame:
         if Folder(spark, table_path(folder, table)).exists("."):
