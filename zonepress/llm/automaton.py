@@ -18,9 +18,8 @@ LANE_LENGTH = 128
 class SuffixAutomaton:
     """At most two states and three moves per symbol, as flat arrays.
 
-    ``moves`` holds ``state << 32 | symbol`` in ascending order and ``targets`` where each leads, and then the root.
-    A state stands for the suffixes of one stretch that are at most ``lengths[state]`` and more than
-    ``lengths[links[state]]`` long.
+    ``moves`` holds ``state << 32 | symbol`` in ascending order and ``targets`` where each leads. A state stands for
+    the suffixes of one stretch that are at most ``lengths[state]`` and more than ``lengths[links[state]]`` long.
     """
 
     moves: np.ndarray
@@ -38,8 +37,7 @@ class SuffixAutomaton:
         moves = np.fromiter((state << 32 | symbol for state, out in enumerate(builder.out) for symbol in out), np.int64)
         targets = np.fromiter((target for out in builder.out for target in out.values()), np.int32)
         order, links = np.argsort(moves), np.array(builder.links, np.int32).clip(min=ROOT)
-        lengths = np.array(builder.lengths, np.int32)
-        return cls(moves[order], np.append(targets[order], np.int32(ROOT)), links, lengths)
+        return cls(moves[order], targets[order], links, np.array(builder.lengths, np.int32))
 
     def longest_matches(self, symbols: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Stream runs of symbols: state and length of the longest accepted stretch that ends at each position.
@@ -52,7 +50,7 @@ class SuffixAutomaton:
         ends = np.minimum(starts + LANE_LENGTH, (firsts + sizes)[runs])
         states, lengths = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
         lanes = np.arange(len(starts))
-        while len(lanes):
+        while len(lanes) and len(self.moves):
             at, end, ended_with = starts[lanes], ends[lanes], lengths[ends[lanes] - 1]
             state, length = states[at - 1] * continues[lanes], lengths[at - 1] * continues[lanes]
             while len(at):
