@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
 
+from zonepress.functions.kernels.locations import file_system
+
 
 def assemble_file(stretches: pa.Table) -> pa.Table:
     """Write ``<folder>/<name>.xtf`` from that name's ``text`` in each ``path``, as a draft that is then moved over."""
     name, folder = stretches["name"][0], stretches["folder"][0].as_py()
-    system, root = pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+    system, root = file_system(folder)
     draft, finished = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{quote(name.as_py(), safe='')}.xtf"
     system.create_dir(f"{root}/_drafts")
     with system.open_output_stream(draft) as sink:
         for address in sorted(stretches["path"].to_pylist(), key=lambda address: (len(address), address)):
-            source, path = pyarrow.fs.FileSystem.from_uri(address)
+            source, path = file_system(unquote(address))
             for lines in pq.ParquetFile(path, filesystem=source).iter_batches(1000, columns=["name", "text"]):
                 sink.write("".join(lines["text"].filter(pc.equal(lines["name"], name)).to_pylist()).encode())
     system.move(draft, finished)
