@@ -87,7 +87,7 @@ def test_odd_pages_come_back_whole(table, target):
     packages = write_packages(table([(*page, 0) for page in pages], f"{PAGES}, payload int"), target, package_bytes=900)
     assert packages.count() > 3
     for row in packages.collect():
-        with zipfile.ZipFile(row.package) as package:
+        with zipfile.ZipFile(row.package.removeprefix("file:")) as package:
             assert gzip.decompress(package.read("archive/pages.warc.gz")).count(b"WARC-Record-ID") == row.n_records
 
     responses = {0: 1, len(htmls) - 3: len(htmls) - 1, len(htmls) - 2: len(htmls) - 1}

@@ -13,14 +13,15 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.functions.kernels.locations import file_system
 from zonepress.llm.batches import map_rows
 from zonepress.llm.web_archives import PAGE_ID_FIELD, payload_digest
 from zonepress.operators.joins import splittable_join
 from zonepress.session import stage
+from zonepress.sources.files import Folder
 
 ARCHIVE = "pages.warc.gz"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -49,16 +50,16 @@ def write_packages(
         .where("n_pages > 1")
         .drop("n_pages")
     )
-    now = datetime.now(UTC)
+    now, folder = datetime.now(UTC), Folder(pages.sparkSession, folder).resolve(".")
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
-        system, path = pyarrow.fs.FileSystem.from_uri(folder)
+        system, path = file_system(folder)
         for first in rows:
             name = f"{uuid.uuid4().hex}.wacz"
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}") as sink, zipfile.ZipFile(sink, "w") as package:
                 n_records = _fill(package, chain([first], rows), now, package_bytes)
-            yield {"package": f"{folder.rstrip('/')}/{name}", "n_records": n_records}
+            yield {"package": f"{folder}/{name}", "n_records": n_records}
 
     planned = splittable_join(contents, shared, ["content"], "left")
     return stage(map_rows(planned, write, "package string, n_records long"))

@@ -38,11 +38,11 @@ class TokenCounter:
 
 
 def build_token_counter(
-    documents: DataFrame, tokenizer: Tokenizer, table_entries: int = 2**17, surveyed_documents: int = 5000
+    documents: DataFrame, tokenizer: Tokenizer, table_entries: int = 2**17, sampled_documents: int = 5000
 ) -> TokenCounter:
     """A counter whose table holds up to ``table_entries`` pre-tokens that are frequent in these documents.
 
-    They are picked from at most ``surveyed_documents`` random texts. That choice affects only the speed: a counter
+    They are picked from at most ``sampled_documents`` random texts. That choice affects only the speed: a counter
     gives exact counts for every text, of this corpus or of any other.
     """
     columns = "pre_token binary, length int"
@@ -58,9 +58,9 @@ def build_token_counter(
         chosen = pa.array([pre_token for pre_token, _ in seen.most_common(table_entries)], pa.binary())
         yield to_batch({"pre_token": chosen, "length": n_tokens(tokenizer.encode_inner(chosen))})
 
-    fraction = min(1.0, surveyed_documents / max(documents.count(), 1))
-    surveyed = documents.select(F.col("text").cast("string")).sample(fraction, seed=0).limit(surveyed_documents)
-    table = surveyed.mapInArrow(most_frequent, columns).limit(table_entries).toArrow()
+    fraction = min(1.0, sampled_documents / max(documents.count(), 1))
+    sampled = documents.select(F.col("text").cast("string")).sample(fraction, seed=0).limit(sampled_documents)
+    table = sampled.mapInArrow(most_frequent, columns).limit(table_entries).toArrow()
     return TokenCounter(tokenizer, table["pre_token"].combine_chunks(), table["length"].to_numpy())
 
 

@@ -21,10 +21,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.functions.kernels.locations import file_system
 from zonepress.llm import zip_directory
 from zonepress.llm.batches import CHUNK_BYTES, map_rows
 from zonepress.operators.joins import splittable_join
@@ -137,7 +137,7 @@ def _dealt(rows: DataFrame, *keys) -> DataFrame:
 
 
 def _open(address: str) -> pa.NativeFile:
-    system, path = pyarrow.fs.FileSystem.from_uri(address)
+    system, path = file_system(address)
     return system.open_input_file(path)
 
 
