@@ -9,9 +9,12 @@ one and ties go to the smallest id. Long texts are processed whole, and an empty
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonepress.llm.batches import scratch_name
 from zonepress.llm.decontamination import decontaminate
 from zonepress.llm.jobs import pack_documents, read_table
 from zonepress.llm.near_duplicates import drop_near_duplicates
@@ -33,12 +36,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop documents that consist mostly of them."""
-    return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    return _edited(docs, lambda rows: decontaminate(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a mask. No document is dropped."""
-    return _recounted(redact_secrets(docs, new_folder(spark, "ledger")))
+    return _edited(docs, lambda rows: redact_secrets(rows, new_folder(spark, "ledger")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars`` true after the text has changed."""
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an edit of the texts, and bring ``n_chars`` up to date where it has changed their length."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return edit(docs)
+    before, length = scratch_name(), F.length("text")
+    n_chars = F.when(length != F.col(before), length.cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
