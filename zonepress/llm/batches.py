@@ -21,10 +21,19 @@ from zonepress.llm.arrays import raw_bytes
 from zonepress.operators.columns import with_column_once
 
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches. No text is ever split.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**19
+BATCH_BYTES = 8 * 2**20
 ROWS_AT_ONCE = 256
 
 
+def limit_batches(rows: DataFrame) -> DataFrame:
+    """Make the session send small Arrow batches, unless it has chosen a size. Each task holds several copies of one."""
+    settings, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, BATCH_BYTES)
+    return rows
+
+
 def chunk_slices(*columns: pa.Array) -> Iterator[slice]:
     """Ranges of rows whose texts, in all the columns together, make about one chunk."""
     starts = sum(raw_bytes(texts)[1][:-1] for texts in columns)
@@ -59,7 +68,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]
         if held:
             yield pa.RecordBatch.from_pylist(held, schema)
 
-    return rows.mapInArrow(run, columns)
+    return limit_batches(rows).mapInArrow(run, columns)
 
 
 def scratch_name() -> str:
@@ -78,7 +87,8 @@ def annotate(documents: DataFrame, measure: Callable[[pa.Array], Mapping[str, An
         return pa.concat_arrays([to_batch(measure(chunk)).to_struct_array() for chunk in chunks(texts)])
 
     fields, result = StructType.fromDDL(columns), scratch_name()
-    measured = with_column_once(documents, result, F.arrow_udf(run, fields)(F.col("text").cast("string")))
+    computed = F.arrow_udf(run, fields)(F.col("text").cast("string"))
+    measured = with_column_once(limit_batches(documents), result, computed)
     return measured.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.llm.arrays import bounds_of, byte_strings, owners_of, ranges, raw_bytes
-from zonepress.llm.batches import batch_maker, chunk_slices, share
+from zonepress.llm.batches import batch_maker, chunk_slices, limit_batches, share
 from zonepress.llm.lookup import WorkerCache
 from zonepress.llm.tokenizing import TOKEN, Tokenizer
 
@@ -71,7 +71,7 @@ def pack_examples(
     texts = {"prompt": F.col(prompt) if prompt else F.lit(""), "text": F.col("text")}
     filled = (F.coalesce(text.cast("string"), F.lit("")).alias(name) for name, text in texts.items())
     ordered = examples.select(F.col("doc_id").cast("long"), *filled).sortWithinPartitions("doc_id", "prompt", "text")
-    return ordered.mapInArrow(pack, f"{PIECE_COLUMNS}, sequence_id long, offset long")
+    return limit_batches(ordered).mapInArrow(pack, f"{PIECE_COLUMNS}, sequence_id long, offset long")
 
 
 def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
