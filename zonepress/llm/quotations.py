@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepress.functions.sql import let
 from zonepress.operators.joins import splittable_join
 from zonepress.session import stage
 
@@ -39,20 +40,13 @@ _BLOCKS = rf"""
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """One row per ``message_id``, with ``sent``, ``role`` and its ``text`` as ``blocks`` of ``level`` and ``content``.
+    """Each message's ``message_id``, ``sent`` and ``role``, and its ``text`` as ``blocks`` of level and content.
 
     Level 0 is the writer's own text. A line that merely introduces a deeper quote is left out.
     """
-    once = (
-        messages.selectExpr("message_id", "struct(sent, string(role) AS role, string(text) AS text) AS message")
-        .where("message_id IS NOT NULL")
-        .groupBy("message_id")
-        .agg(F.max("message").alias("message"))
-    )
-    blocks = _BLOCKS
-    for name, value in (("changes", _CHANGES), ("filled", _FILLED), ("lines", _LINES)):
-        blocks = f"transform(array({value}), {name} -> {blocks})[0]"
-    return once.select("message_id", "message.*").selectExpr("message_id", "sent", "role", f"{blocks} AS blocks")
+    blocks = let("lines", _LINES, let("filled", _FILLED, let("changes", _CHANGES, _BLOCKS)))
+    plain = messages.selectExpr("message_id", "sent", "string(role) AS role", "string(text) AS text")
+    return plain.selectExpr("message_id", "sent", "role", f"explode(array({blocks})) AS blocks")
 
 
 def link_replies(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame:
@@ -66,8 +60,8 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame
     whose quotes are all unknown starts a thread, as does a null or empty one. Rows without an id are left out; of rows
     that share one, the latest counts. Texts of any length are read whole, and other columns are ignored.
     """
-    parsed = stage(parse_quotes(messages))
-    replies = stage(_parents(parsed, min_sentence_chars))
+    hashed = stage(_hashed(parse_quotes(messages), min_sentence_chars))
+    replies = stage(_parents(hashed))
     first_replies = replies.groupBy("parent_id").agg(F.expr("min(place).message_id AS first_reply"))
     steps = splittable_join(replies, first_replies, ["parent_id"]).selectExpr(
         "message_id",
@@ -77,15 +71,14 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame
         "IF(message_id = first_reply, NULL, message_id) AS branch_id",
         "false AS at_root",
     )
-    own_text = r"array_join(filter(blocks, block -> block.level = 0 AND block.content != '').content, '\n\n')"
-    return parsed.join(_climb_to_roots(steps), "message_id", "left").selectExpr(
+    return hashed.join(_climb_to_roots(steps), "message_id", "left").selectExpr(
         "coalesce(ancestor, message_id) AS conversation_id",
         "coalesce(branch_id, ancestor, message_id) AS branch_id",
         "coalesce(turn, 0) AS turn",
         "message_id",
         "parent_id",
         "role",
-        rf"btrim({own_text}, ' \t\n') AS content",
+        "content",
     )
 
 
@@ -105,25 +98,25 @@ def build_chats(linked: DataFrame, max_turns: int = 256) -> DataFrame:
     )
 
 
-def _passages(parsed: DataFrame, levels: str, min_sentence_chars: int) -> DataFrame:
-    """The hashed passages of the blocks at some levels, with their sizes and their message's ``place`` in time."""
-    sentences = r"""
-        transform(split(lower(content), r'[.!?。]+'), sentence -> regexp_replace(sentence, r'[^\p{L}\p{N}]+', ''))"""
+def _hashed(parsed: DataFrame, min_sentence_chars: int) -> DataFrame:
+    """One row per id, with its own ``content`` and the hashes of its ``passages``. No quoted text goes any further."""
+    sentences = r"transform(split(lower(block.content), r'[.!?。]+'), s -> regexp_replace(s, r'[^\p{L}\p{N}]+', ''))"
     telling = f"filter(sentences, sentence -> length(sentence) >= {min_sentence_chars})"
-    return (
-        parsed.selectExpr("struct(sent, message_id) AS place", "inline(blocks)")
-        .where(levels)
-        .selectExpr("place", "level", f"explode(array({sentences})) AS sentences")
-        .selectExpr("place", "level", f"explode(array_union({telling}, array(array_join(sentences, '')))) AS passage")
-        .where("passage != ''")
-        .selectExpr("place", "level", "unhex(md5(passage)) AS digest", "length(passage) AS n_chars")
-    )
+    texts = let("sentences", sentences, f"array_remove(array_union({telling}, array(array_join(sentences, ''))), '')")
+    of_block = f"transform({texts}, text -> struct(block.level, xxhash64(text) AS digest, length(text) AS n_chars))"
+    own_text = r"array_join(filter(blocks, block -> block.level = 0 AND block.content != '').content, '\n\n')"
+    message = rf"""struct(
+        sent, role, btrim({own_text}, ' \t\n') AS content, flatten(transform(blocks, block -> {of_block})) AS passages
+    ) AS message"""
+    messages = parsed.where("message_id IS NOT NULL").selectExpr("message_id", message)
+    return messages.groupBy("message_id").agg(F.max("message").alias("latest")).select("message_id", "latest.*")
 
 
-def _parents(parsed: DataFrame, min_sentence_chars: int) -> DataFrame:
-    sources = _passages(parsed, "level = 0", min_sentence_chars).groupBy("digest").agg(F.min("place").alias("source"))
+def _parents(hashed: DataFrame) -> DataFrame:
+    passages = hashed.selectExpr("struct(sent, message_id) AS place", "inline(passages)")
+    sources = passages.where("level = 0").groupBy("digest", "n_chars").agg(F.min("place").alias("source"))
     return (
-        splittable_join(_passages(parsed, "level > 0", min_sentence_chars), sources, ["digest"])
+        splittable_join(passages.where("level > 0"), sources, ["digest", "n_chars"])
         .where("source < place")
         .groupBy("place", "level", "source")
         .agg(F.sum("n_chars").alias("n_chars"))
