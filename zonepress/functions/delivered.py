@@ -38,8 +38,12 @@ def child_text(field: Field) -> str:
     """What the object has for a column: a trimmed text that is not empty, or for a reference the id of its target."""
     if field.target:
         return f"o.{field.name}._REF"
-    trimmed = rf"trim(BOTH ' \n\t\r' FROM o.{field.name})"
-    return f"IF({trimmed} != '', {trimmed}, NULL)"
+    return f"IF({trimmed_text(field)} != '', {trimmed_text(field)}, NULL)"
+
+
+def trimmed_text(field: Field) -> str:
+    """Like :func:`child_text` for an attribute, but half as long to plan, since an empty text stays empty."""
+    return rf"btrim(o.{field.name}, ' \n\t\r')"
 
 
 def child_values(fields: Iterable[Field]) -> list[str]:

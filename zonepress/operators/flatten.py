@@ -7,6 +7,7 @@ meets one such row and at most one document of its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def described_features(tables: Tables) -> DataFrame:
 
 def unmerged_features(tables: Tables) -> DataFrame:
     """Like :func:`flat_features`, but with a row of its own for every feature."""
-    return _fold_singly(_with_all_texts(tables["plan_feature"], tables, LAYERS), ["t_id", *described_columns()])
+    return _one_by_one(tables["plan_feature"], _full_types(tables, LAYERS), tables, LAYERS)
 
 
 def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -48,9 +49,9 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
     own_columns = ", ".join(["t_datasetname", "layer", "t_ili_tid", *(field.name for field in FEATURE_FIELDS)])
     features = features.selectExpr("*", f"xxhash64({own_columns}) AS digest")
     shared = features.groupBy("digest").agg(F.expr("count(*) > 1 AS may_merge")).where("may_merge")
-    marked = _with_all_texts(splittable_join(features, shared, ["digest"], "left"), tables, layers)
+    marked, types = splittable_join(features, shared, ["digest"], "left"), _full_types(tables, layers)
     merged = (
-        marked.where("may_merge")
+        lookup(_with_cited(marked.where("may_merge"), tables, layers), types, "typ", "layer")
         .groupBy(*columns, "t_datasetname")
         .agg(
             F.expr("min(t_id) AS t_id"),
@@ -58,7 +59,7 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
             F.expr("collect_set(own_texts) AS own"),
         )
     )
-    single = _fold_singly(marked.where("may_merge IS NULL"), ["t_id", *columns])
+    single = _one_by_one(marked.where("may_merge IS NULL"), types, tables, layers)
     return single.union(_fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS))
 
 
@@ -87,19 +88,25 @@ def with_folded_documents(
     return _fold_singly(features, keep, fields)
 
 
-def _with_all_texts(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
-    """Add the plan document, ``own_texts`` and last the type, so that no feature's ``type_texts`` are shuffled."""
-    references = own_references(layers)
+def _one_by_one(features: DataFrame, types: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
+    """Flat rows without any merging. The type is joined last, so that no feature's ``type_texts`` are shuffled."""
+    with_cited, references = partial(_with_cited, tables=tables, layers=layers), own_references(layers)
+    features = enrich_where(features, references, with_cited) if references else with_cited(features)
+    return _fold_singly(lookup(features, types, "typ", "layer"), ["t_id", *described_columns(layers)])
 
-    def with_cited(citing: DataFrame) -> DataFrame:
-        if "plandokument" in references:
-            citing = _with_plan(citing, tables)
-        return _with_own_texts(citing, tables, DOCUMENT_FIELDS)
 
+def _with_cited(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
+    """Add ``own_texts``, and the plan document if the layers have one."""
+    references = own_references(layers)
     if not references:
-        features = features.selectExpr("*", "CAST(NULL AS array<string>) AS own_texts")
-    types = with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
-    return lookup(enrich_where(features, references, with_cited), types, "typ", "layer")
+        return features.selectExpr("*", "CAST(NULL AS array<string>) AS own_texts")
+    if "plandokument" in references:
+        features = _with_plan(features, tables)
+    return _with_own_texts(features, tables, DOCUMENT_FIELDS)
+
+
+def _full_types(tables: Tables, layers: Sequence[str]) -> DataFrame:
+    return with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
 
 
 def _with_plan(features: DataFrame, tables: Tables) -> DataFrame:

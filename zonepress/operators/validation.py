@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from zonepress.functions.datasets import NAME_VERDICT
-from zonepress.functions.delivered import child_text, objects, typed
+from zonepress.functions.delivered import child_text, objects, trimmed_text, typed
 from zonepress.functions.sql import literal, repeated
 from zonepress.model.capture import CAPTURE_TABLES, MODEL_NAME, REFERENCE_TARGETS
 from zonepress.model.tables import Table
@@ -130,15 +130,15 @@ def _unresolved_addresses() -> str:
 def _checks(table: Table, lists: Mapping[str, list[str]]) -> Iterator[Check]:
     yield Check(None, "tid", "o._TID", "o._TID IS NULL OR array_contains(shared, o._TID)")
     for field in (*table.references, *table.attributes):
-        text = child_text(field)
+        text = child_text(field) if field.target else trimmed_text(field)
         if field.target:
             unresolved = f"size(unresolved) > 0 AND array_contains(unresolved, {_address(field.target, text)})"
             yield Check(field.name, "reference", text, unresolved)
         elif field.type not in ("string", "binary"):
-            yield Check(field.name, "value", text, f"{text} IS NOT NULL AND {typed(text, field.type)} IS NULL")
+            yield Check(field.name, "value", text, f"{text} != '' AND {typed(text, field.type)} IS NULL")
         if field.coded:
             known = is_known_code(lists, field.name, text, "o._LAYER")
-            yield Check(field.name, "code", text, f"{text} IS NOT NULL AND NOT ({known})")
+            yield Check(field.name, "code", text, f"{text} != '' AND NOT ({known})")
         if field.width:
             yield Check(field.name, "width", text, f"length({text}) > {field.width}")
 
