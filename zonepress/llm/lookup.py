@@ -64,7 +64,7 @@ class KeyIndex:
 class WorkerCache:
     """Remembers what was computed for up to ``capacity`` short strings, and starts afresh when it is full."""
 
-    def __init__(self, capacity: int = 2**21):
+    def __init__(self, capacity: int = 1_500_000):
         self._capacity, self._index = capacity, None
 
     def get(self, strings: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:

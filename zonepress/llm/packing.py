@@ -24,7 +24,7 @@ from zonepress.llm.tokenizing import TOKEN, Tokenizer
 
 # A pool is packed when it reaches either size. Larger pools waste less room and take longer per piece.
 POOL_PIECES = 4096
-POOL_BYTES = 16 * 2**20
+POOL_BYTES = 8 * 2**20
 
 PIECE_COLUMNS = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, token_ids binary"
 
