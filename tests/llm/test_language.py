@@ -68,6 +68,12 @@ def test_texts_without_letters_and_clashing_columns(table, languages):
     assert_rows(found.select("text", "lang_pred", "score"), [(text, "und", 0.0) for text in texts])
 
 
+def test_bytes_that_are_no_text_stop_nothing(spark, languages):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT 'где же ваза' || string(X'FFC3') AS text")
+    assert_rows(identify_languages(broken, languages).select("lang_pred"), [("cc",)])
+
+
 def test_ties_and_empty_tables(table, languages):
     twins = learn_languages(table([("b", "same text"), ("a", "same text")], LABELLED))
     assert_rows(identify_languages(table([(1, "text")]), twins), [(1, "text", "a", 0.5)])

@@ -79,7 +79,8 @@ def scratch_name() -> str:
 def annotate(documents: DataFrame, measure: Callable[[pa.Array], Mapping[str, Any]], columns: str) -> DataFrame:
     """Add the columns that ``measure`` computes from a chunk of ``text``, replacing any of the same names.
 
-    Only the text is sent to Python, and only once, whatever is done with the columns afterwards.
+    Only the text is sent to Python, and only once, whatever is done with the columns afterwards. Bytes that are not
+    UTF-8 arrive as replacement characters.
     """
     to_batch = batch_maker(columns)
 
@@ -87,7 +88,7 @@ def annotate(documents: DataFrame, measure: Callable[[pa.Array], Mapping[str, An
         return pa.concat_arrays([to_batch(measure(chunk)).to_struct_array() for chunk in chunks(texts)])
 
     fields, result = StructType.fromDDL(columns), scratch_name()
-    computed = F.arrow_udf(run, fields)(F.col("text").cast("string"))
+    computed = F.arrow_udf(run, fields)(F.make_valid_utf8(F.col("text").cast("string")))
     measured = with_column_once(limit_batches(documents), result, computed)
     return measured.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
