@@ -103,6 +103,13 @@ def test_small_payloads_can_stay_responses_and_records_can_be_picked_by_url(tabl
     assert_rows(read_records(index.where("url LIKE '%/3'")).select("page_id", "record_type"), [("3", "response")])
 
 
+def test_bytes_that_are_no_text_are_archived(table, target):
+    # A made-up page in Latin-1.
+    page = table([(1, b"http://a.example/caf\xe9", b"caf\xe9")], "page_id long, url binary, html binary")
+    records = read_all(write_packages(page.selectExpr("page_id", "string(url)", "string(html)"), target))
+    assert_rows(records.selectExpr("url", "hex(payload)"), [("http://a.example/caf%E9", "636166E9")])
+
+
 def test_an_empty_table(table, target):
     assert read_all(write_packages(table([], PAGES), target)).collect() == []
 

@@ -36,12 +36,13 @@ def write_packages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response, and the
     others are revisits that refer to it. A null ``html`` is an empty payload, and a null ``url`` is ``about:blank``.
-    Rows that tie for the largest id, and rows without an id, are all responses. No rows give no packages.
+    Rows that tie for the largest id, and rows without an id, are all responses. No rows give no packages. Bytes that
+    are not UTF-8 stay as they are in a payload, and are percent-encoded in an address.
 
     Every attempt of a task writes under new names, and only the packages of successful attempts are returned. Read
     those, and not whatever lies in the folder.
     """
-    contents = pages.selectExpr("bigint(page_id)", "string(url)", "binary(coalesce(string(html), '')) AS payload")
+    contents = pages.selectExpr("bigint(page_id)", "binary(string(url))", "binary(coalesce(string(html), ''))")
     contents = contents.toDF("page_id", "url", "payload").withColumn("content", F.unhex(F.sha2("payload", 256)))
     shared = stage(
         contents.where(F.length("payload") >= min_revisit_bytes)
