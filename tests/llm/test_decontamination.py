@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -43,10 +44,11 @@ def slow_matches(documents, items, width=10, coverage=1.0):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30))
-def test_the_automaton_gives_the_longest_match_at_every_position(known, text):
-    automaton = SuffixAutomaton.of(part.encode() for part in known)
-    _, lengths = automaton.longest_matches(np.array(list(text.encode()), int), np.array([0]), np.array([len(text)]))
+@given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30), st.sampled_from([1, 3, 128]))
+def test_the_automaton_gives_the_longest_match_at_every_position(known, text, lane_length):
+    automaton, symbols = SuffixAutomaton.of(part.encode() for part in known), np.array(list(text.encode()), int)
+    with patch("zonepress.llm.automaton.LANE_LENGTH", lane_length):
+        _, lengths = automaton.longest_matches(symbols, np.array([0]), np.array([len(text)]))
     longest = [
         max(n for n in range(end + 1) if not n or any(text[end - n : end] in part for part in known))
         for end in range(1, len(text) + 1)
@@ -75,6 +77,12 @@ def test_a_long_match_at_the_end_of_a_very_long_text(table):
     assert_rows(found.select("n_words", "n_hit", "longest_match"), [(400_701, 700, 700)])
 
 
+def test_a_very_long_and_repetitive_item_is_matched_in_linear_time(table):
+    items = table([(1, f"{'la ' * 100_000}di da"), (2, "da")], ITEMS)
+    found = find_contamination(table([(1, f"{'la ' * 150_000}da di")]), items)
+    assert_rows(found.select("n_hit", "longest_match", "item_ids"), [(150_001, 100_000, ["1", "2"])])
+
+
 def test_passages_are_cut_out_and_clean_rows_stay_as_they_are(table):
     own = "é😀 " * 12
     rows = [(1, f"{own}({TEN.upper()}) end", 7), (2, own, 7), (2, own, 7), (None, None, None), (4, f"So: {TEN}", 7)]

@@ -42,28 +42,45 @@ class SuffixAutomaton:
     def longest_matches(self, symbols: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Stream runs of symbols: state and length of the longest accepted stretch that ends at each position.
 
-        A lane that continues a run is walked again whenever the lane before it has ended in another way.
+        All lanes start at the root. A match that crosses into a lane is followed afterwards, for as long as it lasts,
+        so no symbol is read more than twice however long the matches are.
         """
+        states, lengths = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
+        if not len(self.moves):
+            return states, lengths
         n_lanes = -(-sizes // LANE_LENGTH)
         runs, shifts = owners_of(n_lanes), ranges(0, n_lanes) * LANE_LENGTH
-        starts, continues = firsts[runs] + shifts, np.append(shifts > 0, False)
-        ends = np.minimum(starts + LANE_LENGTH, (firsts + sizes)[runs])
-        states, lengths = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
-        lanes = np.arange(len(starts))
-        while len(lanes) and len(self.moves):
-            at, end, ended_with = starts[lanes], ends[lanes], lengths[ends[lanes] - 1]
-            state, length = states[at - 1] * continues[lanes], lengths[at - 1] * continues[lanes]
-            while len(at):
-                move, can_move = find(self.moves, state << 32 | symbols[at])
-                is_read = can_move | (state == ROOT)
-                state = np.where(can_move, self.targets[move], self.links[state]).astype(np.int64)
-                length = np.where(can_move, length + 1, self.lengths[state])
+        at = starts = firsts[runs] + shifts
+        end = ends = np.minimum(starts + LANE_LENGTH, (firsts + sizes)[runs])
+        state = length = np.zeros(len(starts), np.int64)
+        while len(at):
+            move, can_move = find(self.moves, state << 32 | symbols[at])
+            is_read = can_move | (state == ROOT)
+            state = np.where(can_move, self.targets[move], self.links[state]).astype(np.int64)
+            length = np.where(can_move, length + 1, self.lengths[state])
+            states[at], lengths[at] = state, length
+            going = at + is_read < end
+            at, end, state, length = (at + is_read)[going], end[going], state[going], length[going]
+        for lane in map(range, starts[shifts > 0].tolist(), ends[shifts > 0].tolist()):
+            for at in lane:
+                state, length = self._read(states.item(at - 1), lengths.item(at - 1), symbols.item(at))
+                if length == lengths.item(at):
+                    break
                 states[at], lengths[at] = state, length
-                going = at + is_read < end
-                at, end, state, length = (at + is_read)[going], end[going], state[going], length[going]
-            lanes = lanes[(lengths[ends[lanes] - 1] != ended_with) & continues[lanes + 1]] + 1
         return states, lengths
 
+    def _read(self, state: int, length: int, symbol: int) -> tuple[int, int]:
+        """State and length of the longest match after one more symbol."""
+        while True:
+            wanted = state << 32 | symbol
+            move = self.moves.searchsorted(wanted)
+            if move < len(self.moves) and self.moves.item(move) == wanted:
+                return self.targets.item(move), length + 1
+            if state == ROOT:
+                return ROOT, 0
+            state = self.links.item(state)
+            length = self.lengths.item(state)
+
     def shortened(self, length: int) -> np.ndarray:
         """For every state, the state of its last ``length`` symbols, or itself if it has fewer."""
         states = np.where(self.lengths[self.links] >= length, self.links, np.arange(len(self.links), dtype=np.int32))
