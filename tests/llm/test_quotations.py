@@ -67,3 +67,39 @@ def test_ties_nulls_repeats_and_mutual_quotes(table):
 
 def test_an_empty_table(table):
     assert build_chats(link_replies(table([], MESSAGES))).collect() == []
+
+
+def mail(*turns):
+    """The last turn, above the nested quotes of the others."""
+    return f"{turns[-1]}\n{quoted(mail(*turns[:-1]))}" if turns[1:] else turns[0]
+
+
+def parents_of(table, texts):
+    linked = link_replies(table([(n, n, None, text) for n, text in enumerate(texts)], MESSAGES))
+    return [row.parent_id for row in linked.orderBy("message_id").collect()]
+
+
+def test_a_shared_system_prompt_and_copied_conversations_stay_apart(table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts, expected = [], []
+    for n in range(40):
+        turns = ["You are a helpful assistant.", QUESTION if n % 2 else prose(9, n), ANSWER, "Continue.", "Done."]
+        expected += [None, *range(len(texts), len(texts) + 4)]
+        texts += [mail(*turns[:end][-3:]) for end in range(1, 6)]
+    # So many replies to the last prompt that whole ranges of them hold no writer.
+    texts += [mail(turns[0], f"Reply {n}") for n in range(600)]
+    assert parents_of(table, texts) == expected + [195] * 600
+
+
+def test_nested_quotes_tell_the_writers_of_one_text_apart(table):
+    one, other = [QUESTION, "Continue.", "Go on.", "Fine."], [prose(20, 1), "Continue.", "Go on.", "Good."]
+    texts = [mail(*turns[:end]) for end in range(1, 5) for turns in (one, other)]
+    trimmed = mail("I could not find it online.", "Continue.", "Gladly.")
+    parent_missing = [ANSWER, mail(ANSWER, "Continue.", "Upstairs.")]
+    assert parents_of(table, [*texts, trimmed, *parent_missing]) == [None, None, 0, 1, 2, 3, 4, 5, 2, None, 9]
+
+
+def test_a_common_sentence_counts_for_each_of_its_writers(table):
+    footer = "This message is confidential and meant for its addressee alone."
+    texts = [f"Hello. {footer}", f"{QUESTION} {ANSWER} {footer}", f"Bye. {footer}", mail(f"{ANSWER} {footer}", "Ok.")]
+    assert parents_of(table, texts) == [None, None, None, 1]

@@ -1,16 +1,18 @@
 """Turning messages that quote one another, such as mail or forum posts, into chats without the quotes.
 
 A message is parsed into blocks by how deeply their lines are quoted. Every block and each of its longer sentences is
-reduced to its letters and digits and hashed, so that wrapping, case and trimming do not matter. A quoted hash is
-joined to the first message that wrote it unquoted, which keeps the join linear however common a passage is. A message
-replies to the earlier message that supplies most of its shallowest known quotes.
+reduced to its letters and digits and hashed, so that wrapping, case and trimming do not matter. A message replies to
+the earlier message that supplies most of its shallowest known quotes.
+
+Where several messages wrote a passage, the quotes nested in it tell which is meant, and among equals the latest before
+the reply. They are found by sorting writers and replies together, so a common passage never pairs them all up.
 
 Everything runs in built-in Spark functions. Depths take logarithmically many passes over the ids alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepress.functions.sql import let
@@ -37,6 +39,10 @@ _BLOCKS = rf"""
         array_join(slice(lines, filled[changes[n]] + 1, filled[next - 1] - filled[changes[n]] + IF(
             next < size(filled) AND lines[filled[next]].level > lines[filled[next - 1]].level
                 AND lines[filled[next - 1]].content RLIKE r'{ATTRIBUTION}', 0, 1)).content, '\n') AS content))"""
+# The passages from a quote's level on, with the levels that they had in the quoted message.
+_UNQUOTED = """
+    transform(filter(passages, one -> one.level >= level),
+        one -> struct(one.level - level AS level, one.digest AS digest, one.n_chars AS n_chars))"""
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
@@ -113,19 +119,86 @@ def _hashed(parsed: DataFrame, min_sentence_chars: int) -> DataFrame:
 
 
 def _parents(hashed: DataFrame) -> DataFrame:
-    passages = hashed.selectExpr("struct(sent, message_id) AS place", "inline(passages)")
-    sources = passages.where("level = 0").groupBy("digest", "n_chars").agg(F.min("place").alias("source"))
-    return (
-        splittable_join(passages.where("level > 0"), sources, ["digest", "n_chars"])
-        .where("source < place")
+    messages = hashed.selectExpr("struct(sent, message_id) AS place", "array_distinct(passages) AS passages")
+    passages = messages.selectExpr("place", "inline(passages)")
+    sole_writer = F.expr("IF(count(*) = 1, min(place), NULL) AS source")
+    sources = passages.where("level = 0").groupBy("digest", "n_chars").agg(sole_writer)
+    of_several_writers = F.expr("collect_list(IF(source IS NULL, struct(n_chars, digest), NULL)) AS shared")
+    known = stage(
+        splittable_join(passages, sources, ["digest", "n_chars"])
+        .where("source IS NULL OR source < place")
         .groupBy("place", "level", "source")
-        .agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("place")
-        .agg(F.expr("max(struct(-level, n_chars, source)).source.message_id AS parent_id"))
+        .agg(F.sum("n_chars").alias("n_chars"), of_several_writers)
+    )
+    sole, shared = known.where("source IS NOT NULL"), known.where("source IS NULL")
+    ranked = sole.selectExpr("place", "true AS plausible", "level", "n_chars", "0L AS n_nested", "source")
+    in_doubt = shared.where("level > 0").select("place")
+    if not in_doubt.isEmpty():
+        nearest = _nearest_writers(_context_keys(shared.join(messages, "place"))).withColumn("is_sole", F.lit(False))
+        others = sole.join(in_doubt, "place", "left_semi").selectExpr("place", "level", "source", "true AS is_sole")
+        compared = _compared(nearest.unionByName(others), messages)
+        ranked = ranked.join(in_doubt, "place", "left_anti").unionByName(compared)
+    return (
+        ranked.groupBy("place")
+        .agg(F.expr("max(struct(plausible, -level, n_chars, n_nested, source)).source.message_id AS parent_id"))
         .selectExpr("place.message_id", "place", "parent_id")
     )
 
 
+def _context_keys(shared: DataFrame) -> DataFrame:
+    """Keys that a message's own text has in common with a quote of it.
+
+    Each passage has one for itself, one with the next deeper level, one with the next two, and so on, since a reply
+    may drop any number of the deepest. The longest also has one with each nested passage, as those may be trimmed.
+    """
+    depths = "array_union(array(0), nested.level)"
+    chains = f"transform({depths}, depth -> xxhash64(filter(nested, one -> one.level <= depth)))"
+    whole = "flatten(transform(shared, passage -> transform(chains, chain -> xxhash64(passage, chain))))"
+    trimmed = let("longest", "array_max(shared)", "transform(nested, one -> xxhash64(longest, xxhash64(one)))")
+    nested = f"sort_array(filter({_UNQUOTED}, one -> one.level > 0))"
+    keys = let("nested", nested, let("chains", chains, f"array_union({whole}, {trimmed})"))
+    return shared.selectExpr("place", "level", f"explode({keys}) AS key")
+
+
+def _nearest_writers(keyed: DataFrame) -> DataFrame:
+    """For every quoted key, the last message before it that has the key at level 0, as ``source``.
+
+    Rows are cut into ranges of key and place, so a common key spans many tasks. Only the last writer of each range
+    is handed on to the ranges after it.
+    """
+    order = ["place", F.desc("level")]
+    ranged = stage(keyed.repartitionByRange("key", *order).withColumn("bucket", F.spark_partition_id()))
+    rows = ranged.withColumn("writer", F.expr("IF(level = 0, place, NULL)"))
+    before = (Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("key", "bucket").orderBy(*order).rowsBetween(*before)
+    earlier_ranges = Window.partitionBy("key").orderBy("bucket").rowsBetween(*before)
+    lasts = rows.groupBy("key", "bucket").agg(F.max("writer").alias("writer"))
+    handed_on = lasts.select("key", "bucket", F.max("writer").over(earlier_ranges).alias("handed_on")).dropna()
+    quotes = rows.withColumn("nearest", F.max("writer").over(in_range)).where("level > 0")
+    found = splittable_join(quotes, handed_on, ["key", "bucket"], "left")
+    return found.selectExpr("place", "level", "coalesce(nearest, handed_on) AS source").where("source IS NOT NULL")
+
+
+def _compared(candidates: DataFrame, messages: DataFrame) -> DataFrame:
+    """How much of a quote each candidate wrote, and how much of what is nested in it the candidate quoted.
+
+    One of several writers is not ``plausible`` if there are nested quotes and it has none of them.
+    """
+
+    def size_of(levels: str) -> str:
+        return f"aggregate(filter(common, one -> one.level {levels}), 0L, (total, one) -> total + one.n_chars)"
+
+    pairs = candidates.groupBy("place", "level", "source").agg(F.max("is_sole").alias("is_sole"))
+    quotes = pairs.join(messages, "place").selectExpr(*pairs.columns, f"{_UNQUOTED} AS quoted")
+    return (
+        splittable_join(quotes, messages.toDF("source", "written"), ["source"])
+        .selectExpr("*", "array_intersect(quoted, written) AS common")
+        .selectExpr("*", f"{size_of('= 0')} AS n_chars", f"{size_of('> 0')} AS n_nested")
+        .withColumn("plausible", F.expr("is_sole OR n_nested > 0 OR array_max(quoted.level) = 0"))
+        .select("place", "plausible", "level", "n_chars", "n_nested", "source")
+    )
+
+
 def _climb_to_roots(steps: DataFrame) -> DataFrame:
     """Let every reply jump to its ancestor's ancestor until that is a thread's first message."""
     steps = stage(steps)
