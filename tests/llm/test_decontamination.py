@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import re
 from collections import defaultdict
 from unittest.mock import patch
@@ -71,6 +72,26 @@ def test_random_texts(table, limits):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def test_automata_are_built_in_tasks_and_the_corpus_is_not_rewritten(spark, table, target):
+    items = [(n, prose(12 + n, n)) for n in range(12)]
+    table([*items, *items, (99, None)]).write.parquet(target)
+    documents, here, build = spark.read.parquet(target), os.getpid(), SuffixAutomaton.of
+
+    class InTasksOnly:
+        @staticmethod
+        def of(parts):
+            parts = list(parts)
+            if os.getpid() == here or sum(map(len, parts)) > 100:
+                raise RuntimeError("built outside a task, or too large")
+            return build(parts)
+
+    with patch("zonepress.llm.decontamination.SuffixAutomaton", InTasksOnly):
+        found = find_contamination(documents, table(items, ITEMS), MatchLimits(block_words=100))
+    expected = [(n, 12 + n, [str(n)]) for n in range(12)] * 2 + [(99, 0, [])]
+    assert_rows(found.select("doc_id", "longest_match", "item_ids"), expected)
+    assert set(documents.inputFiles()) <= set(found.inputFiles())
+
+
 def test_a_long_match_at_the_end_of_a_very_long_text(table):
     item = prose(700, seed=1)
     found = find_contamination(table([(1, f"{prose(400_000, seed=2)} 0 {item}")]), table([(1, item)], ITEMS))

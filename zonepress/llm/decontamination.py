@@ -3,23 +3,21 @@
 The items' words go into a generalised suffix automaton. Every text is streamed through it, which gives the longest
 match with any item that ends at each word. A match counts once it is long enough, or covers enough of an item.
 
-The corpus is never shuffled. An automaton holds a bounded number of words; a benchmark with more is worked through in
-blocks, one pass over the corpus for each.
+An automaton holds a bounded number of words and is built in a task. With one, the corpus is never shuffled. A benchmark
+with more words is worked through in blocks: the corpus is read for each, and their matches are joined to it once.
 """
 
 from __future__ import annotations
 
-import math
-import re
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepress.llm.arrays import bounds_of, distinct, distinct_pairs, find, lists, owners_of, ranges, raw_bytes
@@ -27,10 +25,14 @@ from zonepress.llm.automaton import SuffixAutomaton
 from zonepress.llm.batches import annotate, scratch_name, share
 from zonepress.llm.spans import covered_length, replace_spans
 from zonepress.llm.words import Words, byte_class, char_positions, split_words
+from zonepress.operators.joins import splittable_join, union_all
 from zonepress.session import stage
 
 # Once A to Z are in lower case, words consist of digits, letters and everything outside ASCII.
 WORD_BYTE = rb"[0-9a-z\x80-\xFF]"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# A finished automaton is stored in rows of this size, since Parquet is read thousands of rows at a time.
+SLICE_BYTES = 2**13
 # The ellipsis is a word of its own, so the two sides of a cut cannot join into a new match.
 CUT_MARK = "[…]"
 
@@ -55,10 +57,6 @@ class MatchLimits:
         if not (0 < self.words <= self.block_words and 0 < self.item_coverage <= 1):
             raise ValueError(f"limits out of range: {self}")
 
-    def window(self, n_item_words: int) -> int:
-        """The shortest match that counts for an item."""
-        return min(self.words, math.ceil(round(self.item_coverage * n_item_words, 9)))
-
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: MatchLimits = MatchLimits()) -> DataFrame:
     """Add to every row what its ``text`` shares with the items (``item_id``, ``text``) of a benchmark.
@@ -71,13 +69,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Match
     an id is matched but not listed. Texts of any length are read whole, repeated rows are judged one by one, an empty
     benchmark matches nothing, and other columns pass through unless a result column replaces them.
     """
-    blocks = (share(documents.sparkSession, _Block(items)) for items in _item_blocks(benchmark, limits))
+    blocks = _built_blocks(benchmark, limits)
     found = _scan(documents, next(blocks))
-    for block in blocks:
-        earlier = scratch_name()
-        found = _scan(stage(found.withColumn(earlier, F.struct("longest_match", "item_ids", "spans"))), block)
-        merge = {"longest_match": F.greatest, "item_ids": F.concat, "spans": F.concat}
-        found = found.withColumns({name: how(name, F.col(earlier)[name]) for name, how in merge.items()}).drop(earlier)
+    key, digest = scratch_name(), F.sha2(F.col("text").cast("string"), 256)
+    merge = {"longest_match": F.greatest, "item_ids": F.concat, "spans": F.concat}
+    scans = (_scan(documents.select("text"), block).where("longest_match > 0") for block in blocks)
+    if hits := [stage(scan.select(digest.alias(key), *merge).dropDuplicates([key])) for scan in scans]:
+        further = scratch_name()
+        listed = (F.flatten(F.sort_array(F.collect_list(name))).alias(name) for name in ("item_ids", "spans"))
+        together = F.struct(F.max("longest_match").alias("longest_match"), *listed).alias(further)
+        per_text = union_all(hits).groupBy(key).agg(together)
+        found = splittable_join(found.withColumn(key, digest), per_text, [key], "left")
+        merged = {name: F.coalesce(how(name, F.col(further)[name]), name) for name, how in merge.items()}
+        found = found.withColumns(merged).drop(key, further)
     n_hit = covered_length(F.col("spans.start_word"), F.col("spans.end_word"), F.col("n_words"))
     return found.withColumns({"item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))), "n_hit": n_hit})
 
@@ -99,37 +103,71 @@ def _scan(documents: DataFrame, block: Broadcast) -> DataFrame:
     return annotate(documents, lambda texts: block.value.scan(texts), COLUMNS)
 
 
-class _Item(NamedTuple):
-    item_id: str | None
-    words: list[bytes]
-    window: int
+def _item_parts(benchmark: DataFrame, limits: MatchLimits) -> DataFrame:
+    """The items' ``words``, and as ``window`` the shortest match that counts.
+
+    An item that exceeds a block is cut into parts that overlap by a window.
+    """
+    window = f"int(least({limits.words}, ceil(round(double({limits.item_coverage}) * size(words), 9))))"
+    return (
+        benchmark.selectExpr("make_valid_utf8(string(item_id)) AS item_id", "make_valid_utf8(string(text)) AS text")
+        .selectExpr("item_id", f"regexp_extract_all(text, r'{WORD}', 0) AS words")
+        .where("size(words) > 0")
+        .selectExpr("*", f"{window} AS window")
+        .selectExpr("*", f"explode(sequence(0, size(words) - window, {limits.block_words} - window + 1)) AS start")
+        .selectExpr("item_id", "window", f"slice(words, start + 1, {limits.block_words}) AS words")
+    )
+
+
+def _in_blocks(parts: DataFrame, block_words: int) -> DataFrame:
+    """Give each part a ``block`` by a running count of words. One of more than half a block gets its own."""
+    load = f"IF(2 * size(words) > {block_words}, 0, size(words)) AS load"
+    parts = stage(parts.selectExpr("*", load, "spark_partition_id() AS origin", "monotonically_increasing_id() AS n"))
+    totals = parts.groupBy("origin").agg(F.sum("load").alias("load"), F.max("load").alias("largest")).collect()
+    starts = dict(zip((row.origin for row in totals), bounds_of([row.load for row in totals]).tolist()))
+    start = F.lit([starts.get(origin, 0) for origin in range(max(starts, default=0) + 1)])[F.col("origin")]
+    offset = start + F.sum("load").over(Window.partitionBy("origin").orderBy("n")) - F.col("load")
+    # The part that starts last in a block must still fit into it.
+    stride = block_words - max((row.largest for row in totals), default=0) + 1
+    return parts.withColumn("offset", offset).withColumn("block", F.expr(f"IF(load = 0, -1 - n, offset div {stride})"))
+
+
+def _built_blocks(benchmark: DataFrame, limits: MatchLimits) -> Iterator[Broadcast]:
+    """At least one block. All are built in tasks, and then fetched and broadcast one at a time."""
+
+    def build(key: tuple, items: pa.Table) -> pa.Table:
+        data = cloudpickle.dumps(_Block(*(items[name].combine_chunks() for name in ("item_id", "words", "window"))))
+        slices = [data[start : start + SLICE_BYTES] for start in range(0, len(data), SLICE_BYTES)]
+        return pa.table({"block": [key[0].as_py()] * len(slices), "n": np.arange(len(slices)), "data": slices})
+
+    spark, parts = benchmark.sparkSession, _in_blocks(_item_parts(benchmark, limits), limits.block_words)
+    built = stage(parts.groupBy("block").applyInArrow(build, "block long, n long, data binary"))
+    numbers = sorted(row.block for row in built.where("n = 0").select("block").collect())
+    if not numbers:
+        yield share(spark, _Block(*(pa.array([], kind) for kind in (pa.string(), pa.list_(pa.string()), pa.int32()))))
+    for number in numbers:
+        slices = built.where(F.col("block") == number).toArrow().sort_by("n")["data"]
+        yield share(spark, _Pickled(b"".join(slices.to_pylist())))
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Arrives in a worker as the value that ``data`` holds, without being unpacked on the way."""
 
+    data: bytes
 
-def _item_blocks(benchmark: DataFrame, limits: MatchLimits) -> Iterator[list[_Item]]:
-    """The items in at least one block. An item that exceeds a block is cut into parts that overlap by a window."""
-    block, n_words = [], 0
-    for item_id, text in benchmark.selectExpr("string(item_id)", "binary(string(text))").toLocalIterator():
-        words = re.findall(WORD_BYTE + b"+", bytes(text or b"").lower())
-        window = limits.window(len(words))
-        for start in range(0, len(words) - window + 1, limits.block_words - window + 1) if words else ():
-            part = words[start : start + limits.block_words]
-            if n_words + len(part) > limits.block_words:
-                yield block
-                block, n_words = [], 0
-            block.append(_Item(item_id, part, window))
-            n_words += len(part)
-    yield block
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
 
 
 class _Block:
     """The automaton of some items. A window is named by its state and length, and lists the items that have it."""
 
-    def __init__(self, items: list[_Item]):
-        encoded = pa.array([word for item in items for word in item.words], pa.large_binary()).dictionary_encode()
-        symbols, sizes = encoded.indices.to_numpy(), np.array([len(item.words) for item in items], np.int64)
-        item_windows, firsts = np.array([item.window for item in items], np.int64), bounds_of(sizes)[:-1]
-        self.vocabulary = encoded.dictionary
-        self.item_ids = pa.array([item.item_id for item in items], pa.string())
+    def __init__(self, item_ids: pa.Array, words: pa.Array, windows: pa.Array):
+        encoded = pc.ascii_lower(words.flatten()).cast(pa.large_binary()).dictionary_encode()
+        symbols, sizes = encoded.indices.to_numpy(), pc.list_value_length(words).to_numpy().astype(np.int64)
+        item_windows, firsts = windows.to_numpy().astype(np.int64), bounds_of(sizes)[:-1]
+        self.vocabulary, self.item_ids = encoded.dictionary, item_ids
         self.automaton = SuffixAutomaton.of(part.tolist() for part in np.split(symbols, firsts[1:]))
         self.widths = distinct(item_windows)[::-1].tolist() or [1]
         self.widest = self.automaton.shortened(self.widths[0])
