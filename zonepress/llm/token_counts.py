@@ -1,7 +1,8 @@
-"""Exact token counts from a two-tier lookup, without ever shuffling a pre-token.
+"""Exact token counts from a two-tier lookup, without ever shuffling a text or its pre-tokens.
 
 A text's count is the sum over its pre-tokens. The frequent ones are found in a compact hash table that is broadcast;
-the others are encoded by the worker that meets them, which remembers them for its later tasks.
+the others are encoded by the worker that meets them, which remembers them for its later tasks. The table is filled from
+a bounded summary of each partition, and only these summaries are merged.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.llm.batches import annotate, batch_maker, chunks, share
+from zonepress.llm.batches import annotate, batch_maker, chunks, limit_batches, share
 from zonepress.llm.lookup import ABSENT, KEY_BYTES, KeyIndex, WorkerCache
 from zonepress.llm.tokenizing import Tokenizer, n_tokens
 
@@ -37,30 +38,31 @@ class TokenCounter:
         return n_tokens(self._tokenizer.encode_inner(pre_tokens))
 
 
-def build_token_counter(
-    documents: DataFrame, tokenizer: Tokenizer, table_entries: int = 2**17, sampled_documents: int = 5000
-) -> TokenCounter:
-    """A counter whose table holds up to ``table_entries`` pre-tokens that are frequent in these documents.
+def build_token_counter(documents: DataFrame, tokenizer: Tokenizer, table_entries: int = 2**17) -> TokenCounter:
+    """A counter whose table holds up to ``table_entries`` pre-tokens that are frequent in all these documents.
 
-    They are picked from at most ``sampled_documents`` random texts. That choice affects only the speed: a counter
-    gives exact counts for every text, of this corpus or of any other.
+    The table affects only the speed: a counter gives exact counts for every text, of this corpus or of any other.
     """
-    columns = "pre_token binary, length int"
-    to_batch = batch_maker(columns)
+    summary, columns = "pre_token binary, uses long", "pre_token binary, length int"
+    to_summary, to_batch = batch_maker(summary), batch_maker(columns)
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for pieces in (tokenizer.split(chunk) for batch in batches for chunk in chunks(batch["text"])):
             uses = zip(pieces.vocabulary.to_numpy(zero_copy_only=False), np.bincount(pieces.ids).tolist())
             seen.update({pre_token: n for pre_token, n in uses if len(pre_token) < KEY_BYTES})
             if len(seen) > 4 * table_entries:
-                seen = Counter(dict(seen.most_common(2 * table_entries)))
-        chosen = pa.array([pre_token for pre_token, _ in seen.most_common(table_entries)], pa.binary())
-        yield to_batch({"pre_token": chosen, "length": n_tokens(tokenizer.encode_inner(chosen))})
+                seen = _heavy_hitters(seen, 2 * table_entries)
+        seen = _heavy_hitters(seen, 2 * table_entries)
+        yield to_summary({"pre_token": list(seen), "uses": list(seen.values())})
 
-    fraction = min(1.0, sampled_documents / max(documents.count(), 1))
-    sampled = documents.select(F.col("text").cast("string")).sample(fraction, seed=0).limit(sampled_documents)
-    table = sampled.mapInArrow(most_frequent, columns).limit(table_entries).toArrow()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chosen in (batch["pre_token"] for batch in batches):
+            yield to_batch({"pre_token": chosen, "length": n_tokens(tokenizer.encode_inner(chosen))})
+
+    texts = limit_batches(documents).select(F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+    merged = texts.mapInArrow(summarise, summary).groupBy("pre_token").agg(F.sum("uses").alias("uses"))
+    table = merged.orderBy(F.desc("uses"), "pre_token").limit(table_entries).mapInArrow(encode, columns).toArrow()
     return TokenCounter(tokenizer, table["pre_token"].combine_chunks(), table["length"].to_numpy())
 
 
@@ -72,3 +74,11 @@ def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:
     """
     shared = share(documents.sparkSession, counter)
     return annotate(documents, lambda texts: {"n_tokens": shared.value.count(texts)}, "n_tokens long")
+
+
+def _heavy_hitters(seen: Counter, capacity: int) -> Counter:
+    """The summary of Misra and Gries: no count is short by more than the total over ``capacity``."""
+    if len(seen) <= capacity:
+        return seen
+    floor = sorted(seen.values())[-capacity - 1]
+    return Counter({pre_token: n - floor for pre_token, n in seen.items() if n > floor})
