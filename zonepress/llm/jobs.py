@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepress.llm.archiving import write_packages
+from zonepress.llm.byte_pairs import Decoder, Encoder, decode_tokens, encode_texts
 from zonepress.llm.decontamination import find_contamination
 from zonepress.llm.language import identify_languages, learn_languages
 from zonepress.llm.near_duplicates import MinHash, group_near_duplicates
 from zonepress.llm.packing import Limits, pack_examples
+from zonepress.llm.periodic_runs import find_periodic_runs, most_repeated
 from zonepress.llm.quality import assess_quality, fit_quality_model
 from zonepress.llm.secrets import BASE_RULES, find_secrets
+from zonepress.llm.spelling import count_words, group_spelling_variants, letter_runs
 from zonepress.llm.token_counts import build_token_counter, count_tokens
 from zonepress.llm.tokenizing import Tokenizer, tokenizer_path
 from zonepress.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -145,3 +148,36 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) ->
 def packing_report(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The layout of all documents in training sequences, without the ids themselves."""
     return pack_documents(_texts(spark, source), tokenizer_folder).drop("token_ids")
+
+
+def spelling_report(spark: SparkSession, source: str) -> DataFrame:
+    """The vocabulary of all documents, each word with the commoner spelling that it is likely a variant of."""
+    return group_spelling_variants(count_words(letter_runs(spread(_texts(spark, source)))))
+
+
+def encoding_report(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document, the number of its tokens, and digests of their ids and of the text that these decode to."""
+    path = tokenizer_path("word_bpe_49k.json", tokenizer_folder)
+    encoded = encode_texts(spread(_texts(spark, source)), Encoder(path))
+    return decode_tokens(encoded, Decoder(path)).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, the most repeated one, and digests of all and of what they leave."""
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    found = find_periodic_runs(documents).select("doc_id", "runs", "collapsed", most_repeated("runs").alias("top"))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length div top.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def repetition_report(spark: SparkSession, source: str) -> DataFrame:
+    """Which documents get stuck in a loop, and how badly."""
+    return summarise_runs(spread(_texts(spark, source)))
