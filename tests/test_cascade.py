@@ -8,12 +8,16 @@ import pytest
 
 from tests.support.builders import edges
 from tests.support.compare import assert_rows
+from zonepress.functions.kernels.walks import longest_walks
 from zonepress.operators import cascade, cycles
 from zonepress.operators.components import connected_components
+from zonepress.operators.heights import heights_of_steps
 from zonepress.operators.reachability import reachable, reachable_from
 from zonepress.plans import cascades, documents
 from zonepress.sources.tables import open_tables
 
+SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+
 
 @pytest.fixture
 def graph(spark, source):
@@ -67,15 +71,14 @@ def test_paths_of_random_graphs(graph, tangles):
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_paths(pairs)])
 
 
-@pytest.mark.parametrize("together", [2**16, 4, 1], ids=["in one task", "partly scattered", "scattered"])
-def test_cascades_of_random_graphs(graph, tangles, together, monkeypatch, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
-    monkeypatch.setattr(cascade, "IDS_PER_NEIGHBOURHOOD", together)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["with broadcasts", "with shuffles only"])
+def test_cascades_of_random_graphs(graph, tangles, broadcast_limit, configure):
+    configure({**SCATTERED, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     found = cascade.cascades(graph(sum(tangles, [])))
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_cascades(pairs)])
 
 
-def test_longest_paths_when_a_task_sees_only_some_references_of_a_document(graph, tangles, configure):
+def test_longest_paths_when_groups_come_in_many_batches(graph, tangles, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     found = cascade.longest_paths(graph(sum(tangles, [])))
     assert_rows(found.select("ids"), [(path,) for pairs in tangles for path in slow_longest(pairs)])
@@ -92,6 +95,60 @@ def test_shortcuts_are_skipped_at_any_depth(graph, length):
     assert_rows(cascade.cascades(graph(ladder)), [(0, list(range(length)))])
 
 
+def test_a_long_chain_with_scattered_ids_takes_logarithmically_many_passes(graph, configure):
+    configure(SCATTERED)
+    ids = random.Random(5).sample(range(-(2**60), 2**60), 1001)
+    heights = heights_of_steps(graph(pairwise(ids)).select("ursprung", "hinweis").repartition(4))
+    assert_rows(heights.rows, [(node, 1000 - place) for place, node in enumerate(ids)])
+    assert (heights.n_endless, heights.n_passes) == (0, 10)
+
+
+def test_a_hub_is_not_bridged_before_its_branches_have_ended(spark):
+    spokes = spark.range(1, 100_001).selectExpr("stack(3, -id, 0L, 0L, id, id, id + 100000) AS (one, other)")
+    deep_branch = spark.range(200_000, 200_005).selectExpr("id", "id + 1")
+    heights = heights_of_steps(spokes.union(deep_branch)).rows
+    assert_rows(heights.where("node < 0").groupBy("height").count(), [(8, 100_000)])
+
+
+def test_long_chains_and_rings_between_cycles(graph):
+    ids = random.Random(6).sample(range(10**12), 90)
+    pairs = [*pairwise(ids), (ids[2], ids[0]), (ids[60], ids[30]), (ids[88], ids[87]), (ids[1], ids[45])]
+    assert_rows(cascade.longest_paths(graph(pairs)).select("ids"), [(path,) for path in slow_longest(pairs)])
+
+
+def closed_ladder(length, first=0):
+    rungs = [(n, n + step) for step in (1, 2) for n in range(first, first + length - step)]
+    return [*rungs, (first + length - 1, first)]
+
+
+def test_a_cycle_full_of_shortcuts_is_not_enumerated(graph):
+    small, large = closed_ladder(14, first=-14), closed_ladder(60)
+    found = [tuple(row.ids) for row in cascade.longest_paths(graph(small + large)).collect()]
+    assert sorted(path for path in found if path[0] < 0) == sorted(slow_longest(small))
+    of_large = [path for path in found if path[0] >= 0]
+    assert {tuple((n + step) % 60 for step in range(60)) for n in range(60)} <= set(of_large)
+    assert all(sorted(path) == list(range(60)) and set(pairwise(path)) <= set(large) for path in of_large)
+    assert len(set(of_large)) == len(of_large)
+
+
+def test_branch_and_bound_loses_no_walk(tangles):
+    chance = random.Random(7)
+    for pairs in tangles:
+        pairs = {pair for pair in pairs if None not in pair}
+        successors = {node: [other for one, other in pairs if one == node] for pair in pairs for node in pair}
+        gains = {node: chance.choice([0, 0, 1, 5]) for node in successors if chance.random() < 0.7}
+        for source in {one for one, _ in pairs}:
+            paths = [path for path in slow_paths(pairs) if path[0] == source and path[-1] in gains]
+            depths = {path: len(path) + gains[path[-1]] for path in paths}
+            expected = [list(path) for path in paths if depths[path] == max(depths.values())]
+            assert sorted(longest_walks(source, successors, gains)) == sorted(expected)
+
+
+def test_no_references_give_no_cascades_and_no_reach(graph):
+    assert_rows(cascade.cascades(graph([])), [])
+    assert_rows(reachable_from(graph([]), graph([]).selectExpr("ursprung AS dokument")), [])
+
+
 def test_documents_that_nothing_cites_add_no_work(spark, source):
     folder = source(
         document_edge=edges((1, 2), *permutations(range(100, 114), 2)),

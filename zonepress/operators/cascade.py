@@ -3,8 +3,8 @@
 A *path* starts at a document that refers to something (its source), follows references and repeats no document.
 A source's *cascades* are its longest paths, except those whose documents all occur in another longest path.
 
-Paths are rows of ``ursprung`` (the source), ``ids`` and ``depth``. A *leg* is the part of a path within one strongly
-connected group, which mostly is a single document, with the document that comes next as ``onward``.
+Paths are rows of ``ursprung`` (the source), ``ids`` and ``depth``. Longest paths are put together from the *legs* of
+:mod:`zonepress.operators.legs`.
 """
 
 from __future__ import annotations
@@ -12,16 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.functions.kernels.heights import first_legs
-from zonepress.operators.cycles import edges_on_cycles
-from zonepress.operators.joins import measured_join, splittable_join, tiled_join, union_all
+from zonepress.operators.joins import measured_join, merge_if_small, splittable_join, tiled_join, union_all
+from zonepress.operators.legs import PATH_BYTES, first_legs
 from zonepress.operators.reachability import distinct_steps
-from zonepress.session import checkpoint, checkpoint_measuring, stage
-
-# Keys are counted per delivery, so documents that refer to each other mostly lie in one such range of ids.
-IDS_PER_NEIGHBOURHOOD = 2**16
-
-_PATH_BYTES = "56 + 8 * size(ids)"
+from zonepress.session import checkpoint_measuring
 
 
 def all_paths(edges: DataFrame) -> DataFrame:
@@ -83,7 +77,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     that it reaches. The heights say which first legs begin a longest path, and only these are ever expanded. Each
     pass continues the unfinished paths by those of their ``onward`` document, which doubles their number of legs.
     """
-    paths = _first_legs(edges)
+    paths = first_legs(edges)
     while True:
         paths, all_bytes, unfinished_bytes = _kept(paths, "onward IS NOT NULL")
         if not unfinished_bytes:
@@ -129,7 +123,7 @@ def with_cascades(links: DataFrame, members: DataFrame) -> DataFrame:
     This is no outer join, because only an inner join can be split where one document has very many members.
     """
     links = links.distinct()
-    expanded = splittable_join(links, members, ["dokument"])
+    expanded = tiled_join(links, members, ["dokument"])
     alone = splittable_join(links, members.where("dokument = dok_referenz"), ["dokument"], "left_anti", null_salt="typ")
     return expanded.selectExpr("layer", "typ", "dokument", "dok_referenz", "true AS in_cascade").union(
         alone.selectExpr("layer", "typ", "dokument", "dokument AS dok_referenz", "false AS in_cascade")
@@ -146,73 +140,22 @@ def roots(edges: DataFrame) -> DataFrame:
 def _kept(paths: DataFrame, unfinished: str) -> tuple[DataFrame, int, int]:
     """The paths as a checkpoint, with the bytes of all of them and of the unfinished ones."""
     paths, size = checkpoint_measuring(
-        paths, of_all=f"sum({_PATH_BYTES})", of_unfinished=f"sum(IF({unfinished}, {_PATH_BYTES}, 0))"
+        paths, of_all=f"sum({PATH_BYTES})", of_unfinished=f"sum(IF({unfinished}, {PATH_BYTES}, 0))"
     )
     return paths, size["of_all"] or 0, size["of_unfinished"] or 0
 
 
-def _first_legs(edges: DataFrame) -> DataFrame:
-    """The legs with which longest paths begin, as ``ids``, ``onward`` and ``on_cycle``.
-
-    Like a map-side aggregation, every task first settles what the references that it happens to hold decide.
-    """
-    references = edges.where("ursprung IS NOT NULL").selectExpr("ursprung", "nullif(hinweis, ursprung) AS hinweis")
-    references = references.distinct()
-    degrees = references.groupBy("ursprung").agg(F.count("hinweis").alias("n_out"))
-    going_on = degrees.where("n_out > 0").selectExpr("ursprung AS hinweis", "true AS goes_on")
-    steps = splittable_join(splittable_join(references.dropna(), degrees, ["ursprung"]), going_on, ["hinweis"], "left")
-    steps = steps.selectExpr("*", f"ursprung div {IDS_PER_NEIGHBOURHOOD} AS nearby").hint("rebalance", "nearby")
-    legs = steps.mapInArrow(first_legs, "ids array<bigint>, onward bigint, height int, on_cycle boolean")
-    bare_sources = degrees.where("n_out = 0").selectExpr("array(ursprung)", "NULL", "0", "false")
-    legs, measured = checkpoint_measuring(legs.union(bare_sources), n_open="count_if(height IS NULL)")
-    settled = legs.where("height IS NOT NULL")
-    if measured["n_open"]:
-        remaining = legs.where("height IS NULL").selectExpr("ids[0] AS ursprung", "onward AS hinweis")
-        settled = settled.unionByName(_remaining_legs(remaining, settled))
-    return settled.drop("height")
-
-
-def _remaining_legs(steps: DataFrame, settled: DataFrame) -> DataFrame:
-    """The first legs of the documents that no single task could settle, from all of their references."""
-    inside = checkpoint(edges_on_cycles(steps))
-    exits = steps.join(inside, steps.columns, "left_anti").toDF("hinweis", "onward")
-    sources = steps.select("ursprung").distinct()
-    alone = sources.join(inside.select("ursprung").distinct(), "ursprung", "left_anti")
-    within = all_paths(inside).selectExpr("ids", "hinweis", "true AS on_cycle")
-    within = within.union(alone.selectExpr("array(ursprung)", "ursprung", "false"))
-
-    # ``ahead`` is the height of the onward document: null while that is open, and 0 for one that leads nowhere.
-    known = settled.selectExpr("ids[0] AS onward", "height AS ahead").distinct()
-    known = known.union(sources.selectExpr("ursprung", "NULL")).selectExpr("*", "true AS is_source")
-    leaving = splittable_join(tiled_join(within, exits, ["hinweis"]), known, ["onward"], "left").selectExpr(
-        "IF(is_source, ids, array_append(ids, onward)) AS ids",
-        "IF(is_source, onward, NULL) AS onward",
-        "size(ids) + IF(is_source, ahead, 0) AS height",
-        "on_cycle",
-    )
-    legs = leaving.union(within.selectExpr("ids", "NULL", "size(ids) - 1", "on_cycle"))
-    legs, taken = stage(legs.selectExpr("*", "ids[0] AS ursprung")), []
-    while not legs.isEmpty():
-        greatest = F.expr("IF(count(height) = count(*), max(height), NULL) AS best")
-        heights = stage(legs.groupBy("ursprung").agg(greatest).dropna())
-        legs = splittable_join(legs, heights, ["ursprung"], "left")
-        taken.append(legs.where("height = best").drop("ursprung", "best"))
-        legs = legs.where("best IS NULL").drop("best")
-        legs = splittable_join(legs, heights.toDF("onward", "ahead"), ["onward"], "left", null_salt="ids")
-        legs = stage(legs.withColumn("height", F.expr("coalesce(height, size(ids) + ahead)")).drop("ahead"))
-    return union_all(taken)
-
-
 def _proper_subsets(paths: DataFrame) -> DataFrame:
     """The ``ids`` that all occur in a longer path.
 
     A path is compared only with those that pass through its rarest document, so a hub on a cycle is never the one.
     """
-    members = paths.selectExpr("ids", "explode(ids) AS id")
-    counted = splittable_join(members, members.groupBy("id").count(), ["id"])
+    members, size = checkpoint_measuring(paths.selectExpr("ids", "explode(ids) AS id"), n_bytes=f"sum({PATH_BYTES})")
+    members = merge_if_small(members, n_bytes := size["n_bytes"] or 0)
+    counted = measured_join(members, n_bytes, members.groupBy("id").count(), n_bytes, ["id"])
     probes = counted.groupBy("ids").agg(F.expr("min(struct(count, id)).id AS id"))
     return (
-        splittable_join(probes, members.withColumnRenamed("ids", "longer"), ["id"])
+        measured_join(probes, n_bytes, members.withColumnRenamed("ids", "longer"), n_bytes, ["id"])
         .where("size(longer) > size(ids) AND size(array_except(ids, longer)) = 0")
         .select("ids")
     )

@@ -95,6 +95,22 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def merge_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Put rows of a measured size into one partition if adaptive execution would do so after every shuffle anyway.
+
+    The plan that follows stays the same, but Spark can leave out its exchanges.
+    """
+    settings, prefix = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions"
+    to_bytes = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    is_small = n_bytes <= to_bytes(settings.get(f"{prefix}.minPartitionSize"))
+    return rows.coalesce(1) if is_small and settings.get(f"{prefix}.enabled").lower() == "true" else rows
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark rows for broadcasting if a measured bound on their size allows it."""
+    return rows.hint("broadcast") if fits_broadcast(rows.sparkSession, n_bytes) else rows
+
+
 def measured_join(left: DataFrame, left_bytes: int, right: DataFrame, right_bytes: int, on: Sequence[str]) -> DataFrame:
     """An inner equi-join of sides whose sizes were measured, since Spark only guesses at a checkpoint's.
 

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import measured_join, splittable_join, union_all
+from zonepress.operators.joins import measured_join, merge_if_small, tiled_join, union_all
 from zonepress.session import checkpoint_measuring
+from zonepress.sources.buckets import scratch_buckets
+
+_PAIR = ["dokument", "via"]
+_VISITS = "dokument bigint, via bigint, hops int"
+# Packed as Parquet, pairs of ids can be this much smaller than in memory.
+_UNPACKING = 16
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -40,30 +46,32 @@ def distinct_steps(edges: DataFrame) -> tuple[DataFrame, int]:
     """The references that lead somewhere else, from ``via`` to ``hinweis``, as a checkpoint, and their bytes."""
     steps = edges.where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis").distinct()
     steps, size = checkpoint_measuring(steps, n_bytes="32 * count(*)")
-    return steps, size["n_bytes"]
+    return merge_if_small(steps, size["n_bytes"]), size["n_bytes"]
 
 
 def reachable_from(edges: DataFrame, *citing: DataFrame) -> DataFrame:
     """Like :func:`reachable`, but only for each ``dokument`` of the citing rows. What none leads to costs nothing.
 
-    This is a breadth-first search, in which each start follows each reference once at most.
+    This is a breadth-first search, in which each start follows each reference once at most. The visited pairs stay in
+    the buckets that they were written to, and a pass shuffles only the new front to them.
     """
-    steps, step_bytes = distinct_steps(edges)
-    starts = union_all(rows.select("dokument") for rows in citing).dropna().distinct()
-    found, front = [], starts.selectExpr("dokument", "dokument AS via", "0 AS hops")
-    while True:
-        front, size = checkpoint_measuring(front, n_bytes="32 * count(*)")
-        found.append(front)
-        if not size["n_bytes"]:
-            return union_all(found).where("hops > 0").withColumnRenamed("via", "dok_referenz")
-        further = measured_join(front, size["n_bytes"], steps, step_bytes, ["via"])
-        further = further.selectExpr("dokument", "hinweis AS via", "hops + 1 AS hops")
-        nearest = union_all([further, *found]).groupBy("dokument", "via").agg(F.min("hops").alias("hops"))
-        front = nearest.where(f"hops = {len(found)}")
+    spark, (steps, step_bytes) = edges.sparkSession, distinct_steps(edges)
+    starts = union_all(rows.select("dokument") for rows in citing).dropna()
+    with scratch_buckets(spark, _VISITS, _PAIR, "hops") as visited:
+        visited.append(visited.align(starts.distinct().selectExpr("dokument", "dokument AS via", "0 AS hops")))
+        hops = 0
+        while front_bytes := _UNPACKING * visited.bytes_of_part(hops):
+            further = measured_join(visited.read().where(f"hops = {hops}"), front_bytes, steps, step_bytes, ["via"])
+            further = visited.align(further.selectExpr("dokument", "hinweis AS via").distinct())
+            hops += 1
+            unseen = further.join(visited.read().hint("merge"), _PAIR, "left_anti")
+            visited.append(unseen.withColumn("hops", F.lit(hops)))
+    found = spark.read.schema(_VISITS).parquet(visited.folder)
+    return found.where("hops > 0").withColumnRenamed("via", "dok_referenz")
 
 
 def with_reachable(starts: DataFrame, reach: DataFrame) -> DataFrame:
     """Repeat each row for its ``dokument`` itself, at 0 hops, and for everything that it has in ``reach``."""
     starts = starts.where("dokument IS NOT NULL")
     themselves = starts.selectExpr("*", "dokument AS dok_referenz", "0 AS hops")
-    return themselves.unionByName(splittable_join(starts, reach, ["dokument"]))
+    return themselves.unionByName(tiled_join(starts, reach, ["dokument"]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonepress.operators import cascade, catalogue
 from zonepress.operators.cycles import cycle_groups
-from zonepress.operators.joins import splittable_join
+from zonepress.operators.joins import splittable_join, tiled_join
 from zonepress.operators.reachability import reachable, reachable_from, with_reachable
 from zonepress.session import side_by_side
 from zonepress.sources.tables import Source, open_tables
@@ -45,7 +45,7 @@ def _edge_chains(edges: DataFrame) -> DataFrame:
     approaches = splittable_join(cascade.all_paths(edges), from_nowhere, ["ursprung"], "left").selectExpr(
         "hinweis AS ursprung", "explode(IF(from_nowhere, array(ids, array(NULL) || ids), array(ids))) AS ids"
     )
-    chains = splittable_join(edges, approaches, ["ursprung"]).where("array_contains(ids, hinweis) IS NOT TRUE")
+    chains = tiled_join(edges, approaches, ["ursprung"]).where("array_contains(ids, hinweis) IS NOT TRUE")
     return (
         chains.unionByName(edges.where("ursprung IS NULL").selectExpr("*", "array(ursprung) AS ids"))
         .selectExpr("*", "CAST(ids || array(hinweis) AS array<string>) AS my_array")

@@ -47,6 +47,10 @@ class Folder:
         modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
         return (modified, status.getLen()) if status.isFile() else None
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below a name; 0 if there is nothing."""
+        return self._system.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
