@@ -67,6 +67,11 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str], only: str = "true")
 
     All other columns come with the prefix ``a_`` from the left and ``b_`` from the right. ``only`` cannot use WKB.
     """
+    return with_wkb(with_wkb(meeting_boxes(left, right, on).where(only), left, "a_"), right, "b_")
+
+
+def meeting_boxes(left: Boxed, right: Boxed, on: Sequence[str]) -> DataFrame:
+    """Like :func:`box_pairs`, but with each side's ``box_id`` in the place of its geometries."""
     meetings = [_Meeting(n, f"level = {n}", f"level <= {n}") for n in left.levels if min(right.levels) <= n]
     meetings += [_Meeting(n, f"level < {n}", f"level = {n}") for n in right.levels if min(left.levels) < n]
     cell = ["meeting", "cell_size", "cell_x", "cell_y"]
@@ -83,11 +88,11 @@ def box_pairs(left: Boxed, right: Boxed, on: Sequence[str], only: str = "true")
         f" AND cell_{axis} = floor(greatest(a_box.min_{axis}, b_box.min_{axis}) / cell_size)"
         for axis in "xy"
     )
-    pairs = candidates.where(" AND ".join(meeting_here)).where(only).drop(*cell)
-    return _with_wkb(_with_wkb(pairs, left, "a_"), right, "b_")
+    return candidates.where(" AND ".join(meeting_here)).drop(*cell)
 
 
-def _with_wkb(pairs: DataFrame, side: Boxed, prefix: str) -> DataFrame:
+def with_wkb(pairs: DataFrame, side: Boxed, prefix: str) -> DataFrame:
+    """Exchange the ``box_id`` of one side of the pairs for its geometries."""
     if side.wkb_columns:
         shapes = side.rows.selectExpr(*(f"{name} AS {prefix}{name}" for name in ("box_id", *side.wkb_columns)))
         shapes = shapes.hint("broadcast" if fits_broadcast(pairs.sparkSession, side.wkb_bytes) else "merge")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from zonepress.functions import geometry
 from zonepress.functions.sql import literal_map
-from zonepress.model.capture import BASE_ZONES, GEOMETRY_KIND, OVERLAY_POINTS
+from zonepress.model.capture import BASE_ZONES, GEOMETRY_KIND, OVERLAY_AREAS, OVERLAY_POINTS
 from zonepress.model.tables import Table
 from zonepress.operators import catalogue
 from zonepress.operators.catalogue import in_layers
 from zonepress.operators.columns import with_column_once
+from zonepress.operators.coverage import covered_ground
 from zonepress.operators.gaps import enclosed_gaps
 from zonepress.operators.joins import lookup, splittable_join
 from zonepress.operators.overlaps import AREA_TOLERANCE, overlapping_pairs, overlapping_shapes
@@ -116,6 +117,25 @@ def overlay_point_zones(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def zone_overlay_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each base zone the overlay areas of its municipality restrict, per cantonal type of overlay.
+
+    Ground under several overlays of a type counts once. A polygon covers its inside by the even-odd rule, even if it
+    crosses itself. Overlays without a type or a code form one group, and up to 0.01 square metres give no row.
+    """
+    tables = open_tables(spark, source)
+    zones, overlays = (in_layers(tables["plan_feature"], [layer]) for layer in (BASE_ZONES, OVERLAY_AREAS))
+    overlays = lookup(overlays, catalogue.types(tables, "typ_kt AS kind", layers=[OVERLAY_AREAS]), "typ", "layer")
+    return covered_ground(zones, overlays, "t_datasetname", AREA_TOLERANCE).selectExpr(
+        "t_id AS zone_id",
+        "kind AS overlay_typ_kt",
+        "t_datasetname",
+        "area AS zone_m2",
+        "covered AS covered_m2",
+        "covered / area AS covered_share",
+    )
+
+
 def perimeter_affected_features(spark: SparkSession, source: Source) -> DataFrame:
     """The features of its municipality that each planning procedure's perimeter touches, and may therefore change."""
     tables = open_tables(spark, source)
