@@ -44,3 +44,15 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query without a shuffle reads from its files."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -25,6 +25,7 @@ from zonepress.plans import (
 SQL_OF = {
     deliveries.import_check_file_names: deliveries_sql.FILE_NAMES,
     publication.publish_all_tables: publication_sql.ROWS_PER_TABLE,
+    publication.publish_from_buckets: publication_sql.FEATURE_DIGEST,
     publication.publish_conform_target: publication_sql.FITTING_FEATURES,
     publication.publish_base_zoning: publication_sql.BASE_ZONING,
     publication.publish_overlay_areas: publication_sql.OVERLAY_AREAS,

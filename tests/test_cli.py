@@ -32,6 +32,11 @@ def test_validate_import_publish_and_export(spark, source, inbox, target, tmp_pa
     zones = spark.read.parquet(exported).select("bfs_nr", "t_ili_tid", "typ_kt")
     assert_rows(zones, [(2401, "delivered", "Wohnen"), (2402, "kept", None)])
 
+    only_one = ["--municipality", "2401", "--schema", "maps"]
+    assert main(["publish", "--source", folder, "--target", published, *only_one]) == 0
+    assert main(["compact", published]) == 0
+    assert_rows(spark.table("maps.nutzungsplanung_grundnutzung").select("t_ili_tid"), [("old",), ("kept",)])
+
 
 def test_run_and_list(spark, source, capsys):
     assert main(["list"]) == 0

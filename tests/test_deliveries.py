@@ -186,6 +186,22 @@ def test_names_and_ids_compare_exactly_and_every_object_counts(spark, source, ta
     assert_rows(read, [(0, "f"), (3, "f"), (3, "f "), (4, "g")])
 
 
+def test_attribute_names_compare_exactly(spark, source):
+    kind, typed = xml_object("plan_type", "t", "grundnutzung"), feature("f", typ="x")
+    texts = [
+        xml_transfer().replace("MODEL=", "model="),
+        xml_transfer(feature("f")).replace("TID=", "tid="),
+        xml_transfer(kind, '<tree layer="a" Tid = \'t2\'/>'),
+        xml_transfer(kind, typed.replace("REF=", "ref=")),
+        xml_transfer(feature("a tid='b'", bemerkungen='tid="c" <![CDATA[<x tid="d">]]>')),
+    ]
+    folder = source(transfer_file=[delivery(n, text) for n, text in enumerate(texts)])
+    verdicts = deliveries.import_validate_files(spark, folder).select("file_id", "valid")
+    assert_rows(verdicts, enumerate([False, False, False, True, True]))
+    kept = deliveries.import_read_features(spark, folder).where("file_id = 4").select("t_ili_tid", "bemerkungen")
+    assert_rows(kept, [("a tid='b'", 'tid="c" <x tid="d">')])
+
+
 def test_references_get_one_key_per_object(spark, folder, files):
     result = deliveries.import_resolve_references(spark, folder)
     expected = []

@@ -110,9 +110,10 @@ def test_one_large_file_is_built_by_many_tasks_into_a_folder_of_its_own(spark, s
     small = xml_transfer(xml_object("plan_office", "o"))
     folder = source(transfer_file=[delivery(1, large), delivery(2, small, "2402")])
     imports.import_replace_datasets(spark, folder, target)
-    offices = TableStore(spark, target).read(CAPTURE_TABLES["plan_office"], datasets=["2401"])
-    assert len(offices.inputFiles()) >= 10
-    assert_rows(spark.read.parquet(*offices.inputFiles()).groupBy("t_datasetname").count(), [("2401", 20_000)])
+    offices = TableStore(spark, target).read(CAPTURE_TABLES["plan_office"])
+    files = [name for name in offices.inputFiles() if "/t_datasetname=2401/" in name]
+    assert len(files) >= 10
+    assert spark.read.parquet(*files).count() == offices.where("t_datasetname = '2401'").count() == 20_000
 
 
 def test_a_late_older_file_never_displaces_a_newer_one(spark, source, target):

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +10,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.builders import edges, polygon, square
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, executed_plan
 from zonepress import session
-from zonepress.operators.flatten import flat_features
+from zonepress.operators.bloom import bloom_filter, split_by_filter
+from zonepress.operators.flatten import flat_features, with_balanced_type_key
 from zonepress.operators.joins import lookup, measured_join, splittable_join
 from zonepress.operators.labels import feature_labels
 from zonepress.operators.numbering import consecutive_runs, with_row_number
-from zonepress.plans import checks, deliveries, documents, spatial
+from zonepress.operators.reachability import reachable_from
+from zonepress.plans import cascades, checks, deliveries, documents, publication, spatial
+from zonepress.sources.buckets import BucketedTable
 from zonepress.sources.tables import open_tables, swap_tables
 
 # Makes a few thousand rows behave like terabytes: nothing is small enough to broadcast, and partitions are tiny.
@@ -30,11 +33,6 @@ AS_IF_LARGE = {
 }
 
 
-def executed_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task makes. All columns are fetched, so that none is pruned away."""
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
@@ -64,7 +62,7 @@ def test_null_references_are_spread_without_adaptive_help(spark, configure):
 @pytest.mark.parametrize(
     ("build", "table", "values", "key"),
     [
-        (lambda _, tables: flat_features(tables), "plan_feature", dict(layer="grundnutzung", typ=7), "typ"),
+        (lambda _, tables: flat_features(tables), "plan_feature", dict(layer="grundnutzung", typ=7), "type_key"),
         (lambda _, t: feature_labels(t, ["grundnutzung"]), "label_pos", dict(layer="grundnutzung", objekt=7), "objekt"),
         (checks.check_orphan_references, "plan_feature", dict(dokument=7), "target_id"),
         (documents.document_duplicates, "legal_document", dict(textimweb="same.pdf"), "web_path"),
@@ -99,10 +97,67 @@ def test_only_features_with_a_twin_are_grouped(spark, source):
     single, merged = flat._jdf.queryExecution().optimizedPlan().children().mkString("\0").split("\0")
     wide_grouping = re.compile(r"Aggregate \[t_ili_tid#")
     assert not wide_grouping.search(single)
-    assert wide_grouping.search(merged) and re.search(r"Join Inner, \(\(digest#", merged)
+    assert wide_grouping.search(merged) and re.search(r"Join Inner, .*filter_bits#", merged)
     assert flat.count() == 500
 
 
+def shuffles_in(plan) -> list:
+    """The shuffles of a physical plan, also those inside its adaptive stages."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+        return shuffles_in(plan.executedPlan() if name == "AdaptiveSparkPlanExec" else plan.plan())
+    below = (shuffles_in(plan.children().apply(n)) for n in range(plan.children().size()))
+    return sum(below, [plan] if name == "ShuffleExchangeExec" else [])
+
+
+def test_an_unmerged_feature_is_shuffled_once_at_most_and_never_from_buckets(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shuffles_of_geometry(rows):
+        single = rows._jdf.queryExecution().executedPlan().executedPlan().children().head()
+        return sum("geometrie#" in shuffle.output().toString() for shuffle in shuffles_in(single))
+
+    plain, bucketed = map(flat_features, (open_tables(spark, sample), publication.bucket_features(spark, sample)))
+    assert (shuffles_of_geometry(plain), shuffles_of_geometry(bucketed)) == (1, 0)
+    assert_rows(bucketed, plain.collect())
+
+
+def test_a_frequent_type_is_dealt_over_several_keys_before_bucketing(spark, source):
+    features = open_tables(spark, source(plan_feature=[dict(typ=n % 3 and n) for n in range(3000)]))["plan_feature"]
+    sizes = with_balanced_type_key(features, per_key=50).groupBy("type_key").count()
+    assert sizes.selectExpr("max(count) < 100", "count(*)", "sum(count)").first() == (True, 2020, 3000)
+
+
+@pytest.mark.parametrize(("words", "most_suspected"), [(1024, 5_000), (1, 100_000)], ids=["roomy", "full"])
+def test_the_bloom_filter_clears_no_member_and_loses_no_row(spark, words, most_suspected):
+    rows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS digest")
+    suspected, cleared = split_by_filter(rows, bloom_filter(rows.where("id < 4000"), words), words)
+    assert cleared.where("id < 4000").isEmpty()
+    assert 100_000 - cleared.count() == suspected.count() <= most_suspected
+
+
+def test_a_search_shuffles_no_more_than_a_few_rows_per_pair_that_it_finds(spark, source, monkeypatch):
+    shuffled, append = [], BucketedTable.append
+
+    def count_and_append(table, rows):
+        rows.collect()
+        shuffles = shuffles_in(rows._jdf.queryExecution().executedPlan())
+        shuffled.extend(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+        append(table, rows)
+
+    monkeypatch.setattr(BucketedTable, "append", count_and_append)
+    chain = open_tables(spark, source(document_edge=edges(*pairwise(range(16)))))["document_edge"]
+    assert reachable_from(chain, chain.selectExpr("ursprung AS dokument")).count() == 120
+    assert 120 <= sum(shuffled) <= 2 * (120 + 15)
+
+
+def test_the_chains_through_a_hub_are_shared_among_tasks(spark, source, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    folder = source(document_edge=edges(*((n, 0) for n in range(1, 1001)), *((0, -n) for n in range(1, 1001))))
+    made = cascades.cascade_edge_chains(spark, folder).groupBy(F.spark_partition_id()).count()
+    assert made.selectExpr("sum(count)", "max(count) < 0.1 * sum(count)").first() == (1_002_000, True)
+
+
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark):
     left, right = spark.range(10).selectExpr("id", "1 AS a"), spark.range(10).selectExpr("id", "2 AS b")
     plans = [executed_plan(measured_join(left, a, right, b, ["id"])) for a, b in ((1e12, 9), (9, 1e12), (1e12, 1e12))]

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_scanned
 from zonepress.model.tables import Table
 from zonepress.sources import store as store_module
-from zonepress.sources.store import DESTINATION, TableStore, append, replace, shelve, upsert
+from zonepress.sources import views
+from zonepress.sources.store import DESTINATION, TableStore, append, replace, upsert
 
 LEFT, RIGHT = (
     Table.of(name, key=("id",), id="int", t_datasetname="string", note="string") for name in ("left", "right")
@@ -55,27 +56,48 @@ def test_folders_whose_datasets_are_all_replaced_are_no_longer_live(spark, rows)
     assert len(store.live_folders()) == 2
 
 
-def test_a_large_dataset_has_its_own_files_which_are_not_scanned_once_it_is_replaced(spark, rows):
-    shelves = shelve({"a": 10**6, "b": 5, "c": 5, "d": 10**6})
-    assert shelves == [["a"], ["b", "c"], ["d"]]
-    content = rows("(1, 'a'), (2, 'b'), (3, 'c'), (4, 'd')").coalesce(1)
-    store = TableStore(spark).commit(replace(content, LEFT, shelves=shelves))
-    (file_of_a,) = store.read(LEFT, datasets=["a"]).inputFiles()
-    assert_rows(spark.read.parquet(file_of_a).select("id"), [(1,)])
-    assert_rows(store.read(LEFT, datasets=["b"]).select("id"), [(2,)])
+def test_each_dataset_has_its_own_files_which_are_not_scanned_once_it_is_replaced(spark, rows):
+    content = rows("(1, '0999'), (2, 'b'), (3, 'c'), (4, NULL)").coalesce(1)
+    store = TableStore(spark).commit(replace(content, LEFT).by_municipality())
+    assert rows_scanned(store.read(LEFT).where("t_datasetname = '0999'")) == 1
 
-    store.commit(replace(rows("(5, 'a')"), LEFT, datasets=["a", "b"]))
-    assert file_of_a not in store.read(LEFT).inputFiles()
-    assert_rows(store.read(LEFT).select("id"), [(3,), (4,), (5,)])
+    store.commit(replace(rows("(5, 'b')"), LEFT, datasets=["b", "c"]))
+    store.commit(replace(rows("(6, 'd')"), LEFT, datasets=["d"]))
+    assert_rows(store.read(LEFT).drop("note"), [(1, "0999"), (4, None), (5, "b"), (6, "d")])
+    assert rows_scanned(store.read(LEFT)) == 4
 
 
-def test_appended_folders_are_merged_in_tiers(spark, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+def test_commits_rewrite_nothing_and_compaction_changes_no_row(spark, rows):
     store = TableStore(spark)
-    for number in range(1, 7):
-        store.commit(append(rows(f"({number}, 'a')"), LEFT))
-        assert len(store.live_folders()) == number.bit_count()
-    assert_rows(store.read(LEFT, with_commit_no=True).select("id", "commit_no"), [(n, n) for n in range(1, 7)])
+    for number in range(1, 5):
+        dataset = replace(rows(f"(0, '{number}')"), RIGHT, datasets=[str(number)])
+        store.commit(append(rows(f"({number}, '')"), LEFT), dataset)
+    assert len(store.live_folders()) == 8
+    assert len(store.compact([LEFT, RIGHT]).live_folders()) == 2
+    assert_rows(store.read(LEFT, with_commit_no=True), [(n, "", None, n) for n in range(1, 5)])
+    assert rows_scanned(store.read(RIGHT).where("t_datasetname = '3'")) == 1
+    assert store.compact([LEFT, RIGHT]).commit_no == 5
+
+
+@pytest.mark.parametrize(("n_steps", "shown"), [(1, 1), (2, 1), (3, 2), (4, 2)])
+def test_views_switch_together_wherever_the_switch_is_stopped(spark, rows, monkeypatch, n_steps, shown):
+    def version(number):
+        return [replace(rows(f"({number}, 'a')"), table) for table in (LEFT, RIGHT)]
+
+    def define_until_stopped(*arguments, define=views.define_view, steps=iter(range(n_steps))):
+        if next(steps, None) is None:
+            raise InterruptedError
+        define(*arguments)
+
+    schema = f"stopped_after_{n_steps}"
+    store = TableStore(spark).commit(*version(1)).expose(schema, {LEFT: "one", RIGHT: "other"})
+    both = f"SELECT id FROM {schema}.one UNION ALL SELECT id FROM {schema}.other"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(views, "define_view", define_until_stopped)
+        store.commit(*version(2))
+    assert_rows(spark.sql(both), [(shown,)] * 2)
+    store.commit(*version(3)).commit(upsert(rows("(3, 'b'), (4, 'b')"), LEFT))
+    assert_rows(spark.newSession().sql(both), [(3,), (3,), (4,)])
 
 
 def test_a_failed_commit_changes_no_table(spark, rows, target):

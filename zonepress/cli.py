@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 
 from zonepress.jobs import JOBS
 from zonepress.model.capture import CAPTURE_TABLES
-from zonepress.model.logs import FINDINGS, IMPORT_AUDIT, IMPORT_LOG, LOST_CONTENT, REFUSED_FILES
-from zonepress.model.publication import PUBLICATION_TABLES, QUARANTINE
+from zonepress.model.logs import ACCEPTED_FILES, FINDINGS, IMPORT_AUDIT, IMPORT_LOG, LOST_CONTENT, REFUSED_FILES
+from zonepress.model.publication import PUBLIC_NAMES, PUBLICATION_TABLES, QUARANTINE
 from zonepress.plans.database_transfer import transfer_publication
 from zonepress.plans.deliveries import import_validate_files
 from zonepress.plans.imports import import_and_publish, import_replace_datasets
-from zonepress.plans.json_publication import json_all_layers
-from zonepress.plans.publication import publish_all_tables, published_row_counts
+from zonepress.plans.json_updates import rebuild_json, republish_json_municipality
+from zonepress.plans.publication import published_row_counts, rebuild_publication
 from zonepress.plans.republication import publish_municipality
 from zonepress.session import build_session
 from zonepress.sources.database import Database
@@ -70,8 +70,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("publish", _publish)
     sub.add_argument("--target", required=True, help="table store with the publication tables")
+    sub.add_argument("--municipality", type=int, help="replace this municipality only")
+    sub.add_argument("--schema", help="name the tables in this schema of the session's catalog")
     scope = sub.add_mutually_exclusive_group()
-    scope.add_argument("--municipality", type=int, help="replace this municipality only")
     scope.add_argument("--json", action="store_true", help="fill the feature tables with document cascades as JSON")
     scope.add_argument("--strict", action="store_true", help="fail if a text is too long for its column")
 
@@ -89,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("table", choices=STORED_TABLES, metavar="TABLE", help=", ".join(STORED_TABLES))
     sub.add_argument("--output", help=output)
 
+    sub = add("compact", _compact, source=False)
+    sub.add_argument("store", help="a table store")
+
     add("list", _list, source=False)
     return parser
 
@@ -136,17 +140,22 @@ def _import(options: argparse.Namespace) -> int | None:
     return REFUSED
 
 
-def _publish(options: argparse.Namespace) -> None:
-    """Rebuild the publication tables from the capture tables."""
-    spark = build_session()
-    if options.municipality is not None:
-        store = publish_municipality(spark, options.source, options.target, options.municipality)
-        counts = published_row_counts(store).where(f"bfs_nr = {options.municipality}")
+def _publish(options: argparse.Namespace) -> int | None:
+    """Rebuild the publication tables from the capture tables, partitioned by municipality."""
+    spark, bfs_nr = build_session(), options.municipality
+    if options.strict and bfs_nr is not None:
+        return _unusable("--strict checks a whole publication, not one municipality")
+    if options.schema:
+        TableStore(spark, options.target).expose(options.schema, PUBLIC_NAMES)
+    if bfs_nr is not None:
+        job = republish_json_municipality if options.json else publish_municipality
+        counts = published_row_counts(job(spark, options.source, options.target, bfs_nr)).where(f"bfs_nr = {bfs_nr}")
     elif options.json:
-        counts = json_all_layers(spark, options.source, options.target)
+        counts = published_row_counts(rebuild_json(spark, options.source, options.target))
     else:
-        counts = publish_all_tables(spark, options.source, options.target, options.strict)
+        counts = published_row_counts(rebuild_publication(spark, options.source, options.target, options.strict))
     _show(counts.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows").orderBy("table_name"))
+    return None
 
 
 def _transfer(options: argparse.Namespace) -> None:
@@ -174,6 +183,17 @@ def _read(options: argparse.Namespace) -> int | None:
     return None
 
 
+def _compact(options: argparse.Namespace) -> int | None:
+    """Rewrite each table that many small runs have left in several folders into one. No row changes."""
+    store = TableStore(build_session(), options.store)
+    if not store.commit_no:
+        return _unusable(f"no table store at {options.store}")
+    n_before = len(store.live_folders())
+    store.compact([*STORED_TABLES.values(), ACCEPTED_FILES])
+    print(f"{n_before} folders before, {len(store.live_folders())} now")
+    return None
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in JOBS.items():

@@ -25,3 +25,11 @@ NAME_VERDICT = f"""
 """
 
 NUMBER_AND_VERDICT = (f"{FOUR_DIGIT_NUMBER} AS bfs_nr", f"{NAME_VERDICT} AS verdict")
+
+
+def is_municipality(bfs_nr: int) -> str:
+    """SQL for whether ``t_datasetname`` is some spelling of the number.
+
+    As a whole it prunes partitions by that column. Its first half also reaches the row groups of a Parquet file.
+    """
+    return f"contains(t_datasetname, '{abs(bfs_nr):d}') AND try_cast(t_datasetname AS int) = {bfs_nr:d}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 
 def literal(value: str | int | None) -> str:
@@ -11,11 +11,20 @@ def literal(value: str | int | None) -> str:
     return "NULL" if value is None else str(value)
 
 
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literals(values: Iterable[str | int | None]) -> str:
     """A list for ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(literal, values))
 
 
+def one_of(column: str, values: Collection[str | int | None]) -> str:
+    """Whether a column has one of the values, of which null may be one. The answer itself is never null."""
+    return f"coalesce({column} IN ({literals(values or [None])}), {column} IS NULL AND {None in values})"
+
+
 def literal_map(entries: Mapping[str | int, str | int]) -> str:
     return f"map({literals(item for entry in entries.items() for item in entry)})"
 

@@ -105,3 +105,22 @@ PUBLICATION_TABLES = {
 
 # Features that do not fit their publication table, uncut, with the names of the offending columns.
 QUARANTINE = _table("quarantine", Field("layer"), Field("too_long"), *FEATURE_FIELDS, *TYPE_FIELDS, *PLAN_FIELDS)
+
+# The references that the JSON form was last made from, and their cascades, each with its connected component.
+CASCADE_EDGES = Table.of(
+    "cascade_edge", key=("ursprung", "hinweis"), ursprung="bigint", hinweis="bigint", component="bigint"
+)
+CASCADE_MEMBERS = Table.of(
+    "cascade_member",
+    key=("dokument", "dok_referenz"),
+    dokument="bigint",
+    dok_referenz="bigint",
+    n_cascades="bigint",
+    component="bigint",
+)
+
+# A digest of every type, link and document that the JSON form was last made from.
+INPUT_DIGESTS = Table.of("input_digest", ("reference", "id"), reference="string", id="bigint", digest="binary")
+
+# What the publication tables are called in a catalog.
+PUBLIC_NAMES = {table: f"nutzungsplanung_{name}" for name, table in PUBLICATION_TABLES.items()}

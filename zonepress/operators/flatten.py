@@ -1,13 +1,13 @@
 """Flat feature rows: a feature with its type, its plan document and its legal documents folded into texts.
 
-Documents are never multiplied out per feature. They are reduced to sets of texts once per type, and a feature
-meets one such row and at most one document of its own.
+Geometries are most of the bytes, so everything is looked up and folded without them: once for each distinct set of
+references that features have, their *type key*. A feature then meets the finished row of its key in a single join. That
+shuffles no feature at all if those rows are few enough to broadcast, or if the features are bucketed by the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,16 @@ from zonepress.model.capture import LAYERS, OVERLAY_POINTS
 from zonepress.model.publication import DOCUMENT_FIELDS, FEATURE_FIELDS, PLAN_FIELDS, type_fields
 from zonepress.model.tables import Field, Tables
 from zonepress.operators import catalogue
+from zonepress.operators.bloom import bloom_filter, split_by_filter
 from zonepress.operators.catalogue import as_published, in_layers, own_references
 from zonepress.operators.joins import enrich_where, lookup, splittable_join
+from zonepress.session import checkpoint, side_by_side, stage
+
+TYPE_KEY = "type_key"
+FEATURES_PER_TYPE_KEY = 100_000
+
+_REFERENCES = ("layer", "typ", "dokument", "plandokument")
+_PLAIN_KEY = f"array_join(array({', '.join(f'string({name})' for name in _REFERENCES)}), '/', '')"
 
 
 def described_columns(layers: Sequence[str] = LAYERS) -> list[str]:
@@ -34,33 +42,42 @@ def described_features(tables: Tables) -> DataFrame:
     return lookup(features, _published_types(tables, LAYERS), "typ", "layer")
 
 
+def with_balanced_type_key(features: DataFrame, per_key: int = FEATURES_PER_TYPE_KEY) -> DataFrame:
+    """Add a ``type_key`` to bucket by. No task can share a bucket, so a frequent key is made into several."""
+    keyed = features.withColumn(TYPE_KEY, F.expr(_PLAIN_KEY))
+    frequent = keyed.groupBy(TYPE_KEY).agg(F.expr(f"ceil(count(*) / {per_key}) AS n_parts")).where("n_parts > 1")
+    salted = F.expr(f"concat_ws('#', {TYPE_KEY}, pmod(hash(t_id), n_parts))")
+    return splittable_join(keyed, stage(frequent), [TYPE_KEY], "left").withColumn(TYPE_KEY, salted).drop("n_parts")
+
+
 def unmerged_features(tables: Tables) -> DataFrame:
     """Like :func:`flat_features`, but with a row of its own for every feature."""
-    return _one_by_one(tables["plan_feature"], _full_types(tables, LAYERS), tables, LAYERS)
+    features = _keyed(tables["plan_feature"])
+    described = features.join(_described_keys(features, tables, LAYERS), TYPE_KEY, "left")
+    return _joined(described, ["t_id", *described_columns()])
 
 
 def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
     """The rows of the flat feature tables.
 
     Equal features merge into one row that has the smallest of their keys and pools their documents. They are rare, so
-    they are looked for by a digest, and only features that share theirs with another are grouped and compared.
+    digests that occur twice go into a Bloom filter, and only the features that it suspects are grouped and compared.
     """
-    features, columns = in_layers(tables["plan_feature"], layers), described_columns(layers)
+    features, columns = _keyed(in_layers(tables["plan_feature"], layers)), described_columns(layers)
     own_columns = ", ".join(["t_datasetname", "layer", "t_ili_tid", *(field.name for field in FEATURE_FIELDS)])
     features = features.selectExpr("*", f"xxhash64({own_columns}) AS digest")
-    shared = features.groupBy("digest").agg(F.expr("count(*) > 1 AS may_merge")).where("may_merge")
-    marked, types = splittable_join(features, shared, ["digest"], "left"), _full_types(tables, layers)
+    twins, keys = side_by_side(
+        features.sparkSession,
+        lambda: checkpoint(bloom_filter(features.groupBy("digest").count().where("count > 1"))),
+        lambda: _described_keys(features, tables, layers),
+    )
+    suspected, single = (rows.join(keys, TYPE_KEY, "left") for rows in split_by_filter(features, twins))
     merged = (
-        lookup(_with_cited(marked.where("may_merge"), tables, layers), types, "typ", "layer")
-        .groupBy(*columns, "t_datasetname")
-        .agg(
-            F.expr("min(t_id) AS t_id"),
-            F.expr("collect_set(type_texts) AS of_types"),
-            F.expr("collect_set(own_texts) AS own"),
-        )
+        suspected.groupBy(*columns, "t_datasetname")
+        .agg(F.expr("min(t_id) AS t_id"), F.expr("collect_set(sets) AS of_twins"))
+        .selectExpr("*", f"{_pooled('flatten(transform(of_twins, sets -> sets[i]))', DOCUMENT_FIELDS)} AS sets")
     )
-    single = _one_by_one(marked.where("may_merge IS NULL"), types, tables, layers)
-    return single.union(_fold(merged, ["t_id", *columns], "of_types", "own", DOCUMENT_FIELDS))
+    return _joined(single, ["t_id", *columns]).union(_joined(merged, ["t_id", *columns]))
 
 
 def with_document_texts(
@@ -85,28 +102,26 @@ def with_folded_documents(
     of both, as well as ``own_texts``, which is null unless the feature has a document of its own.
     """
     features = lookup(_with_own_texts(features, tables, fields), types, "typ", "layer")
-    return _fold_singly(features, keep, fields)
+    return _joined(_with_sets(features, fields), keep, fields)
 
 
-def _one_by_one(features: DataFrame, types: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
-    """Flat rows without any merging. The type is joined last, so that no feature's ``type_texts`` are shuffled."""
-    with_cited, references = partial(_with_cited, tables=tables, layers=layers), own_references(layers)
-    features = enrich_where(features, references, with_cited) if references else with_cited(features)
-    return _fold_singly(lookup(features, types, "typ", "layer"), ["t_id", *described_columns(layers)])
+def _keyed(features: DataFrame) -> DataFrame:
+    """The features with a ``type_key``. Bucketed ones have theirs stored."""
+    return features if TYPE_KEY in features.columns else features.selectExpr("*", f"{_PLAIN_KEY} AS {TYPE_KEY}")
 
 
-def _with_cited(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
-    """Add ``own_texts``, and the plan document if the layers have one."""
+def _described_keys(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
+    """Each ``type_key`` with the columns of its type and plan document, and the ``sets`` of its documents' texts."""
+    keys = features.groupBy(TYPE_KEY, *_REFERENCES).agg(F.expr("min(t_id) AS t_id"))
     references = own_references(layers)
-    if not references:
-        return features.selectExpr("*", "CAST(NULL AS array<string>) AS own_texts")
     if "plandokument" in references:
-        features = _with_plan(features, tables)
-    return _with_own_texts(features, tables, DOCUMENT_FIELDS)
-
-
-def _full_types(tables: Tables, layers: Sequence[str]) -> DataFrame:
-    return with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
+        keys = _with_plan(keys, tables)
+    if references:
+        keys = _with_own_texts(keys, tables, DOCUMENT_FIELDS)
+    types = with_document_texts(_published_types(tables, layers), tables, DOCUMENT_FIELDS, layers)
+    keys = lookup(keys, types, "typ", "layer")
+    keys = _with_sets(keys, DOCUMENT_FIELDS) if references else keys.withColumnRenamed("type_texts", "sets")
+    return stage(keys.drop("t_id", "type_texts", "own_texts", *_REFERENCES))
 
 
 def _with_plan(features: DataFrame, tables: Tables) -> DataFrame:
@@ -125,19 +140,23 @@ def _with_own_texts(features: DataFrame, tables: Tables, fields: Sequence[Field]
     return joined.selectExpr(*features.columns, f"IF(has_own, array({texts}), NULL) AS own_texts")
 
 
-def _fold_singly(rows: DataFrame, keep: Sequence[str], fields: Sequence[Field] = DOCUMENT_FIELDS) -> DataFrame:
-    return _fold(rows, keep, "array_compact(array(type_texts))", "array_compact(array(own_texts))", fields)
+def _with_sets(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``sets``: the ``type_texts`` with the ``own_texts`` put in."""
+    both = _pooled("coalesce(type_texts[i], array()) || array_compact(array(own_texts[i]))", fields)
+    return rows.selectExpr("*", f"IF(own_texts IS NULL, type_texts, {both}) AS sets")
 
 
-def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields: Sequence[Field]) -> DataFrame:
-    """Pool a row's arrays of ``type_texts`` and of ``own_texts``, and join each field's texts; null if it has none.
+def _pooled(texts_of_field: str, fields: Sequence[Field]) -> str:
+    """SQL for the sorted set of each field ``i``.
 
     The fields are looped over in one expression. Spelt out one by one, they generate a method that is too long for
     the JVM to compile, which slows the whole stage.
     """
-    of_field = f"flatten(transform({of_types}, sets -> sets[i])) || array_compact(transform({own}, texts -> texts[i]))"
-    pooled = f"transform(sequence(0, {len(fields) - 1}), i -> sort_array(array_distinct({of_field})))"
-    sets = f"IF(size({of_types}) = 1 AND size({own}) = 0, {of_types}[0], {pooled}) AS sets"
+    return f"transform(sequence(0, {len(fields) - 1}), i -> sort_array(array_distinct({texts_of_field})))"
+
+
+def _joined(rows: DataFrame, keep: Sequence[str], fields: Sequence[Field] = DOCUMENT_FIELDS) -> DataFrame:
+    """Join the texts that ``sets`` has for each field; null if it has none."""
     # A prefix common to all texts changes neither order nor equality, so it is added while joining.
     # Overlay points are the one layer whose links are published relative.
     prefixes = {"dok_textimweb": f"IF(layer = '{OVERLAY_POINTS}', '', {link_prefix()})"}
@@ -147,5 +166,4 @@ def _fold(rows: DataFrame, keep: Sequence[str], of_types: str, own: str, fields:
         text = f"{prefix} || array_join({texts}, ', ' || {prefix})" if prefix else f"array_join({texts}, ', ')"
         return f"IF(size({texts}) > 0, {text}, NULL) AS {name}"
 
-    folds = (joined(position, field.name) for position, field in enumerate(fields))
-    return rows.selectExpr("*", sets).selectExpr(BFS_NR, *keep, *folds)
+    return rows.selectExpr(BFS_NR, *keep, *(joined(position, field.name) for position, field in enumerate(fields)))

@@ -33,7 +33,18 @@ _HAS_LEGAL_CHARACTERS = r"NOT contains(xml_text, '\uFFFE')"
 _FRAME = "BASKET|DATASECTION|HEADERSECTION"
 _WELL_SPELT = rf"(?:[CA][12]|COORD|(?!{_FRAME.lower()})[a-z_]++|ARC|POLYLINE|BOUNDARY|SURFACE|TRANSFER|{_FRAME})[\s/>]"
 _MISSPELT = literal(rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+)(?!{_WELL_SPELT})(\w++)(?=[\s/>]))")
-_EXACT_TEXT = f"regexp_replace(xml_text, {_MISSPELT}, '<$1$2$3$3')"
+
+# The same goes for attributes. Their pattern walks every tag, so it runs only if some "=" follows an unusual name.
+_READ_ATTRIBUTES = "REF|TID|LAYER|TOPIC|MODEL"
+_UNUSUAL_NAME = literal(r"=(?<! REF=)(?<! TID=)(?<! LAYER=)(?<! (?:TOPIC|MODEL|BID|version|encoding)=)")
+_IN_WRONG_CASE = rf"(?!(?:{_READ_ATTRIBUTES})[\s=])(?i:{_READ_ATTRIBUTES})(?=[\s=])"
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_TAG_SO_FAR = rf"""(?:<[^\s<>!?/]++|\G(?<=["']))(?:\s++(?!{_IN_WRONG_CASE})[^\s=<>/]++{_VALUE})*+\s++"""
+_MISSPELT_ATTRIBUTE = literal(rf"(?s)(<!\[CDATA\[.*?\]\]>|{_ASIDE})|({_TAG_SO_FAR})({_IN_WRONG_CASE})({_VALUE})")
+_EXACT_ATTRIBUTES = f"""IF(
+    xml_text RLIKE {_UNUSUAL_NAME}, regexp_replace(xml_text, {_MISSPELT_ATTRIBUTE}, '$1$2$3$3$4'), xml_text
+)"""
+_EXACT_TEXT = f"regexp_replace({_EXACT_ATTRIBUTES}, {_MISSPELT}, '<$1$2$3$3')"
 
 # Ids compare exactly, so the parser must not trim attributes. The texts of elements are trimmed where they are used.
 _OPTIONS = {"nullValue": "", "ignoreSurroundingSpaces": "false"}
@@ -88,7 +99,7 @@ def parse(
 def _strays() -> str:
     """SQL for ``_ELEMENT`` and ``_TID`` of the objects with unknown names, from a second look at the rare such file."""
     unknown = rf"(?!(?:TRANSFER|{_FRAME}|{'|'.join(CAPTURE_TABLES)})[\s/>])([^\s/>!?]++)"
-    opened = f"regexp_replace(xml_text, {literal(f'<{unknown}')}, '<stray ELEMENT=\"$1\"')"
+    opened = f"regexp_replace({_EXACT_ATTRIBUTES}, {literal(f'<{unknown}')}, '<stray ELEMENT=\"$1\"')"
     renamed = f"regexp_replace({opened}, {literal(f'</{unknown}')}, '</stray')"
     schema = "DATASECTION struct<BASKET: array<struct<stray: array<struct<_ELEMENT: string, _TID: string>>>>>"
     return f"flatten(array_compact(from_xml({renamed}, '{schema}', {literal_map(_OPTIONS)}).DATASECTION.BASKET.stray))"

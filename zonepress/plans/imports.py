@@ -20,7 +20,7 @@ from zonepress.plans.publication import all_changes
 from zonepress.session import side_by_side
 from zonepress.sources.deliveries import open_deliveries
 from zonepress.sources.lazy import LazyTables
-from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, shelve, upsert
+from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, upsert
 from zonepress.sources.tables import Source, open_tables, table_path
 
 
@@ -124,9 +124,9 @@ def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> Change
         WHEN unreadable_geometry IS NOT NULL THEN array(table_name, '{LOST_CONTENT.name}')
         ELSE array(table_name)
     END"""
-    sizes = {winner.t_datasetname: winner.n_keys for winner in winners}
-    rows = capture_rows(parsed, sum(sizes.values())).selectExpr("*", f"explode({destinations}) AS {DESTINATION}")
-    return replace(rows, *CAPTURE_TABLES.values(), LOST_CONTENT, datasets=list(sizes), shelves=shelve(sizes))
+    rows = capture_rows(parsed, sum(winner.n_keys for winner in winners))
+    routed = rows.selectExpr("*", f"explode({destinations}) AS {DESTINATION}")
+    return replace(routed, *CAPTURE_TABLES.values(), LOST_CONTENT, datasets=[one.t_datasetname for one in winners])
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:

@@ -60,3 +60,5 @@ ROWS_PER_TABLE = f"""
     FROM ({_WITH_CASCADES})
     GROUP BY ALL
 """
+
+ALL_LAYERS = f"SELECT t_id, layer, bfs_nr, t_ili_tid, typ_kt, dok_id, dok_titel FROM ({_WITH_CASCADES})"

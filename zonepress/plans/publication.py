@@ -6,7 +6,8 @@ Without a ``target`` it writes to a new store in the session's shared folder. Te
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from zonepress.model.publication import (
     PERIMETER_FIELDS,
     PERIMETER_LABELS,
     PERIMETERS,
+    PUBLIC_NAMES,
     PUBLICATION_TABLES,
     QUARANTINE,
     TRANSFER_METADATA,
@@ -27,11 +29,13 @@ from zonepress.model.publication import (
 from zonepress.model.tables import Tables, fields_of
 from zonepress.operators.catalogue import IS_ZONING, as_published
 from zonepress.operators.conform import require_widths, too_long_columns
-from zonepress.operators.flatten import flat_features, unmerged_features
+from zonepress.operators.flatten import TYPE_KEY, flat_features, unmerged_features, with_balanced_type_key
 from zonepress.operators.joins import lookup
 from zonepress.operators.labels import feature_labels, perimeter_labels
+from zonepress.session import side_by_side
+from zonepress.sources.buckets import BucketedTable
 from zonepress.sources.store import DESTINATION, Change, TableStore, replace
-from zonepress.sources.tables import Source, open_layer_export, open_tables
+from zonepress.sources.tables import Source, open_layer_export, open_tables, swap_tables
 
 
 def feature_change(tables: Tables, layers: Sequence[str] = capture.LAYERS) -> Change:
@@ -61,10 +65,12 @@ def metadata_change(tables: Tables, with_office_name: bool = False) -> Change:
     return replace(lookup(stocks, offices, "amt").drop("amt"), TRANSFER_METADATA)
 
 
+_BUILDERS = (feature_change, label_change, perimeter_change, perimeter_label_change, metadata_change)
+
+
 def all_changes(tables: Tables) -> list[Change]:
     """The new content of all twelve tables."""
-    builders = (feature_change, label_change, perimeter_change, perimeter_label_change, metadata_change)
-    return [build(tables) for build in builders]
+    return [build(tables) for build in _BUILDERS]
 
 
 def published_row_counts(store: TableStore) -> DataFrame:
@@ -148,17 +154,68 @@ def publish_transfer_metadata(
     return _publish(spark, metadata_change(open_tables(spark, source), with_office_name), target).drop("t_ili_tid")
 
 
+def rebuild_publication(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False, by_municipality: bool = True
+) -> TableStore:
+    """Replace all twelve tables in one commit.
+
+    A text that is too long for its column is kept whole; with ``strict`` it fails the job, and nothing is replaced.
+    ``by_municipality`` partitions the tables by ``bfs_nr`` at the price of one shuffle, so that a single municipality
+    can be read or replaced without opening the files of the others.
+    """
+    tables, store = open_tables(spark, source), TableStore(spark, target)
+
+    def written(build: Callable[[Tables], Change]) -> Change:
+        change = build(tables)
+        if strict:
+            change = replace(require_widths(change.rows, fields_of(change.tables)), *change.tables)
+        return store.prepare(change.by_municipality() if by_municipality else change)
+
+    return store.commit(*side_by_side(spark, *(partial(written, build) for build in _BUILDERS)))
+
+
 def publish_all_tables(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace all twelve tables in one commit, and count the stored rows per table and municipality.
 
-    A text that is too long for its column is kept whole; with ``strict`` it fails the job, and nothing is replaced.
+    The tables are not partitioned, which suits a publication that is always rebuilt and read as a whole.
+    """
+    return published_row_counts(rebuild_publication(spark, source, target, strict, by_municipality=False))
+
+
+def publish_by_name(
+    spark: SparkSession, source: Source, target: str, schema: str, strict: bool = False, by_municipality: bool = True
+) -> TableStore:
+    """Replace all twelve tables, and let plain SQL read each as ``<schema>.nutzungsplanung_<table>``, even if empty.
+
+    A run that stops leaves the earlier publication behind all twelve names. They also follow every later job that
+    changes ``target``, such as the replacement of one municipality.
+    """
+    store = TableStore(spark, target)
+    if store.facts.get("schema") != schema:
+        store.expose(schema, PUBLIC_NAMES)
+    return rebuild_publication(spark, source, target, strict, by_municipality)
+
+
+def bucket_features(spark: SparkSession, source: Source, name: str | None = None) -> Tables:
+    """Keep the features in a new catalog table, bucketed by type, and give the source that uses that table.
+
+    Publishing from it moves no geometry but those of features that merge. That pays when types and documents change
+    more often than features do; after an import, the features have to be bucketed again.
     """
-    changes = all_changes(open_tables(spark, source))
-    if strict:
-        changes = [replace(require_widths(change.rows, fields_of(change.tables)), *change.tables) for change in changes]
-    return published_row_counts(TableStore(spark, target).commit(*changes))
+    tables = open_tables(spark, source)
+    features = with_balanced_type_key(tables["plan_feature"])
+    bucketed = BucketedTable(spark, features.schema.toDDL(), [TYPE_KEY], name=name)
+    bucketed.append(bucketed.align(features))
+    return swap_tables(tables, plan_feature=bucketed.read())
+
+
+def publish_from_buckets(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Bucket the features by type, then publish all seven feature tables from the buckets without shuffling them."""
+    store = TableStore(spark, target).commit(feature_change(bucket_features(spark, source)))
+    columns = ("bfs_nr", "t_ili_tid", "rechtsstatus", "publiziertab", "geometrie", "typ_kt", "plan_titel", "dok_titel")
+    return store.read_across(FEATURE_TABLES.values(), *columns).toDF("layer", *columns)
 
 
 def publish_layer_export(spark: SparkSession, export: str, target: str | None = None) -> TableStore:

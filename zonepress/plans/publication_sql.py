@@ -142,3 +142,8 @@ FITTING_FEATURES = f"""
         FROM ({DESCRIBED_FEATURES})
     )
 """
+
+FEATURE_DIGEST = f"""
+    SELECT layer, bfs_nr, t_ili_tid, rechtsstatus, publiziertab, geometrie, typ_kt, plan_titel, dok_titel
+    FROM ({FLAT_FEATURES})
+"""

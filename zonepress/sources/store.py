@@ -7,8 +7,8 @@ and then adds one small commit file that says which folders make up each table::
     <root>/data/<commit>-<id>/...   Parquet, never changed once written
     <root>/commits/<commit>.json    the newest one describes the current state
 
-A write may put its datasets on *shelves*, a folder for each large one and one for several small ones. Reading a dataset
-then opens only its shelf, and a shelf leaves the commit file once its datasets are replaced.
+Placing and pruning files is left to Spark: a folder may be partitioned by municipality, and a municipality that has
+been replaced since is then left out by a partition filter.
 
 Nothing is deleted here; :meth:`TableStore.live_folders` tells a retention job what it must keep.
 A store has one writer at a time.
@@ -16,23 +16,24 @@ A store has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonepress.functions.sql import literal, literal_map, literals
+from zonepress.functions.sql import literal, one_of
 from zonepress.model.tables import Field, Table, fields_of
 from zonepress.operators.conform import conform
 from zonepress.operators.joins import union_all
 from zonepress.session import new_folder, side_by_side
 from zonepress.sources.files import Folder
+from zonepress.sources.views import folders_query, replace_views
 
 # Rows that are written to several tables in one pass name their table in this column. The files of each table then
 # also carry the columns of the others, empty and never read.
@@ -44,15 +45,8 @@ _STORED_IN = "stored_in"
 # A table is rewritten as a whole before it would have more upserts than this to apply on reading.
 MAX_PENDING_UPSERTS = 16
 
-# So many appended folders are merged into one, and so many of those again, so their number grows only logarithmically.
-APPENDS_PER_MERGE = 16
 
-# Datasets share a shelf as long as they have fewer rows than this together.
-ROWS_PER_SHELF = 20_000
-_SHELF = "shelf"
-
-
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Change:
     """Rows to write and what they do to their tables. Made by :func:`replace`, :func:`append` and :func:`upsert`."""
 
@@ -60,30 +54,26 @@ class Change:
     rows: DataFrame
     tables: tuple[Table, ...]
     datasets: Sequence[Any] | None = None
-    shelves: Sequence[Sequence[Any]] = ()
+    partitioned: bool = False
     folder: str | None = None
 
+    @property
+    def routing(self) -> list[str]:
+        """The columns that choose a row's folder."""
+        return [DESTINATION] * (len(self.tables) > 1) + [self.tables[0].dataset_column] * self.partitioned
 
-def replace(
-    rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = None, shelves: Sequence[Sequence[Any]] = ()
-) -> Change:
-    """Replace the whole tables, or just the given datasets, also where ``rows`` has nothing for them.
+    def by_municipality(self) -> Change:
+        """The same change with a partition per dataset. One shuffle gives each few files, and splits the large ones."""
+        change = dataclasses.replace(self, partitioned=True)
+        return dataclasses.replace(change, rows=self.rows.hint("rebalance", *change.routing))
 
-    ``shelves`` come from :func:`shelve` and must name every dataset of the rows, which should be clustered by it.
-    """
-    return Change("replace", rows, tables, datasets, shelves)
 
+def replace(rows: DataFrame, *tables: Table, datasets: Sequence[Any] | None = None) -> Change:
+    """Replace the whole tables, or just the given datasets, also where ``rows`` has nothing for them.
 
-def shelve(sizes: Mapping[Any, int]) -> list[list[Any]]:
-    """Group datasets, given with their numbers of rows, into shelves."""
-    shelves, room = [], 0
-    for dataset, size in sizes.items():
-        if size >= room:
-            shelves.append([])
-            room = ROWS_PER_SHELF
-        shelves[-1].append(dataset)
-        room -= size
-    return shelves
+    Given datasets get a partition each, so the rows should be clustered by them.
+    """
+    return Change("replace", rows, tables, datasets, partitioned=datasets is not None)
 
 
 def append(rows: DataFrame, *tables: Table) -> Change:
@@ -104,7 +94,10 @@ class _Part(NamedTuple):
     replaced: Sequence[Any] = ()
     upsert: bool = False
     adopted: bool = False
-    merges: int = 0
+    partitioned: bool = False
+
+    def live_rows(self, table: Table) -> str:
+        return f"NOT {one_of(table.dataset_column, self.replaced)}" if self.replaced else "true"
 
 
 class TableStore:
@@ -129,15 +122,17 @@ class TableStore:
     def has(self, table: Table) -> bool:
         return bool(self._parts(table))
 
+    def last_change(self, *tables: Table) -> int:
+        """The number of the last commit to any of the tables; 0 if there was none."""
+        return max(self._state.get("changed", {}).get(table.name, 0) for table in tables)
+
     def live_folders(self) -> set[str]:
         """The folders that the current tables consist of."""
         return {self._folder.resolve(part["path"]) for parts in self._state["tables"].values() for part in parts}
 
-    def read(self, table: Table, with_commit_no: bool = False, datasets: Sequence[Any] | None = None) -> DataFrame:
-        """The table's rows or only those of some datasets, optionally with the number of the commit that wrote each."""
+    def read(self, table: Table, with_commit_no: bool = False) -> DataFrame:
+        """The table's rows, optionally with the number of the commit that wrote each."""
         parts = self._parts(table)
-        if datasets is not None:
-            parts = [part for part in parts if set(part.datasets or datasets) & set(datasets) - set(part.replaced)]
         rows = self._scan(table, [part for part in parts if not part.upsert])
         if pending := [part for part in parts if part.upsert]:
             newer = self._scan(table, pending)
@@ -145,8 +140,6 @@ class TableStore:
                 age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("commit_no")))
                 newer = newer.withColumn("age", age).where("age = 1").drop("age")
             rows = _overlay(rows, newer, table.key)
-        if datasets is not None:
-            rows = rows.where(F.col(table.dataset_column).isin(*datasets))
         return rows if with_commit_no else rows.drop("commit_no")
 
     def read_across(self, tables: Iterable[Table], *columns: str) -> DataFrame:
@@ -179,7 +172,7 @@ class TableStore:
         folder = self._write(change)
         columns = [f"{field.name} {field.type}" for field in fields_of(change.tables)]
         written = self.spark.read.schema(", ".join(columns)).parquet(self._folder.resolve(folder))
-        return Change(change.mode, written, change.tables, change.datasets, change.shelves, folder)
+        return dataclasses.replace(change, rows=written, folder=folder)
 
     def commit(self, *changes: Change, **facts: Any) -> TableStore:
         """Write all changes side by side, then make them visible in one step."""
@@ -189,47 +182,70 @@ class TableStore:
         for change, folder in zip(changes, folders):
             for table in change.tables:
                 path = folder if len(change.tables) == 1 else f"{folder}/{DESTINATION}={table.name}"
-                kept = _surviving(self._parts(table), change)
-                new = [_Part(f"{path}/{_SHELF}={number}", shelf) for number, shelf in enumerate(change.shelves)]
-                new = new or [_Part(path, change.datasets, upsert=change.mode == "upsert" and bool(kept))]
-                kept += [part for part in new if self._folder.exists(part.path)]
-                tables[table.name] = self._merged(table, kept) if change.mode == "append" else kept
-        return self._record(tables, facts)
+                tables[table.name] = kept = _surviving(self._parts(table), change)
+                if self._folder.exists(path):
+                    is_pending = change.mode == "upsert" and bool(kept)
+                    kept.append(_Part(path, change.datasets, upsert=is_pending, partitioned=change.partitioned))
+        return self._record(tables, facts)._update_views(table for change in changes for table in change.tables)
+
+    def compact(self, tables: Iterable[Table]) -> TableStore:
+        """Rewrite each table that lies in several folders into one, in a single commit. No row changes.
+
+        A table that was partitioned by municipality stays so.
+        """
+        changes = []
+        for table in tables:
+            if len(parts := self._parts(table)) > 1:
+                change = replace(self.read(table, with_commit_no=True), table)
+                changes.append(change.by_municipality() if all(part.partitioned for part in parts) else change)
+        return self.commit(*changes) if changes else self
+
+    def expose(self, schema: str, names: Mapping[Table, str]) -> TableStore:
+        """Give tables names in a schema of the session's catalog, as views that every later commit brings up to date.
+
+        The views change together, just after the commit. Should a run stop between the two, they keep showing the
+        version before until the next commit to their tables or the next call of this method.
+        """
+        self.compact(table for table in names if any(part.upsert for part in self._parts(table)))
+        views = {"schema": schema, "views": {table.name: name for table, name in names.items()}}
+        if any(self.facts.get(fact) != value for fact, value in views.items()):
+            self._record({}, views)
+        return self._update_views(names)
+
+    def _update_views(self, tables: Iterable[Table]) -> TableStore:
+        queries, views = {}, self.facts.get("views", {})
+        for table in filter(lambda table: table.name in views, tables):
+            filled = (one for one in self._parts(table) if not one.partitioned or self._folder.last(f"{one.path}/*=*"))
+            folders = {self._folder.resolve(part.path): part.live_rows(table) for part in filled}
+            queries[views[table.name]] = folders_query(table, folders)
+        if queries:
+            replace_views(self.spark, self.facts["schema"], self._folder.resolve("views"), queries)
+        return self
 
     def _parts(self, table: Table) -> list[_Part]:
-        return [_Part(**part) for part in self._state["tables"].get(table.name, [])]
+        stored = self._state["tables"].get(table.name, [])
+        return [_Part(**{name: part[name] for name in _Part._fields if name in part}) for part in stored]
 
     def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
-        """One scan for all parts in which the same datasets have been replaced."""
+        """One scan for all parts that are laid out alike and in which the same datasets have been replaced."""
         if not parts:
             return conform(self.spark.range(0).select(), table.fields).selectExpr("*", "0 AS commit_no").where("false")
-        paths_hiding = defaultdict(list)
+        alike = defaultdict(list)
         for part in parts:
-            paths_hiding[tuple(part.replaced)].append(self._folder.resolve(part.path))
-        scans = []
-        for replaced, paths in paths_hiding.items():
-            rows = self.spark.read.schema(f"{table.schema}, commit_no int").parquet(*paths)
-            if replaced:
-                dataset = table.dataset_column
-                rows = rows.where(f"{dataset} IS NULL OR {dataset} NOT IN ({literals(replaced)})")
-            scans.append(rows)
-        return union_all(scans)
+            alike[part.live_rows(table), part.partitioned].append(self._folder.resolve(part.path))
+        # The option lets partitions lie under several folders.
+        reader = self.spark.read.schema(f"{table.schema}, commit_no int").option("ignoreInvalidPartitionPaths", True)
+        rows = union_all(reader.parquet(*paths).where(live) for (live, _), paths in alike.items())
+        return rows.selectExpr(*table.columns, "commit_no")
 
     def _compacted(self, change: Change) -> Change:
+        """An upsert as a rewrite, if too many are pending or if the table has a view, which applies none."""
         table = change.tables[0]
-        if change.mode != "upsert" or sum(part.upsert for part in self._parts(table)) < MAX_PENDING_UPSERTS:
+        limit = 0 if table.name in self.facts.get("views", {}) else MAX_PENDING_UPSERTS
+        if change.mode != "upsert" or sum(part.upsert for part in self._parts(table)) < limit:
             return change
         return replace(_overlay(self.read(table, with_commit_no=True), self._stamped(change), table.key), table)
 
-    def _merged(self, table: Table, parts: list[_Part]) -> list[_Part]:
-        """The parts after merging the newest ones, for as long as enough of them have been merged equally often."""
-        while len(newest := parts[-APPENDS_PER_MERGE:]) == APPENDS_PER_MERGE:
-            if any(part.upsert or part.adopted or part.merges != newest[0].merges for part in newest):
-                break
-            merged = _Part(self._write(append(self._scan(table, newest), table)), merges=newest[0].merges + 1)
-            parts = [*parts[:-APPENDS_PER_MERGE], merged]
-        return parts
-
     def _stamped(self, change: Change) -> DataFrame:
         """The change's rows in the columns of its tables, with the number of the commit that first wrote them."""
         rows = change.rows
@@ -242,17 +258,12 @@ class TableStore:
         if change.folder:
             return change.folder
         folder = f"data/{self.commit_no + 1:08d}-{uuid.uuid4().hex}"
-        rows, first = self._stamped(change), change.tables[0]
-        routing = [DESTINATION] if len(change.tables) > 1 else []
-        rows = rows.selectExpr("*", f"{DESTINATION if routing else literal(first.name)} AS {_STORED_IN}")
-        if change.shelves:
-            numbers = literal_map({dataset: number for number, shelf in enumerate(change.shelves) for dataset in shelf})
-            shelf = f"coalesce({numbers}[{first.dataset_column}], raise_error('a dataset has no shelf')) AS {_SHELF}"
-            rows, routing = rows.selectExpr("*", shelf), [*routing, _SHELF]
+        rows, (first, *others) = self._stamped(change), change.tables
+        rows = rows.selectExpr("*", f"{DESTINATION if others else literal(first.name)} AS {_STORED_IN}")
         # Within a file, the order by dataset lets a reader of one skip the others.
-        if order := routing + [first.dataset_column] * (first.dataset_column in rows.columns):
+        if order := dict.fromkeys(change.routing + [first.dataset_column] * (first.dataset_column in rows.columns)):
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*routing).parquet(self._folder.resolve(folder))
+        rows.write.partitionBy(*change.routing).parquet(self._folder.resolve(folder))
         return folder
 
     def _record(self, tables: dict[str, list[_Part]], facts: Mapping[str, Any]) -> TableStore:
@@ -260,6 +271,7 @@ class TableStore:
         state = {
             "number": self.commit_no + 1,
             "tables": {**self._state["tables"], **changed},
+            "changed": {**self._state.get("changed", {}), **dict.fromkeys(changed, self.commit_no + 1)},
             "facts": {**self.facts, **facts},
         }
         self._folder.create(f"commits/{state['number']:08d}.json", json.dumps(state))
@@ -279,7 +291,7 @@ def _surviving(parts: list[_Part], change: Change) -> list[_Part]:
             replaced &= set(part.datasets)
             if replaced == set(part.datasets):
                 continue
-        survivors.append(part._replace(replaced=sorted(replaced)))
+        survivors.append(part._replace(replaced=sorted(replaced, key=str)))
     return survivors
 
 
