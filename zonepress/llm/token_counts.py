@@ -2,16 +2,18 @@
 
 A text's count is the sum over its pre-tokens. The frequent ones are found in a compact hash table that is broadcast;
 the others are encoded by the worker that meets them, which remembers them for its later tasks. The table is filled from
-a bounded summary of each partition, and only these summaries are merged.
+one packed summary per partition. These are merged in a tree and never grow, so nothing is grouped by pre-token.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from zonepress.llm.batches import annotate, batch_maker, chunks, limit_batches,
 from zonepress.llm.lookup import ABSENT, KEY_BYTES, KeyIndex, WorkerCache
 from zonepress.llm.tokenizing import Tokenizer, n_tokens
 
+SUMMARIES_PER_MERGE = 8
+_SUMMARY = "node int, pre_tokens array<binary>, uses array<long>"
+
 
 class TokenCounter:
     """Both tiers: the ``lengths`` of the ``frequent`` pre-tokens, and a cache for all others."""
@@ -43,8 +48,12 @@ def build_token_counter(documents: DataFrame, tokenizer: Tokenizer, table_entrie
 
     The table affects only the speed: a counter gives exact counts for every text, of this corpus or of any other.
     """
-    summary, columns = "pre_token binary, uses long", "pre_token binary, length int"
-    to_summary, to_batch = batch_maker(summary), batch_maker(columns)
+    columns = "pre_token binary, length int"
+    to_summary, to_batch = batch_maker(_SUMMARY), batch_maker(columns)
+
+    def packed(node: int, seen: Counter) -> pa.RecordBatch:
+        top = dict(seen.most_common(table_entries))
+        return to_summary({"node": [node // SUMMARIES_PER_MERGE], "pre_tokens": [[*top]], "uses": [[*top.values()]]})
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
@@ -53,16 +62,24 @@ def build_token_counter(documents: DataFrame, tokenizer: Tokenizer, table_entrie
             seen.update({pre_token: n for pre_token, n in uses if len(pre_token) < KEY_BYTES})
             if len(seen) > 4 * table_entries:
                 seen = _heavy_hitters(seen, 2 * table_entries)
-        seen = _heavy_hitters(seen, 2 * table_entries)
-        yield to_summary({"pre_token": list(seen), "uses": list(seen.values())})
+        yield packed(TaskContext.get().partitionId(), seen)
+
+    def merge(summaries: pa.Table) -> pa.Table:
+        seen = Counter()
+        for pre_tokens, uses in zip(summaries["pre_tokens"], summaries["uses"]):
+            seen.update(dict(zip(pre_tokens.values.to_numpy(zero_copy_only=False), uses.values.to_numpy().tolist())))
+        return pa.table(packed(summaries["node"][0].as_py(), seen))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chosen in (batch["pre_token"] for batch in batches):
+        for chosen in (batch["pre_tokens"].flatten() for batch in batches):
             yield to_batch({"pre_token": chosen, "length": n_tokens(tokenizer.encode_inner(chosen))})
 
     texts = limit_batches(documents).select(F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    merged = texts.mapInArrow(summarise, summary).groupBy("pre_token").agg(F.sum("uses").alias("uses"))
-    table = merged.orderBy(F.desc("uses"), "pre_token").limit(table_entries).mapInArrow(encode, columns).toArrow()
+    summaries, n_summaries = texts.mapInArrow(summarise, _SUMMARY), texts.rdd.getNumPartitions()
+    while n_summaries > 1:
+        summaries = summaries.groupBy("node").applyInArrow(merge, _SUMMARY)
+        n_summaries = math.ceil(n_summaries / SUMMARIES_PER_MERGE)
+    table = summaries.mapInArrow(encode, columns).toArrow()
     return TokenCounter(tokenizer, table["pre_token"].combine_chunks(), table["length"].to_numpy())
 
 
