@@ -1,6 +1,7 @@
 """Cross-parsing against substring search, and its accuracy on held-out texts."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.texts import invented_words, jumbles, prose
 from tests.support.compare import assert_rows
 from zonepress.llm import jobs
-from zonepress.llm.language import BLOCK_BYTES, cross_parse, identify_languages, learn_languages, normalise
+from zonepress.llm.language import cross_parse, identify_languages, learn_languages, normalise
 
 LABELLED = "lang string, text string"
 # Made-up languages. The first two share their letters and differ only in their words.
@@ -26,11 +27,11 @@ def languages(table):
 
 def slow_phrases(text, known):
     n_phrases = 0
-    for start in range(0, len(text), BLOCK_BYTES):
-        block = text[start : start + BLOCK_BYTES]
-        while block:
-            matched = max(n for n in range(len(block) + 1) if any(block[:n] in passage for passage in known))
-            block, n_phrases = block[max(matched, 1) :], n_phrases + 1
+    while text:
+        matched = 1
+        while matched < len(text) and any(text[: matched + 1] in passage for passage in known):
+            matched += 1
+        text, n_phrases = text[matched:], n_phrases + 1
     return n_phrases
 
 
@@ -42,6 +43,32 @@ def test_phrases_are_the_longest_matches(table):
     assert cross_parse(normalised, [language])[0] / math.log2(max(language.n_bytes, 256)) == pytest.approx(expected)
 
 
+def test_phrases_that_never_fall_into_step_with_the_blocks(table):
+    (language,) = learn_languages(table([("xx", "語" * 199), ("xx", "aaaaaaa")], LABELLED))
+    texts = normalise(pa.array(["語" * 5000, "a" * 7001, "a" * 256]))
+    assert cross_parse(texts, [language])[0] / math.log2(language.n_bytes) == pytest.approx([26, 1001, 37])
+
+
+def test_predictions_equal_those_of_substring_search(table):
+    known = {lang: [prose(15, seed, words) for seed in range(8)] for lang, words in VOCABULARIES.items()}
+    texts = [prose(90, seed, VOCABULARIES["aa"] + VOCABULARIES["bb"]) for seed in range(100, 140)]
+
+    def bits(text, lang):
+        text, *passages = normalise(pa.array([text, *known[lang]])).to_pylist()
+        return slow_phrases(text, passages) * math.log2(sum(map(len, passages)))
+
+    learned = learn_languages(table([(lang, text) for lang in known for text in known[lang]], LABELLED))
+    found = identify_languages(table(enumerate(texts)), learned).select("doc_id", "lang_pred")
+    assert_rows(found, [(n, min(known, key=partial(bits, text))) for n, text in enumerate(texts)])
+
+
+def test_repeating_rows_changes_nothing_that_is_learned(table):
+    rows = [(lang, prose(5, seed, words)) for lang, words in VOCABULARIES.items() for seed in range(20)]
+    once, often = (learn_languages(table(rows * n, LABELLED), max_documents=10) for n in (1, 2000))
+    assert [language.name for language in often] == ["aa", "bb", "cc"]
+    assert all(np.array_equal(one.cells, other.cells) for one, other in zip(once, often))
+
+
 def test_normalising():
     found = normalise(pa.array(["", " Ein, 12 ÄPFEL!", "...", "x"])).to_pylist()
     assert found == [b"", "ein äpfel ".encode(), b"", b"x"]

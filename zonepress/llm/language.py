@@ -8,6 +8,7 @@ the cross-entropy, and the language with the smallest one wins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +25,7 @@ from zonepress.llm.words import byte_class
 UNDETERMINED = "und"
 LETTER_BYTES = byte_class(rb"[a-z\x80-\xFF]")
 PASSAGE_CHARS = 200
-# A text is parsed in blocks of so many bytes side by side. The end of a block ends a phrase, in every language alike.
+# A text is parsed in blocks of so many bytes side by side. Phrases are then followed across their edges.
 BLOCK_BYTES = 256
 
 
@@ -40,19 +41,71 @@ class Language:
     cells: np.ndarray
     n_bytes: int
 
-    def count_phrases(self, columns: list[np.ndarray]) -> np.ndarray:
-        """The phrases of each block. A column holds one position of all blocks that reach it, the longest first."""
-        symbols = np.arange(256)
-        from_root = np.where(self.cells[symbols] & 0xFF == symbols, self.cells[symbols] >> 8, ROOT)
-        states, n_phrases = from_root[columns[0]], np.ones(len(columns[0]), np.int32)
-        for column in columns[1:]:
-            states = states[: len(column)]
-            cells = self.cells.take(states + column)
-            is_new = (cells.astype(np.uint8) != column) | (states == ROOT)
-            n_phrases[: len(column)] += is_new
-            states = cells >> 8
-            states += is_new * (from_root.take(column) - states)
-        return n_phrases
+    def count_phrases(self, blocks: _Blocks) -> np.ndarray:
+        """The phrases that begin in each block when its whole text is parsed from left to right."""
+        states, counts = np.zeros((2, len(blocks.sizes)), np.int32)
+        for column in blocks.columns:
+            states[: len(column)], is_new = self._step(states[: len(column)], column)
+            counts[: len(column)] += is_new
+        exits, counts = states[blocks.ranks], counts[blocks.ranks]
+        entries = np.where(blocks.continues, np.roll(exits, 1), ROOT)
+        self._enter_from(entries, blocks, exits, counts)
+        # Where that has changed a block's exit, the blocks after it are read once more, one by one.
+        for block in np.flatnonzero(blocks.continues & (entries != np.roll(exits, 1))).tolist():
+            while block < len(entries) and blocks.continues[block] and entries[block] != exits[block - 1]:
+                entries[block] = exits[block - 1]
+                exits[block], counts[block] = self._read(entries.item(block), blocks.content(block))
+                block += 1
+        return counts
+
+    def _enter_from(self, entries: np.ndarray, blocks: _Blocks, exits: np.ndarray, counts: np.ndarray) -> None:
+        """Correct what was parsed from the root. Two parses soon end a phrase together, and agree from there."""
+        apart, position = np.flatnonzero(entries != ROOT), 0
+        both = np.stack([entries[apart], np.full(len(apart), ROOT)])
+        while len(apart):
+            both, is_new = self._step(both, blocks.data[blocks.starts[apart] + position])
+            counts[apart] += is_new[0].astype(np.int32) - is_new[1]
+            position += 1
+            at_end = blocks.sizes[apart] == position
+            exits[apart[at_end]] = both[0, at_end]
+            going = (both[0] != both[1]) & ~at_end
+            apart, both = apart[going], both[:, going]
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more byte each, and whether it began a phrase."""
+        cells = self.cells.take(states + symbols)
+        is_new, targets = (cells.astype(np.uint8) != symbols) | (states == ROOT), cells >> 8
+        return targets + is_new * (self._from_root.take(symbols) - targets), is_new
+
+    def _read(self, state: int, symbols: bytes) -> tuple[int, int]:
+        n_phrases = 0
+        for symbol in symbols:
+            cell = self.cells.item(state + symbol)
+            is_new = cell & 0xFF != symbol or state == ROOT
+            state, n_phrases = self._from_root.item(symbol) if is_new else cell >> 8, n_phrases + is_new
+        return state, n_phrases
+
+    @cached_property
+    def _from_root(self) -> np.ndarray:
+        return np.where(self.cells[:256] & 0xFF == np.arange(256), self.cells[:256] >> 8, ROOT)
+
+
+class _Blocks:
+    """The blocks of some texts. A column holds one position of all blocks that reach it, in the order of ``ranks``."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, bounds = raw_bytes(texts)
+        n_blocks = -(-np.diff(bounds) // BLOCK_BYTES)
+        self.owners, self.continues = owners_of(n_blocks), ranges(0, n_blocks) > 0
+        self.starts = bounds[self.owners] + ranges(0, n_blocks) * BLOCK_BYTES
+        self.sizes = np.minimum(bounds[self.owners + 1] - self.starts, BLOCK_BYTES)
+        longest_first = np.argsort(-self.sizes)
+        self.ranks, starts = np.argsort(longest_first), self.starts[longest_first]
+        n_reaching = len(self.sizes) - bounds_of(np.bincount(self.sizes))[1:-1]
+        self.columns = [self.data.take(starts[:n] + position) for position, n in enumerate(n_reaching)]
+
+    def content(self, block: int) -> bytes:
+        return self.data[self.starts[block] :][: self.sizes[block]].tobytes()
 
 
 def learn_languages(
@@ -60,17 +113,20 @@ def learn_languages(
 ) -> list[Language]:
     """An automaton for each ``lang``, from ``max_bytes`` of random passages of at most ``max_documents`` documents.
 
-    Rows without a language or without letters teach nothing, and a repeated passage counts once. An automaton takes
-    about 16 bytes per byte of text. More than ``max_languages`` languages are an error.
+    Rows without a language or without letters teach nothing, and a repeated text or passage counts once. An automaton
+    takes about 16 bytes per byte of text. More than ``max_languages`` languages are an error.
     """
     labelled = documents.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     if not sizes:
         return []
-    shares = F.create_map(*(F.lit(value) for lang, n in sizes for value in (lang, max_documents / n)))
-    thinned = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < shares[F.col("lang")] * 2**40)
+    # The texts with the smallest hashes are wanted. About twice as many, and never just a few, are shuffled for that.
+    ample = 2 * max_documents + 100
+    shares = F.create_map(*(F.lit(value) for lang, n_texts in sizes for value in (lang, ample / n_texts)))
+    thinned = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= shares[F.col("lang")])
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{PASSAGE_CHARS - 1}}}"), 0)
     passages = _some_texts(thinned, max_documents).select("lang", F.explode(cut).alias("text"))
 
@@ -119,16 +175,8 @@ def normalise(texts: pa.Array) -> pa.Array:
 
 def cross_parse(texts: pa.Array, languages: list[Language]) -> np.ndarray:
     """For each language and each normalised text, the bits that its phrases would take to name."""
-    data, bounds = raw_bytes(texts)
-    n_blocks = -(-np.diff(bounds) // BLOCK_BYTES)
-    owners = owners_of(n_blocks)
-    starts = bounds[owners] + ranges(0, n_blocks) * BLOCK_BYTES
-    sizes = np.minimum(bounds[owners + 1] - starts, BLOCK_BYTES)
-    order = np.argsort(-sizes)
-    owners, starts = owners[order], starts[order]
-    n_reaching = len(sizes) - bounds_of(np.bincount(sizes))[1:-1]
-    columns = [data.take(starts[:n] + position) for position, n in enumerate(n_reaching)]
-    n_phrases = [np.bincount(owners, language.count_phrases(columns), len(texts)) for language in languages]
+    blocks = _Blocks(texts)
+    n_phrases = [np.bincount(blocks.owners, language.count_phrases(blocks), len(texts)) for language in languages]
     return np.array(n_phrases) * np.log2([[max(language.n_bytes, 256)] for language in languages])
 
 
