@@ -140,8 +140,9 @@ def token_count_report(spark: SparkSession, source: str, tokenizer_folder: str |
 def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of the context's size, with its ids and their CRC-32."""
     tokenizer = Tokenizer(tokenizer_path("word_bpe_49k.json", tokenizer_folder))
-    limits = Limits(tokens=CONTEXT_TOKENS, loss_tokens=CONTEXT_TOKENS)
-    pieces = pack_examples(documents, tokenizer, END_OF_DOCUMENT, limits).withColumn("ids_crc32", F.crc32("token_ids"))
+    limits = Limits(tokens=CONTEXT_TOKENS, segments=CONTEXT_TOKENS, loss_tokens=CONTEXT_TOKENS)
+    pieces = pack_examples(documents, tokenizer, END_OF_DOCUMENT, limits, cut_to_fill=True)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
 
 

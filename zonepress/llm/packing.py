@@ -2,6 +2,7 @@
 
 An example uses up three things in a sequence: tokens, one segment, and tokens that bear loss. A sequence is filled
 with the example whose demand points most in the direction of what is still free, again and again until none fits.
+Where examples may be cut freely, the room that is left then takes the beginning of one more.
 
 Each task tokenizes and packs its own rows in pools of bounded size, so token ids are never shuffled.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from zonepress.llm.tokenizing import TOKEN, Tokenizer
 # A pool is packed when it reaches either size. Larger pools waste less room and take longer per piece.
 POOL_PIECES = 4096
 POOL_BYTES = 8 * 2**20
+# No example is cut to fill this share of a sequence or less.
+NEGLIGIBLE_ROOM = 1 / 128
 
 PIECE_COLUMNS = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, token_ids binary"
 
@@ -43,14 +47,20 @@ class Limits:
 
 
 def pack_examples(
-    examples: DataFrame, tokenizer: Tokenizer, end_id: int, limits: Limits = Limits(), prompt: str | None = None
+    examples: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt: str | None = None,
+    cut_to_fill: bool = False,
 ) -> DataFrame:
     """Place the tokens of every example (``doc_id``, ``text``) in sequences, and return one row per piece.
 
     An example's tokens are those of the column ``prompt``, if one is named, which bear no loss, then those of its
     text and ``end_id``, which do. It is cut only if it cannot fit into an empty sequence. A piece holds ``length``
     tokens from ``start`` on as ``token_ids`` (unsigned 32-bit, little-endian), of which the last ``loss_tokens`` bear
-    loss, and lies at ``offset`` in ``sequence_id``. Sequence ids are unique but not consecutive.
+    loss, and lies at ``offset`` in ``sequence_id``. Sequence ids are unique but not consecutive. ``cut_to_fill``
+    suits plain documents: they are then also cut where that fills a sequence.
 
     A null text or prompt is empty, so every row gives at least its ``end_id``; that includes repeated rows and null
     ids. Ties go to the smaller ``doc_id``, no rows give no rows, and other columns are ignored. Rows are sorted within
@@ -61,12 +71,17 @@ def pack_examples(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], batch["prompt"]))
-        next_id = TaskContext.get().partitionId() << 32
+        next_id, unfinished = TaskContext.get().partitionId() << 32, []
         for pool in _pools(to_batch(_pieces(part, shared.value, end_id, limits)) for part in parts):
+            # The last sequence of a pool is seldom full, so its pieces join the next pool.
+            pool = pa.concat_batches([*(rest.select(pool.schema.names) for rest in unfinished), pool])
             demands = np.stack([pool["length"].to_numpy(), np.ones(len(pool), int), pool["loss_tokens"].to_numpy()])
-            sequences, offsets = place(demands, np.array(astuple(limits)))
-            yield pool.append_column("sequence_id", next_id + sequences).append_column("offset", offsets)
-            next_id += sequences.max() + 1
+            placed = place(demands, np.array(astuple(limits)), cut_to_fill)
+            pieces = to_batch(_as_placed(pool, placed)).append_column("sequence_id", next_id + placed.bins)
+            pieces, is_last = pieces.append_column("offset", placed.offsets), placed.bins == placed.bins.max()
+            yield pieces.filter(~is_last)
+            next_id, unfinished = next_id + placed.bins.max(), [pieces.filter(is_last)]
+        yield from unfinished
 
     texts = {"prompt": F.col(prompt) if prompt else F.lit(""), "text": F.col("text")}
     filled = (F.coalesce(text.cast("string"), F.lit("")).alias(name) for name, text in texts.items())
@@ -74,25 +89,62 @@ def pack_examples(
     return limit_batches(ordered).mapInArrow(pack, f"{PIECE_COLUMNS}, sequence_id long, offset long")
 
 
-def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of every item, and how much of the first dimension lies before it there.
+class Placement(NamedTuple):
+    """The parts of all items in order: where each starts in its item, its size, and where it lies in which bin."""
 
-    ``demands`` has a row per dimension and a column per item, and every item must fit into an empty bin. Dimensions
-    are weighted by their mean demand, so that the scarcest one leads.
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    loss_tokens: np.ndarray
+    bins: np.ndarray
+    offsets: np.ndarray
+
+
+def place(demands: np.ndarray, capacity: np.ndarray, cut_to_fill: bool = False) -> Placement:
+    """Put items into bins, filling one bin after the other.
+
+    ``demands`` has a column of tokens, segments and loss tokens per item, and every item must fit into an empty bin.
+    Dimensions are weighted by their mean demand, so that the scarcest one leads.
     """
-    shares = demands / capacity[:, None]
-    pulls = shares * (shares.mean(axis=1) / capacity)[:, None]
-    bins, offsets = np.full(demands.shape[1], -1), np.zeros(demands.shape[1], np.int64)
-    n_bins = 0
-    while len(fitting := np.flatnonzero(bins < 0)):
-        free = capacity.copy()
+    weights = (demands.mean(axis=1) / capacity**3.0)[:, None]
+    demands, pulls, parts, n_bins = demands.copy(), demands * weights, [], 0
+    n_tokens = demands[0].copy()
+
+    def put(item: int, part: np.ndarray) -> np.ndarray:
+        parts.append((item, n_tokens[item] - demands[0, item], part[0], part[2], n_bins, capacity[0] - free[0]))
+        demands[:, item] -= part
+        pulls[:, item] = demands[:, item] * weights[:, 0]
+        return free - part
+
+    while len(fitting := np.flatnonzero(demands[0])):
+        free, their_pulls = capacity, pulls.take(fitting, axis=1)
         while len(fitting):
-            best = fitting[np.argmax(free @ pulls.take(fitting, axis=1))]
-            bins[best], offsets[best] = n_bins, capacity[0] - free[0]
-            free -= demands[:, best]
-            fitting = fitting[(demands.take(fitting, axis=1) <= free[:, None]).all(axis=0) & (fitting != best)]
+            best = np.argmax(free @ their_pulls)
+            demand = demands[:, fitting[best]].copy()
+            if demand[0] and (demand <= free).all():
+                free, their_pulls[:, best] = put(fitting[best], demand), 0
+                continue
+            left = demands.take(fitting, axis=1)
+            fitting = fitting[(left <= free[:, None]).all(axis=0) & (left[0] > 0)]
+            their_pulls = pulls.take(fitting, axis=1)
+        if cut_to_fill and free[0] > NEGLIGIBLE_ROOM * capacity[0] and free[1] and demands[0].any():
+            longest = np.argmax(demands[0])
+            n_without_loss = demands[0, longest] - demands[2, longest]
+            if length := min(free[0], n_without_loss + free[2]):
+                put(longest, np.array([length, 0, max(length - n_without_loss, 0)]))
         n_bins += 1
-    return bins, offsets
+    return Placement(*np.array(sorted(parts), np.int64).reshape(-1, len(Placement._fields)).T.copy())
+
+
+def _as_placed(pool: pa.RecordBatch, placed: Placement) -> dict:
+    return {
+        "doc_id": pool["doc_id"].take(placed.items),
+        "start": pool["start"].to_numpy()[placed.items] + placed.starts,
+        "length": placed.lengths,
+        "loss_tokens": placed.loss_tokens,
+        "doc_tokens": pool["doc_tokens"].take(placed.items),
+        "token_ids": byte_strings(raw_bytes(pool["token_ids"])[0], bounds_of(placed.lengths) * TOKEN.itemsize),
+    }
 
 
 @dataclass(frozen=True)
