@@ -32,7 +32,7 @@ def test_a_thread_with_trimmed_quotes_a_second_reply_and_a_missing_message(table
     ]
     first = [(10, "user", QUESTION), (11, "assistant", ANSWER), (12, "user", "Thanks.")]
     second = [(13, "assistant", "Ask the clerk."), (14, "user", "I will.")]
-    chats = [(10, 10, 0, None, first), (10, 13, 1, 10, second), (15, 15, 0, None, [(15, "user", "Hello?")])]
+    chats = [(10, 10, 0, None, first), (10, 13, 1, 10, second), (15, 15, 0, None, [(15, "user", rows[-1][-1])])]
     assert sorted(build_chats(link_replies(table(rows[::-1], MESSAGES))).collect()) == chats
 
 
@@ -103,3 +103,28 @@ def test_a_common_sentence_counts_for_each_of_its_writers(table):
     footer = "This message is confidential and meant for its addressee alone."
     texts = [f"Hello. {footer}", f"{QUESTION} {ANSWER} {footer}", f"Bye. {footer}", mail(f"{ANSWER} {footer}", "Ok.")]
     assert parents_of(table, texts) == [None, None, None, 1]
+
+
+def test_lines_that_only_look_quoted_stay_and_turns_without_letters_keep_their_replies(table):
+    code, both = "Like this:\n>>> 1 + 1\n2", "Then:\n\n> ls\n\nand look."
+    turns = [QUESTION, code, "👍", "Glad to help."]
+    texts = [*(mail(*turns[:end]) for end in range(1, 5)), f"{quoted(QUESTION)}\n{both}", "Kim wrote:\n> Lost.\nWhy?"]
+    linked = link_replies(table([(n, n, None, text) for n, text in enumerate(texts)], MESSAGES))
+    expected = zip([None, 0, 1, 2, 0, None], [0, 0, 0, 0, 4, 5], [*turns, both, "Why?"])
+    assert_rows(linked.select("parent_id", "branch_id", "content"), expected)
+
+
+def test_links_equal_those_of_searching_every_earlier_message(table):
+    chance, written, texts, expected = random.Random(2), [], [], []
+    for n in range(150):
+        own, unknown = [prose(7, 10 * n + k) for k in range(3)], [prose(7, 10 * n + 5)]
+        levels = [chance.sample(unknown * 3 + sum(written[-5:], []), chance.randint(1, 3)) for _ in range(2)]
+        texts.append(mail(*(". ".join(sentences) for sentences in (*levels, own))))
+        claims = [
+            (shallowness, sum(len(sentence.replace(" ", "")) for sentence in set(quote) & set(theirs)), earlier)
+            for shallowness, quote in enumerate(levels)
+            for earlier, theirs in enumerate(written)
+        ]
+        expected.append(max((claim for claim in claims if claim[1]), default=[None])[-1])
+        written.append(own)
+    assert parents_of(table, texts) == expected

@@ -2,7 +2,11 @@
 
 A message is parsed into blocks by how deeply their lines are quoted. Every block and each of its longer sentences is
 reduced to its letters and digits and hashed, so that wrapping, case and trimming do not matter. A message replies to
-the earlier message that supplies most of its shallowest known quotes.
+the earlier message that supplies most of its shallowest known quotes. A block without letters, such as an emoji, is
+hashed by its other visible characters.
+
+Lines may also begin with ``>`` for other reasons, as an interpreter's prompts do. So a block that stands alone, that no
+line introduces and that no earlier message has written stays in the text as its writer's own.
 
 Where several messages wrote a passage, the quotes nested in it tell which is meant, and among equals the latest before
 the reply. They are found by sorting writers and replies together, so a common passage never pairs them all up.
@@ -26,19 +30,28 @@ ATTRIBUTION = r"(?iU)\b(wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*
 _LINES = rf"""
     transform(split(coalesce(text, ''), r'\r\n?|\n'), line -> struct(
         regexp_count(regexp_extract(line, r'{QUOTE_MARKS}', 0), '>') AS level,
-        regexp_replace(line, r'{QUOTE_MARKS}(?<=>) ?', '') AS content))"""
+        regexp_replace(line, r'{QUOTE_MARKS}(?<=>) ?', '') AS content,
+        line AS written))"""
 _FILLED = r"filter(sequence(0, size(lines) - 1), n -> lines[n].content RLIKE r'\S')"
 # Positions among the filled lines at which the level changes, and the end.
 _CHANGES = """
     filter(sequence(0, size(filled)),
         n -> n IN (0, size(filled)) OR lines[filled[n]].level != lines[filled[n - 1]].level)
 """
-_BLOCKS = rf"""
-    transform(slice(changes, 2, size(changes)), (next, n) -> struct(
-        lines[filled[changes[n]]].level AS level,
-        array_join(slice(lines, filled[changes[n]] + 1, filled[next - 1] - filled[changes[n]] + IF(
-            next < size(filled) AND lines[filled[next]].level > lines[filled[next - 1]].level
-                AND lines[filled[next - 1]].content RLIKE r'{ATTRIBUTION}', 0, 1)).content, '\n') AS content))"""
+_CONTENT = rf"""
+    array_join(slice(lines, top + 1, bottom - top + IF(
+        next < size(filled) AND lines[filled[next]].level > lines[bottom].level
+            AND lines[bottom].content RLIKE r'{ATTRIBUTION}', 0, 1)).content, '\n')"""
+# A quoted block as it was written, with the blank lines beside it, if it stands alone and nothing introduces it.
+_IN_DOUBT = rf"""IF(
+    lines[top].level > 0 AND greatest(get(lines, top - 1).level, get(lines, bottom + 1).level, 0) = 0
+        AND (get(lines, get(filled, changes[n] - 1)).content RLIKE r'{ATTRIBUTION}') IS NOT TRUE,
+    array_join(filter(slice(lines, greatest(top, 1), bottom - greatest(top, 1) + 3),
+        line -> line.level > 0 OR line.content NOT RLIKE r'\S').written, '\n'),
+    NULL)"""
+_BLOCK = f"struct(lines[top].level AS level, {_CONTENT} AS content, {_IN_DOUBT} AS in_doubt)"
+_BLOCK_BETWEEN = let("top", "filled[changes[n]]", let("bottom", "filled[next - 1]", _BLOCK))
+_BLOCKS = f"transform(slice(changes, 2, size(changes)), (next, n) -> {_BLOCK_BETWEEN})"
 # The passages from a quote's level on, with the levels that they had in the quoted message.
 _UNQUOTED = """
     transform(filter(passages, one -> one.level >= level),
@@ -48,8 +61,14 @@ _UNQUOTED = """
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """Each message's ``message_id``, ``sent`` and ``role``, and its ``text`` as ``blocks`` of level and content.
 
-    Level 0 is the writer's own text. A line that merely introduces a deeper quote is left out.
+    Level 0 is the writer's own text. A line that merely introduces a deeper quote is left out. A null or blank text has
+    no blocks, texts of any length are read whole, no rows give no rows, and other columns are ignored.
     """
+    plain_blocks = F.expr("transform(blocks, block -> struct(block.level, block.content))")
+    return _parsed(messages).withColumn("blocks", plain_blocks)
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
     blocks = let("lines", _LINES, let("filled", _FILLED, let("changes", _CHANGES, _BLOCKS)))
     plain = messages.selectExpr("message_id", "sent", "string(role) AS role", "string(text) AS text")
     return plain.selectExpr("message_id", "sent", "role", f"explode(array({blocks})) AS blocks")
@@ -66,7 +85,7 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame
     whose quotes are all unknown starts a thread, as does a null or empty one. Rows without an id are left out; of rows
     that share one, the latest counts. Texts of any length are read whole, and other columns are ignored.
     """
-    hashed = stage(_hashed(parse_quotes(messages), min_sentence_chars))
+    hashed = stage(_hashed(_parsed(messages), min_sentence_chars))
     replies = stage(_parents(hashed))
     first_replies = replies.groupBy("parent_id").agg(F.expr("min(place).message_id AS first_reply"))
     steps = splittable_join(replies, first_replies, ["parent_id"]).selectExpr(
@@ -77,7 +96,7 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = 16) -> DataFrame
         "IF(message_id = first_reply, NULL, message_id) AS branch_id",
         "false AS at_root",
     )
-    return hashed.join(_climb_to_roots(steps), "message_id", "left").selectExpr(
+    return _with_false_quotes(hashed).join(_climb_to_roots(steps), "message_id", "left").selectExpr(
         "coalesce(ancestor, message_id) AS conversation_id",
         "coalesce(branch_id, ancestor, message_id) AS branch_id",
         "coalesce(turn, 0) AS turn",
@@ -92,6 +111,7 @@ def build_chats(linked: DataFrame, max_turns: int = 256) -> DataFrame:
     """The branches of :func:`link_replies` as lists of ``messages`` in reply order. Every message is in exactly one.
 
     A longer branch continues in further rows of ``max_turns``. ``replies_to`` is the message before a row's first.
+    Null roles and empty contents are listed like any others, and no rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", "parent_id", "message_id", "role", "content")))
     parts = linked.groupBy("conversation_id", "branch_id", F.expr(f"turn div {max_turns}")).agg(in_order.alias("turns"))
@@ -108,16 +128,41 @@ def _hashed(parsed: DataFrame, min_sentence_chars: int) -> DataFrame:
     """One row per id, with its own ``content`` and the hashes of its ``passages``. No quoted text goes any further."""
     sentences = r"transform(split(lower(block.content), r'[.!?。]+'), s -> regexp_replace(s, r'[^\p{L}\p{N}]+', ''))"
     telling = f"filter(sentences, sentence -> length(sentence) >= {min_sentence_chars})"
-    texts = let("sentences", sentences, f"array_remove(array_union({telling}, array(array_join(sentences, ''))), '')")
+    whole = r"IF(array_max(sentences) = '', regexp_replace(block.content, r'(?U)\s+', ''), array_join(sentences, ''))"
+    texts = let("sentences", sentences, f"array_remove(array_union({telling}, array({whole})), '')")
     of_block = f"transform({texts}, text -> struct(block.level, xxhash64(text) AS digest, length(text) AS n_chars))"
-    own_text = r"array_join(filter(blocks, block -> block.level = 0 AND block.content != '').content, '\n\n')"
+    is_own = "block.level = 0 AND block.content != ''"
+    parts = f"""transform(filter(blocks, block -> {is_own} OR block.in_doubt IS NOT NULL), block -> struct(
+        coalesce(block.in_doubt, block.content) AS text, IF(block.level > 0, {of_block}.digest, NULL) AS digests))"""
     message = rf"""struct(
-        sent, role, btrim({own_text}, ' \t\n') AS content, flatten(transform(blocks, block -> {of_block})) AS passages
+        sent,
+        role,
+        btrim(array_join(filter(blocks, block -> {is_own}).content, '\n\n'), ' \t\n') AS content,
+        flatten(transform(blocks, block -> {of_block})) AS passages,
+        IF(exists(blocks, block -> block.in_doubt IS NOT NULL), {parts}, NULL) AS parts
     ) AS message"""
     messages = parsed.where("message_id IS NOT NULL").selectExpr("message_id", message)
     return messages.groupBy("message_id").agg(F.max("message").alias("latest")).select("message_id", "latest.*")
 
 
+def _with_false_quotes(hashed: DataFrame) -> DataFrame:
+    """The messages, with the blocks in doubt of which no earlier message has written anything back in ``content``."""
+    doubtful = hashed.where("parts IS NOT NULL")
+    if doubtful.isEmpty():
+        return hashed
+    place = "struct(sent, message_id) AS place"
+    written = hashed.selectExpr(place, "inline(passages)").where("level = 0")
+    firsts = written.groupBy("digest").agg(F.min("place").alias("first_written"))
+    quoted = doubtful.selectExpr("message_id", place, "explode(flatten(array_compact(parts.digests))) AS digest")
+    known = splittable_join(quoted, firsts, ["digest"]).where("first_written < place")
+    known = known.groupBy("message_id").agg(F.collect_set("digest").alias("known"))
+    kept = "filter(parts, part -> arrays_overlap(part.digests, known) IS NOT TRUE)"
+    gap = r"IF(n > 0 AND coalesce(part.digests, kept[n - 1].digests) IS NULL, '\n', '')"
+    content = let("kept", kept, rf"btrim(array_join(transform(kept, (part, n) -> {gap} || part.text), '\n'), ' \t\n')")
+    mended = doubtful.join(known, "message_id", "left").withColumn("content", F.expr(content)).drop("known")
+    return hashed.where("parts IS NULL").unionByName(mended)
+
+
 def _parents(hashed: DataFrame) -> DataFrame:
     messages = hashed.selectExpr("struct(sent, message_id) AS place", "array_distinct(passages) AS passages")
     passages = messages.selectExpr("place", "inline(passages)")
