@@ -18,7 +18,7 @@ from zonepress.model.logs import ACCEPTED_FILES, FINDINGS, IMPORT_AUDIT, IMPORT_
 from zonepress.model.publication import PUBLIC_NAMES, PUBLICATION_TABLES, QUARANTINE
 from zonepress.plans.database_transfer import transfer_publication
 from zonepress.plans.deliveries import import_validate_files
-from zonepress.plans.imports import import_and_publish, import_replace_datasets
+from zonepress.plans.imports import capture_store, import_and_publish, import_large_file, import_replace_datasets
 from zonepress.plans.json_updates import rebuild_json, republish_json_municipality
 from zonepress.plans.publication import published_row_counts, rebuild_publication
 from zonepress.plans.republication import publish_municipality
@@ -26,6 +26,7 @@ from zonepress.session import build_session
 from zonepress.sources.database import Database
 from zonepress.sources.deliveries import open_deliveries
 from zonepress.sources.store import TableStore
+from zonepress.sources.tables import open_tables
 
 STORED_TABLES = {
     **PUBLICATION_TABLES,
@@ -66,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("import", _import)
     sub.add_argument("deliveries", help=deliveries)
     sub.add_argument("--target", required=True, help="table store with the capture tables; starts as --source if new")
-    sub.add_argument("--publish", action="store_true", help="then rebuild the publication in the same store")
+    mode = sub.add_mutually_exclusive_group()
+    mode.add_argument("--large", action="store_true", help="read one file in parts, because no task can hold it")
+    mode.add_argument("--publish", action="store_true", help="then rebuild the publication in the same store")
 
     sub = add("publish", _publish)
     sub.add_argument("--target", required=True, help="table store with the publication tables")
@@ -129,8 +132,12 @@ def _import(options: argparse.Namespace) -> int | None:
     offered = open_deliveries(spark, options.deliveries)
     if offered.isEmpty():
         return _unusable(f"no transfer files at {options.deliveries}")
-    job = import_and_publish if options.publish else import_replace_datasets
-    job(spark, options.source, options.target, options.deliveries)
+    if options.large:
+        codes = open_tables(spark, options.source)["enum_code"]
+        import_large_file(options.deliveries, codes, capture_store(spark, options.source, options.target))
+    else:
+        job = import_and_publish if options.publish else import_replace_datasets
+        job(spark, options.source, options.target, options.deliveries)
     log = TableStore(spark, options.target).read(IMPORT_LOG).join(offered, "file_id", "left_semi")
     _show(log.groupBy("status").count())
     refused = log.where("reason IS NOT NULL").select("file_name", "status", "reason")

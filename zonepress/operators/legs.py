@@ -105,7 +105,7 @@ class _Graph:
         return self.join(leaving_members, groups.withColumnRenamed("via", "hinweis"), "hinweis", "group_id")
 
     def _walks(self, inside: DataFrame, outlook: DataFrame) -> tuple[DataFrame, int]:
-        """The walks that may begin a longest path, from ``node`` over ``span`` references to ``via``, and their bytes."""
+        """The walks that may begin a longest path, from ``node`` over ``span`` steps to ``via``, and their bytes."""
         n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         gains = outlook.groupBy("via").agg(F.expr("count(onward) AS n_open"), F.expr("max(length) AS length"))
         step = "struct(via, hinweis, IF(n_open > 0, NULL, coalesce(length, 0)) AS gain)"

@@ -78,13 +78,17 @@ def capture_rows(files: DataFrame, n_objects: int) -> DataFrame:
     A file uses the keys from its ``first_key`` on: one for each basket, then one for each object. The objects are
     dealt out in runs of keys before anything is built, so a large file is shared among many tasks.
     """
-    fields = {field.name: field for table in CAPTURE_TABLES.values() for field in table.attributes}.values()
-    values = {f.name: typed(f"attributes['{f.name}']", f.type) for f in fields if f.type != "binary"}
     keys = ("first_key AS first_basket", "first_key + size(baskets) AS first_object")
     objects = linked_objects(files.selectExpr("file_id", "t_datasetname", *keys, all_objects(with_content=True)))
     n_tasks = 1 + n_objects // max(MIN_OBJECTS_PER_TASK, n_objects // MAX_TASKS)
     run = f"(first_object + position) div {1 + n_objects // n_tasks}"
-    objects = objects.repartitionById(n_tasks, F.expr(f"int({run} % {n_tasks})"))
+    return as_capture_rows(objects.repartitionById(n_tasks, F.expr(f"int({run} % {n_tasks})")))
+
+
+def as_capture_rows(objects: DataFrame) -> DataFrame:
+    """Linked objects, with their file's ``first_basket`` and ``first_object`` key, as :func:`capture_rows`."""
+    fields = {field.name: field for table in CAPTURE_TABLES.values() for field in table.attributes}.values()
+    values = {f.name: typed(f"attributes['{f.name}']", f.type) for f in fields if f.type != "binary"}
     objects = objects.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
     return with_built_geometry(objects).selectExpr(
         "table_name",

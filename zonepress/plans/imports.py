@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from zonepress.functions.datasets import DATASET_OF_FILE
+from zonepress.functions.datasets import DATASET_OF_FILE, NAME_VERDICT
 from zonepress.functions.sql import literal_map, literals
 from zonepress.model.capture import CAPTURE_TABLES, ENUM_CODE
 from zonepress.model.logs import ACCEPTED_FILES, IMPORT_LOG, LOST_CONTENT, REFUSED_FILES
 from zonepress.model.publication import FEATURE_TABLES
 from zonepress.operators.joins import union_all
-from zonepress.operators.objects import capture_rows
+from zonepress.operators.large_files import PART_CHARS, LargeFile
+from zonepress.operators.objects import as_capture_rows, capture_rows
 from zonepress.operators.parsing import not_yet_in, parse, ready_to_parse
 from zonepress.operators.validation import N_OBJECTS, with_outcome
 from zonepress.plans.publication import all_changes
 from zonepress.session import side_by_side
-from zonepress.sources.deliveries import open_deliveries
+from zonepress.sources.deliveries import open_deliveries, read_transfer_files
 from zonepress.sources.lazy import LazyTables
 from zonepress.sources.store import DESTINATION, Change, TableStore, append, replace, upsert
 from zonepress.sources.tables import Source, open_tables, table_path
@@ -51,6 +54,45 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore, run
     checked, next_key = side_by_side(
         store.spark, lambda: store.prepare(_checked_files(unseen, codes)), lambda: _next_key(store)
     )
+    return _commit_import(store, checked, partial(_load, files), next_key, run_no)
+
+
+def import_large_file(path: str, codes: DataFrame, store: TableStore, part_chars: int = PART_CHARS) -> TableStore:
+    """Like :func:`import_deliveries` for one file on the file system, of which no task ever holds more than a part.
+
+    It gets the verdict and the rows that a small file would get. If it is refused, its text is not copied to the store.
+    """
+    offered = read_transfer_files(store.spark, path).drop("xml_text").selectExpr("*", DATASET_OF_FILE)
+    unseen = offered.selectExpr("*", f"{NAME_VERDICT} AS reason").join(store.read(IMPORT_LOG), "file_id", "left_anti")
+    if len(entries := unseen.take(2)) > 1:
+        raise IsADirectoryError(f"large files are imported one by one, and {path} holds several")
+    if not entries:
+        return store
+
+    outcome, reason, n_keys = "bad_name", entries[0].reason, None
+    if reason == "ok":
+        file = LargeFile(store.spark, path, codes, part_chars)
+        reason, n_keys = file.refusal(), file.n_baskets + file.n_objects
+        outcome = "invalid" if reason else "accepted"
+
+    def load(winners: list[Row], first_keys: list[int]) -> DataFrame:
+        keys = dict(winners[0].asDict(), first_basket=first_keys[0], first_object=first_keys[0] + file.n_baskets)
+        return as_capture_rows(file.linked_objects().withColumns({name: F.lit(key) for name, key in keys.items()}))
+
+    destination = REFUSED_FILES if reason else ACCEPTED_FILES
+    verdict = {"outcome": outcome, "reason": reason, "n_keys": n_keys, DESTINATION: destination.name}
+    judged = unseen.withColumns({name: F.lit(value) for name, value in verdict.items()})
+    return _commit_import(store, store.prepare(append(judged, ACCEPTED_FILES, REFUSED_FILES)), load, _next_key(store))
+
+
+def _commit_import(
+    store: TableStore,
+    checked: Change,
+    load: Callable[[list[Row], list[int]], DataFrame],
+    next_key: int,
+    run_no: int | None = None,
+) -> TableStore:
+    """Log the checked files, and ``load`` those that are now their municipality's latest, each from its first key."""
     verdicts, current = checked.rows, store.read(IMPORT_LOG).where("status = 'current'")
     winners = _winners(verdicts, current)
     if not winners and verdicts.isEmpty():
@@ -60,7 +102,7 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore, run
     *first_keys, next_key = accumulate((winner.n_keys for winner in winners), initial=next_key)
     changes = [checked, upsert(_log_entries(verdicts, current, winners, run_no), IMPORT_LOG)]
     if winners:
-        changes.append(_load(files, winners, first_keys))
+        changes.append(_routed(load(winners, first_keys), [winner.t_datasetname for winner in winners]))
     return store.commit(*changes, last_run_no=run_no, next_key=next_key)
 
 
@@ -113,20 +155,24 @@ def _log_entries(verdicts: DataFrame, current: DataFrame, winners: list[Row], ru
     return added.unionByName(current.where(f"t_datasetname IN ({replaced})").withColumn("status", F.lit("superseded")))
 
 
-def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> Change:
-    """Parse the winning files again, now with their geometries, and route their objects to the ten tables."""
+def _load(files: DataFrame, winners: list[Row], first_keys: list[int]) -> DataFrame:
+    """Parse the winning files again, now with their geometries."""
     first_key_of = {winner.file_id: key for winner, key in zip(winners, first_keys)}
     first_key = f"bigint({literal_map(first_key_of)}[file_id]) AS first_key"
     chosen = files.where(f"file_id IN ({literals(first_key_of)})").dropDuplicates(["file_id"])
     parsed = parse(chosen.selectExpr("file_id", DATASET_OF_FILE, first_key, "xml_text"), with_geometry=True)
+    return capture_rows(parsed, sum(winner.n_keys for winner in winners))
+
+
+def _routed(rows: DataFrame, datasets: list[str]) -> Change:
+    """Let the objects replace their municipalities in the ten tables."""
     destinations = f"""CASE
         WHEN table_name NOT IN ({literals(CAPTURE_TABLES)}) THEN array('{LOST_CONTENT.name}')
         WHEN unreadable_geometry IS NOT NULL THEN array(table_name, '{LOST_CONTENT.name}')
         ELSE array(table_name)
     END"""
-    rows = capture_rows(parsed, sum(winner.n_keys for winner in winners))
     routed = rows.selectExpr("*", f"explode({destinations}) AS {DESTINATION}")
-    return replace(routed, *CAPTURE_TABLES.values(), LOST_CONTENT, datasets=[one.t_datasetname for one in winners])
+    return replace(routed, *CAPTURE_TABLES.values(), LOST_CONTENT, datasets=datasets)
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:
