@@ -15,7 +15,7 @@ from zonepress.model.tables import Field, Table
 from zonepress.operators.columns import with_column_once
 
 # Every task writes a file into each of the ten tables, so it should have some objects to put there.
-MIN_OBJECTS_PER_TASK = 2_000
+MIN_OBJECTS_PER_TASK = 500
 MAX_TASKS = 20_000
 
 
