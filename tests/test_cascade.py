@@ -8,10 +8,13 @@ import pytest
 
 from tests.support.builders import edges
 from tests.support.compare import assert_rows
+from zonepress.functions.kernels import walks
 from zonepress.functions.kernels.walks import longest_walks
 from zonepress.operators import cascade, cycles
 from zonepress.operators.components import connected_components
 from zonepress.operators.heights import heights_of_steps
+from zonepress.operators.legs import first_legs
+from zonepress.operators.loops import Loop
 from zonepress.operators.reachability import reachable, reachable_from
 from zonepress.plans import cascades, documents
 from zonepress.sources.tables import open_tables
@@ -103,6 +106,29 @@ def test_a_long_chain_with_scattered_ids_takes_logarithmically_many_passes(graph
     assert (heights.n_endless, heights.n_passes) == (0, 10)
 
 
+@pytest.mark.parametrize(("length", "n_passes"), [(6, 3), (7, 4), (8, 4)])
+def test_heights_stop_as_soon_as_only_cycles_can_be_left(graph, length, n_passes):
+    steps = graph([*pairwise(range(length + 1)), (-1, -2), (-2, -3), (-3, -1)]).select("ursprung", "hinweis")
+    heights = heights_of_steps(steps)
+    assert_rows(heights.rows, [(n, length - n if n >= 0 else None) for n in range(-3, length + 1)])
+    assert (heights.n_endless, heights.n_passes) == (3, n_passes)
+
+
+def test_a_hub_between_two_cycles_is_not_paired_up(spark):
+    spokes = spark.range(1, 20_001).selectExpr("stack(4, -1L, id, id, 0L, 0L, id + 20000, id + 20000, -3L)")
+    both_cycles = spark.sql("VALUES (-1L, -2L), (-2L, -1L), (-3L, -4L), (-4L, -3L)")
+    legs = first_legs(spokes.union(both_cycles).toDF("ursprung", "hinweis"))
+    assert_rows(legs.groupBy("on_cycle").count(), [(False, 60_000), (True, 40_002)])
+
+
+def test_a_ring_with_ascending_ids_is_found_in_few_passes(graph, monkeypatch):
+    passes, checkpoint = [], Loop.checkpoint
+    monkeypatch.setattr(Loop, "checkpoint", lambda *given, **named: passes.append(1) or checkpoint(*given, **named))
+    found = cycles.edges_on_cycles(graph([*pairwise(range(300)), (299, 0)]))
+    assert_rows(found.groupBy("group_key").count().select("count"), [(300,)])
+    assert len(passes) < 40
+
+
 def test_a_hub_is_not_bridged_before_its_branches_have_ended(spark):
     spokes = spark.range(1, 100_001).selectExpr("stack(3, -id, 0L, 0L, id, id, id + 100000) AS (one, other)")
     deep_branch = spark.range(200_000, 200_005).selectExpr("id", "id + 1")
@@ -144,6 +170,29 @@ def test_branch_and_bound_loses_no_walk(tangles):
             assert sorted(longest_walks(source, successors, gains)) == sorted(expected)
 
 
+def test_branches_that_exclude_each_other_are_not_tried_in_every_combination():
+    size, successors = 4 * 40, {}
+    for fork in range(0, size, 4):
+        onward = [(fork + 4) % size]
+        successors |= {fork: [fork + 1, fork + 3], fork + 1: [fork + 2], fork + 2: onward, fork + 3: onward}
+    long_branches_only = [node for node in range(size) if node % 4 != 3]
+    assert list(longest_walks(0, successors, dict.fromkeys(successors, 0))) == [long_branches_only]
+
+
+@pytest.mark.parametrize("remembered", [3, walks.REMEMBERED_DOCUMENTS])
+def test_learned_bounds_lose_no_walk_in_dense_groups(monkeypatch, remembered):
+    monkeypatch.setattr(walks, "REMEMBERED_DOCUMENTS", remembered)
+    chance = random.Random(8)
+    for _ in range(300):
+        successors = {node: chance.sample(range(14), chance.randint(1, 4)) for node in range(14)}
+        gains, paths = {node: chance.choice([0, 0, 3]) for node in chance.sample(range(14), 6)}, [[0]]
+        for path in paths:
+            paths += [[*path, node] for node in successors[path[-1]] if node not in path]
+        depths = [(len(path) + gains[path[-1]], path) for path in paths if path[-1] in gains]
+        most, _ = max(depths, default=(0, []))
+        assert sorted(longest_walks(0, successors, gains)) == sorted(path for depth, path in depths if depth == most)
+
+
 def test_no_references_give_no_cascades_and_no_reach(graph):
     assert_rows(cascade.cascades(graph([])), [])
     assert_rows(reachable_from(graph([]), graph([]).selectExpr("ursprung AS dokument")), [])

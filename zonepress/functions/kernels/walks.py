@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Container, Generator, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import batched
 from math import inf
 
 import pyarrow as pa
 
 WALKS_PER_BATCH = 2_000
+# A search forgets the bounds that it has learned once their outlooks name so many documents. That costs only time.
+REMEMBERED_DOCUMENTS = 2**19
 
 Successors = Mapping[int, list[int]]
+# Where a walk stands, and those of its earlier documents that block its way. Nothing else decides how it can go on.
+Outlook = tuple[int, frozenset[int]]
 
 
 def walks_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,35 +47,73 @@ def longest_walks(source: int, successors: Successors, gains: Mapping[int, int])
     A search follows only the branches whose bound reaches the ``target``. If no walk does, the best that it has seen or
     cut off becomes the next target. So no branch that is worse than the optimum is entered, and ties are never held.
     """
-    target = inf
+    target, bounds = inf, _Bounds(successors, gains)
     while target >= 0:
-        is_reached, runner_up, walk, choices = False, -inf, {}, [[source]]
-        while choices[-1] or walk:
-            if not choices[-1]:
-                choices.pop()
-                walk.popitem()
-                continue
-            last = choices[-1].pop()
-            walk[last] = None
-            if (depth := len(walk) - 1 + gains.get(last, -inf)) == target:
-                is_reached = True
-                yield list(walk)
-            runner_up = max(runner_up, depth)
-            options = [one for one in successors[last] if one not in walk]
-            if len(options) > 1:
-                bounds = {one: len(walk) + _most_to_gain(one, walk, successors, gains) for one in options}
-                runner_up = max([runner_up, *(bound for bound in bounds.values() if bound < target)])
-                options = [one for one in options if bounds[one] >= target]
-            choices.append(options)
-        target = -inf if is_reached else runner_up
-
-
-def _most_to_gain(start: int, taken: Container[int], successors: Successors, gains: Mapping[int, int]) -> float:
-    """At best, a walk visits every document that is still reachable and ends at the one with the greatest gain."""
-    reached, waiting = {start}, [start]
-    while waiting:
-        for one in successors[waiting.pop()]:
-            if one not in reached and one not in taken:
-                reached.add(one)
-                waiting.append(one)
-    return len(reached) - 1 + max(gains.get(one, -inf) for one in reached)
+        best = yield from _walks_reaching(target, source, bounds)
+        target = -inf if best == target else best
+
+
+class _Bounds:
+    """The most that a walk can still gain, by its outlook.
+
+    Counting the reachable documents overrates branches that exclude each other. But walks that part and meet again have
+    the same outlook, so what the search has found out behind one of them bounds all the others.
+    """
+
+    def __init__(self, successors: Successors, gains: Mapping[int, int]):
+        self.successors, self.gains, self._learned, self._n_documents = successors, gains, {}, 0
+
+    def look_from(self, start: int, taken: Container[int]) -> tuple[Outlook, float]:
+        """At best, a walk visits every document that is still reachable and ends at the one with the greatest gain."""
+        reached, waiting, blocking = {start}, [start], set()
+        while waiting:
+            for one in self.successors[waiting.pop()]:
+                if one in taken:
+                    blocking.add(one)
+                elif one not in reached:
+                    reached.add(one)
+                    waiting.append(one)
+        if (outlook := (start, frozenset(blocking))) in self._learned:
+            return outlook, self._learned[outlook]
+        return outlook, len(reached) - 1 + max(self.gains.get(one, -inf) for one in reached)
+
+    def learn(self, outlook: Outlook, most_to_gain: float) -> None:
+        if self._n_documents > REMEMBERED_DOCUMENTS:
+            self._learned, self._n_documents = {}, 0
+        if outlook not in self._learned:
+            self._n_documents += 1 + len(outlook[1])
+        self._learned[outlook] = most_to_gain
+
+
+@dataclass(slots=True)
+class _Visit:
+    """A document of the walk, with its untried ``options`` and the ``best`` depth seen or cut off behind it."""
+
+    options: list[int]
+    is_fork: bool = False
+    best: float = -inf
+    outlook: Outlook | None = None
+
+
+def _walks_reaching(target: float, source: int, bounds: _Bounds) -> Generator[list[int], None, float]:
+    """Yield the walks as deep as the target, which none may exceed, and return the best depth seen or cut off."""
+    walk, visits = {}, [_Visit([source])]
+    while (visit := visits[-1]).options or walk:
+        if not visit.options:
+            visits.pop()
+            walk.popitem()
+            visits[-1].best = max(visits[-1].best, visit.best)
+            if visit.outlook:
+                bounds.learn(visit.outlook, visit.best - len(walk))
+            continue
+        last = visit.options.pop()
+        outlook, most_to_gain = bounds.look_from(last, walk) if visit.is_fork else (None, inf)
+        if len(walk) + most_to_gain < target:
+            visit.best = max(visit.best, len(walk) + most_to_gain)
+            continue
+        walk[last] = None
+        if (depth := len(walk) - 1 + bounds.gains.get(last, -inf)) == target:
+            yield list(walk)
+        options = [one for one in bounds.successors[last] if one not in walk]
+        visits.append(_Visit(options, len(options) > 1, depth, outlook))
+    return visit.best

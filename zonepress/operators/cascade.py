@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonepress.operators.joins import measured_join, merge_if_small, splittable_join, tiled_join, union_all
 from zonepress.operators.legs import PATH_BYTES, first_legs
+from zonepress.operators.loops import Loop
 from zonepress.operators.reachability import distinct_steps
 from zonepress.session import checkpoint_measuring
 
@@ -77,9 +78,9 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     that it reaches. The heights say which first legs begin a longest path, and only these are ever expanded. Each
     pass continues the unfinished paths by those of their ``onward`` document, which doubles their number of legs.
     """
-    paths = first_legs(edges)
+    paths, loop = first_legs(edges), Loop(edges.sparkSession)
     while True:
-        paths, all_bytes, unfinished_bytes = _kept(paths, "onward IS NOT NULL")
+        paths, all_bytes, unfinished_bytes = _kept(paths, "onward IS NOT NULL", loop)
         if not unfinished_bytes:
             return paths.selectExpr("ids[0] AS ursprung", "ids", "size(ids) - 1 AS depth", "on_cycle")
         heads = paths.where("onward IS NOT NULL").selectExpr("onward AS via", "ids AS head", "on_cycle")
@@ -137,11 +138,10 @@ def roots(edges: DataFrame) -> DataFrame:
     return counted.join(edges.selectExpr("hinweis AS ursprung").distinct(), "ursprung", "left_anti")
 
 
-def _kept(paths: DataFrame, unfinished: str) -> tuple[DataFrame, int, int]:
-    """The paths as a checkpoint, with the bytes of all of them and of the unfinished ones."""
-    paths, size = checkpoint_measuring(
-        paths, of_all=f"sum({PATH_BYTES})", of_unfinished=f"sum(IF({unfinished}, {PATH_BYTES}, 0))"
-    )
+def _kept(paths: DataFrame, unfinished: str, loop: Loop | None = None) -> tuple[DataFrame, int, int]:
+    """The paths as a checkpoint or as the state of a loop, with the bytes of all of them and of the unfinished ones."""
+    keep = loop.checkpoint if loop else checkpoint_measuring
+    paths, size = keep(paths, of_all=f"sum({PATH_BYTES})", of_unfinished=f"sum(IF({unfinished}, {PATH_BYTES}, 0))")
     return paths, size["of_all"] or 0, size["of_unfinished"] or 0
 
 

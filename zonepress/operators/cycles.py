@@ -7,21 +7,24 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import splittable_join, union_all
+from zonepress.operators.joins import broadcast_if_small, merge_if_small, splittable_join, union_all
+from zonepress.operators.loops import Loop
 from zonepress.session import checkpoint, checkpoint_measuring, stage
 
 # Every edge once in its own direction and once against it.
 _BOTH_WAYS = "stack(2, true, ursprung, hinweis, false, hinweis, ursprung) AS (forward, node, next)"
+# An edge accounts for four labels at most: one for each end in each direction.
+_LABEL_BYTES_PER_EDGE = 4 * 32
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each ``dokument`` on a cycle, with its strongly connected group and the length of its shortest cycle."""
-    inner = checkpoint(_inside_groups(_trimmed(edges)))
-    members = inner.selectExpr("ursprung AS dokument", "group_id").distinct()
-    sizes = inner.groupBy("group_id").agg(
-        F.expr("count(DISTINCT ursprung) AS group_size"), F.expr("count(*) AS n_edges")
+    inner = checkpoint(edges_on_cycles(_trimmed(edges)))
+    members = inner.selectExpr("ursprung AS dokument", "group_key").distinct()
+    sizes = inner.groupBy("group_key").agg(
+        *map(F.expr, ("min(ursprung) AS group_id", "count(DISTINCT ursprung) AS group_size", "count(*) AS n_edges"))
     )
-    members = checkpoint(splittable_join(members, sizes, ["group_id"]))
+    members = checkpoint(splittable_join(members, sizes, ["group_key"]))
     rings = members.where("n_edges = group_size").selectExpr("*", "int(group_size) AS shortest_cycle")
     tangled = members.where("n_edges > group_size")
     measured = tangled.join(_shortest_cycles(tangled.select("dokument"), inner), "dokument")
@@ -29,8 +32,24 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
-    """The distinct edges that lie on a cycle."""
-    return _inside_groups(_trimmed(edges)).select("ursprung", "hinweis")
+    """The distinct edges within strongly connected groups, with a ``group_key`` that no other group has.
+
+    Documents are ranked by their scrambled ids. The members of a group agree in the lowest rank ahead of them and in
+    the lowest behind them, so an edge whose ends disagree lies on no cycle. Where the two ranks are the same, that is
+    the group's key. The rest is labelled again.
+    """
+    edges, size = checkpoint_measuring(edges.select("ursprung", "hinweis").dropna().distinct(), n_open="count(*)")
+    found = []
+    while True:
+        edges = merge_if_small(edges, n_bytes := _LABEL_BYTES_PER_EDGE * size["n_open"])
+        labels = broadcast_if_small(_lowest_ahead_and_behind(edges, n_bytes), n_bytes)
+        edges = splittable_join(edges, labels.withColumnRenamed("node", "ursprung"), ["ursprung"])
+        edges = splittable_join(edges, labels.withColumnRenamed("node", "hinweis"), ["hinweis", "ahead", "behind"])
+        edges, size = checkpoint_measuring(edges, n_open="count_if(ahead != behind)")
+        found.append(edges.where("ahead = behind").selectExpr("ursprung", "hinweis", "ahead AS group_key"))
+        if not size["n_open"]:
+            return union_all(found)
+        edges = edges.where("ahead != behind").select("ursprung", "hinweis")
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -38,55 +57,43 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 
     No such edge lies on a cycle, and most references are of this kind.
     """
-    edges, before = edges.select("ursprung", "hinweis").dropna(), None
+    edges, loop, before = edges.select("ursprung", "hinweis").dropna(), Loop(edges.sparkSession), None
     while True:
         entered = edges.selectExpr("hinweis AS ursprung").distinct()
         continued = edges.selectExpr("ursprung AS hinweis").distinct()
         edges = splittable_join(edges, entered, ["ursprung"], "left_semi")
         edges = splittable_join(edges, continued, ["hinweis"], "left_semi")
-        edges, measured = checkpoint_measuring(edges, n_edges="count(*)")
+        edges, measured = loop.checkpoint(edges, n_edges="count(*)")
         left = measured["n_edges"]
         if before is not None and 2 * left >= before:
             return edges
         before = left
 
 
-def _inside_groups(edges: DataFrame) -> DataFrame:
-    """The distinct edges within strongly connected groups, with the group's smallest id as ``group_id``.
+def _lowest_ahead_and_behind(edges: DataFrame, n_bytes: int) -> DataFrame:
+    """Pass ranks along the edges until none falls. A node also takes its label's label, which skips far ahead.
 
-    The members of a group agree in the smallest id ahead of them and in the smallest behind them, so an edge whose
-    ends disagree lies on no cycle. Where the two ids are the same, it is the group's. The rest is labelled again.
+    Those skips grow geometrically only if ranks lie in random order, while ids tend to ascend along references. The
+    hash of a single 64-bit number is one to one, so scrambling by it never makes two documents alike.
     """
-    edges, found = edges.distinct(), []
-    while True:
-        labels = _smallest_ahead_and_behind(edges)
-        edges = splittable_join(edges, labels.withColumnRenamed("node", "ursprung"), ["ursprung"])
-        edges = splittable_join(edges, labels.withColumnRenamed("node", "hinweis"), ["hinweis", "ahead", "behind"])
-        edges, measured = checkpoint_measuring(edges, n_open="count_if(ahead != behind)")
-        found.append(edges.where("ahead = behind").selectExpr("ursprung", "hinweis", "ahead AS group_id"))
-        if not measured["n_open"]:
-            return union_all(found)
-        edges = edges.where("ahead != behind").select("ursprung", "hinweis")
-
-
-def _smallest_ahead_and_behind(edges: DataFrame) -> DataFrame:
-    """Pass labels along the edges until none falls. A node also takes its label's label, which skips far ahead."""
-    steps = edges.selectExpr(_BOTH_WAYS)
-    labels = steps.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label").distinct()
+    steps, loop = edges.selectExpr(_BOTH_WAYS), Loop(edges.sparkSession)
+    ranked_steps = steps.selectExpr("forward", "node", "xxhash64(next) AS next")
+    first_offers = "stack(2, forward, next, NOT forward, NULL) AS (forward, offer)"
+    offers = ranked_steps.selectExpr("node", "xxhash64(node) AS label", first_offers)
     while True:
-        offers = splittable_join(steps.union(labels), labels.toDF("forward", "next", "offer"), ["next", "forward"])
-        lowest = (
-            labels.unionByName(offers, allowMissingColumns=True)
-            .groupBy("forward", "node")
-            .agg(F.expr("least(min(label), min(offer)) AS label"), F.expr("min(offer) < min(label) AS fell"))
+        lowest = offers.groupBy("forward", "node").agg(
+            F.expr("least(min(label), min(offer)) AS label"), F.expr("min(offer) < min(label) AS fell")
         )
-        lowest = stage(lowest)
-        labels = lowest.drop("fell")
-        if lowest.where("fell").isEmpty():
+        lowest, measured = loop.checkpoint(lowest, n_fallen="count_if(fell)")
+        labels = merge_if_small(lowest.drop("fell"), n_bytes)
+        if not measured["n_fallen"]:
             return labels.groupBy("node").agg(
                 F.expr("min(label) FILTER (WHERE forward) AS ahead"),
                 F.expr("min(label) FILTER (WHERE NOT forward) AS behind"),
             )
+        offered = broadcast_if_small(labels.selectExpr("forward", "xxhash64(node) AS next", "label AS offer"), n_bytes)
+        asking = labels.selectExpr("*", "label AS next").unionByName(ranked_steps, allowMissingColumns=True)
+        offers = splittable_join(asking, offered, ["next", "forward"])
 
 
 def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
     steps = edges.selectExpr(_BOTH_WAYS)
     degrees = steps.groupBy("node", "forward").count()
     fronts = documents.selectExpr("dokument", "explode(array(true, false)) AS forward", "dokument AS node")
-    found = []
+    found, loop = [], Loop(edges.sparkSession)
     for length in count(1):
         cheaper = (
             splittable_join(fronts, degrees, ["node", "forward"])
@@ -113,10 +120,10 @@ def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("dokument", "node")
             .agg(F.expr("bool_or(forward) AS forward"), F.expr("bool_or(forward) AND bool_or(NOT forward) AS met"))
         )
-        places = stage(places)
-        finished = places.where("met").selectExpr("dokument", f"{length} AS shortest_cycle").distinct()
+        places = loop.stage(places)
+        finished = stage(places.where("met").selectExpr("dokument", f"{length} AS shortest_cycle").distinct())
         found.append(finished)
         unfinished = splittable_join(places, finished, ["dokument"], "left_anti")
-        fronts, measured = checkpoint_measuring(unfinished, n_open="count(*)")
+        fronts, measured = loop.checkpoint(unfinished, n_open="count(*)")
         if not measured["n_open"]:
             return union_all(found)

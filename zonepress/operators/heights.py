@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.operators.joins import broadcast_if_small, measured_join, merge_if_small, splittable_join
-from zonepress.session import checkpoint_measuring, stage
+from zonepress.operators.loops import Loop
 
 OPEN_TERMS_PER_LEVEL = 8
-# A checkpoint inherits its plan's size estimate, which every pass squares. A staged table starts from its true size.
-PASSES_PER_ESTIMATE = 8
 
 _TERM_BYTES = 40
 _WAITS = f"n_open > {OPEN_TERMS_PER_LEVEL} * length"
@@ -46,20 +44,21 @@ def heights_of_steps(steps: DataFrame) -> Heights:
 def heights_of_terms(terms: DataFrame) -> Heights:
     """Solve terms ``(node, onward, length)``. Every onward document must have a term itself.
 
-    Each pass settles at least the lowest document that is still open, so one that settles none leaves only cycles.
+    The lowest open document that leads to no cycle refers to settled ones alone. So the next pass settles it, and it is
+    at most one term higher than they are. If a pass settles none, or all open ones go deeper, only cycles are left.
     """
-    n_before = None
+    loop, n_before, longest_term = Loop(terms.sparkSession), None, None
     for n_passes in count():
-        terms, size = checkpoint_measuring(
+        terms, size = loop.checkpoint(
             _reduced(terms),
             n_bytes=f"{_TERM_BYTES} * count(*)",
             n_unsettled="count_if(n_open > 0)",
             n_waiting=f"count_if({_WAITS})",
+            longest="max(length)",
+            lead="min(IF(n_open > 0, length, NULL)) - max(IF(onward IS NULL AND n_open = 0, length, 0))",
         )
-        if n_passes and not n_passes % PASSES_PER_ESTIMATE:
-            terms = stage(terms)
-        terms = merge_if_small(terms, size["n_bytes"])
-        if size["n_unsettled"] in (0, n_before):
+        terms, longest_term = merge_if_small(terms, size["n_bytes"]), longest_term or size["longest"]
+        if size["n_unsettled"] in (0, n_before) or size["lead"] > longest_term:
             rows = terms.where("onward IS NULL").selectExpr("node", "IF(n_open = 0, length, NULL) AS height")
             return Heights(rows, size["n_unsettled"], n_passes)
         terms, n_before = _bridged(terms, size["n_bytes"], size["n_waiting"]), size["n_unsettled"]

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions.kernels.walks import walks_of_groups
+from zonepress.operators.cycles import edges_on_cycles
 from zonepress.operators.heights import heights_of_steps, heights_of_terms
 from zonepress.operators.joins import broadcast_if_small, measured_join, merge_if_small, splittable_join, union_all
-from zonepress.operators.reachability import distinct_steps, shortest_hops
-from zonepress.session import checkpoint, checkpoint_measuring, side_by_side
+from zonepress.operators.reachability import distinct_steps
+from zonepress.session import checkpoint_measuring, side_by_side
 
 # A cycle group gets a task for every so many of its references, as far as there are tasks.
 STEPS_PER_SHARE = 16
@@ -51,7 +52,7 @@ class _Graph:
         if not ahead.n_endless:
             return _single_legs(self._best(self._with_gain(self.steps, ahead.rows)))
 
-        inside = checkpoint(self._inside_groups(ahead.rows, behind.rows))
+        inside = self._inside_groups(ahead.rows, behind.rows)
         members = inside.select("via").distinct()
         exits = self.join(self.steps, inside, "via", "hinweis", how="left_anti")
         outlook = self._with_gain(exits, ahead.rows).selectExpr(
@@ -89,20 +90,11 @@ class _Graph:
         return self.join(steps, steps.groupBy("via").agg(F.expr("max(gain) AS gain")), "via", "gain")
 
     def _inside_groups(self, ahead: DataFrame, behind: DataFrame) -> DataFrame:
-        """The references that lie on a cycle, with the smallest id of their group as ``group_id``.
-
-        Only documents with a cycle both ahead and behind are asked whether they lead to one another. That takes
-        logarithmically many passes even around a long ring, and the search has to look at those pairs in any case.
-        """
+        """The references on a cycle with their ``group_key``, looked for where there is a cycle ahead and behind."""
         between = self.steps
         for heights, end in ((behind, "via"), (ahead, "hinweis")):
             between = self.join(between, heights.where("height IS NULL").selectExpr(f"node AS {end}"), end)
-        pairs = shortest_hops(between.withColumnRenamed("via", "ursprung"))
-        mutual = pairs.groupBy(F.expr("sort_array(array(ursprung, hinweis)) AS ends")).count().where("count = 2")
-        members = mutual.selectExpr("explode(ends) AS via", "ends[0] AS lower")
-        groups = members.groupBy("via").agg(F.expr("min(lower) AS group_id"))
-        leaving_members = self.join(self.steps, groups, "via")
-        return self.join(leaving_members, groups.withColumnRenamed("via", "hinweis"), "hinweis", "group_id")
+        return edges_on_cycles(between.withColumnRenamed("via", "ursprung")).withColumnRenamed("ursprung", "via")
 
     def _walks(self, inside: DataFrame, outlook: DataFrame) -> tuple[DataFrame, int]:
         """The walks that may begin a longest path, from ``node`` over ``span`` steps to ``via``, and their bytes."""
@@ -111,7 +103,7 @@ class _Graph:
         step = "struct(via, hinweis, IF(n_open > 0, NULL, coalesce(length, 0)) AS gain)"
         walks = (
             self.join(inside, gains, "via", how="left")
-            .groupBy("group_id")
+            .groupBy("group_key")
             .agg(F.expr(f"collect_list({step}) AS steps"))
             .selectExpr("steps", f"least(ceil(size(steps) / {STEPS_PER_SHARE}), {n_tasks}) AS n_shares")
             .selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.operators.joins import measured_join, merge_if_small, tiled_join, union_all
+from zonepress.operators.loops import Loop
 from zonepress.session import checkpoint_measuring
 from zonepress.sources.buckets import scratch_buckets
 
@@ -22,11 +23,12 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     pairs, and so doubles the distance covered: a chain of a thousand documents takes ten passes.
     """
     pairs = edges.select("ursprung", "hinweis").dropna().selectExpr("*", "1 AS hops", "true AS farthest")
+    loop = Loop(edges.sparkSession)
     while True:
         nearest = pairs.groupBy("ursprung", "hinweis").agg(
             F.expr("min(hops) AS hops"), F.expr("bool_and(farthest) AND ursprung != hinweis AS farthest")
         )
-        known, size = checkpoint_measuring(nearest, all_bytes="32 * count(*)", farthest_bytes="32 * count_if(farthest)")
+        known, size = loop.checkpoint(nearest, all_bytes="32 * count(*)", farthest_bytes="32 * count_if(farthest)")
         if not size["farthest_bytes"]:
             return known.drop("farthest")
         heads = known.where("farthest").selectExpr("ursprung", "hinweis AS via", "hops AS span")
