@@ -5,7 +5,9 @@ import pytest
 import tokenizers
 
 import corpus_pipeline
+from tests.llm.slow import slow_groups
 from tests.llm.texts import ODD_TEXTS, prose
+from tests.support.compare import assert_rows
 from zonepress.llm.tokenizing import tokenizer_path
 from zonepress.session import stage
 
@@ -52,5 +54,21 @@ def test_each_stage_does_its_part_and_nothing_else(spark, corpus):
         assert ids.tolist() == [*tokenizer.encode(text).ids, 2]
 
 
+def test_later_stages_take_null_and_empty_texts_as_they_come(spark, corpus):
+    texts = list(enumerate([None, None, "", "", " \n", prose(60, 1)]))
+    folder = corpus(texts, items=[(1, prose(20, 99)), (2, None), (3, "")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, apply in corpus_pipeline.STAGES[1:-1]:
+        assert_rows(apply(spark, docs, folder), docs.collect())
+    lengths = corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id < 4").select("doc_id", "length")
+    assert_rows(lengths, [(doc_id, 1) for doc_id in range(4)])
+
+
+def test_the_sample_keeps_what_comparing_all_pairs_would_keep(spark, sample, sample_rows):
+    groups = slow_groups([(row["doc_id"], row["text"]) for row in sample_rows("documents")], width=5)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{sample}/documents.parquet"), sample)
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, *_, is_kept in groups if is_kept])
+
+
 def test_empty_tables(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []

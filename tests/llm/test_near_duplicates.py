@@ -1,14 +1,13 @@
 """Near-duplicate groups, against comparing every two sets."""
 
 import random
-import re
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.slow import slow_groups
 from tests.llm.texts import ODD_TEXTS, invented_words, jumbles, prose
 from tests.support.compare import assert_rows
 from zonepress.llm import jobs, tiles
@@ -16,20 +15,6 @@ from zonepress.llm.arrays import raw_bytes
 from zonepress.llm.near_duplicates import MinHash, drop_near_duplicates, group_near_duplicates, sketch
 
 
-def shingles(text, width):
-    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
-
-
-def slow_groups(documents, width):
-    sets = {doc_id: shingles(text, width) for doc_id, text in documents}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for (one, a), (other, b) in combinations(sets.items(), 2):
-        if a and b and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b)):
-            groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
-    return [(doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for doc_id, group in groups.items()]
-
-
 def variants(n, n_words, most_edits, seed):
     """Copies of one text with a few words replaced, so that their similarities lie on both sides of the threshold."""
     chance, base = random.Random(seed), invented_words(n_words, seed)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, jumbles, prose
+from tests.llm.texts import ODD_TEXTS, invented_words, jumbles, prose
 from tests.support.compare import assert_rows
 from zonepress.llm import jobs
 from zonepress.llm.quality import assess_quality, drop_low_quality, fit_quality_model
@@ -59,6 +59,13 @@ def test_unseen_junk_goes_and_unseen_prose_stays(table):
     assert_rows(drop_low_quality(rows.where("doc_id >= 600"), model), [row for row in documents[600:] if row[0] % 4])
 
 
+def test_a_few_labels_that_say_nothing_give_no_confident_scores(table):
+    rows = table((n, " ".join(invented_words(60, n, "abcdefghijklmnopqrstuvwxyz"))) for n in range(160))
+    model = fit_quality_model(rows, table([(n, n % 2) for n in range(160)], LABELS))
+    scores = dict(assess_quality(rows, model).select("doc_id", "quality_score").collect())
+    assert np.mean([scores[n] if n % 2 else 1 - scores[n] for n in scores]) < 0.8
+
+
 def test_the_sample_is_bounded_and_ignores_useless_labels(table):
     labels = [*((n, 1) for n in range(20)), (20, 0), (20, 0), (21, 0), (21, 1), (22, None), (None, 0), (99, 0)]
     documents = [*((n, "text") for n in range(23)), (20, None)]

@@ -8,24 +8,24 @@ characters within a word. Tasks fit the regression to their shares of a bounded
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from zonepress.llm.arrays import bounds_of, distinct_pairs, mix, number_pairs, ranges, raw_bytes
-from zonepress.llm.batches import annotate, chunk_slices, share
-from zonepress.llm.training import Calibration, labelled_sample
+from zonepress.llm.batches import annotate, chunk_slices, chunks, share
+from zonepress.llm.training import Calibration, LabelledSample, labelled_sample
 from zonepress.llm.words import Words, byte_class, char_positions, code_points, hash_strings, split_words
 
 SYMBOLS = byte_class(rb"[#*$%&|<>]")
 LINE_BYTES = byte_class(rb"[^\n]")
 REPEAT_WIDTH = 3
 LONGEST_CHARACTER_GRAM = 4
-# With fewer sampled rows of a label, none can be spared for calibration alone.
-MIN_ROWS_TO_HOLD_BACK = 100
+MIN_SHARES = 4
 ROWS_PER_SHARE = 600
 NEWTON_STEPS = 8
 CONJUGATE_STEPS = 10
@@ -69,31 +69,25 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 is good) from at most ``max_rows_per_label`` whole documents of each label.
 
-    Only documents that pass the counting rules are used, since the model decides on no others. A quarter of them is
-    held back to calibrate the probabilities. Without examples of both labels, every text gets the smoothed share of
-    good labels, which is one half if there are no labels.
+    Only documents that pass the counting rules are used, since the model decides on no others. Probabilities are
+    calibrated on the margin that each row gets from the shares that have not seen it. Without examples of both labels,
+    every text gets the smoothed share of good labels, which is one half if there are no labels.
     """
     sample = labelled_sample(documents, labels, "quality", max_rows_per_label)
     counted = annotate(sample.rows, lambda texts: _counts(texts, split_words(texts)), COUNTS)
     sample = sample.narrowed_to(counted.where(~thresholds.base_failed()))
-    model = QualityModel(np.zeros(n_buckets), Calibration.constant(sample.prior))
     if not all(sample.sizes):
-        return model
-    fitting = calibrating = sample.rows
-    if min(sample.sizes) >= MIN_ROWS_TO_HOLD_BACK:
-        held_back = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
-        fitting, calibrating = sample.rows.where(~held_back), sample.rows.where(held_back)
+        return QualityModel(np.zeros(n_buckets), Calibration.constant(sample.prior))
 
     def fit(rows: pa.Table) -> pa.Table:
-        return pa.table({"weights": [_fit_share(rows.sort_by("doc_id"), n_buckets, penalty).tobytes()]})
+        fitted = _fit_share(rows.sort_by("doc_id"), n_buckets, penalty)
+        return pa.table({"share": rows["share"][:1], "weights": [fitted.tobytes()]})
 
-    n_shares = math.ceil(sum(sample.sizes) / ROWS_PER_SHARE)
-    shares = fitting.selectExpr("*", f"pmod(xxhash64(doc_id), {n_shares}) AS share").repartition(2 * n_shares, "share")
-    fitted = shares.groupBy("share").applyInArrow(fit, "weights binary").collect()
-    model = replace(model, weights=np.mean([np.frombuffer(row.weights) for row in sorted(fitted)], axis=0))
-    scored = annotate(calibrating, lambda texts: {"margin": model.margins(split_words(texts))}, "margin double")
-    margins, known = (column.to_numpy() for column in scored.select("margin", "label").toArrow().columns)
-    return replace(model, calibration=Calibration.fit(margins, known, sample.prior))
+    shares = _dealt_into_shares(sample)
+    fits = sorted(shares.applyInArrow(fit, "share int, weights binary").collect())
+    weights = {row.share: np.frombuffer(row.weights) for row in fits}
+    margins, known = _held_out_margins(shares, share(documents.sparkSession, weights))
+    return QualityModel(np.mean(list(weights.values()), axis=0), Calibration.fit(margins, known, sample.prior))
 
 
 def assess_quality(documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -124,6 +118,28 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, thresholds: Thre
     return assess_quality(wrapped, model, thresholds).where("kept").select("row.*")
 
 
+def _dealt_into_shares(sample: LabelledSample) -> GroupedData:
+    """The rows by ``share``, each label dealt out evenly. Even one row of each label makes two shares."""
+    n_shares = max(MIN_SHARES, math.ceil(sum(sample.sizes) / ROWS_PER_SHARE))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))) + F.col("label")
+    dealt = sample.rows.select("doc_id", (turn % n_shares).alias("share"))
+    return sample.rows.join(F.broadcast(dealt), "doc_id").repartition(2 * n_shares, "share").groupBy("share")
+
+
+def _held_out_margins(shares: GroupedData, weights: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's margin under the mean weights of all shares but its own, and its label."""
+
+    def score(rows: pa.Table) -> pa.Table:
+        own = rows["share"][0].as_py()
+        others = [fitted for number, fitted in weights.value.items() if number != own]
+        model = QualityModel(np.mean(others, axis=0), Calibration(1, 0))
+        margins = [model.margins(split_words(texts)) for texts in chunks(rows["text"].combine_chunks())]
+        return pa.table({"margin": np.concatenate(margins), "label": rows["label"]})
+
+    scored = shares.applyInArrow(score, "margin double, label int").toArrow()
+    return scored["margin"].to_numpy(), scored["label"].to_numpy()
+
+
 def _counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     data, bounds = raw_bytes(texts)
     n_blanks = np.diff(bounds) - words.per_text(words.ends - words.starts).astype(np.int64)
