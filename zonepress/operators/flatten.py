@@ -71,7 +71,8 @@ def flat_features(tables: Tables, layers: Sequence[str] = LAYERS) -> DataFrame:
         lambda: checkpoint(bloom_filter(features.groupBy("digest").count().where("count > 1"))),
         lambda: _described_keys(features, tables, layers),
     )
-    suspected, single = (rows.join(keys, TYPE_KEY, "left") for rows in split_by_filter(features, twins))
+    suspected, single = split_by_filter(features, twins)
+    suspected, single = (rows.join(keys, TYPE_KEY, "left") for rows in (suspected, _over_all_cores(single, tables)))
     merged = (
         suspected.groupBy(*columns, "t_datasetname")
         .agg(F.expr("min(t_id) AS t_id"), F.expr("collect_set(sets) AS of_twins"))
@@ -110,6 +111,14 @@ def _keyed(features: DataFrame) -> DataFrame:
     return features if TYPE_KEY in features.columns else features.selectExpr("*", f"{_PLAIN_KEY} AS {TYPE_KEY}")
 
 
+def _over_all_cores(features: DataFrame, tables: Tables) -> DataFrame:
+    """Bring the join's shuffle forward if the scan is too small to occupy the cores, since the join widens the rows."""
+    scan, spark = tables["plan_feature"], features.sparkSession
+    cores, least_split = spark.sparkContext.defaultParallelism, spark._jconf.filesOpenCostInBytes()
+    is_small = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < cores * least_split
+    return features.repartition(cores, TYPE_KEY) if is_small and TYPE_KEY not in scan.columns else features
+
+
 def _described_keys(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
     """Each ``type_key`` with the columns of its type and plan document, and the ``sets`` of its documents' texts."""
     keys = features.groupBy(TYPE_KEY, *_REFERENCES).agg(F.expr("min(t_id) AS t_id"))
