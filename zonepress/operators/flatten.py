@@ -20,7 +20,7 @@ from zonepress.model.tables import Field, Tables
 from zonepress.operators import catalogue
 from zonepress.operators.bloom import bloom_filter, split_by_filter
 from zonepress.operators.catalogue import as_published, in_layers, own_references
-from zonepress.operators.joins import enrich_where, lookup, splittable_join
+from zonepress.operators.joins import enrich_where, fits_broadcast, lookup, splittable_join
 from zonepress.session import checkpoint, side_by_side, stage
 
 TYPE_KEY = "type_key"
@@ -112,11 +112,15 @@ def _keyed(features: DataFrame) -> DataFrame:
 
 
 def _over_all_cores(features: DataFrame, tables: Tables) -> DataFrame:
-    """Bring the join's shuffle forward if the scan is too small to occupy the cores, since the join widens the rows."""
+    """Share out a table that is small enough to broadcast, or a single task would widen and write all its rows.
+
+    A larger one is left to the join, whose own shuffle can split a hot key.
+    """
     scan, spark = tables["plan_feature"], features.sparkSession
-    cores, least_split = spark.sparkContext.defaultParallelism, spark._jconf.filesOpenCostInBytes()
-    is_small = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < cores * least_split
-    return features.repartition(cores, TYPE_KEY) if is_small and TYPE_KEY not in scan.columns else features
+    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if TYPE_KEY in scan.columns or not fits_broadcast(spark, n_bytes):
+        return features
+    return features.repartition(spark.sparkContext.defaultParallelism, TYPE_KEY)
 
 
 def _described_keys(features: DataFrame, tables: Tables, layers: Sequence[str]) -> DataFrame:
