@@ -151,6 +151,22 @@ def test_a_search_shuffles_no_more_than_a_few_rows_per_pair_that_it_finds(spark,
     assert 120 <= sum(shuffled) <= 2 * (120 + 15)
 
 
+def test_a_search_compares_its_front_only_with_the_junctions_that_it_has_passed(spark, source, monkeypatch):
+    compared, frame = [], type(spark.range(0))
+    join = frame.join
+
+    def count_and_join(rows, other, on=None, how=None):
+        if how == "left_anti":
+            compared.append(other.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(frame, "join", count_and_join)
+    lasso = open_tables(spark, source(document_edge=edges(*pairwise(range(6)), (1, 2), (5, 3), (5, 0))))
+    found = reachable_from(lasso["document_edge"], spark.range(1).toDF("dokument"))
+    assert sorted(found.collect()) == [(0, n, n) for n in range(1, 6)]
+    assert compared == [0, 0, 0, 1, 1, 1]
+
+
 def test_the_chains_through_a_hub_are_shared_among_tasks(spark, source, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     folder = source(document_edge=edges(*((n, 0) for n in range(1, 1001)), *((0, -n) for n in range(1, 1001))))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import measured_join, merge_if_small, tiled_join, union_all
+from zonepress.operators.joins import measured_join, merge_if_small, splittable_join, tiled_join, union_all
 from zonepress.operators.loops import Loop
 from zonepress.session import checkpoint_measuring
 from zonepress.sources.buckets import scratch_buckets
 
 _PAIR = ["dokument", "via"]
-_VISITS = "dokument bigint, via bigint, hops int"
+_VISITS = "dokument bigint, via bigint, is_junction boolean, hops int"
 # Packed as Parquet, pairs of ids can be this much smaller than in memory.
 _UNPACKING = 16
 
@@ -55,21 +55,23 @@ def reachable_from(edges: DataFrame, *citing: DataFrame) -> DataFrame:
     """Like :func:`reachable`, but only for each ``dokument`` of the citing rows. What none leads to costs nothing.
 
     This is a breadth-first search, in which each start follows each reference once at most. The visited pairs stay in
-    the buckets that they were written to, and a pass shuffles only the new front to them.
+    the buckets that they were written to, and a pass shuffles only the new front to them. Apart from its start, a
+    search can come back only to a *junction*, which several documents cite. So the front is compared with those alone.
     """
-    spark, (steps, step_bytes) = edges.sparkSession, distinct_steps(edges)
-    starts = union_all(rows.select("dokument") for rows in citing).dropna()
+    spark, (steps, step_bytes) = edges.sparkSession, _steps_with_junctions(edges)
+    starts = union_all(rows.select("dokument") for rows in citing).dropna().distinct()
     with scratch_buckets(spark, _VISITS, _PAIR, "hops") as visited:
-        visited.append(visited.align(starts.distinct().selectExpr("dokument", "dokument AS via", "0 AS hops")))
+        visited.append(visited.align(starts.selectExpr("*", "dokument AS via", "false AS is_junction", "0 AS hops")))
         hops = 0
         while front_bytes := _UNPACKING * visited.bytes_of_part(hops):
-            further = measured_join(visited.read().where(f"hops = {hops}"), front_bytes, steps, step_bytes, ["via"])
-            further = visited.align(further.selectExpr("dokument", "hinweis AS via").distinct())
+            front = visited.read().where(f"hops = {hops}").select(*_PAIR)
+            further = measured_join(front, front_bytes, steps, step_bytes, ["via"]).where("hinweis != dokument")
+            further = visited.align(further.selectExpr("dokument", "hinweis AS via", "is_junction").distinct())
             hops += 1
-            unseen = further.join(visited.read().hint("merge"), _PAIR, "left_anti")
+            unseen = further.join(visited.read().where("is_junction").hint("merge"), _PAIR, "left_anti")
             visited.append(unseen.withColumn("hops", F.lit(hops)))
     found = spark.read.schema(_VISITS).parquet(visited.folder)
-    return found.where("hops > 0").withColumnRenamed("via", "dok_referenz")
+    return found.where("hops > 0").selectExpr("dokument", "via AS dok_referenz", "hops")
 
 
 def with_reachable(starts: DataFrame, reach: DataFrame) -> DataFrame:
@@ -77,3 +79,11 @@ def with_reachable(starts: DataFrame, reach: DataFrame) -> DataFrame:
     starts = starts.where("dokument IS NOT NULL")
     themselves = starts.selectExpr("*", "dokument AS dok_referenz", "0 AS hops")
     return themselves.unionByName(tiled_join(starts, reach, ["dokument"]))
+
+
+def _steps_with_junctions(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`distinct_steps`, with ``is_junction`` for those that share their target with another."""
+    steps = edges.where("ursprung != hinweis").selectExpr("ursprung AS via", "hinweis")
+    targets = steps.groupBy("hinweis").agg(F.expr("min(via) != max(via) AS is_junction"))
+    steps, size = checkpoint_measuring(splittable_join(steps.distinct(), targets, ["hinweis"]), n_bytes="40 * count(*)")
+    return merge_if_small(steps, size["n_bytes"]), size["n_bytes"]
