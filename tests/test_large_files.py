@@ -1,6 +1,12 @@
 """A file that is read in parts gets the verdict and the rows that it gets when it is read whole."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from tests.support.builders import delivery, xml_object, xml_transfer, xml_vertex
 from tests.support.compare import assert_rows
@@ -57,3 +63,28 @@ def test_a_file_of_many_splits_loads_like_a_small_one_and_bad_ones_do_not(spark,
     assert (len(expected), store.commit_no, store.read(LOST_CONTENT).count()) == (2000, 4, 1)
     outcomes = [("current", None), ("invalid", "unreadable"), ("invalid", "model"), ("bad_name", "out_of_range")]
     assert_rows(store.read(IMPORT_LOG).select("status", "reason"), outcomes)
+
+
+@pytest.mark.parametrize(("before", "after"), [("", "<"), ("\ufeff", "<"), ("\ufeff", "")])
+def test_a_tag_that_opens_in_the_last_byte_makes_a_file_unreadable(spark, source, tmp_path, before, after):
+    (path := tmp_path / "2401.xtf").write_text(before + xml_transfer(*TYPES) + after)
+    assert LargeFile(spark, str(path), open_tables(spark, source())["enum_code"]).readable == (not after)
+
+
+def test_a_file_larger_than_the_heap_of_all_tasks_together_is_loaded(spark, source, tmp_path, target):
+    heap_mb, n_trees, (head, tail) = 512, 18_000, xml_transfer(*TYPES, "|").split("|")
+    with (path := tmp_path / "2401.xtf").open("w") as file:
+        file.write(head)
+        file.writelines(tree(n, name_nummer=n).replace("><", f">{' ' * 30_000}<", 1) for n in range(n_trees))
+        file.write(tail)
+    assert path.stat().st_size > heap_mb * 2**20
+    launch = f"--master local[3] --driver-memory {heap_mb}m --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "zonepress", "import", path, "--large", "--source", source(), "--target", target],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": launch},
+        check=True,
+        timeout=900,
+    )
+    features = TableStore(spark, target).read(CAPTURE_TABLES["plan_feature"]).where("typ IS NOT NULL")
+    assert_rows(features.select("t_ili_tid", "name_nummer"), [(f"f{n}", str(n)) for n in range(n_trees)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
@@ -16,15 +17,17 @@ _FRAME = ["TRANSFER", "DATASECTION", "BASKET"]
 def cut_into_parts(batches: Iterator[pa.RecordBatch], part_chars: int) -> Iterator[pa.RecordBatch]:
     """From the pieces of a file between its ``<``, in order, to parts of one basket each and about ``part_chars``.
 
+    Each piece comes with the file's size, which alone betrays a ``<`` at the very end: no piece follows that one.
     A last row without a text says whether the file is ``readable``, its ``model``, and its baskets and objects in all.
     """
-    cutter, separator = _Cutter(part_chars), b""
+    cutter, separator, n_read, file_size = _Cutter(part_chars), b"", 0, 0
     try:
         for batch in filter(len, batches):
-            cutter.parser.Parse(separator + b"<".join(batch.column(0).to_numpy(zero_copy_only=False)))
+            cutter.parser.Parse(data := separator + b"<".join(batch.column(0).to_numpy(zero_copy_only=False)))
+            n_read, file_size = n_read + len(data), batch.column(1)[0].as_py()
             separator, finished, cutter.finished = b"<", cutter.finished, []
             yield pa.RecordBatch.from_pylist(finished, _SCHEMA)
-        cutter.parser.Parse(b"", True)
+        cutter.parser.Parse(b"<" if file_size - n_read in (1, 1 + len(BOM_UTF8)) else b"", True)
         readable = cutter.root == _FRAME[0]
     except (expat.ExpatError, LookupError, ValueError):
         readable = False

@@ -18,15 +18,16 @@ from zonepress.operators.joins import splittable_join
 from zonepress.operators.objects import all_objects
 from zonepress.operators.parsing import parse
 from zonepress.operators.validation import validate
-from zonepress.session import spread, stage
+from zonepress.session import new_folder, spread
 
 PART_CHARS = 2**18
+CHARS_PER_STAGED_FILE = 2**23
 
 _LAYERED = literals(name for name, table in CAPTURE_TABLES.items() if table.layered)
 
 
 class LargeFile:
-    """One transfer file, read in parts. Memory is needed for one part, or for one object if that is larger.
+    """One transfer file, read in parts. Memory is needed for a few dozen parts, or for one object if that is larger.
 
     Attributes:
         readable: whether it is well-formed XML with the root TRANSFER. If not, it has no objects.
@@ -34,13 +35,14 @@ class LargeFile:
     """
 
     def __init__(self, spark: SparkSession, path: str, codes: DataFrame, part_chars: int = PART_CHARS):
-        pieces = spark.read.text(path, lineSep="<").coalesce(1).selectExpr("binary(value)")
-        parts = stage(pieces.mapInArrow(partial(cut_into_parts, part_chars=part_chars), PARTS))
+        pieces = spark.read.text(path, lineSep="<").selectExpr("binary(value)", "_metadata.file_size").coalesce(1)
+        parts = _staged(pieces.mapInArrow(partial(cut_into_parts, part_chars=part_chars), PARTS), part_chars)
         whole = parts.where("readable IS NOT NULL").drop("xml_text").first()
         self.n_baskets, self.n_objects, self.readable, self.model = whole
         parts = spread(parts.where(f"xml_text IS NOT NULL AND {self.readable}").drop("readable", "model"))
         checked = validate(parse(parts, with_geometry=True), codes)
-        self._parts = stage(checked.selectExpr("basket", "n_before", "findings", all_objects(with_content=True)))
+        checked = checked.selectExpr("basket", "n_before", "findings", all_objects(with_content=True))
+        self._parts = _staged(checked, part_chars)
         numbered = self._parts.selectExpr("basket", "n_before", "posexplode(objects) AS (n, object)")
         in_basket = numbered.withColumn("object", F.col("object").withField("basket", F.col("basket")))
         self.objects = in_basket.selectExpr("n_before + n AS position", "object.*")
@@ -81,3 +83,10 @@ class LargeFile:
             .selectExpr("*", address(f"{literal_map(REFERENCE_TARGETS)}[column_name]", "value"))
         )
         return splittable_join(wanted, offered.agg(F.expr("min(position) AS target")), ["address"], "left")
+
+
+def _staged(parts: DataFrame, part_chars: int) -> DataFrame:
+    """Stage a row per part in small files. Spark would read thousands of them at once from a large one."""
+    folder = new_folder(parts.sparkSession, "parts")
+    parts.write.option("maxRecordsPerFile", max(1, CHARS_PER_STAGED_FILE // part_chars)).parquet(folder)
+    return parts.sparkSession.read.schema(parts.schema).parquet(folder)

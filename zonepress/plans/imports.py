@@ -58,7 +58,7 @@ def import_deliveries(files: DataFrame, codes: DataFrame, store: TableStore, run
 
 
 def import_large_file(path: str, codes: DataFrame, store: TableStore, part_chars: int = PART_CHARS) -> TableStore:
-    """Like :func:`import_deliveries` for one file on the file system, of which no task ever holds more than a part.
+    """Like :func:`import_deliveries` for one file on the file system, of which a task holds only a few parts.
 
     It gets the verdict and the rows that a small file would get. If it is refused, its text is not copied to the store.
     """
