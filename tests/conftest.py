@@ -63,6 +63,19 @@ def run_ahead(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def kept_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all rows that are checkpointed or written during one test, as they are before they run."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(keep):
+        return lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or keep(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -266,3 +266,10 @@ def test_tree_and_chains_written_out(spark, source):
     assert_rows(documents.document_tree_json(spark, folder), trees)
     chains = cascades.cascade_edge_chains(spark, folder).where("t_id = 7")
     assert_rows(chains, [(7, ["7", None], 1), (7, [None, "7", None], 2)])
+
+
+def test_cycles_are_found_without_broadcasting_anything_of_unmeasured_size(graph, kept_plans):
+    found = cycles.cycle_groups(graph([(1, 2), (2, 1), (2, 3), (3, 1), (3, 4)]))
+    assert_rows(found, [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 3)])
+    broadcasting = [plan for plan in kept_plans if "BroadcastExchange" in plan]
+    assert kept_plans and all("label#" in plan for plan in broadcasting)

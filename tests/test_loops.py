@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_rows
-from zonepress.operators.loops import PASSES_PER_ESTIMATE, Loop
+from zonepress.operators.loops import MAX_ESTIMATE_DIGITS, PASSES_PER_ESTIMATE, Loop, estimate_digits
 from zonepress.session import shared_folder, stage
 
 
@@ -32,3 +32,12 @@ def test_a_pass_that_fails_leaves_the_one_before(spark):
     with pytest.raises(PySparkException, match="failed for the test"):
         loop.stage(rows.selectExpr("IF(id = 1, raise_error('failed for the test'), id) AS id"))
     assert_rows(rows, [(0,), (1,)])
+
+
+def test_size_estimates_do_not_pile_up_from_one_loop_to_the_next(spark):
+    rows, digits = spark.range(0, 2, 1, 1), []
+    for _ in range(15):
+        rows, _ = Loop(spark).checkpoint(rows.join(rows, "id"), n_rows="count(*)")
+        digits.append(estimate_digits(rows))
+    assert MAX_ESTIMATE_DIGITS / 4 < max(digits) <= MAX_ESTIMATE_DIGITS
+    assert_rows(rows, [(0,), (1,)])

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepress.operators.joins import broadcast_if_small, merge_if_small, splittable_join, union_all
+from zonepress.operators.joins import broadcast_if_small, merge_if_small, never_broadcast, splittable_join, union_all
 from zonepress.operators.loops import Loop
 from zonepress.session import checkpoint, checkpoint_measuring, stage
 
@@ -19,15 +19,15 @@ _LABEL_BYTES_PER_EDGE = 4 * 32
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each ``dokument`` on a cycle, with its strongly connected group and the length of its shortest cycle."""
-    inner = checkpoint(edges_on_cycles(_trimmed(edges)))
+    inner = stage(edges_on_cycles(_trimmed(edges)))
     members = inner.selectExpr("ursprung AS dokument", "group_key").distinct()
     sizes = inner.groupBy("group_key").agg(
         *map(F.expr, ("min(ursprung) AS group_id", "count(DISTINCT ursprung) AS group_size", "count(*) AS n_edges"))
     )
-    members = checkpoint(splittable_join(members, sizes, ["group_key"]))
+    members = checkpoint(splittable_join(members, never_broadcast(sizes), ["group_key"]))
     rings = members.where("n_edges = group_size").selectExpr("*", "int(group_size) AS shortest_cycle")
     tangled = members.where("n_edges > group_size")
-    measured = tangled.join(_shortest_cycles(tangled.select("dokument"), inner), "dokument")
+    measured = tangled.join(never_broadcast(_shortest_cycles(tangled.select("dokument"), inner)), "dokument")
     return rings.unionByName(measured).select("dokument", "group_id", "group_size", "shortest_cycle")
 
 
@@ -49,7 +49,7 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
         found.append(edges.where("ahead = behind").selectExpr("ursprung", "hinweis", "ahead AS group_key"))
         if not size["n_open"]:
             return union_all(found)
-        edges = edges.where("ahead != behind").select("ursprung", "hinweis")
+        edges = stage(edges.where("ahead != behind").select("ursprung", "hinweis"))
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -59,14 +59,14 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     """
     edges, loop, before = edges.select("ursprung", "hinweis").dropna(), Loop(edges.sparkSession), None
     while True:
-        entered = edges.selectExpr("hinweis AS ursprung").distinct()
-        continued = edges.selectExpr("ursprung AS hinweis").distinct()
+        entered = never_broadcast(edges.selectExpr("hinweis AS ursprung").distinct())
+        continued = never_broadcast(edges.selectExpr("ursprung AS hinweis").distinct())
         edges = splittable_join(edges, entered, ["ursprung"], "left_semi")
         edges = splittable_join(edges, continued, ["hinweis"], "left_semi")
         edges, measured = loop.checkpoint(edges, n_edges="count(*)")
         left = measured["n_edges"]
         if before is not None and 2 * left >= before:
-            return edges
+            return loop.stage(edges)
         before = left
 
 
@@ -102,7 +102,7 @@ def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass advances the front that has fewer edges to follow, so the search waits at a hub instead of fanning out.
     """
     steps = edges.selectExpr(_BOTH_WAYS)
-    degrees = steps.groupBy("node", "forward").count()
+    degrees = never_broadcast(steps.groupBy("node", "forward").count())
     fronts = documents.selectExpr("dokument", "explode(array(true, false)) AS forward", "dokument AS node")
     found, loop = [], Loop(edges.sparkSession)
     for length in count(1):
@@ -111,8 +111,8 @@ def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("dokument")
             .agg(F.expr("sum(IF(forward, count, -count)) <= 0 AS advancing"))
         )
-        fronts = splittable_join(fronts, cheaper, ["dokument"])
-        advanced = splittable_join(fronts.where("forward = advancing"), steps, ["node", "forward"])
+        fronts = splittable_join(fronts, never_broadcast(cheaper), ["dokument"])
+        advanced = splittable_join(fronts.where("forward = advancing"), never_broadcast(steps), ["node", "forward"])
         places = (
             fronts.where("forward != advancing")
             .select("dokument", "node", "forward")
@@ -123,7 +123,7 @@ def _shortest_cycles(documents: DataFrame, edges: DataFrame) -> DataFrame:
         places = loop.stage(places)
         finished = stage(places.where("met").selectExpr("dokument", f"{length} AS shortest_cycle").distinct())
         found.append(finished)
-        unfinished = splittable_join(places, finished, ["dokument"], "left_anti")
+        unfinished = splittable_join(places, never_broadcast(finished), ["dokument"], "left_anti")
         fronts, measured = loop.checkpoint(unfinished, n_open="count(*)")
         if not measured["n_open"]:
             return union_all(found)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,14 @@ from zonepress.session import checkpoint_measuring, new_folder
 
 # A checkpoint inherits its plan's size estimate, which a self-join squares. A staged table starts from its true size.
 PASSES_PER_ESTIMATE = 9
+# A loop that starts from another's rows starts from a long estimate too, and must not wait for that many passes.
+MAX_ESTIMATE_DIGITS = 5000
+
+
+def estimate_digits(rows: DataFrame) -> int:
+    """The power of ten of Spark's size estimate for the rows; 0 as long as that is a size that data could have."""
+    power = re.search(r"E\+(\d+) B", rows._jdf.queryExecution().optimizedPlan().stats().simpleString())
+    return int(power[1]) if power else 0
 
 
 class Loop:
@@ -27,7 +36,8 @@ class Loop:
         kept, measured = checkpoint_measuring(rows, **aggregates)
         self._move_on_to(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
         self._n_checkpoints += 1
-        return kept if self._n_checkpoints % PASSES_PER_ESTIMATE else self.stage(kept), measured
+        is_fresh = self._n_checkpoints % PASSES_PER_ESTIMATE and estimate_digits(kept) <= MAX_ESTIMATE_DIGITS
+        return kept if is_fresh else self.stage(kept), measured
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Keep the rows like :func:`zonepress.session.stage`."""
