@@ -13,7 +13,7 @@ from zonepress.model.capture import LEGAL_DOCUMENT, PLAN_DOCUMENT
 from zonepress.model.tables import Tables
 from zonepress.operators import cascade, catalogue
 from zonepress.operators.components import connected_components
-from zonepress.operators.joins import lookup, splittable_join, tiled_join, union_all
+from zonepress.operators.joins import lookup, never_broadcast, splittable_join, tiled_join, union_all
 from zonepress.operators.numbering import with_row_number
 from zonepress.operators.reachability import reachable_from, with_reachable
 from zonepress.sources.tables import Source, open_tables
@@ -47,11 +47,15 @@ def document_json_positional(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def document_graph_json(spark: SparkSession, source: Source) -> DataFrame:
-    """Every id that takes part in a reference, null included, with its document's JSON if there is one."""
+    """Every id that takes part in a reference, null included, with its document's JSON if there is one.
+
+    Columns travel lighter than JSON, so it is made after the join.
+    """
     tables = open_tables(spark, source)
     ids = tables["document_edge"].selectExpr("explode(array(ursprung, hinweis)) AS dokument").distinct()
-    texts = catalogue.documents(tables, f"{document_as_json(LEGAL_DOCUMENT)} AS json_dokument")
-    return ids.join(texts, "dokument", "left").withColumnRenamed("dokument", "dokument_t_id")
+    known = never_broadcast(catalogue.documents(tables, *LEGAL_DOCUMENT.columns))
+    json = f"IF(t_id IS NULL, NULL, {document_as_json(LEGAL_DOCUMENT)}) AS json_dokument"
+    return ids.join(known, "dokument", "left").selectExpr("dokument AS dokument_t_id", json)
 
 
 def document_roots(spark: SparkSession, source: Source) -> DataFrame:
