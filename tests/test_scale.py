@@ -235,3 +235,11 @@ def test_runs_are_joined_up_across_blocks(spark, block_size):
         numbers = [row.number for _, row in run]
         expected.append((key, numbers[0], numbers[-1]))
     assert_rows(consecutive_runs(rows, ["key"], "number", block_size), expected)
+
+
+def test_dossiers_are_joined_up_without_a_broadcast(spark, source, kept_plans):
+    tables = open_tables(spark, source(document_edge=edges(*pairwise(range(12)))))
+    found = documents.document_groups(spark, swap_tables(tables, document_edge=tables["document_edge"].repartition(4)))
+    assert any("Join" in plan for plan in kept_plans)
+    assert not any("BroadcastExchange" in plan for plan in [*kept_plans, executed_plan(found)])
+    assert_rows(found, [(n, 0, 12, 0) for n in range(12)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepress.functions.kernels.forest import condense
-from zonepress.operators.joins import splittable_join
+from zonepress.operators.joins import never_broadcast, splittable_join
 from zonepress.session import checkpoint, stage
 
 
@@ -28,7 +28,7 @@ def _condensed(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(forest: DataFrame) -> DataFrame:
-    return forest.groupBy("node").agg(F.expr("min(parent) AS lowest"))
+    return never_broadcast(forest.groupBy("node").agg(F.expr("min(parent) AS lowest")))
 
 
 def _large_star(forest: DataFrame) -> DataFrame:

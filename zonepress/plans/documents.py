@@ -112,7 +112,7 @@ def document_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.expr("count(*) AS group_size"), F.expr("count(DISTINCT t_datasetname) AS n_datasets")
     )
-    joined = splittable_join(members, groups, ["group_id"])
+    joined = splittable_join(members, never_broadcast(groups), ["group_id"])
     return joined.selectExpr("node AS dokument", "group_id", "group_size", "n_datasets")
 
 
