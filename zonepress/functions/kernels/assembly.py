@@ -22,6 +22,7 @@ def assemble_file(stretches: pa.Table) -> pa.Table:
         for address in sorted(stretches["path"].to_pylist(), key=lambda address: (len(address), address)):
             source, path = file_system(unquote(address))
             for lines in pq.ParquetFile(path, filesystem=source).iter_batches(1000, columns=["name", "text"]):
-                sink.write("".join(lines["text"].filter(pc.equal(lines["name"], name)).to_pylist()).encode())
+                own = lines["text"].filter(pc.equal(lines["name"], name)).to_pylist()
+                sink.write("\n".join([*own, ""]).encode())
     system.move(draft, finished)
     return pa.table({"path": [finished]})

@@ -1,12 +1,12 @@
 """The way back: every loaded municipality as one transfer file, for its planners to revise and deliver again.
 
-Objects are rendered and sorted by all tasks together. Only copying the finished bytes into a municipality's one file
-is left to a single task, which streams them.
+Objects are sorted and rendered by all tasks together, in one shuffle, and kept once. Only copying the finished bytes
+into a municipality's one file is left to a single task, which streams them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepress.functions import geometry
@@ -15,7 +15,7 @@ from zonepress.functions.sql import let, literal, literal_map
 from zonepress.model.capture import CAPTURE_TABLES, LINE, MODEL_NAME, POINT, REFERENCE_TARGETS
 from zonepress.model.tables import Field, Table, Tables
 from zonepress.operators.joins import splittable_join, union_all
-from zonepress.session import new_folder, side_by_side, stage
+from zonepress.session import TEXT_CODEC, new_folder, side_by_side, stage
 from zonepress.sources.files import Folder
 from zonepress.sources.store import TableStore, replace
 from zonepress.sources.tables import Source, open_tables
@@ -48,6 +48,9 @@ _HEAD = f'<?xml version="1.0" encoding="UTF-8"?>\n<TRANSFER><HEADERSECTION MODEL
 _TAIL = "</DATASECTION></TRANSFER>"
 _IS_UUID = r"t_ili_tid RLIKE r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 _OBJECT = ["table_name", "t_id"]
+_SPARE_TID = "table_name || '.' || t_id"
+# The order of lines. A file's sections are its head, baskets and tail; a basket's steps its start, objects and end.
+_PLACE = ["t_datasetname", "section", "t_basket", "step", "t_id", "table_name"]
 
 
 def export_transfer_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -58,30 +61,18 @@ def export_transfer_files(spark: SparkSession, source: Source, target: str | Non
     the store ``<target>/_log``. A file takes the place of an earlier one only once it is complete.
     """
     tables, folder = open_tables(spark, source), Folder(spark, target or new_folder(spark, "export")).resolve(".")
-    ids = stage(_object_ids(tables))
-    references = stage(_resolved_references(tables, ids))
-    written = references.groupBy(*_OBJECT).agg(
-        F.expr("int(count(target_tid)) AS n_references"),
-        F.expr("int(count_if(target_tid IS NULL)) AS n_dropped"),
-        F.expr("""sort_array(collect_list('<' || column_name || ' REF="' || target_tid || '"/>')) AS references"""),
-    )
-    layer = f"""' LAYER="' || {_escaped("layer")} || '"'"""
-    opening = f"""'<', table_name, ' TID="', tid, '"', {layer}, '>'"""
-    element = f"concat_ws('', {opening}, body, references, '</', table_name, '>')"
-    objects = stage(
-        union_all(_bodies(tables[name], table) for name, table in CAPTURE_TABLES.items())
-        .join(ids, _OBJECT)
-        .join(written, _OBJECT, "left")
-        .fillna(0, ["n_references", "n_dropped"])
-        .selectExpr(*ids.columns, "n_references", "n_dropped", f"{element} AS object_xml")
-    )
-    dropped = references.where("target_tid IS NULL").drop("target_tid")
+    ids = stage(_object_ids(tables), TEXT_CODEC)
+    references = stage(_resolved_references(tables, ids), TEXT_CODEC)
+    lines = stage(_sorted_lines(tables, ids, references), TEXT_CODEC)
+    dropped = references.where("target_tid IS NULL").select(*DROPPED_REFERENCES.columns)
     side_by_side(
         spark,
-        lambda: _write_files(objects, folder),
+        lambda: _write_files(lines, folder),
         lambda: TableStore(spark, f"{folder}/_log").commit(replace(dropped, DROPPED_REFERENCES)),
     )
-    return objects.drop("t_basket", "layer")
+    return lines.where("table_name IS NOT NULL").selectExpr(
+        *_OBJECT, "name AS t_datasetname", "tid", "n_references", "n_dropped", "text AS object_xml"
+    )
 
 
 def _or_null(table: Table, column: str) -> str:
@@ -102,7 +93,7 @@ def _object_ids(tables: Tables) -> DataFrame:
         .select("holder.*", "t_ili_tid")
     )
     identified = rows.drop("t_ili_tid").join(own, _OBJECT, "left")
-    return identified.selectExpr(*rows.columns[:-1], "coalesce(t_ili_tid, table_name || '.' || t_id) AS tid")
+    return identified.selectExpr(*rows.columns[:-1], f"coalesce(t_ili_tid, {_SPARE_TID}) AS tid")
 
 
 def _resolved_references(tables: Tables, ids: DataFrame) -> DataFrame:
@@ -110,7 +101,7 @@ def _resolved_references(tables: Tables, ids: DataFrame) -> DataFrame:
 
     def of_table(table: Table) -> DataFrame:
         pairs = ", ".join(f"'{field.name}', {field.name}" for field in table.references)
-        columns = f"'{table.name}' AS table_name", "t_id", "t_datasetname", _or_null(table, "layer")
+        columns = f"'{table.name}' AS table_name", "t_id", "t_datasetname", "t_basket", _or_null(table, "layer")
         return tables[table.name].selectExpr(*columns, f"explode(map({pairs})) AS (column_name, target_id)")
 
     references = union_all(of_table(table) for table in CAPTURE_TABLES.values() if table.references)
@@ -121,7 +112,8 @@ def _resolved_references(tables: Tables, ids: DataFrame) -> DataFrame:
         {"table_name": "target_table", "t_id": "target_id", "layer": "its_layer"}
     )
     resolved = splittable_join(references, targets, ["target_id", "target_table", "t_datasetname"], "left")
-    return resolved.selectExpr(*DROPPED_REFERENCES.columns, "IF(layer != its_layer, NULL, tid) AS target_tid")
+    target_tid = "IF(layer != its_layer, NULL, tid) AS target_tid"
+    return resolved.selectExpr(*DROPPED_REFERENCES.columns, "t_basket", target_tid)
 
 
 def _escaped(text: str) -> str:
@@ -135,8 +127,11 @@ def _content(field: Field) -> str:
     if field.type == "string":
         legal = rf"regexp_replace({field.name}, r'[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', '')"
         return _escaped(rf"nullif(trim(BOTH ' \n\t\r' FROM {legal}), '')")
-    if field.type != "binary":
-        return f"string({field.name})"
+    return f"string({field.name})"
+
+
+def _shape_content() -> str:
+    """SQL for what stands in the element of a geometry whose vertices are in ``shape``."""
     east, north = (f"coalesce(string(try_cast(v.{axis} AS decimal(38, 3))), string(v.{axis}))" for axis in "xy")
     vertex = f"'<COORD><C1>' || {east} || '</C1><C2>' || {north} || '</C2></COORD>'"
     points = f"transform(shape.parts, part -> array_join(transform(part, v -> {vertex}), ''))"
@@ -150,32 +145,67 @@ def _content(field: Field) -> str:
 
 
 def _bodies(rows: DataFrame, table: Table) -> DataFrame:
-    """The elements of each row's attributes."""
-    for field in table.fields:
+    """The elements of each row's attributes. Its geometry, which comes last, stays in the far shorter binary form."""
+    plain = (field for field in table.attributes if field.type != "binary")
+    children = ", ".join(f"'<{field.name}>' || {_content(field)} || '</{field.name}>'" for field in plain)
+    columns = [f"'{table.name}' AS table_name", "t_id", "t_datasetname", "t_basket", _or_null(table, "layer")]
+    for field in table.attributes:
         if field.type == "binary":
-            rows = rows.withColumn("shape", geometry.vertices(field.name))
-    children = ", ".join(f"'<{field.name}>' || {_content(field)} || '</{field.name}>'" for field in table.attributes)
-    return rows.selectExpr(f"'{table.name}' AS table_name", "t_id", f"concat_ws('', array({children})) AS body")
+            columns += [f"'{field.name}' AS shape_name", f"{field.name} AS shape"]
+    return rows.selectExpr(*columns, f"concat_ws('', array({children})) AS body")
 
 
-def _write_files(objects: DataFrame, folder: str) -> None:
-    """Sort the lines of all files across all tasks, then let one task per file string its stretches together."""
+def _frames(ids: DataFrame) -> list[DataFrame]:
+    """The lines that open and close the files and their baskets."""
+    topic = f"min({literal_map(TOPICS)}[coalesce(substring_index(layer, '_', 1), table_name)]) AS topic"
+    baskets = ids.groupBy("t_datasetname", "t_basket").agg(F.expr(topic))
+    opening = """format_string('<BASKET BID="b%d" TOPIC="%s">', t_basket, topic)"""
+    of_basket = f"stack(2, 0, {opening}, 2, '</BASKET>') AS (step, body)"
+    of_file = f"stack(2, 0, {literal(_HEAD)}, 2, {literal(_TAIL)}) AS (section, body)"
+    return [
+        baskets.selectExpr("t_datasetname", "1 AS section", "t_basket", of_basket),
+        baskets.select("t_datasetname").distinct().selectExpr("t_datasetname", of_file),
+    ]
 
-    def lines(rows: DataFrame, section: int, basket: str, step: int, key: str, text: str) -> DataFrame:
-        place = f"struct({section} AS section, bigint({basket}) AS basket, {step} AS step, bigint({key}) AS key)"
-        return rows.selectExpr("t_datasetname AS name", f"{place} AS place", rf"{text} || '\n' AS text")
 
-    topic = f"min({literal_map(TOPICS)}[coalesce(substring_index(layer, '_', 1), table_name)]) AS topic"
-    baskets = objects.groupBy("t_datasetname", "t_basket").agg(F.expr(topic))
-    files = baskets.select("t_datasetname").distinct()
+def _sorted_lines(tables: Tables, ids: DataFrame, references: DataFrame) -> DataFrame:
+    """The ``text`` of all lines with the ``name`` of their file, in order across all tasks.
+
+    An object's attributes, id and references have the same place, so the sort itself brings them together.
+    """
+    keys = (*_OBJECT, "t_datasetname", "t_basket")
+    reference = """'<' || column_name || ' REF="' || target_tid || '"/>' AS reference"""
     parts = [
-        lines(files, 0, "0", 0, "0", literal(_HEAD)),
-        lines(baskets, 1, "t_basket", 0, "0", """format_string('<BASKET BID="b%d" TOPIC="%s">', t_basket, topic)"""),
-        lines(objects, 1, "t_basket", 1, "t_id", "object_xml"),
-        lines(baskets, 1, "t_basket", 2, "0", "'</BASKET>'"),
-        lines(files, 2, "0", 0, "0", literal(_TAIL)),
+        *(_bodies(tables[name], table) for name, table in CAPTURE_TABLES.items()),
+        ids.where(f"tid != {_SPARE_TID}").select(*keys, "tid"),
+        references.selectExpr(*keys, reference, "target_tid IS NULL AS is_dropped"),
     ]
-    stretches = stage(union_all(parts).orderBy("name", "place")).selectExpr("name", "_metadata.file_path AS path")
-    n_tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    objects = union_all(parts, allow_missing=True).selectExpr("*", "1 AS section", "1 AS step")
+    same_place = Window.partitionBy(*_PLACE)
+    gathered = {
+        "tid": F.coalesce(F.max("tid").over(same_place), F.expr(_SPARE_TID)),
+        "references": F.sort_array(F.collect_list("reference").over(same_place)),
+        "n_dropped": F.count_if("is_dropped").over(same_place).cast("int"),
+    }
+    layer = f"""' LAYER="' || {_escaped("layer")} || '"'"""
+    opening = f"""'<', table_name, ' TID="', tid, '"', {layer}, '>'"""
+    shape = f"'<' || shape_name || '>' || {_shape_content()} || '</' || shape_name || '>'"
+    element = f"concat_ws('', {opening}, body, {shape}, references, '</', table_name, '>')"
+    text = f"IF(table_name IS NULL, body, {element}) AS text"
+    return (
+        union_all([objects, *_frames(ids)], allow_missing=True)
+        .repartitionByRange(*_PLACE)
+        .withColumns(gathered)
+        .where("body IS NOT NULL")
+        .sortWithinPartitions(*_PLACE)
+        .withColumn("shape", geometry.vertices("shape"))
+        .selectExpr("t_datasetname AS name", *_OBJECT, "tid", "size(references) AS n_references", "n_dropped", text)
+    )
+
+
+def _write_files(lines: DataFrame, folder: str) -> None:
+    """Let one task per file string together its stretches of the staged lines."""
+    stretches = lines.selectExpr("name", "_metadata.file_path AS path")
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_file = stretches.distinct().selectExpr("*", f"{literal(folder)} AS folder").repartition(n_tasks, "name")
     per_file.groupBy("name").applyInArrow(assemble_file, "path string").write.format("noop").mode("append").save()
