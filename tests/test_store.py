@@ -126,3 +126,13 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, rows, monkeypatch
         expected |= {key: (key, f"v{commit_no}", None, commit_no) for key in keys}
         assert_rows(store.read(LEFT, with_commit_no=True), expected.values())
     assert len(store.live_folders()) == 2
+
+
+def test_rows_in_given_order_reach_several_tables_without_a_sort(spark, rows):
+    given = rows("(1, 'b', 'left'), (2, 'b', 'right'), (3, 'a', 'left'), (4, 'a', 'right')", f", {DESTINATION}")
+    change = replace(given.coalesce(1), LEFT, RIGHT)
+    for written, order in ((change, [[3, 1], [4, 2]]), (change.in_given_order(), [[1, 3], [2, 4]])):
+        store = TableStore(spark).commit(written)
+        assert [[row.id for row in store.read(table).collect()] for table in (LEFT, RIGHT)] == order
+    assert all(path.endswith(".zstd.parquet") for path in store.read(LEFT).inputFiles())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
